@@ -1,0 +1,98 @@
+"""A logistic regression on named columns, with what it takes to store and judge it."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adtally.session import in_parallel
+from adtally.sources.scratch import materialize, small_table
+from adtally.sources.tables import Store
+
+MAX_ITERATIONS = 30
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """Predicts the boolean column ``label`` as the column ``<name>_probability``.
+
+    Text and boolean features are categories and may be null or new. All features are hashed into
+    ``buckets`` weights, so the model's size does not grow with the number of users or ads.
+    ``shrinkage`` is the precision of a normal prior on the weights: it holds rare categories near
+    zero and fades as examples accumulate.
+    """
+
+    name: str
+    label: str
+    features: Sequence[str]
+    buckets: int
+    shrinkage: float
+
+    @property
+    def probability(self) -> str:
+        return f"{self.name}_probability"
+
+    def fit(self, examples: DataFrame) -> PipelineModel:
+        """Learn from labelled examples; equal ones are merged into one with a weight."""
+        # One blank example of each label keeps the fit defined when a label never occurs.
+        blanks = small_table(examples.sparkSession, [(0, 1), (1, 1)], "target INT, count BIGINT")
+        weighted = materialize(
+            examples.groupBy(F.col(self.label).cast("int").alias("target"), *self.features)
+            .count()
+            .unionByName(blanks, allowMissingColumns=True)
+        )
+        hasher = FeatureHasher(
+            inputCols=list(self.features), outputCol="features", numFeatures=self.buckets
+        )
+        regression = LogisticRegression(
+            labelCol="target",
+            weightCol="count",
+            regParam=self.shrinkage / weighted.agg(F.sum("count")).first()[0],
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+        )
+        return Pipeline(stages=[hasher, regression]).fit(weighted)
+
+    def score(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
+        """The rows with their predicted probability."""
+        probability = vector_to_array(F.col("probability"))[1]
+        return model.transform(rows).select(*rows.columns, probability.alias(self.probability))
+
+    def publish(self, model: PipelineModel, scores: DataFrame, store: Store) -> DataFrame:
+        """Store held-out scores in ``<name>_scores``, and return them.
+
+        The model is saved in a folder of its own. The table ``<name>_model`` points to it and
+        reports its quality on the scores.
+        """
+        spark = store.spark
+        location = f"{store.location}/models/{self.name}-{uuid.uuid4().hex}"
+        scores, _ = in_parallel(
+            spark,
+            partial(store.table(f"{self.name}_scores").replace, scores),
+            partial(model.save, location),
+        )
+        outcomes = scores.select(F.col(self.label).cast("double").alias("label"), self.probability)
+        area = BinaryClassificationEvaluator(rawPredictionCol=self.probability).evaluate(outcomes)
+        quality = outcomes.agg(
+            F.lit(location).alias("location"),
+            F.count("*").alias("examples"),
+            F.avg("label").alias("observed_share"),
+            F.avg(self.probability).alias("mean_probability"),
+            F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
+        )
+        store.table(f"{self.name}_model").replace(quality)
+        return scores
+
+    def load(self, store: Store) -> PipelineModel:
+        """The model that was published last."""
+        return PipelineModel.load(store.table(f"{self.name}_model").read().first().location)
