@@ -1,7 +1,7 @@
 """Users' activity over time.
 
-Before any window is taken per user, their events are reduced to one row per week, day, half hour
-or moment. A window then holds no more rows than the calendar allows, even for a scripted user.
+Before a busy user's events enter a window, they are reduced to one row per week, day, half hour or
+moment. The window then holds no more rows than the calendar allows, even for a scripted user.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.metrics import CTR_COUNTERS, count_events, is_type, sum_counters
+from adtally.functions.metrics import CTR_COUNTERS, count_events, is_type
 from adtally.functions.times import MICROSECOND, epoch_micros, event_date, time_slot, week_start
 from adtally.operators.joins import lookup
+from adtally.operators.skew import HotKeys, is_small
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize
 
@@ -31,33 +32,42 @@ def dated_user_events(events: DataFrame) -> DataFrame:
 def user_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per visit: a user's events with no silence longer than ``gap`` (whole minutes).
 
-    Time is cut into slots as long as the gap. No session can end within a slot, so the first and
-    last time of each slot are enough to tell where sessions start.
+    Ordinary users need a single shuffle. The time of a hot user is cut into slots as long as the
+    gap. No session can end within a slot, so each slot's first and last time are enough to tell
+    where sessions start, and the events themselves stay spread out.
     """
-    span = [F.min("first").alias("first"), F.max("last").alias("last")]
-    per_ad = materialize(
-        dated_user_events(events)
-        .withColumns({"first": F.col("timestamp"), "last": F.col("timestamp")})
-        .groupBy("user_id", time_slot(F.col("timestamp"), gap).alias("slot"), "ad_id")
-        .agg(*span, F.count("*").alias("events"), *count_events(CTR_COUNTERS))
+    time = F.col("timestamp")
+    events = dated_user_events(events).withColumns({"first": time, "last": time})
+    if is_small(events) or not (hot := HotKeys.of(events, ["user_id"])):
+        return _session_totals(_with_session_start(events, gap))
+
+    ordinary, crowded = hot.split(events)
+    crowded = crowded.withColumn("slot", time_slot(time, gap))
+    slots = crowded.groupBy("user_id", "slot").agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
     )
-    by_slot = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first") <= F.lag("last").over(by_slot) + F.lit(gap)
-    session_of_slot = (
-        per_ad.groupBy("user_id", "slot")
-        .agg(*span)
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
-        .select("user_id", "slot", F.max("opens_at").over(by_slot).alias("session_start"))
+    slots = materialize(_with_session_start(slots, gap).drop("first", "last"))
+    return _session_totals(_with_session_start(ordinary, gap)).union(
+        _session_totals(lookup(crowded, slots, ["user_id", "slot"], "inner"))
     )
-    return (
-        lookup(per_ad, session_of_slot, ["user_id", "slot"], "inner", spread_by="ad_id")
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("last").alias("session_end"),
-            F.sum("events").alias("events"),
-            F.count_distinct("ad_id").alias("ads_seen"),
-            *sum_counters(CTR_COUNTERS),
-        )
+
+
+def _with_session_start(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Add ``session_start`` to rows that each cover the time from ``first`` to ``last``."""
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    continues = F.col("first") <= F.lag("last").over(in_order) + F.lit(gap)
+    opens_at = F.when(continues, None).otherwise(F.col("first"))
+    return spans.withColumn("session_start", opens_at).withColumn(
+        "session_start", F.max("session_start").over(in_order)
+    )
+
+
+def _session_totals(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_id", "session_start").agg(
+        F.max("timestamp").alias("session_end"),
+        F.count("*").alias("events"),
+        F.count_distinct("ad_id").alias("ads_seen"),
+        *count_events(CTR_COUNTERS),
     )
 
 

@@ -28,10 +28,11 @@ def last_click_attribution(
 ) -> DataFrame:
     """Every conversion with its user's last click on a known ad within ``lookback``, if any."""
     identity = ("event_id", "user_id", "timestamp")
-    clicks = dated_user_events(events.filter(is_type("click"))).select(*identity, "ad_id")
-    clicks = materialize(lookup(clicks, ads.select("ad_id", "campaign_id"), "ad_id", "inner"))
-    conversions = events.filter(is_type("conversion")).select(*identity)
-    return as_of_join(conversions, clicks, ["user_id"], tolerance=lookback).select(
+    steps = events.filter(is_type("click", "conversion"))
+    steps = materialize(steps.select(*identity, "ad_id", is_type("click").alias("is_click")))
+    clicks = lookup(steps.filter("is_click"), ads.select("ad_id", "campaign_id"), "ad_id", "inner")
+    conversions = steps.filter(~F.col("is_click")).select(*identity)
+    return as_of_join(conversions, clicks, ["user_id"], tolerance=lookback, keys_like=steps).select(
         F.col("event_id").alias("conversion_id"),
         F.col("match.event_id").alias("click_id"),
         "match.ad_id",
@@ -51,13 +52,13 @@ def journey_steps(ads: DataFrame, events: DataFrame) -> DataFrame:
     wins = events.filter(is_type("conversion")).groupBy("user_id")
     wins = materialize(wins.agg(F.min("timestamp").alias("won_at")))
     touches = lookup(events.filter(is_type("impression", "click")), platforms, "ad_id", "inner")
-    touches = materialize(
+    touches = (
         lookup(touches, wins, "user_id", keys_like=events)
         .withColumn("won", F.col("won_at").isNotNull())
         .filter(~F.col("won") | (F.col("timestamp") <= F.col("won_at")))
         .select("user_id", "timestamp", "event_id", "ad_platform", "won")
     )
-    timeline = Timeline.of(touches, ["user_id"], ["timestamp", "event_id"])
+    timeline = Timeline.of(touches, ["user_id"], ["timestamp", "event_id"], keys_like=events)
     steps = timeline.measure(came_from=Previous(F.col("ad_platform"))).rows
     return steps.groupBy("came_from", "ad_platform", "won").agg(F.count("*").alias("steps"))
 

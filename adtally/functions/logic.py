@@ -17,4 +17,5 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def first_match(rules: Mapping[str, Column]) -> Column:
     """The name of the first rule whose condition holds, or null if none does."""
-    return F.coalesce(*[F.when(condition, name) for name, condition in rules.items()])
+    matches = [F.when(condition, name) for name, condition in rules.items()]
+    return F.coalesce(*matches, F.lit(None).cast("string"))

@@ -36,8 +36,9 @@ def engagement_points(users: DataFrame, events: DataFrame) -> DataFrame:
 def find_centres(points: DataFrame, segments: int = SEGMENTS) -> list[list[float]]:
     """The k-means centres. Most users share their point with others, so points are weighted."""
     distinct = materialize(points.groupBy(*COORDINATES).count())
-    if distinct.isEmpty():
-        return [[0.0] * len(COORDINATES)]
+    few = [list(point) for point in distinct.drop("count").take(segments + 1)]
+    if len(few) <= segments:
+        return sorted(few, key=sum) or [[0.0] * len(COORDINATES)]
     weighted = distinct.select(array_to_vector(F.array(*COORDINATES)).alias("features"), "count")
     starts = [
         KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-3, seed=seed)

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.defaults import CHURN_DAYS, TRAINING_CUTOFF
 from adtally.functions.metrics import or_zero
-from adtally.functions.text import labels
 from adtally.functions.times import happened, moment, seconds_between
-from adtally.models.classifier import Classifier
+from adtally.models.evaluation import prediction_quality
+from adtally.session import in_parallel
 from adtally.sources.dataset import Dataset
+from adtally.sources.scratch import materialize, small_table
 from adtally.sources.tables import Store
 
 PERIOD = timedelta(days=CHURN_DAYS)
@@ -20,19 +26,11 @@ PERIOD = timedelta(days=CHURN_DAYS)
 # Active days are counted over these numbers of days before the cutoff.
 LOOK_BACKS = (7, 14, CHURN_DAYS, 2 * CHURN_DAYS)
 
-CHURN_MODEL = Classifier(
-    name="churn",
-    label="churned",
-    features=(
-        "age_group",
-        "silence",
-        "overdue",
-        "events",
-        *[f"active_in_{days}" for days in LOOK_BACKS],
-    ),
-    buckets=2**10,
-    shrinkage=2.0,
-)
+FEATURES = ("silence", "overdue", "events", *[f"active_in_{days}" for days in LOOK_BACKS])
+
+# The precision of a normal prior on the weights; its pull fades as examples accumulate.
+SHRINKAGE = 2.0
+MAX_ITERATIONS = 30
 
 
 def churn_examples(users: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -61,10 +59,47 @@ def churn_examples(users: DataFrame, events: DataFrame, cutoff: datetime) -> Dat
             *[F.log1p(count).alias(name) for name, count in counts.items()],
         )
         .filter(F.col(f"active_in_{CHURN_DAYS}") > 0)
-        .join(users.select("user_id", *labels("age_group")), "user_id")
+        .join(users, "user_id", "left_semi")
     )
 
 
+def train_churn_model(examples: DataFrame) -> PipelineModel:
+    """Fit a logistic regression; users who look alike are merged into one weighted example."""
+    # One blank example of each label keeps the fit defined when a label never occurs.
+    blanks = small_table(examples.sparkSession, [(0, 1), (1, 1)], "label INT, count BIGINT")
+    weighted = materialize(
+        examples.groupBy(F.col("churned").cast("int").alias("label"), *FEATURES)
+        .count()
+        .unionByName(blanks, allowMissingColumns=True)
+        .fillna(0)
+    )
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=SHRINKAGE / weighted.agg(F.sum("count")).first()[0],
+        maxIter=MAX_ITERATIONS,
+    )
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return Pipeline(stages=[assembler, regression]).fit(weighted)
+
+
+def score_churn(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """``user_id, churned, churn_probability`` for each example."""
+    probability = vector_to_array(F.col("probability"))[1].alias("churn_probability")
+    return model.transform(examples).select("user_id", "churned", probability)
+
+
+def save_churn_model(model: PipelineModel, store: Store) -> None:
+    """Save the model in a new folder, then point the table ``churn_model`` at it."""
+    location = f"{store.location}/models/churn-{uuid.uuid4().hex}"
+    model.save(location)
+    store.table("churn_model").replace(small_table(store.spark, [[location]], "location STRING"))
+
+
+def load_churn_model(store: Store) -> PipelineModel:
+    """The model that was saved last."""
+    return PipelineModel.load(store.table("churn_model").read().first().location)
+
+
 def run_churn_prediction(
     spark: SparkSession,
     data_dir: str,
@@ -77,8 +112,14 @@ def run_churn_prediction(
     The model learns from the same question asked one period earlier, whose answers are all known
     by the cutoff.
     """
-    data = Dataset(spark, data_dir)
-    model = CHURN_MODEL.fit(churn_examples(data.users, data.ad_events, cutoff - PERIOD))
-    scores = CHURN_MODEL.score(model, churn_examples(data.users, data.ad_events, cutoff))
-    scores = scores.select("user_id", "churned", "churn_probability")
-    return CHURN_MODEL.publish(model, scores, Store(spark, output_dir))
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    model = train_churn_model(churn_examples(data.users, data.ad_events, cutoff - PERIOD))
+    current = churn_examples(data.users, data.ad_events, cutoff)
+    scores, _ = in_parallel(
+        spark,
+        lambda: store.table("churn_scores").replace(score_churn(model, current)),
+        lambda: save_churn_model(model, store),
+    )
+    quality = prediction_quality(scores, "churned", "churn_probability")
+    store.table("churn_model_quality").replace(quality)
+    return scores

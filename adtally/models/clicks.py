@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,32 +13,26 @@ from adtally.audience.targeting import with_targeting
 from adtally.defaults import AS_OF, TRAINING_CUTOFF
 from adtally.functions.metrics import is_type
 from adtally.functions.times import daypart_name, happened, time_slot
-from adtally.models.classifier import Classifier
+from adtally.models.evaluation import prediction_quality
+from adtally.models.rate_model import RateModel
 from adtally.operators.joins import lookup
+from adtally.session import in_parallel
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize
 from adtally.sources.tables import Store
 
 CLICK_WINDOW = timedelta(minutes=30)
 
-CLICK_MODEL = Classifier(
-    name="click",
-    label="clicked",
-    features=(
-        "ad_id",
-        "campaign_id",
-        "ad_platform",
-        "ad_type",
-        "user_id",
-        "age_group",
-        "gender_match",
-        "age_match",
-        "interest_match",
-        "daypart",
-    ),
-    buckets=2**16,
-    shrinkage=8.0,
+# What a click depends on, from the broadest to the most specific.
+LEVELS = (
+    ("daypart",),
+    ("age_group", "interest_match"),
+    ("ad_platform", "ad_type"),
+    ("campaign_id",),
+    ("ad_id",),
+    ("user_id",),
 )
+FEATURES = tuple(name for level in LEVELS for name in level)
 
 
 def labelled_impressions(events: DataFrame) -> DataFrame:
@@ -68,13 +63,24 @@ def labelled_impressions(events: DataFrame) -> DataFrame:
 
 def click_examples(users: DataFrame, ads: DataFrame, events: DataFrame) -> DataFrame:
     """The labelled impressions of known users and ads, with the features of the click model."""
-    return with_targeting(labelled_impressions(events), users, ads, keys_like=events).withColumns(
-        {
-            "ad_id": F.col("ad_id").cast("string"),
-            "campaign_id": F.col("campaign_id").cast("string"),
-            "daypart": daypart_name(F.col("timestamp")),
-        }
+    examples = with_targeting(labelled_impressions(events), users, ads, keys_like=events)
+    examples = examples.withColumn("daypart", daypart_name(F.col("timestamp")))
+    return examples.select("event_id", "timestamp", "clicked", *FEATURES)
+
+
+def train_click_model(examples: DataFrame, store: Store) -> RateModel:
+    """Fit the model and save it in the table ``click_model``."""
+    counts = examples.groupBy(*FEATURES).agg(
+        F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks")
     )
+    model = RateModel.fit(materialize(counts), LEVELS)
+    model.save(store.table("click_model", partition_by=["level"]))
+    return model
+
+
+def load_click_model(store: Store) -> RateModel:
+    """The saved model, whose ``predict`` scores :func:`click_examples` without retraining."""
+    return RateModel.load(store.table("click_model"), LEVELS)
 
 
 def run_click_prediction(
@@ -86,10 +92,17 @@ def run_click_prediction(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Train and save the click model, and score every impression from the cutoff until as-of."""
-    data = Dataset(spark, data_dir)
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     earlier = data.ad_events.filter(happened(before=cutoff))
     later = data.ad_events.filter(happened(since=cutoff, before=as_of + CLICK_WINDOW))
-    model = CLICK_MODEL.fit(click_examples(data.users, data.ads, earlier))
-    held_out = click_examples(data.users, data.ads, later).filter(happened(before=as_of))
-    scores = CLICK_MODEL.score(model, held_out).select("event_id", "clicked", "click_probability")
-    return CLICK_MODEL.publish(model, scores, Store(spark, output_dir))
+    examples = partial(click_examples, data.users, data.ads)
+    model, held_out = in_parallel(
+        spark,
+        lambda: train_click_model(examples(earlier), store),
+        lambda: materialize(examples(later).filter(happened(before=as_of))),
+    )
+    outcome = ("clicked", "click_probability")
+    scores = model.predict(held_out, "click_probability").select("event_id", *outcome)
+    scores = store.table("click_scores").replace(scores)
+    store.table("click_model_quality").replace(prediction_quality(scores, *outcome))
+    return scores

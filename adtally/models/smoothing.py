@@ -4,67 +4,30 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from adtally.defaults import TRAINING_CUTOFF
-from adtally.functions.metrics import CTR_COUNTERS, sum_counters
+from adtally.functions.metrics import CTR_COUNTERS
 from adtally.functions.text import labels
 from adtally.functions.times import happened
-from adtally.operators.joins import lookup
+from adtally.models.rate_model import RateModel
 from adtally.reports.performance import with_counters
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize
 
 # Ads are alike in these respects, from the broadest to the ad itself.
-LEVELS = ("ad_platform", "ad_type", "campaign_id", "ad_id")
-
-# A first guess at how much the groups of a level differ, and the least that is ever assumed.
-TYPICAL_VARIANCE, MIN_VARIANCE = 0.1, 0.005
-
-# Estimates keep this distance from 0 and 1.
-MARGIN = 1e-6
+LEVELS = (("ad_platform",), ("ad_type",), ("campaign_id",), ("ad_id",))
 
 
 def smoothed_ctr(ads: DataFrame, events: DataFrame) -> DataFrame:
-    """Every ad with its counters and an empirical Bayes ``estimated_ctr``.
+    """Every ad with its counters and an ``estimated_ctr`` between 0 and 1.
 
-    The estimate starts at the overall rate. At each level it is multiplied by the group's ratio of
-    actual to expected clicks, pulled towards 1 when the group has few of either. An ad without
-    events thus gets the rate of ads like it, and a large ad keeps nearly its own.
+    An ad without events gets the rate of ads like it, and a large ad keeps nearly its own.
     """
     described = ads.select("ad_id", "campaign_id", *labels("ad_platform", "ad_type"))
-    counted = materialize(with_counters(described, events, "ad_id", CTR_COUNTERS))
-    impressions, clicks = counted.agg(*sum_counters(CTR_COUNTERS)).first()
-    estimates = counted.withColumn("rate", F.lit((clicks + 1) / (impressions + 2)))
-    for level in LEVELS:
-        estimates = _refined(estimates, F.xxhash64(level))
-    rate = F.least(F.greatest("rate", F.lit(MARGIN)), F.lit(1 - MARGIN))
-    return estimates.select("ad_id", *CTR_COUNTERS, rate.alias("estimated_ctr"))
-
-
-def _refined(estimates: DataFrame, group: Column) -> DataFrame:
-    """Scale each group's rates by the posterior mean of a gamma-Poisson model."""
-    grouped = estimates.withColumn("group", group)
-    clicks, expected = F.col("clicks"), F.col("expected")
-    groups = materialize(
-        grouped.groupBy("group").agg(
-            F.sum(clicks).alias("clicks"),
-            F.sum(F.col("rate") * F.col("impressions")).alias("expected"),
-        )
-    )
-    # Method of moments: the spread between groups beyond what chance alone would cause.
-    weight = F.pow(expected + 1 / TYPICAL_VARIANCE, -2)
-    excess = F.sum(weight * (F.pow(clicks - expected, 2) - expected))
-    variance = groups.agg(F.try_divide(excess, F.sum(weight * expected * expected))).first()[0]
-    strength = 1 / max(variance or 0, MIN_VARIANCE)
-
-    factors = groups.select("group", ((clicks + strength) / (expected + strength)).alias("factor"))
-    return (
-        lookup(grouped, factors, "group", "inner", spread_by="ad_id")
-        .withColumn("rate", F.col("rate") * F.col("factor"))
-        .select(*estimates.columns)
-    )
+    counts = materialize(with_counters(described, events, "ad_id", CTR_COUNTERS))
+    estimates = RateModel.fit(counts, LEVELS).predict(counts, "estimated_ctr")
+    return estimates.select("ad_id", *CTR_COUNTERS, "estimated_ctr")
 
 
 def run_smoothed_ad_ctr(

@@ -2,28 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.session import shuffle_partitions
+from adtally.operators.skew import HotKeys, is_small
 from adtally.sources.scratch import small_table
 
-# Share of the rows that is looked at to find hot keys. It decides where rows go, never which.
-PROBED_SHARE = 0.01
-
-# A hot key is cut into pieces of at most 1/4 of an average partition.
-PIECES_PER_PARTITION = 4
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same column names."""
@@ -58,12 +45,15 @@ def lookup(
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), keys, how).select(*columns)
 
-    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    hot = F.broadcast(_hot_keys(facts if keys_like is None else keys_like, key_hash))
+    hot = HotKeys.of(facts if keys_like is None else keys_like, keys)
+    if not hot:
+        return facts.join(dimension, keys, how).select(*columns)
+
+    hot_table = small_table(facts.sparkSession, hot.pieces.items(), "_hash BIGINT, _pieces INT")
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        with_pieces = rows.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
+        with_pieces = rows.join(F.broadcast(hot_table), hot.key_hash == F.col("_hash"), "left")
         return with_pieces.select(*rows.columns, salt.alias("_salt"))
 
     dealt = salted(facts, F.pmod(F.hash(spread_by), pieces))
@@ -85,26 +75,3 @@ def keys_in(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def not_yet_in(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The arrivals with a new ``key``. A plain anti join would shuffle every stored key."""
     return arrivals.join(keys_in(arrivals, stored, key), key, "left_anti").select(*arrivals.columns)
-
-
-def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
-    """The keys that exceed one piece, with the number of pieces that each needs.
-
-    All pieces together make up the table, so there are never more hot keys than pieces: the
-    result's size depends on the number of shuffle partitions, not on the data.
-    """
-    spark = facts.sparkSession
-    all_pieces = shuffle_partitions(spark) * PIECES_PER_PARTITION
-    largest = (
-        facts.select(key_hash.alias("key_hash"))
-        .sample(PROBED_SHARE, seed=0)
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(all_pieces + 1)
-    )
-    rows_by_key = dict(largest)
-    total = rows_by_key.pop(None, 0)
-    needed = {key: math.ceil(rows / total * all_pieces) for key, rows in rows_by_key.items()}
-    hot = [(key, pieces) for key, pieces in needed.items() if pieces > 1]
-    return small_table(spark, hot, "_key_hash BIGINT, _pieces INT")

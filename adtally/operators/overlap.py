@@ -91,9 +91,10 @@ def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction)
     def choose(if_a_first: str, otherwise: str) -> Column:
         return F.when(a_first, F.col(if_a_first)).otherwise(F.col(otherwise))
 
+    at_most = F.least(F.col("shared") + choose("tail_size_a", "tail_size_b"), "size_a", "size_b")
     pairs = materialize(
         with_both_sides(intersection_sizes(heads), sets)
-        .filter(qualifies(F.col("shared") + choose("tail_size_a", "tail_size_b")))
+        .filter(qualifies(at_most))
         .withColumns({"owner": choose("set_a", "set_b"), "partner": choose("set_b", "set_a")})
     )
     tails = members.filter(in_tail).select(F.col("set_id").alias("owner"), "member")

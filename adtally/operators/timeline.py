@@ -1,8 +1,8 @@
 """Window calculations along each key's rows that never gather a key in one task.
 
 A window partitioned by user or ad sends all rows of the busiest one to a single task. A
-:class:`Timeline` instead cuts the sorted rows into equal chunks wherever the cuts fall, runs the
-window within each chunk, and hands one summary row across each cut.
+:class:`Timeline` instead cuts the sorted rows of hot keys into equal chunks, runs the window within
+each chunk, and hands one summary row across each cut. All other keys get a plain window.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import or_zero
-from adtally.operators.joins import is_small
+from adtally.operators.joins import union_all
+from adtally.operators.skew import HotKeys, is_small
 from adtally.sources.scratch import materialize
 
 _CHUNK = "_chunk"
@@ -69,37 +70,48 @@ Measure = Previous | RowNumber
 
 @dataclass(frozen=True, eq=False)
 class Timeline:
-    """Rows in a total order within each key. Keys and order columns must not be null."""
+    """Rows in a total order within each key. Keys must not be null."""
 
-    chunks: DataFrame
+    parts: Sequence[DataFrame]
     keys: Sequence[str]
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Cut ``rows`` into chunks, unless all of them together are small enough for one task."""
-        if not is_small(rows):
-            # Range boundaries differ from one evaluation to the next, so they are written down.
-            ranges = rows.repartitionByRange(*keys, *order)
-            rows = materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()))
-        return cls(rows, keys, order)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        keys_like: DataFrame | None = None,
+    ) -> Timeline:
+        """Arrange ``rows``; ``keys_like`` may name a cheaper table with their size and hot keys."""
+        probed = rows if keys_like is None else keys_like
+        if is_small(probed) or not (hot := HotKeys.of(probed, keys)):
+            return cls([rows], keys, order)
+        ordinary, crowded = hot.split(rows)
+        # Range boundaries differ from one evaluation to the next, so the chunks are written down.
+        chunks = crowded.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
+        return cls([ordinary, materialize(chunks)], keys, order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.chunks.drop(_CHUNK)
+        return union_all(part.drop(_CHUNK) for part in self.parts)
 
     def filter(self, condition: Column) -> Timeline:
         """Keep some rows; later measures see only these."""
-        return replace(self, chunks=self.chunks.filter(condition))
+        return replace(self, parts=[part.filter(condition) for part in self.parts])
 
     def measure(self, **measures: Measure) -> Timeline:
         """Add one column per measure, named by its keyword."""
-        rows, partition = self.chunks, list(self.keys)
+        return replace(self, parts=[self._measured(part, measures) for part in self.parts])
+
+    def _measured(self, part: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        rows, partition = part, list(self.keys)
         carried = dict.fromkeys(measures, F.lit(None))
-        if _CHUNK in rows.columns:
+        if _CHUNK in part.columns:
             partition.append(_CHUNK)
-            rows = rows.join(F.broadcast(self._across_cuts(measures)), partition, "left")
+            rows = part.join(F.broadcast(self._across_cuts(part, measures)), partition, "left")
             carried = {name: F.col(name) for name in measures}
         results = [
             measure.combine(
@@ -108,16 +120,16 @@ class Timeline:
             ).alias(name)
             for name, measure in measures.items()
         ]
-        return replace(self, chunks=rows.select(*self.chunks.columns, *results))
+        return rows.select(*part.columns, *results)
 
-    def _across_cuts(self, measures: dict[str, Measure]) -> DataFrame:
+    def _across_cuts(self, chunks: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each chunk of a divided key takes over from the key's other chunks.
 
         Only the first and last key of a chunk can be divided, so this has two rows per chunk at
         most, however many rows and keys there are.
         """
         position = F.struct(*self.order)
-        summaries = self.chunks.groupBy(*self.keys, _CHUNK).agg(
+        summaries = chunks.groupBy(*self.keys, _CHUNK).agg(
             *[measure.of_chunk(position).alias(name) for name, measure in measures.items()]
         )
         taken_over = [
@@ -147,6 +159,7 @@ def as_of_join(
     time: str = "timestamp",
     tie_break: str = "event_id",
     tolerance: timedelta | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the latest candidate with the same keys at or before its time.
 
@@ -164,7 +177,7 @@ def as_of_join(
     )
     asking = rows.filter(is_placed).withColumn("_is_row", F.lit(True))
     merged = asking.unionByName(offered, allowMissingColumns=True)
-    timeline = Timeline.of(merged, keys, [time, "_is_row", tie_break])
+    timeline = Timeline.of(merged, keys, [time, "_is_row", tie_break], keys_like)
     matched = timeline.measure(match=Previous(F.col("_candidate"))).rows.filter("_is_row")
 
     match = F.col("match")

@@ -17,9 +17,10 @@ from adtally.plans.quality_report import check_quality
 from adtally.quality.cleaning import clean_tables
 from adtally.quality.constraints import check_primary_key, enforce_constraints
 from adtally.reports import summaries
-from adtally.reports.star_schema import register_views
+from adtally.reports.star_schema import publish_views, register_views
 from adtally.schemas import PRIMARY_KEYS, CoreTables
 from adtally.session import in_parallel
+from adtally.sources.catalog import publish_table
 from adtally.sources.csv_lines import malformed_lines, typed_rows
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize
@@ -75,14 +76,25 @@ def publish_summaries(tables: CoreTables, as_of: datetime, store: Store) -> Data
 
 
 def run_build_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    database: str | None = None,
 ) -> DataFrame:
     """Build the warehouse from CSV: cleaned tables, views, daily summary, export and risk flags.
 
-    Every output is replaced whole, so a run that stopped can simply be started again.
+    Every output is replaced whole, so a run that stopped can simply be started again. With
+    ``database``, the tables, views and summaries are also put in the catalog.
     """
     store = Store(spark, output_dir)
-    return publish_summaries(load_core_tables(Dataset(spark, data_dir), store), as_of, store)
+    overview = publish_summaries(load_core_tables(Dataset(spark, data_dir), store), as_of, store)
+    if database:
+        publish_views(store, database)
+        for name in (summaries.DAILY_SUMMARY, summaries.RISK_FLAGS):
+            publish_table(store, name, database)
+    return overview
 
 
 def _with_checked_keys(cleaned: CoreTables) -> CoreTables:

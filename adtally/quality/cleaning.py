@@ -70,14 +70,17 @@ def clean_campaigns(campaigns: DataFrame) -> DataFrame:
     return repair_budget(trim_campaigns(campaigns))
 
 
+CLEANERS = {
+    "users": clean_users,
+    "campaigns": clean_campaigns,
+    "ads": trim_ads,
+    "ad_events": trim_events,
+}
+
+
 def clean_tables(tables: CoreTables) -> CoreTables:
     """Apply all rules to all four tables."""
-    return CoreTables(
-        clean_users(tables.users),
-        clean_campaigns(tables.campaigns),
-        trim_ads(tables.ads),
-        trim_events(tables.ad_events),
-    )
+    return CoreTables(*[CLEANERS[table](rows) for table, rows in tables.by_name().items()])
 
 
 def run_clean_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

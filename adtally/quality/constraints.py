@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adtally.functions.logic import any_of, first_match
 from adtally.functions.text import standard_gender
 from adtally.operators.joins import lookup, union_all
+from adtally.operators.skew import is_small
 from adtally.quality.checks import duplicate_keys
 from adtally.schemas import PRIMARY_KEYS, CoreTables
 from adtally.session import in_parallel
@@ -86,7 +87,8 @@ def enforce_constraints(tables: CoreTables, store: Store) -> tuple[CoreTables, C
 
     def settle(table: str) -> None:
         checked = check_rules(table, getattr(tables, table), kept)
-        if table in PARENTS:
+        if not all(is_small(kept[parent]) for parent in PARENTS.get(table, [])):
+            # Both outputs would otherwise repeat the shuffles of the joins.
             checked = materialize(checked)
         outputs = {table: accepted(checked), f"rejected/{table}": rejected(checked)}
         kept[table], refused[table] = store.replace_all(outputs).values()

@@ -1,5 +1,5 @@
 """Performance views, standard reports and the summary tables built on them.
 
-One rule shapes these plans: events are reduced to counters per ad, user or day before any join.
-The reduction starts in the scanning task, so the busiest ad or user reaches the join as one row.
+One rule shapes these plans: events are reduced to counters per ad, user or day before they are
+shuffled. That starts in the scanning task, so the busiest ad or user reaches a join as one row.
 """

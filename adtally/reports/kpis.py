@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from adtally.functions.metrics import (
     COUNTED_TYPES,
     CTR_COUNTERS,
-    count_events,
     ctr_percent,
     rounded_ratio,
     sum_counters,
 )
 from adtally.functions.text import labels
-from adtally.reports.performance import run_campaign_performance, with_counters
+from adtally.reports.performance import counters_by, run_campaign_performance, with_counters
 from adtally.sources.dataset import Dataset
 
 TOP_CAMPAIGNS = 5
@@ -66,12 +65,10 @@ def daypart_engagement(ads: DataFrame, events: DataFrame) -> DataFrame:
     """Engagement per platform and logged weekday and time of day, with its share of impressions."""
     daypart = ("day_of_week", "time_of_day")
     platform_impressions = F.sum("impressions").over(Window.partitionBy("ad_platform"))
+    platforms = ads.select("ad_id", *labels("ad_platform"))
+    labelled = events.select("ad_id", "event_type", *labels(*daypart))
     return (
-        events.groupBy("ad_id", *labels(*daypart))
-        .agg(*count_events(CTR_COUNTERS))
-        .join(ads.select("ad_id", *labels("ad_platform")), "ad_id")
-        .groupBy("ad_platform", *daypart)
-        .agg(*sum_counters(CTR_COUNTERS))
+        counters_by(platforms, labelled, ["ad_platform", *daypart], CTR_COUNTERS)
         .select("*", ctr_percent())
         .withColumn("impression_share", F.try_divide("impressions", platform_impressions))
     )

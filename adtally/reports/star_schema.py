@@ -5,46 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.times import event_date
 from adtally.operators.joins import lookup
 from adtally.quality.checks import row_counts
-from adtally.quality.cleaning import clean_campaigns, clean_tables, clean_users, trim_ads, trim_events
+from adtally.quality.cleaning import CLEANERS, clean_tables
 from adtally.reports.performance import ad_performance, campaign_performance, user_engagement
 from adtally.schemas import AD_EVENTS, ADS, CAMPAIGNS, USERS, CoreTables
+from adtally.sources.catalog import create_view, publish_table
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize, small_table
 from adtally.sources.tables import Store
 
+# The views that only select columns: each with its table and select list.
+PROJECTIONS = {
+    "vw_dim_user": ("users", USERS.names),
+    "vw_dim_campaign": ("campaigns", ["campaign_id", "name AS campaign_name", *CAMPAIGNS.names[2:]]),
+    "vw_dim_ad": ("ads", ADS.names),
+    "vw_fact_ad_event": (
+        "ad_events",
+        [*AD_EVENTS.names[:4], "CAST(timestamp AS DATE) AS event_date", *AD_EVENTS.names[4:]],
+    ),
+}
 
-def dim_user(users: DataFrame) -> DataFrame:
-    """The user dimension."""
-    return users.select(*USERS.names)
 
+def project(view: str, rows: DataFrame) -> DataFrame:
+    """One of the :data:`PROJECTIONS`, applied to the rows of its table."""
+    _, columns = PROJECTIONS[view]
+    return rows.selectExpr(*columns)
 
-def dim_campaign(campaigns: DataFrame) -> DataFrame:
-    """The campaign dimension, with a name that stays clear in joins."""
-    return campaigns.select(*CAMPAIGNS.names).withColumnRenamed("name", "campaign_name")
 
-
-def dim_ad(ads: DataFrame) -> DataFrame:
-    """The ad dimension."""
-    return ads.select(*ADS.names)
-
-
-def fact_ad_event(events: DataFrame) -> DataFrame:
-    """The event fact, with ``event_date`` beside the timestamp."""
-    cut = AD_EVENTS.names.index("timestamp") + 1
-    return events.select(*AD_EVENTS.names[:cut], event_date(), *AD_EVENTS.names[cut:])
-
-
-def bi_views(tables: CoreTables) -> dict[str, DataFrame]:
-    """The seven views, by the names under which they are published."""
+def analytic_views(tables: CoreTables) -> dict[str, DataFrame]:
+    """The three views that aggregate events."""
     users, campaigns, ads, events = tables
     return {
-        "vw_dim_user": dim_user(users),
-        "vw_dim_campaign": dim_campaign(campaigns),
-        "vw_dim_ad": dim_ad(ads),
-        "vw_fact_ad_event": fact_ad_event(events),
         "vw_campaign_performance": campaign_performance(campaigns, ads, events),
         "vw_ad_performance": ad_performance(campaigns, ads, events),
         "vw_user_engagement": user_engagement(users, events),
@@ -52,23 +44,38 @@ def bi_views(tables: CoreTables) -> dict[str, DataFrame]:
 
 
 def register_views(tables: CoreTables) -> dict[str, DataFrame]:
-    """Make the four tables and seven views queryable in the session's SQL; return the views."""
-    views = bi_views(tables)
-    for name, rows in (tables.by_name() | views).items():
+    """Make the four tables and seven views queryable in this session's SQL; return the views."""
+    named = tables.by_name()
+    views = {view: project(view, named[table]) for view, (table, _) in PROJECTIONS.items()}
+    views |= analytic_views(tables)
+    for name, rows in (named | views).items():
         rows.createOrReplaceTempView(name)
     return views
 
 
+def publish_views(store: Store, database: str) -> None:
+    """Make the four tables in ``store`` and their seven views queryable from any session.
+
+    The aggregating views are stored, so that a dashboard does not reread the events.
+    """
+    tables = Dataset(store.spark, store.location).core
+    for name in tables.by_name() | store.replace_all(analytic_views(tables)):
+        publish_table(store, name, database)
+    for view, (table, columns) in PROJECTIONS.items():
+        create_view(store.spark, database, view, table, columns)
+
+
 def wide_event_fact(tables: CoreTables) -> DataFrame:
     """Every event once, with the attributes of its ad, campaign and user where these exist.
 
     Campaigns are folded into the ads first, which spares the events a third join.
     """
     users, campaigns, ads, events = tables
-    ad_details = lookup(ads, dim_campaign(campaigns), "campaign_id", spread_by="ad_id").select(
+    campaigns = project("vw_dim_campaign", campaigns)
+    ad_details = lookup(ads, campaigns, "campaign_id", spread_by="ad_id").select(
         "ad_id", "ad_platform", "ad_type", "campaign_id", "campaign_name", "start_date", "end_date"
     )
-    wide = lookup(fact_ad_event(events), materialize(ad_details), "ad_id")
+    wide = lookup(project("vw_fact_ad_event", events), materialize(ad_details), "ad_id")
     wide = lookup(wide, users.select("user_id", "country", "age_group"), "user_id", keys_like=events)
     start, end = F.col("start_date"), F.col("end_date")
     in_campaign = F.when(start.isNotNull() & end.isNotNull(), F.col("event_date").between(start, end))
@@ -97,30 +104,44 @@ def write_by_date(facts: DataFrame, store: Store, name: str) -> DataFrame:
     return store.table(name, partition_by=["event_date"]).replace(arranged)
 
 
+def _cleaned_projection(data: Dataset, view: str) -> DataFrame:
+    table, _ = PROJECTIONS[view]
+    return project(view, CLEANERS[table](getattr(data, table)))
+
+
 def run_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the cleaned user dimension."""
-    return dim_user(clean_users(Dataset(spark, data_dir).users))
+    return _cleaned_projection(Dataset(spark, data_dir), "vw_dim_user")
 
 
 def run_dim_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the cleaned campaign dimension."""
-    return dim_campaign(clean_campaigns(Dataset(spark, data_dir).campaigns))
+    return _cleaned_projection(Dataset(spark, data_dir), "vw_dim_campaign")
 
 
 def run_dim_ad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the cleaned ad dimension."""
-    return dim_ad(trim_ads(Dataset(spark, data_dir).ads))
+    return _cleaned_projection(Dataset(spark, data_dir), "vw_dim_ad")
 
 
 def run_fact_ad_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the cleaned event fact with its dates."""
-    return fact_ad_event(trim_events(Dataset(spark, data_dir).ad_events))
+    return _cleaned_projection(Dataset(spark, data_dir), "vw_fact_ad_event")
 
 
-def run_publish_bi_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cleaned tables and the seven views, and list each view's size and columns."""
-    names = register_views(clean_tables(Dataset(spark, data_dir).core))
-    published = {name: spark.table(name) for name in names}
+def run_publish_bi_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, database: str | None = None
+) -> DataFrame:
+    """Publish the cleaned tables and the seven views, and list each view's size and columns.
+
+    They are published in this session, and with ``database`` also stored and put in the catalog.
+    """
+    tables = clean_tables(Dataset(spark, data_dir).core)
+    published = {name: spark.table(name) for name in register_views(tables)}
+    if database:
+        store = Store(spark, output_dir)
+        store.replace_all(tables.by_name())
+        publish_views(store, database)
     columns = [(name, ",".join(sorted(view.columns))) for name, view in published.items()]
     listing = small_table(spark, columns, "view_name STRING, column_names STRING")
     return row_counts(published, "view_name").join(listing, "view_name")
@@ -130,7 +151,7 @@ def run_write_events_by_date(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the events, unchanged, so that reads for given dates and types skip the rest."""
-    facts = fact_ad_event(Dataset(spark, data_dir).ad_events)
+    facts = project("vw_fact_ad_event", Dataset(spark, data_dir).ad_events)
     return write_by_date(facts, Store(spark, output_dir), "events_by_date")
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.defaults import AS_OF
-from adtally.functions.metrics import count_events, risk_flag, sum_counters
+from adtally.functions.metrics import risk_flag
 from adtally.functions.times import event_date, moment
-from adtally.reports.performance import campaign_of_ad, run_campaign_performance
+from adtally.reports.performance import campaign_of_ad, counters_by, run_campaign_performance
 from adtally.sources.dataset import Dataset
 from adtally.sources.tables import Store, Table
 
+DAILY_SUMMARY = "fact_daily_campaign_performance"
+RISK_FLAGS = "campaign_risk_flags"
+
 # The export format: every field in double quotes, line feeds, no header.
 EXPORT_OPTIONS = {"quoteAll": "true", "lineSep": "\n", "header": "false"}
 
@@ -25,19 +28,13 @@ def daily_campaign_performance(
 
     Undated events and those without a known campaign have no place in it.
     """
-    return (
-        events.filter(F.col("timestamp").isNotNull())
-        .groupBy("ad_id", event_date())
-        .agg(*count_events())
-        .join(campaign_of_ad(campaigns, ads), "ad_id")
-        .groupBy("campaign_id", "event_date")
-        .agg(*sum_counters())
-    )
+    dated = events.filter(F.col("timestamp").isNotNull()).withColumn("event_date", event_date())
+    return counters_by(campaign_of_ad(campaigns, ads), dated, ["campaign_id", "event_date"])
 
 
 def daily_summary_table(store: Store) -> Table:
     """Where the daily summary is kept."""
-    return store.table("fact_daily_campaign_performance", key=["campaign_id", "event_date"])
+    return store.table(DAILY_SUMMARY, key=["campaign_id", "event_date"])
 
 
 def write_daily_summary(daily: DataFrame, store: Store, tag: str = "") -> DataFrame:
@@ -63,7 +60,7 @@ def campaign_risk(performance: DataFrame, as_of: datetime) -> DataFrame:
 
 def refresh_campaign_risk(performance: DataFrame, as_of: datetime, store: Store) -> DataFrame:
     """Replace the risk flags of all campaigns."""
-    return store.table("campaign_risk_flags").replace(campaign_risk(performance, as_of))
+    return store.table(RISK_FLAGS).replace(campaign_risk(performance, as_of))
 
 
 def run_daily_campaign_performance(

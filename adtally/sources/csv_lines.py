@@ -26,8 +26,8 @@ VALUE_PATTERNS = {
     T.TimestampNTZType: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
-_UNSPLIT = "_unsplit_line"
-_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNSPLIT}
+# A comma and the field after it, either in quotes or free of them.
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -59,27 +59,32 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """One row per data line: the line, its typed columns, and a ``reason`` if it is malformed.
 
-    Headers and empty lines are not data lines. Text is kept exactly as written.
+    Headers and empty lines are not data lines. Text is kept exactly as written, which rules out
+    ``from_csv``: it loses some rare characters, and fails the job on a line with too many commas.
     """
-    record = F.regexp_replace("line_text", r"\r\z", "")
-    text_schema = ", ".join(f"`{name}` STRING" for name in [*schema.names, _UNSPLIT])
-    # Going through a generator splits each line once; in a plain projection, the optimizer would
-    # copy the call into every later filter on one of its fields.
-    fields = lines.filter((F.col("line_no") != 1) & ~F.col("line_text").isin("", "\r")).select(
-        *CSV_LINES.names, F.inline(F.array(F.from_csv(record, text_schema, _DIALECT)))
-    )
-    texts = {name: F.when(~F.col(name).isin(*NULL_MARKERS), F.col(name)) for name in schema.names}
-    values = {column.name: _typed(texts[column.name], column.dataType) for column in schema}
-    faults = {"wrong_field_count": F.col(_UNSPLIT).isNotNull()} | {
-        f"bad_{column.name}": texts[column.name].isNotNull() & values[column.name].isNull()
-        for column in schema
-        if type(column.dataType) in VALUE_PATTERNS
+    line = F.col("line_text")
+    data_lines = lines.filter((F.col("line_no") != 1) & ~line.isin("", "\r"))
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    has_quotes = line.contains('"')
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_PATTERN))
+    rows = _computed(data_lines, fields=F.when(has_quotes, quoted_fields).otherwise(F.split(record, ",")))
+
+    fields = F.col("fields")
+    layout_faults = {
+        "stray_quote": has_quotes & (F.array_join(fields, ",") != record),
+        "wrong_field_count": F.size(fields) != len(schema),
     }
-    return fields.select(
-        *CSV_LINES.names,
-        *[value.alias(name) for name, value in values.items()],
-        first_match(faults).alias("reason"),
-    )
+    texts = {name: _unquoted(F.get(fields, place)) for place, name in enumerate(schema.names)}
+    rows = _computed(rows, **texts, reason=first_match(layout_faults))
+
+    checked = [column.name for column in schema if type(column.dataType) in VALUE_PATTERNS]
+    values = {column.name: _typed(F.col(column.name), column.dataType) for column in schema}
+    given = {f"has_{name}": ~F.col(name).isin(*NULL_MARKERS) for name in checked}
+    rows = _computed(rows, **values, **given, reason=F.col("reason"))
+
+    value_faults = {f"bad_{name}": F.col(f"has_{name}") & F.col(name).isNull() for name in checked}
+    reason = F.coalesce("reason", first_match(value_faults))
+    return rows.select(*CSV_LINES.names, *schema.names, reason.alias("reason"))
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:
@@ -92,10 +97,25 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(*CSV_LINES.names, "reason")
 
 
+def _computed(lines: DataFrame, **columns: Column) -> DataFrame:
+    """The lines with these columns, each computed once per line.
+
+    From a plain projection, the optimizer would copy a column's whole expression into every later
+    filter on it. It cannot see through a generator.
+    """
+    struct = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return lines.select(*CSV_LINES.names, F.inline(F.array(struct)))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def _typed(text: Column, data_type: T.DataType) -> Column:
     """The value that ``text`` spells, or null if it is misspelt, impossible or too large."""
     if isinstance(data_type, T.StringType):
-        return text
+        return F.when(~text.isin(*NULL_MARKERS), text)
     well_spelt = text.rlike(rf"\A{VALUE_PATTERNS[type(data_type)]}\z")
     if isinstance(data_type, T.DateType):
         text = F.array_join(F.reverse(F.split(text, "-")), "-")

@@ -30,7 +30,7 @@ from adtally.sources import files
 from adtally.sources.scratch import small_table, unused_folder
 
 FULL, DELTA = "full", "delta"
-SCHEMA_FILE = "_schema.json"
+LAYOUT_FILE = "_layout.json"
 
 # A keyed table is folded into one full copy after this many upserts, to keep reads cheap.
 MAX_UPSERTS = 32
@@ -86,7 +86,8 @@ class Table:
             return small_table(self.spark, [], self.schema)
         if not folders:
             raise FileNotFoundError(f"No complete table at {self.location}")
-        if not self.key or (len(folders) == 1 and matching is None):
+        key = self._layout(folders[-1])["key"]
+        if not key or (len(folders) == 1 and matching is None):
             return self._scan(*folders)
         parts = [self._scan(folder) for folder in folders]
         columns = parts[0].columns
@@ -95,9 +96,11 @@ class Table:
             [part.withColumn("_write", F.lit(number)) for number, part in enumerate(parts)],
         )
         if matching is not None:
-            rows = rows.join(matching.select(*self.key), list(self.key), "left_semi")
-        latest = [F.max_by(name, "_write").alias(name) for name in columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(*latest).select(*columns)
+            rows = rows.join(matching.select(*key), key, "left_semi")
+        if len(parts) > 1:
+            latest = [F.max_by(name, "_write").alias(name) for name in columns if name not in key]
+            rows = rows.groupBy(*key).agg(*latest)
+        return rows.select(*columns)
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -115,9 +118,15 @@ class Table:
             raise ValueError("An upsert needs a table with a key")
         stored = self.append(rows, tag)
         if len(self.current_folders()) > MAX_UPSERTS:
-            self.replace(self.read())
+            self.compact()
         return stored
 
+    def compact(self) -> str:
+        """Fold the table into one folder that any Parquet reader can use, and return its path."""
+        if len(self.current_folders()) != 1:
+            self.replace(self.read())
+        return self.current_folders()[0]
+
     def combined_with(self, changes: DataFrame, *aggregates: Column) -> DataFrame:
         """Per key in ``changes``, the aggregates over its changes and its stored row, if any."""
         if self.exists():
@@ -131,9 +140,12 @@ class Table:
     def _folder(self, write: Write) -> str:
         return f"{self.location}/{'-'.join(filter(None, write))}"
 
+    def _layout(self, folder: str) -> dict:
+        """The schema and key that a write recorded, so that readers need not know them."""
+        return json.loads(files.read_text(self.spark, f"{folder}/{LAYOUT_FILE}"))
+
     def _scan(self, *folders: str) -> DataFrame:
-        schema_json = files.read_text(self.spark, f"{folders[-1]}/{SCHEMA_FILE}")
-        schema = T.StructType.fromJson(json.loads(schema_json))
+        schema = T.StructType.fromJson(self._layout(folders[-1])["schema"])
         rows = self.spark.read.load(list(folders), self.file_format, schema, **self.options)
         return rows.select(*schema.names)
 
@@ -144,7 +156,8 @@ class Table:
                 return self._scan(self._folder(earlier))
         number = int(writes[-1].number) + 1 if writes else 1
         folder = self._folder(Write(f"{number:08d}", kind, uuid.uuid4().hex[:8], tag))
-        files.create_text(self.spark, f"{folder}/{SCHEMA_FILE}", rows.schema.json())
+        layout = {"schema": rows.schema.jsonValue(), "key": list(self.key)}
+        files.create_text(self.spark, f"{folder}/{LAYOUT_FILE}", json.dumps(layout))
         options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.save(folder, self.file_format, "append", list(self.partition_by), **options)
         return self._scan(folder)

@@ -116,7 +116,8 @@ class StreamJob(ABC):
             pending = pending.join(inbox.read(), list(self.row_identity), "left_anti")
         position = self.arrival_order().cast("double")
         shares = [number / deliveries for number in range(1, deliveries)]
-        cuts = pending.select(position.alias("position")).approxQuantile("position", shares, 0.001)
+        positions = pending.select(position.alias("position"))
+        cuts = positions.approxQuantile("position", shares, 0.001) if shares else []
         for start, end in pairwise([-math.inf, *cuts, math.inf]):
             inbox.append(pending.filter((position > start) & (position <= end)))
             self.catch_up(inbox.location)

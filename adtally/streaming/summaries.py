@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from adtally.defaults import AS_OF, CHURN_DAYS, FEED_AS_OF
 from adtally.functions.logic import first_match
-from adtally.functions.metrics import CTR_COUNTERS, count_events, risk_flag, sum_counters, zero_filled
+from adtally.functions.metrics import CTR_COUNTERS, risk_flag, sum_counters, zero_filled
 from adtally.operators.joins import keys_in, not_yet_in
 from adtally.reports.churn import has_lapsed, last_event_times, with_last_event_time
-from adtally.reports.performance import campaign_of_ad
+from adtally.reports.performance import campaign_of_ad, counters_by
 from adtally.reports.summaries import (
     daily_campaign_performance,
     daily_summary_table,
@@ -85,13 +85,8 @@ class CampaignRisk(CountingJob):
         return self.flags.read()
 
     def _totals(self, events: DataFrame) -> DataFrame:
-        return (
-            events.groupBy("ad_id")
-            .agg(*count_events(CTR_COUNTERS))
-            .join(campaign_of_ad(self.data.campaigns, self.data.ads), "ad_id")
-            .groupBy("campaign_id")
-            .agg(*sum_counters(CTR_COUNTERS))
-        )
+        links = campaign_of_ad(self.data.campaigns, self.data.ads)
+        return counters_by(links, events, ["campaign_id"], CTR_COUNTERS)
 
 
 def _flagged(totals: DataFrame) -> DataFrame:
