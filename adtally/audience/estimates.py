@@ -79,7 +79,7 @@ def reach_rollup(sketches: DataFrame) -> DataFrame:
 
 
 def feed_delay_quantiles(feed: DataFrame) -> DataFrame:
-    """Per day of receipt: events, those from earlier dates, and quantiles of the seconds of delay."""
+    """Per day of receipt: events, those from earlier dates, and delay quantiles in seconds."""
     received_date = F.col("received_at").cast("date")
     delay = (F.col("received_at") - F.col("timestamp")).cast("decimal(18,6)").cast("double")
     quantiles = F.percentile_approx(delay, list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
@@ -131,7 +131,7 @@ def run_approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_approx_reach_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store daily audience sketches per platform and estimate weekly and monthly reach from them."""
+    """Store daily audience sketches per platform, and estimate weekly and monthly reach."""
     data = Dataset(spark, data_dir)
     sketches = daily_audience_sketches(data.ads, data.ad_events)
     return reach_rollup(Store(spark, output_dir).table("daily_audience_sketches").replace(sketches))

@@ -12,6 +12,7 @@ from adtally.functions.sql import (
     items,
     label,
     labelled,
+    percent,
 )
 
 CAMPAIGN_REACH_FREQUENCY = f"""
@@ -51,7 +52,8 @@ TARGETING_ACCURACY = f"""
                coalesce({label("target_gender")}, '') IN ('', 'all', CASE {label("user_gender")}
                    WHEN 'm' THEN 'male' WHEN 'f' THEN 'female' ELSE {label("user_gender")} END
                ) AS gender,
-               coalesce({label("target_age_group")}, '') IN ('', 'all', {label("age_group")}) AS age,
+               coalesce({label("target_age_group")}, '') IN ('', 'all', {label("age_group")})
+                   AS age,
                len(wanted) = 0 OR list_has_any(wanted, held) AS interest
         FROM ad_events
         JOIN (SELECT *, {items("target_interests")} AS wanted FROM ads) USING (ad_id)
@@ -162,6 +164,27 @@ LAST_CLICK_ATTRIBUTION = f"""
         PARTITION BY won.event_id ORDER BY click.timestamp DESC, click.event_id DESC
     ) = 1"""
 
+LABELLED_IMPRESSIONS = f"""
+    SELECT *, EXISTS (
+        FROM ad_events AS click
+        WHERE {KIND} = 'click' AND click.user_id = shown.user_id AND click.ad_id = shown.ad_id
+          AND click.timestamp BETWEEN shown.timestamp AND shown.timestamp + INTERVAL 30 MINUTE
+    ) AS clicked
+    FROM {DATED_USER_EVENTS} AS shown
+    WHERE {KIND} = 'impression'"""
+
+AD_FATIGUE = f"""
+    WITH exposures AS (
+        SELECT ad_id, clicked AS was_clicked,
+               row_number() OVER (PARTITION BY user_id, ad_id ORDER BY timestamp, event_id) AS n
+        FROM ({LABELLED_IMPRESSIONS})
+    )
+    SELECT {labelled("ad_type")}, (2 ** floor(log2(n)))::BIGINT AS from_exposure,
+           count(*) AS impressions, count(*) FILTER (was_clicked) AS clicked,
+           {percent("clicked", "impressions")} AS clicked_percent
+    FROM exposures JOIN ads USING (ad_id)
+    GROUP BY 1, 2"""
+
 EXACT_CAMPAIGN_REACH = f"""
     SELECT campaign_id, count(*) FILTER ({KIND} = 'impression') AS impressions,
            count(DISTINCT user_id) FILTER ({KIND} = 'impression') AS reach

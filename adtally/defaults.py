@@ -15,5 +15,5 @@ FEED_AS_OF = datetime(2026, 5, 15)
 # A user without an event for this many days has churned.
 CHURN_DAYS = 30
 
-# Models learn from events before this time, and are judged on the 30 days that follow.
+# Models learn from events before this time, and are tested on the 30 days that follow.
 TRAINING_CUTOFF = AS_OF - timedelta(days=30)

@@ -70,7 +70,7 @@ def ctr_percent(clicks: str = "clicks", impressions: str = "impressions") -> Col
 
 
 def risk_flag(clicks: Column, impressions: Column) -> Column:
-    """A struct of ``risk_level`` and ``reason``, judged on the unrounded click-through rate."""
+    """A struct of ``risk_level`` and ``reason``, based on the unrounded click-through rate."""
 
     def flag(risk_level: str, reason: str) -> Column:
         return F.struct(F.lit(risk_level).alias("risk_level"), F.lit(reason).alias("reason"))

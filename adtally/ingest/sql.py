@@ -19,7 +19,9 @@ _CONVERSIONS = {
 def _parsed(lines: str, **columns: str) -> str:
     """Every data line with its file name, typed columns and whether it is ``well_formed``."""
     fields = {name: f"fields[{place}]" for place, name in enumerate(columns, start=1)}
-    values = [f"{_CONVERSIONS[columns[name]].format(text)} AS {name}" for name, text in fields.items()]
+    values = [
+        f"{_CONVERSIONS[kind].format(fields[name])} AS {name}" for name, kind in columns.items()
+    ]
     converted = [f"({text} IS NULL) = ({name} IS NULL)" for name, text in fields.items()]
     return rf"""
         SELECT file_name, line_no, {", ".join(values)},

@@ -19,7 +19,7 @@ from adtally.sources.tables import Store
 FAULTS = ("malformed_lines", "invalid_rows", "repeated_rows")
 
 
-def judge_files(file_names: DataFrame, parsed: DataFrame, taken_ids: DataFrame) -> DataFrame:
+def validate_files(file_names: DataFrame, parsed: DataFrame, taken_ids: DataFrame) -> DataFrame:
     """Per file, its ``data_lines``, the count of each fault, and its ``status``.
 
     A well-formed row is invalid if it lacks an event or ad id or holds overlong text. It is
@@ -63,17 +63,17 @@ def import_strictly(lines: DataFrame, store: Store) -> DataFrame:
 
     pending = lookup(lines, earlier_files, "file_name", "left_anti", spread_by="line_no")
     parsed = materialize(parse_lines(pending.distinct(), AD_EVENTS).drop("line_text"))
-    verdicts = judge_files(pending.select("file_name"), parsed, earlier.select("event_id"))
-    verdicts = materialize(verdicts)
-    accepted = verdicts.filter(F.col("status") == "loaded")
+    statuses = validate_files(pending.select("file_name"), parsed, earlier.select("event_id"))
+    statuses = materialize(statuses)
+    accepted = statuses.filter(F.col("status") == "loaded")
     events.append(lookup(parsed, accepted, "file_name", "left_semi").select(*earlier.columns))
 
     loaded = events.read().groupBy("file_name").count()
     manifest = (
-        verdicts.unionByName(earlier_files, allowMissingColumns=True)
+        statuses.unionByName(earlier_files, allowMissingColumns=True)
         .fillna({"status": "loaded", **dict.fromkeys(FAULTS, 0)})
         .join(loaded, "file_name", "left")
-        .select(*verdicts.columns, or_zero("count").alias("loaded_rows"))
+        .select(*statuses.columns, or_zero("count").alias("loaded_rows"))
     )
     return store.table("import_manifest").replace(manifest)
 

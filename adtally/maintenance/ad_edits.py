@@ -23,7 +23,7 @@ EDIT_ORDER = ("changed_at", "update_id")
 
 
 def apply_ad_updates(ads: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every ad with the values of its last edit, its number of ``edits`` and the last one's time."""
+    """Every ad with the values and time of its last edit, and its number of ``edits``."""
     last_edits = (
         updates.distinct()
         .groupBy("ad_id")

@@ -54,18 +54,20 @@ def run_cascade_delete(
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     remaining = cascade_delete(data.campaigns, data.ads, data.ad_events, data.delete_requests)
     written = {table: store.table(table).replace(rows) for table, rows in remaining.items()}
-    parent_ids = {"ad_events": F.col("ad_id"), "ads": F.col("campaign_id"), "campaigns": F.lit(None)}
+    parent_ids = {"ad_events": F.col("ad_id"), "ads": F.col("campaign_id")}
     return union_all(
         rows.select(
             F.lit(table).alias("table_name"),
             F.col(PRIMARY_KEYS[table]).alias("row_id"),
-            parent_ids[table].cast("long").alias("parent_id"),
+            parent_ids.get(table, F.lit(None)).cast("long").alias("parent_id"),
         )
         for table, rows in written.items()
     )
 
 
-def run_delete_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_delete_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Delete requested users but keep their events as anonymous ones; return the events."""
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     remaining = delete_users(data.users, data.ad_events, data.delete_requests)

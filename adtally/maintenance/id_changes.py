@@ -25,8 +25,8 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 def changes_of(id_changes: DataFrame, key: str) -> DataFrame:
     """The changes that give ``key`` another value, with the columns ``old_id`` and ``new_id``."""
-    old, new = F.col(f"old_{key}"), F.col(f"new_{key}")
-    return id_changes.filter(old != new).select(*CHANGE_ORDER, old.alias("old_id"), new.alias("new_id"))
+    old, new = F.col(f"old_{key}").alias("old_id"), F.col(f"new_{key}").alias("new_id")
+    return id_changes.filter(old != new).select(*CHANGE_ORDER, old, new)
 
 
 def check_changes(rows: DataFrame, key: str, id_changes: DataFrame) -> DataFrame:
@@ -37,8 +37,9 @@ def check_changes(rows: DataFrame, key: str, id_changes: DataFrame) -> DataFrame
     pairs = checked = changes_of(id_changes, key).select("old_id", "new_id").distinct()
     for side, other_side in (("old_id", "new_id"), ("new_id", "old_id")):
         stored = rows.select(F.col(key).alias(side), F.lit(True).alias(f"{side}_stored"))
-        uses = pairs.groupBy(side).agg(F.count("*").alias(f"{side}_uses")).join(stored, side, "left")
-        checked = lookup(checked, materialize(uses), side, spread_by=other_side, keys_like=pairs)
+        uses = pairs.groupBy(side).agg(F.count("*").alias(f"{side}_uses"))
+        facts_about_id = materialize(uses.join(stored, side, "left"))
+        checked = lookup(checked, facts_about_id, side, spread_by=other_side, keys_like=pairs)
     reasons = {
         "unknown_old_id": F.col("old_id_stored").isNull(),
         "new_id_taken": F.col("new_id_stored"),
@@ -95,7 +96,7 @@ def final_user_ids(users: DataFrame, id_changes: DataFrame) -> DataFrame:
         F.min_by("change_id", F.struct(*CHANGE_ORDER)).alias("node")
     )
     walked = first_changes.join(users, "user_id", "left_semi").join(paths, "node")
-    results = changes.select(F.col("change_id").alias("last"), F.col("new_id").alias("final_user_id"))
+    results = changes.select("change_id", "new_id").toDF("last", "final_user_id")
     return lookup(walked, results, "last", "inner", spread_by="node", keys_like=paths).select(
         "user_id", "final_user_id", (F.col("steps") + 1).alias("hops")
     )
@@ -124,7 +125,7 @@ def run_cascade_rekey(
     away, so a rerun would not give the same tables.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    if store.location == data_dir.rstrip("/"):
+    if store.location == Store(spark, data_dir).location:
         raise ValueError("Write rekeyed tables to another folder than the one they are read from")
     tables = cascade_rekey(data.core, data.id_changes, store)
     events = tables.ad_events.select("event_id", "ad_id", "user_id")

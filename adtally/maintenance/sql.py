@@ -59,18 +59,16 @@ CASCADE_DELETE = """
     UNION ALL SELECT 'ad_events', event_id, ad_id FROM ad_events ANTI JOIN gone_ads USING (ad_id)"""
 
 DELETE_USERS = """
-    SELECT * REPLACE (
-        if(user_id IN (SELECT user_id FROM users JOIN delete_requests USING (user_id)), NULL, user_id)
-            AS user_id
-    )
-    FROM ad_events"""
+    WITH gone AS (SELECT user_id FROM users JOIN delete_requests USING (user_id))
+    SELECT * REPLACE (if(user_id IN (FROM gone), NULL, user_id) AS user_id) FROM ad_events"""
 
 
 def _applied_pairs(key: str, table: str) -> str:
     return f"""
     SELECT old_{key} AS {key}, new_{key}
     FROM (SELECT DISTINCT old_{key}, new_{key} FROM id_changes WHERE old_{key} <> new_{key})
-    QUALIFY count(*) OVER (PARTITION BY old_{key}) = 1 AND count(*) OVER (PARTITION BY new_{key}) = 1
+    QUALIFY count(*) OVER (PARTITION BY old_{key}) = 1
+        AND count(*) OVER (PARTITION BY new_{key}) = 1
         AND old_{key} IN (SELECT {table}.{key} FROM {table})
         AND new_{key} NOT IN (SELECT {table}.{key} FROM {table})"""
 

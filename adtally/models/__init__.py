@@ -1,4 +1,4 @@
 """Predictions and scores.
 
-A predictive job learns only from events before its ``cutoff`` and is judged on the period after.
+A predictive job learns only from events before its ``cutoff`` and is tested on the period after.
 """

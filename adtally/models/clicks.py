@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.audience.activity import dated_user_events
+from adtally.audience.response import CLICK_WINDOW, labelled_impressions
 from adtally.audience.targeting import with_targeting
 from adtally.defaults import AS_OF, TRAINING_CUTOFF
-from adtally.functions.metrics import is_type
-from adtally.functions.times import daypart_name, happened, time_slot
+from adtally.functions.times import daypart_name, happened
 from adtally.models.evaluation import prediction_quality
 from adtally.models.rate_model import RateModel
-from adtally.operators.joins import lookup
 from adtally.session import in_parallel
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize
 from adtally.sources.tables import Store
 
-CLICK_WINDOW = timedelta(minutes=30)
-
 # What a click depends on, from the broadest to the most specific.
 LEVELS = (
     ("daypart",),
@@ -35,32 +31,6 @@ LEVELS = (
 FEATURES = tuple(name for level in LEVELS for name in level)
 
 
-def labelled_impressions(events: DataFrame) -> DataFrame:
-    """Dated impressions, ``clicked`` if their user clicked the ad within the click window.
-
-    Time is cut into slots as long as the window. An impression is clicked if the last click of its
-    own slot is late enough or the first click of the next is early enough, so it meets one row in
-    the join however often the user clicks.
-    """
-    time = F.col("timestamp")
-    keys = ["user_id", "ad_id", "slot"]
-    events = dated_user_events(events).withColumn("slot", time_slot(time, CLICK_WINDOW))
-    clicks = (
-        events.filter(is_type("click"))
-        .withColumn("ahead", F.explode(F.lit([0, 1])))
-        .withColumn("slot", F.col("slot") - F.col("ahead"))
-        .groupBy(*keys)
-        .agg(
-            F.max(F.when(F.col("ahead") == 0, time)).alias("last_here"),
-            F.min(F.when(F.col("ahead") == 1, time)).alias("first_after"),
-        )
-    )
-    clicked = (F.col("last_here") >= time) | (F.col("first_after") <= time + CLICK_WINDOW)
-    return lookup(events.filter(is_type("impression")), materialize(clicks), keys).select(
-        "event_id", "user_id", "ad_id", time, F.coalesce(clicked, F.lit(False)).alias("clicked")
-    )
-
-
 def click_examples(users: DataFrame, ads: DataFrame, events: DataFrame) -> DataFrame:
     """The labelled impressions of known users and ads, with the features of the click model."""
     examples = with_targeting(labelled_impressions(events), users, ads, keys_like=events)

@@ -1,4 +1,4 @@
-"""Judging predicted probabilities against what happened."""
+"""Comparing predicted probabilities with what happened."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.sources.scratch import small_table
 
-# Probabilities are ranked in this many equal bins, so judging them needs no global sort.
+# Probabilities are ranked in this many equal bins, which needs no global sort.
 BINS = 10_000
 
 
@@ -28,7 +28,7 @@ def prediction_quality(scores: DataFrame, label: str, probability: str) -> DataF
         _ratio(predicted, examples),
         _ratio(well_ordered_pairs, positives * negatives),
     )
-    schema = "examples BIGINT, observed_share DOUBLE, mean_probability DOUBLE, area_under_roc DOUBLE"
+    schema = "examples LONG, observed_share DOUBLE, mean_probability DOUBLE, area_under_roc DOUBLE"
     return small_table(scores.sparkSession, [quality], schema)
 
 

@@ -78,8 +78,9 @@ def run_impression_forecast(
     impressions = data.ad_events.filter(is_type("impression") & happened(before=end))
     daily = daily_campaign_performance(data.campaigns, data.ads, impressions)
     daily = materialize(daily.select("campaign_id", "event_date", "impressions"))
+    actual = or_zero("impressions").alias("actual_impressions")
     return (
         forecast_impressions(data.campaigns, daily, first_day)
         .join(daily.withColumnRenamed("event_date", "day"), ["campaign_id", "day"], "left")
-        .select("campaign_id", "day", or_zero("impressions").alias("actual_impressions"), "forecast")
+        .select("campaign_id", "day", actual, "forecast")
     )

@@ -7,9 +7,19 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.metrics import CTR_COUNTERS, count_events, is_type, or_zero, sum_counters
+from adtally.functions.metrics import (
+    CTR_COUNTERS,
+    count_events,
+    ctr_percent,
+    is_type,
+    or_zero,
+    percent,
+    risk_flag,
+    sum_counters,
+)
 from adtally.functions.times import MINUTE, time_slot
 from adtally.operators.joins import lookup
+from adtally.reports.performance import campaign_of_ad, counters_by
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize
 
@@ -54,7 +64,7 @@ def invalid_traffic_scores(habits: DataFrame) -> DataFrame:
     """The habits with an anomaly ``score``, the ``main_signal`` behind it, and ``is_suspect``.
 
     Each signal is measured in robust standard deviations above the median user, so the scripts do
-    not set the standard that they are judged by. The score is the mean of the signals: someone
+    not set the standard that they are held to. The score is the mean of the signals: someone
     who is merely busy stands out on one, a script on several.
     """
     clicks = F.col("clicks")
@@ -65,7 +75,8 @@ def invalid_traffic_scores(habits: DataFrame) -> DataFrame:
         "click_rate": F.log((clicks + PRIOR_CLICKS) / (F.col("impressions") + PRIOR_IMPRESSIONS)),
         "repeat_clicks": F.log((clicks + 1) / (F.col("campaigns_clicked") + 1)),
     }
-    quantiles = habits.withColumns(signals).approxQuantile(list(signals), [0.5, UPPER_QUANTILE], 1e-4)
+    measured = habits.withColumns(signals)
+    quantiles = measured.approxQuantile(list(signals), [0.5, UPPER_QUANTILE], 1e-4)
     deviations = {}
     for (name, signal), found in zip(signals.items(), quantiles, strict=True):
         median, upper = found or (0.0, 0.0)
@@ -73,7 +84,7 @@ def invalid_traffic_scores(habits: DataFrame) -> DataFrame:
         deviations[name] = F.greatest((signal - median) / spread, F.lit(0.0))
 
     score = sum(deviations.values()) / len(deviations)
-    ranked = [F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in deviations.items()]
+    ranked = [F.struct(size, F.lit(name).alias("name")) for name, size in deviations.items()]
     return habits.withColumns(
         {
             "score": score,
@@ -88,7 +99,35 @@ def without_invalid_traffic(events: DataFrame, scores: DataFrame) -> DataFrame:
     return lookup(events, scores.filter("is_suspect"), "user_id", "left_anti")
 
 
+def campaign_valid_traffic(
+    campaigns: DataFrame, ads: DataFrame, events: DataFrame, scores: DataFrame
+) -> DataFrame:
+    """The campaigns that suspects have touched: their rate and risk with and without them."""
+    links = campaign_of_ad(campaigns, ads)
+    suspect_events = lookup(events, scores.filter("is_suspect"), "user_id", "left_semi")
+    suspect = counters_by(links, suspect_events, ["campaign_id"], CTR_COUNTERS)
+    suspect = suspect.withColumnsRenamed({name: f"suspect_{name}" for name in CTR_COUNTERS})
+    impressions, clicks = (F.col(name) - F.col(f"suspect_{name}") for name in CTR_COUNTERS)
+    return (
+        counters_by(links, events, ["campaign_id"], CTR_COUNTERS)
+        .join(suspect, "campaign_id")
+        .select(
+            "*",
+            ctr_percent(),
+            percent(clicks, impressions).alias("valid_ctr_percent"),
+            risk_flag(F.col("clicks"), F.col("impressions"))["risk_level"].alias("risk_level"),
+            risk_flag(clicks, impressions)["risk_level"].alias("valid_risk_level"),
+        )
+    )
+
+
 def run_invalid_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score users by how unusual their volume, pace and click habits are."""
     data = Dataset(spark, data_dir)
     return invalid_traffic_scores(materialize(user_habits(data.users, data.ads, data.ad_events)))
+
+
+def run_campaign_valid_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which campaigns owe their click-through rate or risk level to scripted users."""
+    data, scores = Dataset(spark, data_dir), run_invalid_traffic_scores(spark, data_dir)
+    return campaign_valid_traffic(data.campaigns, data.ads, data.ad_events, scores)

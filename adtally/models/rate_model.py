@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import CTR_COUNTERS, sum_counters
 from adtally.operators.joins import lookup, union_all
+from adtally.operators.skew import is_small
 from adtally.sources.scratch import materialize, small_table
 from adtally.sources.tables import Table
 
@@ -42,28 +44,24 @@ class RateModel:
         Each level explains what those before it left over, so give the broadest first.
         """
         impressions, clicks = counts.agg(*sum_counters(CTR_COUNTERS)).first()
-        model = cls((clicks + 1) / (impressions + 2), {})
-        for level in levels:
-            groups = model.predict(counts, "rate").groupBy(_group(level))
-            expected = F.sum(F.col("rate") * F.col("impressions")).alias("expected")
-            totals = materialize(groups.agg(F.sum("clicks").alias("clicks"), expected))
-            model = cls(model.overall_rate, model.factors | {level: _shrunken_factors(totals)})
-        return model
+        overall_rate = (clicks + 1) / (impressions + 2)
+        rows, factors = counts.withColumn("expected", F.col("impressions") * overall_rate), {}
+        for before, level in pairwise([None, *levels]):
+            if before:
+                rows = _scaled(rows, "expected", before, factors[before], like=counts)
+                # Later levels may repeat a broadcast join, but not a shuffle.
+                rows = rows if is_small(factors[before]) else materialize(rows)
+            totals = rows.groupBy(_group(level)).agg(*sum_counters(["clicks", "expected"]))
+            factors[level] = _shrunken_factors(materialize(totals))
+        return cls(overall_rate, factors)
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows with their rate in ``column``. A group that was never seen has the factor 1."""
         rated = rows.withColumn(column, F.lit(self.overall_rate))
         for level, factors in self.factors.items():
-            rated = lookup(
-                rated.select("*", _group(level)),
-                factors,
-                "group",
-                spread_by=F.struct(*rows.columns),
-                keys_like=rows.select(_group(level)),
-            )
-            rate = F.col(column) * F.coalesce("factor", F.lit(1.0))
-            rated = rated.select(*rows.columns, rate.alias(column))
-        return rated.withColumn(column, F.least(F.greatest(column, F.lit(MARGIN)), F.lit(1 - MARGIN)))
+            rated = _scaled(rated, column, level, factors, like=rows)
+        clipped = F.least(F.greatest(column, F.lit(MARGIN)), F.lit(1 - MARGIN))
+        return rated.withColumn(column, clipped)
 
     def save(self, table: Table) -> None:
         """Replace ``table`` with the whole model, as rows of ``group, factor, level``."""
@@ -89,6 +87,16 @@ def _name(level: Level) -> Column:
     return F.lit(",".join(level))
 
 
+def _scaled(
+    rows: DataFrame, column: str, level: Level, factors: DataFrame, like: DataFrame
+) -> DataFrame:
+    """Multiply ``column`` by each row's factor; ``like`` holds the same rows before any join."""
+    grouped, groups = rows.select("*", _group(level)), like.select(_group(level))
+    joined = lookup(grouped, factors, "group", spread_by=F.struct(*like.columns), keys_like=groups)
+    scaled = F.col(column) * F.coalesce("factor", F.lit(1.0))
+    return joined.withColumn(column, scaled).select(*rows.columns)
+
+
 def _shrunken_factors(totals: DataFrame) -> DataFrame:
     """Each group's ratio of actual to expected clicks, the nearer to 1 the fewer it has.
 

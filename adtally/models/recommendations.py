@@ -78,7 +78,7 @@ def recommend(history: DataFrame, running: DataFrame) -> DataFrame:
         .groupBy("circle", "campaign_id")
         .agg(or_zero(F.sum(F.col("interest").cast(EXACT))).cast("double").alias("interest"))
     )
-    scores = lookup(totals, sizes, "circle", "inner", spread_by="campaign_id", keys_like=memberships)
+    scores = lookup(totals, sizes, "circle", spread_by="campaign_id", keys_like=memberships)
     scores = scores.withColumn("score", F.col("interest") / (F.col("members") + 1))
     own = current.select("user_id", "campaign_id", F.col("interest").alias("score"))
     return _best_new(history, running, scores, memberships, own)
@@ -164,7 +164,8 @@ def run_campaign_recommendations(
     Also writes how often they, and the most popular campaigns, were engaged with in that period.
     """
     tables, store = Dataset(spark, data_dir).core, Store(spark, output_dir)
-    runs = (F.col("start_date") <= (as_of - MICROSECOND).date()) & (F.col("end_date") >= cutoff.date())
+    first_day, last_day = cutoff.date(), (as_of - MICROSECOND).date()
+    runs = (F.col("start_date") <= last_day) & (F.col("end_date") >= first_day)
     running = tables.campaigns.filter(runs).select("campaign_id")
     history = materialize(user_campaign_history(tables, cutoff))
     recommended, popular = in_parallel(
@@ -172,7 +173,8 @@ def run_campaign_recommendations(
         lambda: store.table("campaign_recommendations").replace(recommend(history, running)),
         lambda: materialize(most_popular(history, running)),
     )
-    later = tables.ad_events.filter(happened(since=cutoff, before=as_of) & is_type(*ENGAGEMENT_TYPES))
+    engages = happened(since=cutoff, before=as_of) & is_type(*ENGAGEMENT_TYPES)
+    later = tables.ad_events.filter(engages)
     engagements = user_campaign_events(tables.campaigns, tables.ads, later)
     hits = count_hits({"recommended": recommended, "most_popular": popular}, engagements)
     store.table("recommendation_hits").replace(hits)

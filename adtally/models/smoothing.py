@@ -1,4 +1,4 @@
-"""Click rates for ads with too few impressions to be judged on their own."""
+"""Click rates for ads with too few impressions to speak for themselves."""
 
 from __future__ import annotations
 

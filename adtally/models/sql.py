@@ -1,19 +1,16 @@
-"""The facts that the models are judged against, stated in DuckDB SQL for the tests."""
+"""The facts that the models are measured against, stated in DuckDB SQL for the tests."""
 
 from __future__ import annotations
 
+from adtally.audience.sql import LABELLED_IMPRESSIONS
 from adtally.functions.sql import CAMPAIGN_EVENTS, CTR_COUNTERS, KIND, counters
 
 _IN_APRIL = "timestamp >= '2026-04-01' AND timestamp < '2026-05-01'"
 
 CLICK_LABELS = f"""
-    SELECT event_id, EXISTS (
-        FROM ad_events AS click
-        WHERE {KIND} = 'click' AND click.user_id = shown.user_id AND click.ad_id = shown.ad_id
-          AND click.timestamp BETWEEN shown.timestamp AND shown.timestamp + INTERVAL 30 MINUTE
-    ) AS clicked
-    FROM ad_events AS shown SEMI JOIN ads USING (ad_id) SEMI JOIN users USING (user_id)
-    WHERE {KIND} = 'impression' AND {_IN_APRIL}"""
+    SELECT event_id, clicked
+    FROM ({LABELLED_IMPRESSIONS}) SEMI JOIN ads USING (ad_id) SEMI JOIN users USING (user_id)
+    WHERE {_IN_APRIL}"""
 
 CHURN_LABELS = f"""
     SELECT user_id, count(*) FILTER ({_IN_APRIL}) = 0 AS churned
@@ -51,4 +48,5 @@ ENGAGEMENTS_AROUND_CUTOFF = f"""
     WHERE {KIND} IN ('click', 'like', 'share', 'conversion') AND timestamp < '2026-05-01'"""
 
 RUNNING_CAMPAIGNS = """
-    SELECT campaign_id FROM campaigns WHERE start_date <= '2026-04-30' AND end_date >= '2026-04-01'"""
+    SELECT campaign_id FROM campaigns
+    WHERE start_date <= '2026-04-30' AND end_date >= '2026-04-01'"""

@@ -55,15 +55,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Working back from the smallest graph keeps the early joins small.
     groups = merges.pop()
     for earlier in reversed(merges):
-        later = groups.select(F.col("node").alias("group"), F.col("group").alias("final_group"))
-        groups = lookup(earlier, later, "group", spread_by="node")
-        groups = materialize(groups.select("node", F.coalesce("final_group", "group").alias("group")))
-    names = groups.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+        groups = lookup(earlier, groups.toDF("group", "later"), "group", spread_by="node")
+        groups = materialize(groups.select("node", F.coalesce("later", "group").alias("group")))
+    names = groups.groupBy("group").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup(groups, names, "group", spread_by="node").drop("group")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the ``group`` that it joins: itself or a neighbour, whichever hashes lowest."""
+    """The ``group`` that each node joins: itself or a neighbour, whichever hashes lowest."""
     ranked_ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab"]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("end"))

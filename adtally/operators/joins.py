@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.skew import HotKeys, is_small
-from adtally.sources.scratch import small_table
+from adtally.sources.scratch import materialize, small_table
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -61,6 +61,39 @@ def lookup(
     return dealt.join(repeated, [*keys, "_salt"], how).select(*columns)
 
 
+def flag_known(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    *,
+    spread_by: str = "event_id",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """The facts with ``known_<key>``: whether ``dimension`` has their key. Null is not known.
+
+    Nearly all keys are usually known. For a large dimension, the distinct unknown keys are found
+    first, from ``keys_from`` if given; while they are few, the facts need no shuffle at all.
+    """
+    source = facts if keys_from is None else keys_from
+    listed, is_known = dimension.select(key), F.col("_listed").isNotNull()
+    if not is_small(listed):
+        listed = materialize(source.select(key).distinct().join(listed, key, "left_anti"))
+        is_known = F.col(key).isNotNull() & ~is_known
+    listed = listed.withColumn("_listed", F.lit(True))
+    flagged = lookup(facts, listed, key, spread_by=spread_by, keys_like=source)
+    return flagged.select(*facts.columns, is_known.alias(f"known_{key}"))
+
+
+def unmatched(
+    facts: DataFrame, dimension: DataFrame, key: str, *, spread_by: str = "event_id"
+) -> DataFrame:
+    """The facts whose key is null or not in ``dimension``, which may hold a key several times."""
+    if is_small(dimension.select(key)):
+        return lookup(facts, dimension, key, "left_anti")
+    flagged = flag_known(facts, dimension, key, spread_by=spread_by)
+    return flagged.filter(~F.col(f"known_{key}")).select(*facts.columns)
+
+
 def keys_in(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` in the much larger table ``stored`` that some arrival also has.
 

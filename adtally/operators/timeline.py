@@ -90,8 +90,9 @@ class Timeline:
             return cls([rows], keys, order)
         ordinary, crowded = hot.split(rows)
         # Range boundaries differ from one evaluation to the next, so the chunks are written down.
-        chunks = crowded.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
-        return cls([ordinary, materialize(chunks)], keys, order)
+        ranges = crowded.repartitionByRange(*keys, *order)
+        chunks = materialize(ranges.withColumn(_CHUNK, F.spark_partition_id()))
+        return cls([ordinary, chunks], keys, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -55,5 +55,6 @@ def run_kpi_report(
     """Write the ten standard reports and return the headline figures in one row."""
     tables = clean_tables(Dataset(spark, data_dir).core)
     written = Store(spark, output_dir).replace_all(standard_reports(tables, as_of))
-    figures = written["overall_totals"].unionByName(written["overall_ctr"], allowMissingColumns=True)
+    totals, rates = written["overall_totals"], written["overall_ctr"]
+    figures = totals.unionByName(rates, allowMissingColumns=True)
     return figures.agg(*[F.max(name).alias(name) for name in figures.columns])

@@ -12,7 +12,8 @@ from adtally.sources.tables import Store
 
 def events_with_feed(events: DataFrame, feed: DataFrame) -> DataFrame:
     """The stored events and those of the feed, each id once; a stored row wins."""
-    return events.unionByName(not_yet_in(feed.select(*events.columns), events, "event_id").distinct())
+    added = not_yet_in(feed.select(*events.columns), events, "event_id")
+    return events.unionByName(added.distinct())
 
 
 def run_refresh_daily_campaign_performance(
@@ -25,6 +26,7 @@ def run_refresh_daily_campaign_performance(
     """
     data = Dataset(spark, data_dir)
     campaigns = data.campaigns.join(data.delete_requests, "campaign_id", "left_anti")
-    events = events_with_feed(data.ad_events, data.event_feed)
+    stored = data.ad_events.select("event_id", "ad_id", "timestamp", "event_type")
+    events = events_with_feed(stored, data.event_feed)
     daily = daily_campaign_performance(campaigns, data.ads, events)
     return write_daily_summary(daily, Store(spark, output_dir))

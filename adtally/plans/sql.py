@@ -47,7 +47,8 @@ DATA_QUALITY_REPORT = f"""
 
 
 def _with_sole_key(rows: str, key: str) -> str:
-    return f"FROM (SELECT DISTINCT * FROM ({rows})) QUALIFY count({key}) OVER (PARTITION BY {key}) = 1"
+    return f"""
+    FROM (SELECT DISTINCT * FROM ({rows})) QUALIFY count({key}) OVER (PARTITION BY {key}) = 1"""
 
 
 BUILD_WAREHOUSE = f"""

@@ -100,10 +100,10 @@ def run_build_warehouse(
 def _with_checked_keys(cleaned: CoreTables) -> CoreTables:
     """Drop rows that cleaning has made identical, then mark the ids that are null or repeated."""
 
-    def check(rows: DataFrame, key: str) -> DataFrame:
-        return check_primary_key(materialize(rows.distinct()), key)
+    def check(table: str, rows: DataFrame) -> DataFrame:
+        return check_primary_key(materialize(rows.distinct()), PRIMARY_KEYS[table])
 
-    checks = [partial(check, rows, PRIMARY_KEYS[table]) for table, rows in cleaned.by_name().items()]
+    checks = [partial(check, table, rows) for table, rows in cleaned.by_name().items()]
     return CoreTables(*in_parallel(cleaned.users.sparkSession, *checks))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adtally.functions.logic import any_of
 from adtally.functions.times import event_date
 from adtally.ingest.loaders import delivered_rows
-from adtally.operators.joins import lookup, union_all
+from adtally.operators.joins import lookup, union_all, unmatched
 from adtally.schemas import CoreTables
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize, small_table
@@ -80,17 +80,17 @@ def events_outside_campaign(campaigns: DataFrame, ads: DataFrame, events: DataFr
 
 def orphan_ads(campaigns: DataFrame, ads: DataFrame) -> DataFrame:
     """Ads whose campaign is null or does not exist."""
-    return lookup(ads, campaigns, "campaign_id", "left_anti", spread_by="ad_id")
+    return unmatched(ads, campaigns, "campaign_id", spread_by="ad_id")
 
 
 def orphan_events_by_ad(ads: DataFrame, events: DataFrame) -> DataFrame:
     """Events whose ad is null or does not exist."""
-    return lookup(events, ads, "ad_id", "left_anti")
+    return unmatched(events, ads, "ad_id")
 
 
 def orphan_events_by_user(users: DataFrame, events: DataFrame) -> DataFrame:
     """Events that name a user who does not exist."""
-    return lookup(events.filter(F.col("user_id").isNotNull()), users, "user_id", "left_anti")
+    return unmatched(events.filter(F.col("user_id").isNotNull()), users, "user_id")
 
 
 def find_offenders(tables: CoreTables) -> dict[str, DataFrame]:

@@ -53,13 +53,13 @@ def derived_field_mismatches(
 
 
 def _wrong_values(table: str, rows: DataFrame, is_wrong: Mapping[str, Column]) -> DataFrame:
-    verdicts = F.array(*[F.when(test, column) for column, test in is_wrong.items()])
+    wrong_columns = F.array(*[F.when(test, column) for column, test in is_wrong.items()])
     return (
         rows.filter(any_of(is_wrong.values()))
         .select(
             F.lit(table).alias("table_name"),
             F.col(PRIMARY_KEYS[table]).cast("string").alias("row_id"),
-            F.explode(verdicts).alias("column_name"),
+            F.explode(wrong_columns).alias("column_name"),
         )
         .filter(F.col("column_name").isNotNull())
     )

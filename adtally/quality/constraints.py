@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.logic import any_of, first_match
 from adtally.functions.text import standard_gender
-from adtally.operators.joins import lookup, union_all
+from adtally.operators.joins import flag_known, lookup, union_all
 from adtally.operators.skew import is_small
 from adtally.quality.checks import duplicate_keys
 from adtally.schemas import PRIMARY_KEYS, CoreTables
@@ -63,10 +63,9 @@ def check_rules(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -
     """Mark the rows of a core table that break its column rules or lack a row in ``parents``."""
     marked, orphaned = rows, []
     for parent in PARENTS.get(table, []):
-        key, found = PRIMARY_KEYS[parent], f"_in_{parent}"
-        parent_keys = parents[parent].select(key, F.lit(True).alias(found))
-        marked = lookup(marked, parent_keys, key, spread_by=PRIMARY_KEYS[table], keys_like=rows)
-        orphaned.append(F.col(key).isNotNull() & F.col(found).isNull())
+        key, own_key = PRIMARY_KEYS[parent], PRIMARY_KEYS[table]
+        marked = flag_known(marked, parents[parent], key, spread_by=own_key, keys_from=rows)
+        orphaned.append(F.col(key).isNotNull() & ~F.col(f"known_{key}"))
     rules = {
         "null_required": any_of(F.col(name).isNull() for name in REQUIRED_COLUMNS.get(table, [])),
         "bad_enum": _is_unknown_gender() if table == "users" else F.lit(False),

@@ -65,7 +65,7 @@ def _too_long(**limits: int) -> str:
 
 
 def constraint_reasons(prefix: str = "") -> str:
-    """Common table expressions ``checked_<table>``: the rows of ``<prefix><table>`` and a reason."""
+    """Definitions of ``checked_<table>``: the rows of ``<prefix><table>`` with their reason."""
     return f"""
     checked_users AS (
         SELECT *, CASE
@@ -140,7 +140,8 @@ DOUBLE_FIRED_EVENTS = f"""
 SUMMARY_RECONCILIATION = f"""
     WITH placed AS (
         SELECT *, CASE
-            WHEN event_id NOT IN (SELECT event_id FROM ad_events JOIN ads USING (ad_id)) THEN 'no_ad'
+            WHEN event_id NOT IN (SELECT event_id FROM ad_events JOIN ads USING (ad_id))
+            THEN 'no_ad'
             WHEN event_id NOT IN (SELECT event_id FROM {CAMPAIGN_EVENTS}) THEN 'no_campaign'
             WHEN timestamp IS NULL THEN 'undated'
             ELSE 'in_summary'

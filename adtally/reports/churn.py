@@ -31,7 +31,7 @@ def has_lapsed(last_event_time: Column, as_of: datetime, days: int) -> Column:
 
 
 def churned_users(user_activity: DataFrame, as_of: datetime, days: int = CHURN_DAYS) -> DataFrame:
-    """Of users with their last event time: the never active, then the lapsed, longest gone first."""
+    """Of users with their last event time: the never active, then the lapsed, oldest first."""
     last_seen = F.col("last_event_time")
     return (
         user_activity.filter(last_seen.isNull() | has_lapsed(last_seen, as_of, days))
@@ -40,7 +40,9 @@ def churned_users(user_activity: DataFrame, as_of: datetime, days: int = CHURN_D
     )
 
 
-def churn_by_segment(user_activity: DataFrame, as_of: datetime, days: int = CHURN_DAYS) -> DataFrame:
+def churn_by_segment(
+    user_activity: DataFrame, as_of: datetime, days: int = CHURN_DAYS
+) -> DataFrame:
     """Of users with their last event time: the churned share per country and age group."""
     last_seen = F.col("last_event_time")
     churned = F.col("never_active") + F.col("lapsed")

@@ -69,7 +69,8 @@ PUBLISH_BI_VIEWS = " UNION ALL ".join(
 )
 
 WIDE_EVENT_FACT = f"""
-    SELECT event_id, event_date, event_type, ad_id, ad_platform, ad_type, campaign_id, campaign_name,
+    SELECT event_id, event_date, event_type, ad_id, ad_platform, ad_type,
+           campaign_id, campaign_name,
            (event_date >= start_date)::INTEGER + (event_date <= end_date)::INTEGER = 2
                AS in_campaign,
            user_id, country, age_group
@@ -83,7 +84,8 @@ OVERALL_TOTALS = """
     POSITIONAL JOIN (SELECT count(*) AS total_events FROM ad_events)"""
 
 OVERALL_CTR = f"""
-    SELECT if(events > 0, shown, NULL) AS impressions, if(events > 0, clicked, NULL) AS clicks, {CTR}
+    SELECT if(events > 0, shown, NULL) AS impressions,
+           if(events > 0, clicked, NULL) AS clicks, {CTR}
     FROM (SELECT count(*), {CTR_COUNTERS} FROM ad_events) AS totals(events, shown, clicked)"""
 
 EVENT_MIX = f"SELECT {KIND} AS event_type, count(*) AS event_count FROM ad_events GROUP BY ALL"
@@ -176,7 +178,8 @@ def daily_summary(events: str = "ad_events", campaigns: str = "campaigns") -> st
 DAILY_CAMPAIGN_PERFORMANCE = daily_summary()
 
 EXPORT_DAILY_CSV = f"""
-    SELECT '"' || concat_ws('","', *COLUMNS(*)) || '"' AS line FROM ({DAILY_CAMPAIGN_PERFORMANCE})"""
+    SELECT '"' || concat_ws('","', *COLUMNS(*)) || '"' AS line
+    FROM ({DAILY_CAMPAIGN_PERFORMANCE})"""
 
 REFRESH_CAMPAIGN_RISK = f"""
     SELECT campaign_id, {RISK_LEVEL}, {RISK_REASON}, TIMESTAMP '2026-05-01' AS updated_at
@@ -222,12 +225,27 @@ CAMPAIGN_RISK_HISTORY = f"""
         FROM ({DAILY_CAMPAIGN_PERFORMANCE})
         WINDOW so_far AS (PARTITION BY campaign_id ORDER BY event_date)
     ), days AS (
-        SELECT *, day_number
-                  - row_number() OVER (PARTITION BY campaign_id, risk_level ORDER BY event_date) AS run
+        SELECT *, day_number - row_number() OVER (
+            PARTITION BY campaign_id, risk_level ORDER BY event_date
+        ) AS run
         FROM (SELECT *, {RISK_LEVEL} FROM totals)
     )
     SELECT campaign_id, min(event_date) AS valid_from,
-           lead(min(event_date)) OVER (PARTITION BY campaign_id ORDER BY min(event_date)) AS valid_to,
+           lead(min(event_date)) OVER (PARTITION BY campaign_id ORDER BY min(event_date))
+               AS valid_to,
            risk_level, count(*) AS active_days
     FROM days
     GROUP BY campaign_id, risk_level, run"""
+
+CAMPAIGN_CLICK_ANOMALIES = f"""
+    WITH daily AS ({DAILY_CAMPAIGN_PERFORMANCE}), compared AS (
+        SELECT campaign_id, today.event_date, today.impressions, today.clicks,
+               sum(earlier.clicks) / nullif(sum(earlier.impressions), 0) * today.impressions
+                   AS expected_clicks
+        FROM daily AS today JOIN daily AS earlier USING (campaign_id)
+        WHERE today.event_date - earlier.event_date BETWEEN 1 AND 28
+        GROUP BY 1, 2, 3, 4
+    )
+    SELECT *, 2 * (sqrt(clicks) - sqrt(expected_clicks)) AS deviation
+    FROM compared
+    WHERE abs(deviation) >= 3 AND (clicks >= 5 OR expected_clicks >= 5)"""

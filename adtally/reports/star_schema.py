@@ -18,7 +18,10 @@ from adtally.sources.tables import Store
 # The views that only select columns: each with its table and select list.
 PROJECTIONS = {
     "vw_dim_user": ("users", USERS.names),
-    "vw_dim_campaign": ("campaigns", ["campaign_id", "name AS campaign_name", *CAMPAIGNS.names[2:]]),
+    "vw_dim_campaign": (
+        "campaigns",
+        ["campaign_id", "name AS campaign_name", *CAMPAIGNS.names[2:]],
+    ),
     "vw_dim_ad": ("ads", ADS.names),
     "vw_fact_ad_event": (
         "ad_events",
@@ -75,10 +78,11 @@ def wide_event_fact(tables: CoreTables) -> DataFrame:
     ad_details = lookup(ads, campaigns, "campaign_id", spread_by="ad_id").select(
         "ad_id", "ad_platform", "ad_type", "campaign_id", "campaign_name", "start_date", "end_date"
     )
+    user_details = users.select("user_id", "country", "age_group")
     wide = lookup(project("vw_fact_ad_event", events), materialize(ad_details), "ad_id")
-    wide = lookup(wide, users.select("user_id", "country", "age_group"), "user_id", keys_like=events)
-    start, end = F.col("start_date"), F.col("end_date")
-    in_campaign = F.when(start.isNotNull() & end.isNotNull(), F.col("event_date").between(start, end))
+    wide = lookup(wide, user_details, "user_id", keys_like=events)
+    day, start, end = F.col("event_date"), F.col("start_date"), F.col("end_date")
+    in_campaign = F.when(start.isNotNull() & end.isNotNull(), day.between(start, end))
     return wide.select(
         "event_id",
         "event_date",
@@ -100,7 +104,8 @@ def write_by_date(facts: DataFrame, store: Store, name: str) -> DataFrame:
 
     Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
     """
-    arranged = facts.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_type")
+    balanced = facts.hint("rebalance", "event_date")
+    arranged = balanced.sortWithinPartitions("event_date", "event_type")
     return store.table(name, partition_by=["event_date"]).replace(arranged)
 
 
@@ -130,7 +135,11 @@ def run_fact_ad_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_publish_bi_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish the cleaned tables and the seven views, and list each view's size and columns.
 

@@ -18,6 +18,13 @@ from adtally.quality.cleaning import repair_budget
 from adtally.reports.summaries import daily_campaign_performance
 from adtally.sources.dataset import Dataset
 
+# A day is compared with this many days before it, and stands out from this many deviations on.
+BASELINE_DAYS = 28
+ANOMALY_DEVIATIONS = 3
+
+# Fewer clicks than this, both seen and expected, are too few to tell.
+MIN_CLICKS = 5
+
 
 def budget_pacing(campaigns: DataFrame, daily: DataFrame, last_day: date) -> DataFrame:
     """Every day of each campaign up to ``last_day``, against an even spread of its budget."""
@@ -65,7 +72,7 @@ def rolling_campaign_ctr(daily: DataFrame) -> DataFrame:
 
 
 def campaign_risk_history(daily: DataFrame) -> DataFrame:
-    """The periods in which a campaign's risk level, judged on its events so far, stayed the same.
+    """The periods in which a campaign's risk level, based on its events so far, stayed the same.
 
     ``valid_to`` is the first day of the next period, and ``active_days`` counts days with events.
     """
@@ -93,6 +100,24 @@ def campaign_risk_history(daily: DataFrame) -> DataFrame:
     )
 
 
+def campaign_click_anomalies(daily: DataFrame) -> DataFrame:
+    """Days on which a campaign got far more or fewer clicks than its recent rate would give.
+
+    ``deviation`` compares the square roots of both counts, which makes chance alone worth about 1
+    for campaigns of any size.
+    """
+    before = Window.partitionBy("campaign_id").orderBy(F.unix_date("event_date"))
+    before = before.rangeBetween(-BASELINE_DAYS, -1)
+    recent_rate = F.try_divide(F.sum("clicks").over(before), F.sum("impressions").over(before))
+    expected = (recent_rate * F.col("impressions")).alias("expected_clicks")
+    return (
+        daily.select("campaign_id", "event_date", *CTR_COUNTERS, expected)
+        .withColumn("deviation", 2 * (F.sqrt("clicks") - F.sqrt("expected_clicks")))
+        .filter(F.greatest("clicks", "expected_clicks") >= MIN_CLICKS)
+        .filter(F.abs("deviation") >= ANOMALY_DEVIATIONS)
+    )
+
+
 def _daily(data: Dataset) -> DataFrame:
     return daily_campaign_performance(data.campaigns, data.ads, data.ad_events)
 
@@ -111,3 +136,8 @@ def run_rolling_campaign_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_campaign_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill when each campaign's risk level changed."""
     return campaign_risk_history(_daily(Dataset(spark, data_dir)))
+
+
+def run_campaign_click_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find days on which a campaign's clicks jumped or collapsed, as all-time risk flags cannot."""
+    return campaign_click_anomalies(_daily(Dataset(spark, data_dir)))

@@ -67,7 +67,8 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     has_quotes = line.contains('"')
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_PATTERN))
-    rows = _computed(data_lines, fields=F.when(has_quotes, quoted_fields).otherwise(F.split(record, ",")))
+    split = F.when(has_quotes, quoted_fields).otherwise(F.split(record, ","))
+    rows = _computed(data_lines, fields=split)
 
     fields = F.col("fields")
     layout_faults = {

@@ -15,6 +15,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -31,6 +32,7 @@ from adtally.sources.scratch import small_table, unused_folder
 
 FULL, DELTA = "full", "delta"
 LAYOUT_FILE = "_layout.json"
+_WRITE_NAME = re.compile(rf"[0-9]+-({FULL}|{DELTA})-")
 
 # A keyed table is folded into one full copy after this many upserts, to keep reads cheap.
 MAX_UPSERTS = 32
@@ -135,7 +137,7 @@ class Table:
 
     def _writes(self) -> list[Write]:
         names = files.folders_holding(self.spark, self.location, "_SUCCESS")
-        return [Write(*name.split("-", 3)) for name in names]
+        return [Write(*name.split("-", 3)) for name in names if _WRITE_NAME.match(name)]
 
     def _folder(self, write: Write) -> str:
         return f"{self.location}/{'-'.join(filter(None, write))}"
@@ -168,7 +170,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
         self.spark = spark
-        self.location = location.rstrip("/") if location else unused_folder(spark, "output")
+        self.location = str(location).rstrip("/") if location else unused_folder(spark, "output")
 
     def table(self, name: str, **layout) -> Table:
         """The table of this name; ``layout`` holds the optional fields of :class:`Table`."""

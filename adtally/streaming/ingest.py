@@ -70,7 +70,7 @@ class AppendEvents(StreamJob):
     """Appends the feed to the event table under its primary and foreign keys.
 
     The outcome of each new id is recorded first. The appended and the quarantined rows are both
-    taken from that record, so a batch that is repeated after a stop is not judged anew.
+    taken from that record, so a batch that is repeated after a stop is not decided anew.
     """
 
     name = "append_events"
@@ -95,21 +95,21 @@ class AppendEvents(StreamJob):
         return [Sink("events", arrivals, self._append)]
 
     def _append(self, batch: DataFrame, tag: str) -> None:
-        judged = self.outcomes.append(self._judge(batch), tag)
+        decided = self.outcomes.append(self._decide(batch), tag)
         outcome = F.col("outcome")
-        appended = judged.filter(outcome == "appended").select(*AD_EVENTS.names)
-        refused = judged.filter(outcome.isin("no_ad", "no_user"))
+        appended = decided.filter(outcome == "appended").select(*AD_EVENTS.names)
+        refused = decided.filter(outcome.isin("no_ad", "no_user"))
         in_parallel(
             self.spark,
             partial(self.events.append, appended, tag),
             partial(self.quarantine.append, refused.withColumnRenamed("outcome", "reason"), tag),
         )
 
-    def _judge(self, batch: DataFrame) -> DataFrame:
+    def _decide(self, batch: DataFrame) -> DataFrame:
         """The batch's new events with their ``outcome``."""
         rows = not_yet_in(batch, self.outcomes.read(), "event_id").distinct()
-        tables = {"event_id": self.events.read(), "ad_id": self.data.ads, "user_id": self.data.users}
-        for key, table in tables.items():
+        parents = {"ad_id": self.data.ads, "user_id": self.data.users}
+        for key, table in {"event_id": self.events.read(), **parents}.items():
             known = keys_in(batch, table, key).withColumn(f"known_{key}", F.lit(True))
             rows = rows.join(known, key, "left")
         outcomes = {

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.audience.reach import user_campaign_events
+from adtally.audience.response import CLICK_WINDOW
 from adtally.functions.logic import first_match
 from adtally.functions.metrics import CTR_COUNTERS, count_events, ctr_percent, is_type, sum_counters
 from adtally.functions.text import labels
@@ -30,7 +31,6 @@ MAX_DELAY = timedelta(hours=2)
 WATERMARK_DELAY = MAX_DELAY + timedelta(hours=1)
 
 WINDOW_LENGTH, WINDOW_STEP = timedelta(hours=1), timedelta(minutes=15)
-CLICK_WINDOW = timedelta(minutes=30)
 DAILY_FREQUENCY_LIMIT = 5
 
 
@@ -192,8 +192,9 @@ class FrequencyAlerts(Monitor):
         )
 
     def sinks(self, arrivals: DataFrame) -> list[Sink]:
-        shown = on_time_events(arrivals.filter(is_type("impression") & F.col("user_id").isNotNull()))
-        return [Sink("alerts", shown.select("event_id", "user_id", "ad_id", "timestamp"), self._alert)]
+        impressions = arrivals.filter(is_type("impression") & F.col("user_id").isNotNull())
+        shown = on_time_events(impressions).select("event_id", "user_id", "ad_id", "timestamp")
+        return [Sink("alerts", shown, self._alert)]
 
     def _alert(self, batch: DataFrame, tag: str) -> None:
         shown = user_campaign_events(self.data.campaigns, self.data.ads, batch).select(

@@ -21,7 +21,8 @@ _ON_TIME = """(
 )"""
 
 STREAM_CSV_INGEST = f"""
-    SELECT event_id, ad_id, user_id, timestamp, {trimmed("day_of_week", "time_of_day", "event_type")}
+    SELECT event_id, ad_id, user_id, timestamp,
+           {trimmed("day_of_week", "time_of_day", "event_type")}
     FROM ({PARSED_EVENT_LINES})
     WHERE well_formed AND event_id IS NOT NULL AND ad_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY file_name, line_no) = 1"""

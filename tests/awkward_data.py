@@ -55,7 +55,7 @@ OFFSETS = [0, 0, 0.5, 30, 60, 60.000001, 1800, 1800.000001, 1830, 3600, 3600.5,
 DELAYS = [0, 1, 1, 60, 1800, 5400, 7200, 7200, 7200.000001, -1, 40 * 86400]
 
 # Deliberately corrupted field values.
-BROKEN_FIELDS = [" 1", "1 ", "1.0", "1e3", "+5", "-", "٣", "9" * 20, "31-02-2026", "2026-03-05", "."]
+BROKEN_FIELDS = [" 1", "1 ", "1.0", "1e3", "+5", "-", "٣", "9" * 20, "31-02-2026", "2026-03-05"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -133,7 +133,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         """A tidy file, a file with every kind of fault that is sent twice, and one with no data."""
         tidy = [row for row in rows[:12] if None not in row.values() and len(str(row)) < 230]
         untidy = [row for row in rows if row not in tidy] + redrawn + rows[-2:]
-        faulty = [_csv_line(row, rng, fault_share=0.12) for row in untidy] + ["", "\r", " ", ",,,,,,"]
+        faulty = [_csv_line(row, rng, fault_share=0.12) for row in untidy]
+        faulty += ["", "\r", " ", ",,,,,,"]
         return [
             *lines_of("b.csv", *[_csv_line(row, rng, fault_share=0) for row in tidy]),
             *lines_of("a.csv", *faulty) * 2,

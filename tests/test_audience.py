@@ -22,7 +22,8 @@ def data_dir(request):
 
 def test_exactly_thirty_minutes_continue_a_session_past_midnight(spark, tmp_path):
     times = ["2026-01-01 23:45", "2026-01-02 00:15", "2026-01-02 00:15", "2026-01-02 00:45:01"]
-    events = events_of(*[(ad, "u", time, None) for ad, time in zip([1, 1, None, 2], times, strict=True)])
+    ads = [1, 1, None, 2]
+    events = events_of(*[(ad, "u", time, None) for ad, time in zip(ads, times, strict=True)])
     sessions = activity.run_user_sessions(spark, write_tables(tmp_path, ad_events=events))
     assert sorted(rows_of(sessions)) == [
         ("u", at(times[0]), at(times[1]), 3, 1, 0, 0),
@@ -62,7 +63,8 @@ def journeys_by_hand(data_dir):
     for user, time, kind, platform in rows_of(ask_duckdb(data_dir, events)):
         if kind == "conversion":
             won_at.setdefault(user, time)
-        if kind in ("impression", "click") and platform is not None and time <= won_at.get(user, time):
+        is_touch = kind in ("impression", "click") and platform is not None
+        if is_touch and time <= won_at.get(user, time):
             touches[user].append(platform)
     return [["START", *path, "WON" if user in won_at else "LOST"] for user, path in touches.items()]
 
@@ -82,7 +84,9 @@ def chance_to_win(journeys, removed=None):
 def test_removal_effects_equal_removing_each_platform_in_turn(spark, data_dir):
     journeys = journeys_by_hand(data_dir)
     platforms = {platform for journey in journeys for platform in journey[1:-1]}
-    effects = {name: 1 - chance_to_win(journeys, name) / chance_to_win(journeys) for name in platforms}
+    effects = {
+        name: 1 - chance_to_win(journeys, name) / chance_to_win(journeys) for name in platforms
+    }
     credit = sum(journey[-1] == "WON" for journey in journeys) / sum(effects.values())
     found = rows_of(attribution.run_markov_platform_attribution(spark, data_dir))
     assert sorted(found) == [

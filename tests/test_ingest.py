@@ -25,7 +25,8 @@ def test_malformed_lines_are_quarantined_with_their_origin(spark, tmp_path, stor
 
 
 def test_a_strict_import_loads_no_file_twice_after_a_stop(spark, tmp_path, store, stop_at):
-    lines = event_file("good.csv", 1, 2) * 2 + event_file("bad.csv", 3, "x") + event_file("none.csv")
+    sent_twice = event_file("good.csv", 1, 2) * 2
+    lines = sent_twice + event_file("bad.csv", 3, "x") + event_file("none.csv")
     data_dir = write_tables(tmp_path, ad_events_csv=lines)
     stop_at("ad_events", after=True)
     with pytest.raises(SimulatedStop):
@@ -54,7 +55,8 @@ def test_a_later_file_may_not_reuse_a_loaded_id(spark, tmp_path, store):
 
 def test_merging_a_delivery_again_changes_nothing(spark, tmp_path, store):
     stored = [{"user_id": user, "user_age": 30} for user in ("same", "edited", "torn", "absent")]
-    lines = [f"{row},,,," for row in ("same,,30", "edited,,", "new,,1", "new,,1", "torn,,1", "torn,,2", ",,5")]
+    rows = ["same,,30", "edited,,", "new,,1", "new,,1", "torn,,1", "torn,,2", ",,5"]
+    lines = [f"{row},,,," for row in rows]
     folder = write_tables(tmp_path / "output", users=stored, users_csv=lines_of("u.csv", *lines))
 
     def merge():

@@ -49,7 +49,8 @@ def test_applying_the_edit_log_again_changes_nothing(spark, own_folder, store):
     for _ in range(2):
         ads = ad_edits.run_apply_ad_updates(spark, own_folder, own_folder)
         assert_matches_sql(ads, own_folder, sql.APPLY_AD_UPDATES)
-    unknown = "SELECT DISTINCT *, 'unknown_ad' AS reason FROM ad_updates ANTI JOIN ads USING (ad_id)"
+    unknown = """
+        SELECT DISTINCT *, 'unknown_ad' AS reason FROM ad_updates ANTI JOIN ads USING (ad_id)"""
     assert_matches_sql(store.table("rejected/ad_updates").read(), own_folder, unknown)
 
 
@@ -65,7 +66,8 @@ def test_the_audit_log_grows_without_touching_earlier_records(spark, awkward_dir
 
 
 def test_colliding_id_changes_are_refused_with_their_reason(spark, tmp_path, store):
-    pairs = [(1, 11), (1, 11), (2, 1), (3, 13), (3, 14), (4, 15), (5, 15), (9, 19), (6, 6), (6, None)]
+    pairs = [(1, 11), (1, 11), (2, 1), (3, 13), (3, 14), (4, 15), (5, 15), (9, 19)]
+    pairs += [(6, 6), (6, None)]
     changes = [
         {"change_id": number, "changed_at": at("2026-05-01"), "old_ad_id": old, "new_ad_id": new}
         for number, (old, new) in enumerate(pairs)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adtally.audience.sql import CLICK_BURST_USERS
 from adtally.defaults import TRAINING_CUTOFF
+from adtally.functions.sql import CAMPAIGN_EVENTS, CTR_COUNTERS, counters, percent
 from adtally.models import (
     behaviour,
     churn,
@@ -61,7 +62,9 @@ def cut_off(sample_dir, tmp_path):
     def write(day):
         statements = {name: f"FROM {name}" for name in ("users", "campaigns", "ads")}
         statements["ad_events"] = f"FROM ad_events WHERE timestamp < '{day}'"
-        tables = {name: ask_duckdb(sample_dir, text).to_pylist() for name, text in statements.items()}
+        tables = {
+            name: ask_duckdb(sample_dir, text).to_pylist() for name, text in statements.items()
+        }
         return write_tables(tmp_path, **tables)
 
     return write
@@ -92,17 +95,22 @@ def test_probabilities_rank_and_are_calibrated(trained, sample_dir, job, name, l
 
 
 @CLASSIFIERS
-def test_awkward_rows_get_a_probability(spark, awkward_dir, at_scale, job, name, labels, least_area):
+def test_awkward_rows_get_a_probability(
+    spark, awkward_dir, at_scale, job, name, labels, least_area
+):
     scores = job(spark, awkward_dir)
     assert_matches_sql(scores.drop(f"{name}_probability"), awkward_dir, labels)
     assert frame(scores)[f"{name}_probability"].between(0, 1).all()
 
 
-def test_a_click_model_saved_before_april_gives_the_same_scores(spark, trained, sample_dir, cut_off, store):
+def test_a_click_model_saved_before_april_gives_the_same_scores(
+    spark, trained, sample_dir, cut_off, store
+):
     clicks.run_click_prediction(spark, cut_off("2026-04-01"), store.location)
     data = Dataset(spark, sample_dir)
     april = data.ad_events.filter("timestamp >= '2026-04-01' AND timestamp < '2026-05-01'")
-    examples = clicks.click_examples(data.users, data.ads, april.filter("event_type NOT ILIKE '%click%'"))
+    without_clicks = april.filter("event_type NOT ILIKE '%click%'")
+    examples = clicks.click_examples(data.users, data.ads, without_clicks)
     rescored = clicks.load_click_model(store).predict(examples, "p").select("event_id", "p")
     scores, _ = trained(clicks.run_click_prediction)
     assert dict(rows_of(rescored)) == pytest.approx(dict(rows_of(scores.drop("clicked"))), abs=1e-9)
@@ -126,7 +134,8 @@ def test_smoothed_rates_beat_both_the_own_and_the_overall_rate(spark, sample_dir
     seen = ads[(ads.impressions > 0) & (ads.later_impressions > 0)]
 
     def loss(rate):
-        return (seen.later_impressions * (rate - seen.later_clicks / seen.later_impressions) ** 2).sum()
+        errors = rate - seen.later_clicks / seen.later_impressions
+        return (seen.later_impressions * errors**2).sum()
 
     assert loss(seen.estimated_ctr) < loss(seen.clicks / seen.impressions)
     assert loss(seen.estimated_ctr) < loss(ads.clicks.sum() / ads.impressions.sum())
@@ -135,7 +144,9 @@ def test_smoothed_rates_beat_both_the_own_and_the_overall_rate(spark, sample_dir
 
 
 def test_more_clicks_than_impressions_still_give_a_rate_below_one(spark, tmp_path):
-    events = events_of(*[(1, None, "2026-01-01", "Click")] * 9, (1, None, "2026-01-01", "Impression"))
+    events = events_of(
+        *[(1, None, "2026-01-01", "Click")] * 9, (1, None, "2026-01-01", "Impression")
+    )
     data_dir = write_tables(tmp_path, ads=[{"ad_id": 1}, {"ad_id": 2}], ad_events=events)
     rates = frame(smoothing.run_smoothed_ad_ctr(spark, data_dir)).estimated_ctr
     assert len(rates) == 2 and rates.between(0, 1, inclusive="neither").all()
@@ -206,7 +217,9 @@ def test_recommendations_hit_more_often_than_popular_campaigns(spark, trained, s
     result, store = trained(recommendations.run_campaign_recommendations)
     found = frame(result).sort_values("place").groupby("user_id").campaign_id.agg(list).to_dict()
     assert found.keys() == candidates.keys()
-    assert all(len(set(found[user]) & set(candidates[user])) == len(found[user]) == 5 for user in found)
+    assert all(
+        len(set(found[user]) & set(candidates[user])) == len(found[user]) == 5 for user in found
+    )
 
     def hits(lists):
         pairs = zip(later.user_id, later.campaign_id, strict=True)
@@ -255,11 +268,34 @@ def test_the_suspects_are_the_users_who_click_in_bursts(spark, sample_dir):
     assert kept.count() == events.count() - suspects.events.sum()
 
 
+def test_campaign_figures_are_split_by_suspect_traffic(spark, sample_dir):
+    expected = f"""
+        WITH everyone AS (SELECT campaign_id, {CTR_COUNTERS} FROM {CAMPAIGN_EVENTS} GROUP BY 1),
+        suspects AS (
+            SELECT campaign_id, {counters("impressions", "clicks", prefix="suspect_")}
+            FROM {CAMPAIGN_EVENTS} SEMI JOIN ({CLICK_BURST_USERS}) USING (user_id) GROUP BY 1
+        )
+        SELECT *, {percent("clicks - suspect_clicks", "(impressions - suspect_impressions)")}
+                      AS valid_ctr_percent
+        FROM everyone JOIN suspects USING (campaign_id)"""
+    found = invalid_traffic.run_campaign_valid_traffic(spark, sample_dir)
+    figures = found.drop("ctr_percent", "risk_level", "valid_risk_level")
+    assert_matches_sql(figures, sample_dir, expected)
+
+
 def test_a_script_is_suspect_but_a_merely_busy_user_is_not(spark, tmp_path):
-    people = [(1, f"u{n}", f"2026-01-{day:02}", "Impression") for n in range(60) for day in range(1, 2 + n % 9)]
-    busy = [(1, "busy", f"2026-01-{1 + n // 20:02} 10:{n % 20:02}", "Impression") for n in range(300)]
+    people = [
+        (1, f"u{n}", f"2026-01-{day:02}", "Impression")
+        for n in range(60)
+        for day in range(1, 2 + n % 9)
+    ]
+    busy = [
+        (1, "busy", f"2026-01-{1 + n // 20:02} 10:{n % 20:02}", "Impression") for n in range(300)
+    ]
     script = [(None, "script", f"2026-01-01 03:00:{second:02}", "Click") for second in range(40)]
     events = events_of(*people, *busy, *script, (1, "", None, None), (1, None, None, "Click"))
-    scores = invalid_traffic.run_invalid_traffic_scores(spark, write_tables(tmp_path, ad_events=events))
+    scores = invalid_traffic.run_invalid_traffic_scores(
+        spark, write_tables(tmp_path, ad_events=events)
+    )
     assert scores.filter(F.col("score") >= 0).count() == 63
     assert rows_of(scores.filter("is_suspect").select("user_id")) == [("script",)]

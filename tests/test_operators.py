@@ -88,7 +88,9 @@ def test_a_timeline_carries_values_across_chunks(spark, at_scale):
     def neighbours(key, turn, value):
         earlier = [v for k, t, v in rows if k == key and t < turn]
         later = [v for k, t, v in rows if k == key and t > turn]
-        nearest = [next((v for v in side if v is not None), None) for side in (earlier[::-1], later)]
+        nearest = [
+            next((v for v in side if v is not None), None) for side in (earlier[::-1], later)
+        ]
         return (key, turn, value, *nearest, len(earlier) + 1)
 
     value = F.col("value")
@@ -126,7 +128,9 @@ def test_an_as_of_join_finds_the_latest_candidate(spark, at_scale, tolerance):
 def passes(monkeypatch):
     """The tables that the graph operators write."""
     written = []
-    monkeypatch.setattr(graph, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    monkeypatch.setattr(
+        graph, "materialize", lambda rows: written.append(rows) or materialize(rows)
+    )
     return written
 
 
@@ -148,9 +152,13 @@ def test_long_paths_are_followed_in_few_passes(spark, passes):
 def test_components_of_a_chain_a_star_and_a_cycle(spark, passes):
     chain = random.Random(0).sample(range(1000, 1200), 200)
     components = [chain, list(range(-50, 50)), [2**40, 2**41, 2**42]]
-    edges = [*pairwise(chain), *[(0, node) for node in components[1]], *combinations(components[2], 2)]
+    edges = [
+        *pairwise(chain), *[(0, node) for node in components[1]], *combinations(components[2], 2)
+    ]
     found = graph.connected_components(small_table(spark, edges, "a BIGINT, b BIGINT"))
-    assert bag(found) == bag((node, min(nodes), len(nodes)) for nodes in components for node in nodes)
+    assert bag(found) == bag(
+        (node, min(nodes), len(nodes)) for nodes in components for node in nodes
+    )
     assert len(passes) < 50
 
 

@@ -23,7 +23,7 @@ from tests.support import (
 )
 
 BUDGETS = {1: 1000, 2: 500, 3: 100, 4: 300, 5: 50, 6: None}
-ADS = [(10, 1, "Pine"), (11, 1, "Oak"), (20, 2, "Pine"), (30, 3, "Oak"), (40, 4, "Oak"), (60, 6, "Elm")]
+PLATFORMS = {10: "Pine", 11: "Oak", 20: "Pine", 30: "Oak", 40: "Oak", 60: "Elm"}
 COUNTRIES = {"u1": "US", "u2": " us", "u3": "DE", "007": None}
 EVENT_COPIES = {
     (10, "u1", "2025-01-10 12:00:00", "Impression"): 160,
@@ -50,7 +50,10 @@ def data_dir(tmp_path_factory):
             {"campaign_id": campaign, "total_budget": budget and Decimal(budget), **january}
             for campaign, budget in BUDGETS.items()
         ],
-        ads=[dict(zip(("ad_id", "campaign_id", "ad_platform"), ad, strict=True)) for ad in ADS],
+        ads=[
+            {"ad_id": ad, "campaign_id": ad // 10, "ad_platform": platform}
+            for ad, platform in PLATFORMS.items()
+        ],
         ad_events=events_of(*[event for event, n in EVENT_COPIES.items() for _ in range(n)]),
     )
 
@@ -67,7 +70,7 @@ def test_cost_metrics_are_rounded_half_up_and_sorted_with_nulls_last(spark, data
     ]
 
 
-def test_risk_is_judged_on_the_unrounded_rate(spark, data_dir):
+def test_risk_is_based_on_the_unrounded_rate(spark, data_dir):
     as_of = at("2025-03-03 04:05:06")
     assert sorted(rows_of(summaries.run_refresh_campaign_risk(spark, data_dir, as_of=as_of))) == [
         (1, "Low", "Healthy performance", as_of),

@@ -26,8 +26,10 @@ def inbox(tmp_path) -> Path:
 
 
 def deliver(job, inbox, rows):
-    file = inbox / f"{len(list(inbox.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(job.schema)), file)
+    """Put a file in the inbox, under a hidden name until it is whole."""
+    name = f"{len(list(inbox.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(job.schema)), inbox / f".{name}")
+    (inbox / f".{name}").rename(inbox / name)
 
 
 def feed_of(*rows):
@@ -137,7 +139,9 @@ def test_windows_are_whole_and_other_events_are_set_aside(run_with_a_stop, awkwa
 
 def test_an_impression_that_arrives_after_its_click_is_matched(one_ad, store, inbox):
     job = monitors.ClickMatching(one_ad, store)
-    click, impression = feed_of(("2026-05-01 10:30", 0, "Click"), ("2026-05-01 10:00", 120, "Impression"))
+    click, impression = feed_of(
+        ("2026-05-01 10:30", 0, "Click"), ("2026-05-01 10:00", 120, "Impression")
+    )
     for arrival, expected in [(click, (1, None, None)), (impression, (1, 2, 1800))]:
         deliver(job, inbox, [arrival])
         assert rows_of(job.run(str(inbox))) == [expected]
@@ -163,8 +167,7 @@ def test_a_running_monitor_forgets_the_distant_past(one_ad, store, inbox):
     (query,) = job.start(str(inbox), every="100 milliseconds")
     try:
         for click in feed_of(("2026-05-01 10:00", 0, "Click"), ("2026-05-02 10:00", 0, "Click")):
-            staged = one_ad.spark.createDataFrame(pa.Table.from_pylist([click], to_arrow_schema(job.schema)), job.schema)
-            staged.write.mode("append").parquet(str(inbox))
+            deliver(job, inbox, [click])
             query.processAllAvailable()
     finally:
         query.stop()
@@ -177,15 +180,22 @@ def test_a_run_writes_only_the_dates_that_new_events_touch(spark, one_ad, store,
     deliver(job, inbox, feed_of(("2026-02-01 10:00", 99_999, "Click")))
     for _ in range(2):
         job.catch_up(str(inbox))
-    written = [spark.read.parquet(folder) for folder in daily_summary_table(store).current_folders()]
+    written = [
+        spark.read.parquet(folder) for folder in daily_summary_table(store).current_folders()
+    ]
     assert [[str(row.event_date) for row in rows.collect()] for rows in written] == [
         ["2026-01-01"],
         ["2026-02-01"],
     ]
 
 
-def test_a_second_replay_takes_only_what_the_archive_has_gained(spark, awkward_dir, tmp_path, store):
-    stored = {name: ask_duckdb(awkward_dir, f"FROM {name}").to_pylist() for name in ("campaigns", "ads", "ad_events")}
+def test_a_second_replay_takes_only_what_the_archive_has_gained(
+    spark, awkward_dir, tmp_path, store
+):
+    stored = {
+        name: ask_duckdb(awkward_dir, f"FROM {name}").to_pylist()
+        for name in ("campaigns", "ads", "ad_events")
+    }
     early_feed = ask_duckdb(awkward_dir, "FROM event_feed WHERE received_at < '2026-05-03'")
     earlier_dir = write_tables(tmp_path / "earlier", **stored, event_feed=early_feed.to_pylist())
     for data_dir, deliveries in [(earlier_dir, 3), (awkward_dir, 1)]:

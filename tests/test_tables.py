@@ -21,7 +21,9 @@ def pairs(spark):
 def test_a_failed_write_leaves_the_earlier_rows(spark, store, pairs):
     table = store.table("t")
     table.replace(pairs(("a", 1)))
-    failing = spark.range(0, 8, 1, 4).selectExpr("'b' AS key", "if(id = 7, raise_error('lost'), id)")
+    failing = spark.range(0, 8, 1, 4).selectExpr(
+        "'b' AS key", "if(id = 7, raise_error('lost'), id)"
+    )
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
     assert bag(table.read()) == bag([("a", 1)])
