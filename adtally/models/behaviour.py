@@ -25,6 +25,7 @@ COORDINATES = tuple(f"log_{name}" for name in COUNTS)
 # K-means only finds a local optimum, so the best of several starts is kept.
 STARTS = 4
 MAX_ITERATIONS = 100
+TOLERANCE = 1e-3
 
 
 def engagement_points(users: DataFrame, events: DataFrame) -> DataFrame:
@@ -40,10 +41,9 @@ def find_centres(points: DataFrame, segments: int = SEGMENTS) -> list[list[float
     if len(few) <= segments:
         return sorted(few, key=sum) or [[0.0] * len(COORDINATES)]
     weighted = distinct.select(array_to_vector(F.array(*COORDINATES)).alias("features"), "count")
-    starts = [
-        KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS, tol=1e-3, seed=seed)
-        for seed in range(STARTS)
-    ]
+    # With fewer seeding steps than segments, a few far outliers could leave too few centres.
+    kmeans = partial(KMeans, k=segments, initSteps=segments, weightCol="count", tol=TOLERANCE)
+    starts = [kmeans(seed=seed, maxIter=MAX_ITERATIONS) for seed in range(STARTS)]
     models = in_parallel(points.sparkSession, *[partial(start.fit, weighted) for start in starts])
     # Starts that reach the same optimum differ by rounding only; the first of them is kept.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))

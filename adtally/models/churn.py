@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adtally.defaults import CHURN_DAYS, TRAINING_CUTOFF
 from adtally.functions.metrics import or_zero
-from adtally.functions.times import happened, moment, seconds_between
+from adtally.functions.times import MICROSECOND, happened, moment, seconds_between
 from adtally.models.evaluation import prediction_quality
 from adtally.session import in_parallel
 from adtally.sources.dataset import Dataset
@@ -39,7 +39,8 @@ def churn_examples(users: DataFrame, events: DataFrame, cutoff: datetime) -> Dat
     ``churned`` tells whether they had no event in the period after; nothing else looks ahead.
     """
     time, days_ago = F.col("timestamp"), F.col("days_ago")
-    whole_days = F.floor(seconds_between(time, moment(cutoff)) / timedelta(days=1).total_seconds())
+    seconds_ago = seconds_between(time, moment(cutoff - MICROSECOND))
+    whole_days = F.floor(seconds_ago / timedelta(days=1).total_seconds())
     # All events from the cutoff on fall into one row, whose days_ago is null.
     per_day = (
         events.filter(happened(since=cutoff - timedelta(max(LOOK_BACKS)), before=cutoff + PERIOD))

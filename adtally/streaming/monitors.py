@@ -7,7 +7,6 @@ and the last minutes of the feed are never missing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -59,26 +58,27 @@ def _interval(duration: timedelta) -> str:
     return f"{duration.total_seconds():.0f} seconds"
 
 
+def _earliest(batch: DataFrame) -> datetime:
+    return batch.agg(F.min("timestamp")).first()[0]
+
+
 class Monitor(StreamJob):
     """A job that remembers just the recent past from one batch to the next."""
 
-    def remember(
-        self,
-        batch: DataFrame,
-        tag: str,
-        look_back: timedelta,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> tuple[DataFrame, datetime]:
-        """Add a batch to the remembered rows; return them and the batch's earliest ``timestamp``.
-
-        Rows are forgotten once they lie more than ``look_back`` before anything that can still
-        arrive. ``combine`` reduces old and new rows together before they are stored.
+    @property
+    def memory(self) -> Table:
+        return self.state.table("recent")
+
+    def with_recent(self, rows: DataFrame, since: datetime) -> DataFrame:
+        """The rows together with the remembered ones that this or a later batch can need.
+
+        This batch needs those from ``since`` on, and no later one lags it by more than the
+        watermark's delay.
         """
-        earliest = batch.agg(F.min("timestamp")).first()[0]
-        memory = self.state.table("recent", schema=batch.schema.toDDL())
-        horizon = moment(earliest - WATERMARK_DELAY - look_back)
-        kept = memory.read().filter(F.col("timestamp") >= horizon)
-        return memory.replace(combine(batch.unionByName(kept)), tag), earliest
+        if not self.memory.exists():
+            return rows
+        needed = F.col("timestamp") >= moment(since - WATERMARK_DELAY)
+        return rows.unionByName(self.memory.read().filter(needed))
 
 
 class PlatformWindows(Monitor):
@@ -120,11 +120,14 @@ class PlatformWindows(Monitor):
         self.off_time_events.upsert(events.distinct(), tag)
 
     def _roll_up(self, changed: DataFrame, tag: str) -> None:
-        def newest_counts(rows: DataFrame) -> DataFrame:
-            counts = [F.max(name).alias(name) for name in CTR_COUNTERS]
-            return rows.groupBy("timestamp", "ad_id").agg(*counts)
-
-        quarters, earliest = self.remember(changed, tag, WINDOW_LENGTH, newest_counts)
+        earliest = _earliest(changed)
+        # Counts only grow, so the larger of a remembered and a new one is the current one.
+        quarters = self.memory.replace(
+            self.with_recent(changed, earliest - WINDOW_LENGTH)
+            .groupBy("timestamp", "ad_id")
+            .agg(*[F.max(name).alias(name) for name in CTR_COUNTERS]),
+            tag,
+        )
         hours = F.window("timestamp", _interval(WINDOW_LENGTH), _interval(WINDOW_STEP))
         affected = (
             quarters.join(self.data.ads, "ad_id")
@@ -160,7 +163,8 @@ class ClickMatching(Monitor):
         return [Sink("matches", touches, self._match)]
 
     def _match(self, batch: DataFrame, tag: str) -> None:
-        touches, earliest = self.remember(batch, tag, CLICK_WINDOW)
+        earliest = _earliest(batch)
+        touches = self.memory.replace(self.with_recent(batch, earliest - CLICK_WINDOW), tag)
         # A new impression can also be the best match of a click that arrived before it.
         clicks = touches.filter(F.col("is_click") & (F.col("timestamp") >= moment(earliest)))
         impressions = touches.filter(~F.col("is_click"))
@@ -200,7 +204,8 @@ class FrequencyAlerts(Monitor):
         shown = user_campaign_events(self.data.campaigns, self.data.ads, batch).select(
             "user_id", "campaign_id", event_date(), "timestamp", F.lit(1).alias("impressions")
         )
-        tallies, _ = self.remember(shown, tag, timedelta(days=1), self._tally)
+        open_days = self.with_recent(shown, _earliest(batch) - timedelta(days=1))
+        tallies = self.memory.replace(self._tally(open_days), tag)
         alerts = (
             tallies.groupBy(*self.key)
             .agg(*sum_counters(["impressions"]), F.max("timestamp").alias("exceeded_at"))

@@ -8,12 +8,17 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from adtally.operators import skew
 from adtally.session import create_session
 from adtally.sources.tables import Store, Table
 from adtally.streaming.job import SEED
 from tests.awkward_data import awkward_tables
-from tests.support import SimulatedStop, settings, write_tables
+from tests.support import (
+    LARGE_SCALE_SETTINGS,
+    SimulatedStop,
+    frequent_keys_as_hot,
+    settings,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="session")
@@ -53,13 +58,10 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch) -> Iterator[None]:
-    """Make tiny tables take the plans of huge ones: nothing is small, and frequent keys are hot."""
-    monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
-    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 1)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
-            yield
+def at_scale(spark) -> Iterator[None]:
+    """Make tiny tables take the plans of huge ones."""
+    with frequent_keys_as_hot(), settings(spark, LARGE_SCALE_SETTINGS):
+        yield
 
 
 @pytest.fixture

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adtally import schemas
+from adtally.operators import skew
 
 INPUT_SCHEMAS = {
     **schemas.CORE_SCHEMAS,
@@ -25,6 +27,12 @@ INPUT_SCHEMAS = {
     "id_changes": schemas.ID_CHANGES,
 }
 
+# With these, no table is small enough to broadcast and no partitions are merged.
+LARGE_SCALE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
+
 at = datetime.fromisoformat
 
 
@@ -107,3 +115,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in earlier.items():
             spark.conf.set(name, value)
+
+
+def frequent_keys_as_hot() -> AbstractContextManager:
+    """Treat frequent keys as hot even in a table of a few rows."""
+    return mock.patch.multiple(skew, PROBED_SHARE=1.0, MIN_PIECE_ROWS=1)

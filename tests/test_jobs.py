@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
 from adtally.audience.sql import HEAVY_HITTERS
 from adtally.cli import find_jobs
-from tests.support import assert_matches_sql, physical_plan, settings
+from tests.support import (
+    LARGE_SCALE_SETTINGS,
+    assert_matches_sql,
+    frequent_keys_as_hot,
+    physical_plan,
+    settings,
+)
 
 JOBS = find_jobs()
+JOBS_AT_A_TIME = 6
 
 # Steps that would compare all rows with all rows, or pass them through Python.
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
@@ -32,23 +42,64 @@ def test_only_estimates_and_models_lack_a_statement():
     assert others == {"adtally.audience.estimates", "adtally.audience.attribution"}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
-    assert_matches_sql(result, sample_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_data_at_scale_in_another_time_zone(spark, awkward_dir, at_scale, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty_dir, STATEMENTS[name])
-    else:
-        assert result.collect() == []
+@contextmanager
+def started(request, spark, data_dir, session_settings=None) -> Iterator[dict[str, Future]]:
+    """Check the selected jobs of a test class a few at a time, each in a session of its own.
+
+    On so little data a job mostly waits for the scheduler, so this is much faster than in turn.
+    """
+
+    def check(name: str) -> None:
+        session = spark.newSession()
+        with settings(session, session_settings or {}):
+            result = JOBS[name](session, data_dir)
+            assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+            if name in STATEMENTS:
+                assert_matches_sql(result, data_dir, STATEMENTS[name])
+            else:
+                assert result.collect() == []
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(JOBS_AT_A_TIME)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+class TestSampleData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, sample_dir):
+        with started(request, spark, sample_dir) as checks:
+            yield checks
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_job_matches_its_statement(self, checks, name):
+        checks[name].result()
+
+
+class TestAwkwardDataAtScaleInAnotherTimeZone:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, awkward_dir):
+        unusual = LARGE_SCALE_SETTINGS | {"spark.sql.session.timeZone": "America/New_York"}
+        with frequent_keys_as_hot(), started(request, spark, awkward_dir, unusual) as checks:
+            yield checks
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_job_matches_its_statement(self, checks, name):
+        checks[name].result()
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, empty_dir):
+        with started(request, spark, empty_dir) as checks:
+            yield checks
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job_matches_its_statement_or_returns_nothing(self, checks, name):
+        checks[name].result()

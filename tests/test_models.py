@@ -125,6 +125,21 @@ def test_a_churn_model_saved_before_april_gives_the_same_scores(spark, trained,
     assert dict(rows_of(rescored)) == pytest.approx(dict(rows_of(scores.drop("churned"))), abs=1e-9)
 
 
+def test_churn_periods_include_their_first_moment_only(spark, tmp_path):
+    times = {
+        "too early": ["2026-03-01 23:59:59"],
+        "first moment": ["2026-03-02", "2026-05-01"],
+        "last moment": ["2026-03-31 23:59:59.999999", "2026-04-01"],
+        "too late": ["2026-04-01"],
+    }
+    events = events_of(*[(1, user, time, None) for user in times for time in times[user]])
+    users = [{"user_id": user} for user in times]
+    data = Dataset(spark, write_tables(tmp_path, users=users, ad_events=events))
+    examples = churn.churn_examples(data.users, data.ad_events, TRAINING_CUTOFF)
+    labels = dict(rows_of(examples.select("user_id", "churned")))
+    assert labels == {"first moment": True, "last moment": False}
+
+
 def test_smoothed_rates_beat_both_the_own_and_the_overall_rate(spark, sample_dir, cut_off):
     found = frame(smoothing.run_smoothed_ad_ctr(spark, sample_dir))
     counts = ask(sample_dir, sql.AD_COUNTS_AROUND_CUTOFF)

@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +135,15 @@ def test_a_read_of_one_date_touches_only_its_folder(spark, data_dir, store):
     assert rows_of(one_day.select("event_type")) == [("Click",), ("Click",)]
 
 
+def test_each_file_of_a_date_is_sorted_by_type(spark, awkward_dir, store):
+    star_schema.run_write_events_by_date(spark, awkward_dir, store.location)
+    parts = list(Path(store.location).rglob("*.parquet"))
+    assert len(parts) > 5
+    for part in parts:
+        types = pq.ParquetFile(part).read()["event_type"].drop_null().to_pylist()
+        assert types == sorted(types)
+
+
 def test_publishing_again_replaces_the_views_in_every_session(spark, data_dir, awkward_dir, store):
     for folder in (data_dir, awkward_dir):
         star_schema.run_publish_bi_views(spark, folder, store.location, database="bi")

@@ -154,6 +154,7 @@ def test_a_late_impression_moves_the_alert_earlier(one_ad, store, inbox):
         ("2026-05-01 23:50", 120, "Impression"),
     )
     for arrivals, expected in [
+        ([prompt[0] | {"event_id": 99, "ad_id": None}], []),
         (prompt[:5], []),
         (prompt[4:], [(7, at("2026-05-01 23:56"))]),
         ([late], [(8, at("2026-05-01 23:55"))]),
