@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 import adtally
 from adtally.session import create_session
-from adtally.sources.tables import Store
+from adtally.sources.tables import Store, Table
 
 Job = Callable[..., DataFrame]
 JOB_PREFIX = "run_"
@@ -45,9 +45,13 @@ _OPTION_TYPES = {datetime: timestamp, date: date.fromisoformat, int: int}
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+    """A parser with one subcommand per job, and one for looking after tables."""
     parser = argparse.ArgumentParser(prog="adtally", description=adtally.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    compact = commands.add_parser(
+        "compact", help="Fold a table's writes into one folder and list the superseded folders."
+    )
+    compact.add_argument("table", help="folder of a table that no job is writing to")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
@@ -72,8 +76,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. A job that writes nothing itself has its result stored under its own name."""
     jobs = find_jobs()
     options = vars(build_parser(jobs).parse_args(argv))
-    name, data_dir, output_dir, show = map(options.pop, ("job", "data", "output", "show"))
-    job, spark = jobs[name], create_session(f"adtally {name}")
+    name = options.pop("job")
+    spark = create_session(f"adtally {name}")
+    if name == "compact":
+        table = Table(spark, options["table"])
+        table.compact()
+        print(*table.superseded_folders(), sep="\n")
+        return
+
+    job = jobs[name]
+    data_dir, output_dir, show = map(options.pop, ("data", "output", "show"))
     if _writes_tables(job):
         result = job(spark, data_dir, output_dir, **options)
     else:

@@ -59,7 +59,7 @@ def import_strictly(lines: DataFrame, store: Store) -> DataFrame:
     """
     events = store.table("ad_events", schema=f"{AD_EVENTS.toDDL()}, file_name STRING")
     earlier = events.read()
-    earlier_files = earlier.groupBy("file_name").agg(F.count("*").alias("data_lines"))
+    earlier_files = earlier.groupBy("file_name").agg(F.count("*").alias("data_lines")).dropna()
 
     pending = lookup(lines, earlier_files, "file_name", "left_anti", spread_by="line_no")
     parsed = materialize(parse_lines(pending.distinct(), AD_EVENTS).drop("line_text"))

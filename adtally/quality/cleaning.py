@@ -120,6 +120,16 @@ def run_trim_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return trim_campaigns(Dataset(spark, data_dir).campaigns)
 
 
+def run_trim_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview ads with their text trimmed."""
+    return trim_ads(Dataset(spark, data_dir).ads)
+
+
+def run_trim_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview events with their labels trimmed."""
+    return trim_events(Dataset(spark, data_dir).ad_events)
+
+
 def run_standardize_male(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview trimmed users with the spellings of Male standardised."""
     return standardize_gender(trim_users(Dataset(spark, data_dir).users), "Male")

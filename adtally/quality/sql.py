@@ -52,11 +52,11 @@ NULL_INVALID_AGE = f"SELECT * REPLACE ({_VALID_AGE}) FROM users"
 REPAIR_BUDGET = f"SELECT * REPLACE ({_VALID_BUDGET}) FROM campaigns"
 CLEAN_USERS = f"SELECT * REPLACE ({_VALID_AGE}) FROM ({_with_gender('Female', STANDARDIZE_MALE)})"
 CLEAN_CAMPAIGNS = f"SELECT * REPLACE ({_VALID_BUDGET}) FROM ({TRIM_CAMPAIGNS})"
-CLEAN_ADS = f"""
+CLEAN_ADS = TRIM_ADS = f"""
     SELECT ad_id, campaign_id, {trimmed("ad_platform", "ad_type")},
            {trimmed("target_gender", "target_age_group", "target_interests")}
     FROM ads"""
-CLEAN_AD_EVENTS = f"""
+CLEAN_AD_EVENTS = TRIM_EVENTS = f"""
     SELECT * REPLACE ({trimmed("day_of_week", "time_of_day", "event_type")}) FROM ad_events"""
 
 

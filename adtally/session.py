@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -27,13 +28,13 @@ MAX_PARALLEL_ACTIONS = 8
 def create_session(
     app_name: str = "adtally",
     master: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    overrides: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """A session with the recommended settings; ``master`` defaults to that of ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -41,6 +42,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The number of partitions for a stream's state.
+
+    Each costs a file per batch and Spark cannot merge them later, so there is at most one per core,
+    unless the cluster grows on demand and its cores are not known yet.
+    """
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return shuffle_partitions(spark)
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions at once, so that small ones fill the slots a large one leaves idle.
 

@@ -53,8 +53,8 @@ class Table:
 
     With a ``key``, a later row replaces an earlier one with the same key. A write with a ``tag``
     happens once: repeating it, as a restarted stream does with its last batch, changes nothing.
-    Every write returns the rows that it stored, read back from their files. With a ``schema``, a
-    table that has never been written reads as empty.
+    Every write returns the rows that it stored, read back from their files. With a ``schema``, the
+    table always has those columns, and reads as empty before its first write.
     """
 
     spark: SparkSession
@@ -76,10 +76,11 @@ class Table:
         return [self._folder(write) for write in writes[start:]]
 
     def superseded_folders(self) -> list[str]:
-        """Earlier versions, which a retention policy may expire once their readers are done."""
-        folders = [self._folder(write) for write in self._writes()]
+        """Earlier versions and failed writes, which may be expired once their readers are done."""
+        latest = max((write.number for write in self._writes()), default="")
         current = set(self.current_folders())
-        return [folder for folder in folders if folder not in current]
+        begun = [write for write in self._writes(marker=LAYOUT_FILE) if write.number <= latest]
+        return [folder for folder in map(self._folder, begun) if folder not in current]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; of a keyed table, optionally only those with a key in ``matching``."""
@@ -135,8 +136,8 @@ class Table:
             changes = self.read(matching=changes).unionByName(changes, allowMissingColumns=True)
         return changes.groupBy(*self.key).agg(*aggregates)
 
-    def _writes(self) -> list[Write]:
-        names = files.folders_holding(self.spark, self.location, "_SUCCESS")
+    def _writes(self, marker: str = "_SUCCESS") -> list[Write]:
+        names = files.folders_holding(self.spark, self.location, marker)
         return [Write(*name.split("-", 3)) for name in names if _WRITE_NAME.match(name)]
 
     def _folder(self, write: Write) -> str:
@@ -147,7 +148,10 @@ class Table:
         return json.loads(files.read_text(self.spark, f"{folder}/{LAYOUT_FILE}"))
 
     def _scan(self, *folders: str) -> DataFrame:
-        schema = T.StructType.fromJson(self._layout(folders[-1])["schema"])
+        if self.schema:
+            schema = T.StructType.fromDDL(self.schema)
+        else:
+            schema = T.StructType.fromJson(self._layout(folders[-1])["schema"])
         rows = self.spark.read.load(list(folders), self.file_format, schema, **self.options)
         return rows.select(*schema.names)
 

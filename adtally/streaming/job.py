@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.times import epoch_seconds
 from adtally.schemas import EVENT_FEED
+from adtally.session import settings, state_partitions
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize, scratch_scope
 from adtally.sources.tables import Store
@@ -86,14 +87,22 @@ class StreamJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            sink.rows.writeStream.outputMode(sink.output_mode)
-            .foreachBatch(self._once_per_batch(sink))
-            .option("checkpointLocation", f"{self.state.location}/checkpoints/{sink.name}")
-            .trigger(**trigger)
-            .start()
-            for sink in self.sinks(reader.parquet(inbox))
-        ]
+        # A query keeps the settings that it starts with. No sink waits for the watermark, so a
+        # batch without input would have nothing to write.
+        stream_settings = {
+            "spark.sql.shuffle.partitions": str(state_partitions(self.spark)),
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        sinks = self.sinks(reader.parquet(inbox))
+        with settings(self.spark, stream_settings):
+            return [
+                sink.rows.writeStream.outputMode(sink.output_mode)
+                .foreachBatch(self._once_per_batch(sink))
+                .option("checkpointLocation", f"{self.state.location}/checkpoints/{sink.name}")
+                .trigger(**trigger)
+                .start()
+                for sink in sinks
+            ]
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the new files of ``inbox`` and return."""

@@ -8,17 +8,11 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from adtally.session import create_session
+from adtally.session import create_session, settings
 from adtally.sources.tables import Store, Table
 from adtally.streaming.job import SEED
 from tests.awkward_data import awkward_tables
-from tests.support import (
-    LARGE_SCALE_SETTINGS,
-    SimulatedStop,
-    frequent_keys_as_hot,
-    settings,
-    write_tables,
-)
+from tests.support import LARGE_SCALE_SETTINGS, SimulatedStop, frequent_keys_as_hot, write_tables
 
 
 @pytest.fixture(scope="session")

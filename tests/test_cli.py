@@ -34,3 +34,13 @@ def test_a_job_that_writes_tables_needs_an_output_folder(capsys):
     with pytest.raises(SystemExit):
         cli.main(["clean_users", "--data", "anywhere"])
     assert "--output" in capsys.readouterr().err
+
+
+def test_compacting_lists_the_folders_that_may_be_expired(spark, store, capsys):
+    table = store.table("numbers")
+    for _ in range(2):
+        table.append(spark.range(3))
+    appended = table.current_folders()
+    cli.main(["compact", table.location])
+    assert capsys.readouterr().out.split() == appended
+    assert spark.read.parquet(*table.current_folders()).count() == 6

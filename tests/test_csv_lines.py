@@ -11,9 +11,10 @@ import hypothesis
 from hypothesis import strategies as st
 
 from adtally import schemas
+from adtally.session import settings
 from adtally.sources.csv_lines import parse_lines, read_lines, typed_rows
 from adtally.sources.scratch import small_table
-from tests.support import at, lines_of, rows_of, settings
+from tests.support import at, lines_of, rows_of
 
 
 def parsed(spark, schema, *lines):

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.functions import metrics, text, times
+from adtally.session import settings
 from adtally.sources.scratch import small_table
-from tests.support import at, rows_of, settings
+from tests.support import at, rows_of
 
 
 def half_up(value: Fraction, places: int) -> float:

@@ -7,6 +7,7 @@ import pytest
 from adtally.ingest.loaders import run_load_users
 from adtally.ingest.strict import run_strict_event_import
 from adtally.ingest.upsert import run_upsert_imported_users
+from adtally.quality.cleaning import run_clean_ad_events
 from tests.support import SimulatedStop, bag, lines_of, rows_of, write_tables
 
 
@@ -53,6 +54,16 @@ def test_a_later_file_may_not_reuse_a_loaded_id(spark, tmp_path, store):
     ]
 
 
+def test_a_strict_import_adds_to_events_that_came_another_way(spark, tmp_path, store):
+    lines = event_file("clash.csv", 1) + event_file("new.csv", 2)
+    data_dir = write_tables(tmp_path, ad_events=[{"event_id": 1}], ad_events_csv=lines)
+    run_clean_ad_events(spark, data_dir, store.location)
+    manifest = run_strict_event_import(spark, data_dir, store.location)
+    statuses = dict(rows_of(manifest.select("file_name", "status")))
+    assert statuses == {"clash.csv": "refused", "new.csv": "loaded"}
+    assert bag(store.table("ad_events").read().select("event_id")) == bag(zip([1, 2]))
+
+
 def test_merging_a_delivery_again_changes_nothing(spark, tmp_path, store):
     stored = [{"user_id": user, "user_age": 30} for user in ("same", "edited", "torn", "absent")]
     rows = ["same,,30", "edited,,", "new,,1", "new,,1", "torn,,1", "torn,,2", ",,5"]

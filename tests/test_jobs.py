@@ -11,12 +11,12 @@ import pytest
 
 from adtally.audience.sql import HEAVY_HITTERS
 from adtally.cli import find_jobs
+from adtally.session import settings
 from tests.support import (
     LARGE_SCALE_SETTINGS,
     assert_matches_sql,
     frequent_keys_as_hot,
     physical_plan,
-    settings,
 )
 
 JOBS = find_jobs()

@@ -15,8 +15,9 @@ from adtally.operators import graph, overlap
 from adtally.operators.joins import lookup, not_yet_in
 from adtally.operators.skew import HotKeys
 from adtally.operators.timeline import Following, Previous, RowNumber, Timeline, as_of_join
+from adtally.session import settings
 from adtally.sources.scratch import materialize, small_table
-from tests.support import at, bag, physical_plan, rows_of, settings
+from tests.support import at, bag, physical_plan, rows_of
 
 ROWS = 300_000
 SHUFFLE_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}

@@ -13,15 +13,8 @@ from pyspark.sql import functions as F
 from adtally.plans.kpi_report import run_kpi_report
 from adtally.quality.checks import run_events_outside_campaign
 from adtally.reports import churn, kpis, performance, segments, sql, star_schema, summaries
-from tests.support import (
-    assert_matches_sql,
-    at,
-    events_of,
-    physical_plan,
-    rows_of,
-    settings,
-    write_tables,
-)
+from adtally.session import settings
+from tests.support import assert_matches_sql, at, events_of, physical_plan, rows_of, write_tables
 
 BUDGETS = {1: 1000, 2: 500, 3: 100, 4: 300, 5: 50, 6: None}
 PLATFORMS = {10: "Pine", 11: "Oak", 20: "Pine", 30: "Oak", 40: "Oak", 60: "Elm"}

@@ -30,6 +30,7 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, store, pairs):
 
     table.replace(pairs(("c", 3)))
     assert bag(table.read()) == bag([("c", 3)])
+    assert len(table.superseded_folders()) == 2
 
 
 def test_a_table_can_be_rebuilt_from_itself_while_it_is_being_read(store, pairs):
