@@ -57,11 +57,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("long")
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00."""
-    return seconds_between(moment(EPOCH), time)
-
-
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00."""
     return ((time - moment(EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("long")

@@ -68,21 +68,24 @@ def _wrong_values(table: str, rows: DataFrame, is_wrong: Mapping[str, Column]) -
 def double_fired_events(events: DataFrame) -> DataFrame:
     """Events that repeat the ad, user, time and type of an event with a lower id.
 
-    Groups are found by aggregation and joined back, so even a huge group of copies stays spread
-    over many tasks.
+    Groups are found by aggregation, so even a huge one stays spread over many tasks. Nearly all
+    are pairs, which their lowest and highest id describe; only the others are joined back.
     """
     identity = ["ad_id", "user_id", "timestamp", "event_type"]
     complete = events.withColumn("event_type", label("event_type")).dropna(subset=identity)
-    groups = (
+    groups = materialize(
         complete.groupBy(*identity)
-        .agg(F.min("event_id").alias("original_event_id"), F.count("*").alias("copies"))
+        .agg(
+            F.max("event_id").alias("event_id"),
+            F.min("event_id").alias("original_event_id"),
+            F.count("*").alias("copies"),
+        )
         .filter(F.col("copies") > 1)
     )
-    return (
-        lookup(complete, materialize(groups), identity, "inner")
-        .filter(F.col("event_id") != F.col("original_event_id"))
-        .select("event_id", "original_event_id", "copies")
-    )
+    pairs = groups.filter(F.col("copies") == 2).drop(*identity)
+    larger = materialize(groups.filter(F.col("copies") > 2).drop("event_id"))
+    members = lookup(complete, larger, identity, "inner").select(*pairs.columns)
+    return pairs.union(members.filter(F.col("event_id") != F.col("original_event_id")))
 
 
 def summary_reconciliation(campaigns: DataFrame, ads: DataFrame, events: DataFrame) -> DataFrame:

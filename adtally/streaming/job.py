@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.times import epoch_seconds
+from adtally.operators.skew import estimated_bytes
 from adtally.schemas import EVENT_FEED
 from adtally.session import settings, state_partitions
 from adtally.sources.dataset import Dataset
@@ -22,7 +21,9 @@ from adtally.sources.tables import Store
 # Tags the write that gives a table its starting rows, so that it happens only on the first run.
 SEED = "seed"
 
-REPLAY_DELIVERIES = 2
+# How an archive is cut up for a replay.
+MIN_DELIVERIES = 2
+DELIVERY_BYTES_PER_PARTITION = 32 * 2**20
 
 
 class Sink(NamedTuple):
@@ -71,8 +72,8 @@ class StreamJob(ABC):
         return self.data.event_feed
 
     def arrival_order(self) -> Column:
-        """A number by which archived rows are cut into successive deliveries."""
-        return epoch_seconds(F.col("received_at"))
+        """The value by which archived rows are cut into successive deliveries."""
+        return F.col("received_at")
 
     def start(
         self, inbox: str, *, every: str | None = None, files_per_batch: int | None = None
@@ -114,21 +115,20 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def replay(self, deliveries: int = REPLAY_DELIVERIES) -> None:
+    def replay(self, deliveries: int | None = None) -> None:
         """Backfill from the archive: hand over its new rows in order, with one run per delivery.
 
-        More deliveries mean smaller batches and less state at a time, but the same result.
+        More deliveries mean smaller batches and less state at a time, but the same result. By
+        default their number grows with the archive.
         """
         inbox = self.state.table("replayed")
         pending = self.archive()
         if inbox.exists():
-            pending = pending.join(inbox.read(), list(self.row_identity), "left_anti")
-        position = self.arrival_order().cast("double")
-        shares = [number / deliveries for number in range(1, deliveries)]
-        positions = pending.select(position.alias("position"))
-        cuts = positions.approxQuantile("position", shares, 0.001) if shares else []
-        for start, end in pairwise([-math.inf, *cuts, math.inf]):
-            inbox.append(pending.filter((position > start) & (position <= end)))
+            pending = materialize(pending.join(inbox.read(), list(self.row_identity), "left_anti"))
+        delivery_bytes = DELIVERY_BYTES_PER_PARTITION * state_partitions(self.spark)
+        needed = max(MIN_DELIVERIES, math.ceil(estimated_bytes(pending) / delivery_bytes))
+        for delivery in _slices(pending, self.arrival_order(), deliveries or needed):
+            inbox.append(delivery)
             self.catch_up(inbox.location)
 
     def run(self, inbox: str | None = None) -> DataFrame:
@@ -150,3 +150,17 @@ class StreamJob(ABC):
                     sink.store_batch(rows, f"{query_id}.{batch_id}")
 
         return handle
+
+
+def _slices(rows: DataFrame, position: Column, count: int) -> Iterator[DataFrame]:
+    """All rows, in up to ``count`` slices of about equal size and of rising ``position``."""
+    remaining = rows
+    if count > 1:
+        shares = [number / count for number in range(1, count)]
+        cuts = rows.agg(F.percentile_approx(position, shares).alias("cuts"))
+        position_type = cuts.schema["cuts"].dataType.elementType
+        for cut in cuts.first().cuts or []:
+            is_due = position <= F.lit(str(cut)).cast(position_type)
+            yield remaining.filter(is_due)
+            remaining = rows.filter(~is_due)
+    yield remaining
