@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from adtally.audience import activity, attribution, estimates, reach, sql
+from adtally.audience import activity, attribution, competition, estimates, reach, sql
 from adtally.functions.sql import DATED_USER_EVENTS, KIND, label
 from tests.support import ask_duckdb, at, events_of, rows_of, write_tables
 
@@ -55,6 +55,37 @@ def test_funnel_steps_count_only_in_order(spark, tmp_path):
     assert rows_of(reach.run_campaign_funnel(spark, data_dir)) == [(1, 3, 2, 1)]
 
 
+def test_a_click_earns_conversions_for_exactly_seven_days(spark, tmp_path):
+    events = events_of(
+        (1, "u", "2026-01-01", "Click"),
+        (1, "u", "2026-01-01", "Click"),
+        (9, "u", "2026-01-02", "Click"),
+        (9, "u", "2026-01-08", "Conversion"),
+        (1, "u", "2026-01-08 00:00:00.5", "Conversion"),
+    )
+    data_dir = write_tables(tmp_path, ads=[{"ad_id": 1, "campaign_id": 5}], ad_events=events)
+    assert sorted(rows_of(attribution.run_last_click_attribution(spark, data_dir))) == [
+        (4, 2, 1, 5, 7 * 86400),
+        (5, None, None, None, None),
+    ]
+
+
+def test_campaigns_compete_from_five_users_and_a_fifth_on(spark, tmp_path):
+    audiences = {
+        1: range(0, 15),
+        2: range(10, 25),
+        3: range(20, 35),
+        4: range(30, 46),
+        5: range(50, 54),
+        6: range(50, 54),
+    }
+    ads = [{"ad_id": number, "campaign_id": number} for number in audiences]
+    events = [(ad, str(user), None, None) for ad, users in audiences.items() for user in users]
+    data_dir = write_tables(tmp_path, campaigns=ads, ads=ads, ad_events=events_of(*events))
+    clusters = sorted(rows_of(competition.run_audience_clusters(spark, data_dir)))
+    assert clusters == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1)]
+
+
 def journeys_by_hand(data_dir):
     events = f"""
         SELECT user_id, timestamp, {KIND}, {label("ad_platform")}

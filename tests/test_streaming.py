@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from adtally.defaults import AS_OF, FEED_AS_OF
 from adtally.reports.summaries import DAILY_SUMMARY, daily_summary_table
 from adtally.sources.dataset import Dataset
+from adtally.sources.scratch import small_table
 from adtally.streaming import ingest, monitors, sql, summaries
 from tests.support import ask_duckdb, assert_matches_sql, at, events_of, rows_of, write_tables
 
@@ -92,6 +93,19 @@ def test_user_activity_equals_a_full_rebuild(run_with_a_stop, awkward_dir):
     assert_matches_sql(statuses, awkward_dir, sql.STREAM_USER_ACTIVITY)
 
 
+def test_statuses_change_exactly_thirty_days_back(spark):
+    times = {
+        "churned": ("2026-04-14 23:59:59", None),
+        "new": ("2026-04-15", None),
+        "returned": ("2026-04-15", "2026-03-31 23:59:59"),
+        "active": ("2026-04-15", "2026-04-01"),
+    }
+    rows = [(user, at(last), stored and at(stored)) for user, (last, stored) in times.items()]
+    schema = "user_id STRING, last_event_time TIMESTAMP_NTZ, last_stored_time TIMESTAMP_NTZ"
+    statuses = summaries.activity_status(small_table(spark, rows, schema), FEED_AS_OF, AS_OF)
+    assert rows_of(statuses.select("user_id", "status")) == [(user, user) for user in times]
+
+
 def test_the_first_line_of_an_id_wins_whenever_it_arrives(run_with_a_stop, awkward_dir):
     job = run_with_a_stop(ingest.CsvIngest, "ingested_events")
     assert_matches_sql(job.result(), awkward_dir, sql.STREAM_CSV_INGEST)
