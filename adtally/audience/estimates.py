@@ -1,18 +1,18 @@
 """Cheap estimates from sketches.
 
-A sketch has a fixed size and is merged across tasks, so neither users nor events are shuffled.
+A sketch has a bounded size and is merged across tasks, so neither users nor events are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.audience.activity import dated_user_events
 from adtally.functions.metrics import is_type, zero_filled
 from adtally.functions.text import labels
 from adtally.functions.times import event_date, week_start
-from adtally.operators.joins import lookup
+from adtally.operators.joins import aggregate_joined
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import small_table
 from adtally.sources.tables import Store
@@ -28,23 +28,24 @@ QUANTILE_ACCURACY = 2000
 HEAVY_ONE_IN = 200
 
 
-def _audience_sketch() -> Column:
+def _audiences_by(ads: DataFrame, events: DataFrame, *groups: str) -> DataFrame:
+    """Per group, the ``impressions`` of these ads and a sketch of their ``audience``."""
     # Ids are hashed first because the sketch would ignore an empty string.
     user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
-    return F.hll_sketch_agg(user, SKETCH_BITS)
+    return aggregate_joined(
+        events.filter(is_type("impression")),
+        ads,
+        "ad_id",
+        groups,
+        [F.count("*").alias("impressions"), F.hll_sketch_agg(user, SKETCH_BITS).alias("audience")],
+        [F.sum("impressions").alias("impressions"), F.hll_union_agg("audience").alias("audience")],
+    )
 
 
 def approx_campaign_reach(campaigns: DataFrame, ads: DataFrame, events: DataFrame) -> DataFrame:
     """Per campaign, its exact impressions and an estimate of the distinct users among them."""
-    impressions = events.filter(is_type("impression"))
-    figures = (
-        lookup(impressions, ads.select("ad_id", "campaign_id"), "ad_id", "inner")
-        .groupBy("campaign_id")
-        .agg(
-            F.count("*").alias("impressions"),
-            F.hll_sketch_estimate(_audience_sketch()).alias("reach"),
-        )
-    )
+    audiences = _audiences_by(ads.select("ad_id", "campaign_id"), events, "campaign_id")
+    figures = audiences.withColumn("reach", F.hll_sketch_estimate("audience"))
     return campaigns.join(figures, "campaign_id", "left").select(
         "campaign_id", *zero_filled(["impressions", "reach"])
     )
@@ -52,12 +53,9 @@ def approx_campaign_reach(campaigns: DataFrame, ads: DataFrame, events: DataFram
 
 def daily_audience_sketches(ads: DataFrame, events: DataFrame) -> DataFrame:
     """Per platform and day, the impressions to named users and a sketch of that ``audience``."""
-    impressions = dated_user_events(events.filter(is_type("impression")))
-    return (
-        lookup(impressions, ads.select("ad_id", *labels("ad_platform")), "ad_id", "inner")
-        .groupBy("ad_platform", event_date())
-        .agg(F.count("*").alias("impressions"), _audience_sketch().alias("audience"))
-    )
+    platforms = ads.select("ad_id", *labels("ad_platform"))
+    dated = dated_user_events(events).withColumn("event_date", event_date())
+    return _audiences_by(platforms, dated, "ad_platform", "event_date")
 
 
 def reach_rollup(sketches: DataFrame) -> DataFrame:

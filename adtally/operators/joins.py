@@ -61,6 +61,26 @@ def lookup(
     return dealt.join(repeated, [*keys, "_salt"], how).select(*columns)
 
 
+def aggregate_joined(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    groups: Sequence[str],
+    aggregates: Sequence[Column],
+    mergers: Sequence[Column],
+) -> DataFrame:
+    """The ``aggregates`` over an inner join, grouped by columns from either table.
+
+    Unless the dimension is small enough to broadcast, the facts are aggregated per key before the
+    join, and the ``mergers`` combine those partial results after it.
+    """
+    if is_small(dimension):
+        return facts.join(F.broadcast(dimension), key).groupBy(*groups).agg(*aggregates)
+    fact_groups = [name for name in groups if name not in dimension.columns]
+    per_key = facts.groupBy(key, *fact_groups).agg(*aggregates)
+    return per_key.join(dimension, key).groupBy(*groups).agg(*mergers)
+
+
 def flag_known(
     facts: DataFrame,
     dimension: DataFrame,
@@ -69,7 +89,7 @@ def flag_known(
     spread_by: str = "event_id",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """The facts with ``known_<key>``: whether ``dimension`` has their key. Null is not known.
+    """Add ``known_<key>``: whether a fact's key is among the unique keys of ``dimension``.
 
     Nearly all keys are usually known. For a large dimension, the distinct unknown keys are found
     first, from ``keys_from`` if given; while they are few, the facts need no shuffle at all.
@@ -77,8 +97,8 @@ def flag_known(
     source = facts if keys_from is None else keys_from
     listed, is_known = dimension.select(key), F.col("_listed").isNotNull()
     if not is_small(listed):
-        listed = materialize(source.select(key).distinct().join(listed, key, "left_anti"))
-        is_known = F.col(key).isNotNull() & ~is_known
+        unknown = source.select(key).distinct().join(listed.distinct(), key, "left_anti")
+        listed, is_known = materialize(unknown), F.col(key).isNotNull() & ~is_known
     listed = listed.withColumn("_listed", F.lit(True))
     flagged = lookup(facts, listed, key, spread_by=spread_by, keys_like=source)
     return flagged.select(*facts.columns, is_known.alias(f"known_{key}"))
@@ -106,5 +126,6 @@ def keys_in(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def not_yet_in(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The arrivals with a new ``key``. A plain anti join would shuffle every stored key."""
-    return arrivals.join(keys_in(arrivals, stored, key), key, "left_anti").select(*arrivals.columns)
+    """The distinct arrivals with a new ``key``, found without shuffling every stored key."""
+    known = keys_in(arrivals, stored, key)
+    return arrivals.distinct().join(known, key, "left_anti").select(*arrivals.columns)

@@ -13,7 +13,7 @@ from adtally.sources.tables import Store
 def events_with_feed(events: DataFrame, feed: DataFrame) -> DataFrame:
     """The stored events and those of the feed, each id once; a stored row wins."""
     added = not_yet_in(feed.select(*events.columns), events, "event_id")
-    return events.unionByName(added.distinct())
+    return events.unionByName(added)
 
 
 def run_refresh_daily_campaign_performance(
@@ -25,7 +25,8 @@ def run_refresh_daily_campaign_performance(
     deletion has not been requested. Readers keep the earlier summary until the new one is whole.
     """
     data = Dataset(spark, data_dir)
-    campaigns = data.campaigns.join(data.delete_requests, "campaign_id", "left_anti")
+    requested = data.delete_requests.select("campaign_id").distinct()
+    campaigns = data.campaigns.join(requested, "campaign_id", "left_anti")
     stored = data.ad_events.select("event_id", "ad_id", "timestamp", "event_type")
     events = events_with_feed(stored, data.event_feed)
     daily = daily_campaign_performance(campaigns, data.ads, events)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import COUNTERS, count_events, or_zero, sum_counters, zero_filled
-from adtally.operators.joins import lookup
-from adtally.operators.skew import is_small
+from adtally.operators.joins import aggregate_joined, lookup
 from adtally.quality.cleaning import clean_campaigns, clean_users, trim_ads
 from adtally.sources.dataset import Dataset
 
@@ -25,15 +24,9 @@ def with_counters(
 def counters_by(
     ads: DataFrame, events: DataFrame, groups: Sequence[str], counters: Sequence[str] = COUNTERS
 ) -> DataFrame:
-    """The counters of the events of ``ads``, grouped by columns from either table.
-
-    Unless the ads are small enough to broadcast, events are counted per ad before the join.
-    """
-    if is_small(ads):
-        return events.join(F.broadcast(ads), "ad_id").groupBy(*groups).agg(*count_events(counters))
-    event_groups = [name for name in groups if name not in ads.columns]
-    per_ad = events.groupBy("ad_id", *event_groups).agg(*count_events(counters))
-    return per_ad.join(ads, "ad_id").groupBy(*groups).agg(*sum_counters(counters))
+    """The counters of the events of ``ads``, grouped by columns from either table."""
+    counts, sums = count_events(counters), sum_counters(counters)
+    return aggregate_joined(events, ads, "ad_id", groups, counts, sums)
 
 
 def campaign_of_ad(campaigns: DataFrame, ads: DataFrame) -> DataFrame:

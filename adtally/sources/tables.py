@@ -99,7 +99,7 @@ class Table:
             [part.withColumn("_write", F.lit(number)) for number, part in enumerate(parts)],
         )
         if matching is not None:
-            rows = rows.join(matching.select(*key), key, "left_semi")
+            rows = rows.join(matching.select(*key).distinct(), key, "left_semi")
         if len(parts) > 1:
             latest = [F.max_by(name, "_write").alias(name) for name in columns if name not in key]
             rows = rows.groupBy(*key).agg(*latest)

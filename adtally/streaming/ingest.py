@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.logic import first_match
-from adtally.operators.joins import keys_in, not_yet_in
+from adtally.operators.joins import keys_in, lookup, not_yet_in
 from adtally.quality.cleaning import trim_events
 from adtally.schemas import AD_EVENTS, CSV_LINES, EVENT_FEED
 from adtally.session import in_parallel
@@ -107,11 +107,11 @@ class AppendEvents(StreamJob):
 
     def _decide(self, batch: DataFrame) -> DataFrame:
         """The batch's new events with their ``outcome``."""
-        rows = not_yet_in(batch, self.outcomes.read(), "event_id").distinct()
+        rows = not_yet_in(batch, self.outcomes.read(), "event_id")
         parents = {"ad_id": self.data.ads, "user_id": self.data.users}
         for key, table in {"event_id": self.events.read(), **parents}.items():
             known = keys_in(batch, table, key).withColumn(f"known_{key}", F.lit(True))
-            rows = rows.join(known, key, "left")
+            rows = lookup(rows, known, key, keys_like=batch)
         outcomes = {
             "already_stored": F.col("known_event_id"),
             "no_ad": F.col("known_ad_id").isNull(),

@@ -124,7 +124,8 @@ class StreamJob(ABC):
         inbox = self.state.table("replayed")
         pending = self.archive()
         if inbox.exists():
-            pending = materialize(pending.join(inbox.read(), list(self.row_identity), "left_anti"))
+            replayed = inbox.read().select(*self.row_identity).distinct()
+            pending = materialize(pending.join(replayed, replayed.columns, "left_anti"))
         delivery_bytes = DELIVERY_BYTES_PER_PARTITION * state_partitions(self.spark)
         needed = max(MIN_DELIVERIES, math.ceil(estimated_bytes(pending) / delivery_bytes))
         for delivery in _slices(pending, self.arrival_order(), deliveries or needed):

@@ -42,7 +42,7 @@ class CountingJob(StreamJob):
     def _admit(self, batch: DataFrame, tag: str) -> None:
         admitted = self.state.table("admitted_events", schema=batch.schema.toDDL())
         seen = self.data.ad_events.select("event_id").union(admitted.read().select("event_id"))
-        self.count(admitted.append(not_yet_in(batch, seen, "event_id").distinct(), tag), tag)
+        self.count(admitted.append(not_yet_in(batch, seen, "event_id"), tag), tag)
 
 
 class DailyRefresh(CountingJob):

@@ -66,9 +66,9 @@ def test_a_lookup_refuses_joins_that_salting_would_break(skewed):
         lookup(skewed, skewed, "key", "full")
 
 
-def test_not_yet_in_keeps_new_keys_and_their_copies(spark):
+def test_not_yet_in_keeps_each_new_row_once(spark):
     arrivals = small_table(spark, zip([5, 9, 10, 10, -1]), "id BIGINT")
-    assert bag(not_yet_in(arrivals, spark.range(10), "id")) == bag(zip([10, 10, -1]))
+    assert bag(not_yet_in(arrivals, spark.range(10), "id")) == bag(zip([10, -1]))
 
 
 def test_a_timeline_cuts_a_hot_key_into_even_chunks(spark, skewed):
