@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -25,6 +26,9 @@ SEED = "seed"
 MIN_DELIVERIES = 2
 DELIVERY_BYTES_PER_PARTITION = 32 * 2**20
 
+# Jobs start one at a time, because each briefly changes settings of the session.
+_STARTING = threading.Lock()
+
 
 class Sink(NamedTuple):
     """A stream and the function that stores its batches.
@@ -95,7 +99,7 @@ class StreamJob(ABC):
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
         sinks = self.sinks(reader.parquet(inbox))
-        with settings(self.spark, stream_settings):
+        with _STARTING, settings(self.spark, stream_settings):
             return [
                 sink.rows.writeStream.outputMode(sink.output_mode)
                 .foreachBatch(self._once_per_batch(sink))
