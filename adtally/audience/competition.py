@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adtally.audience.reach import user_campaign_events
 from adtally.operators.graph import connected_components
+from adtally.operators.joins import lookup
 from adtally.operators.overlap import intersection_sizes, similar_sets, with_both_sides
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize
@@ -48,6 +49,8 @@ def audience_clusters(campaigns: DataFrame, ads: DataFrame, events: DataFrame) -
     """
     rivals = similar_sets(_audiences(campaigns, ads, events), MIN_SHARED_USERS, MIN_JACCARD)
     clusters = connected_components(rivals.toDF("a", "b")).withColumnRenamed("node", "campaign_id")
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
+    clusters = lookup(clusters, sizes, "component", spread_by="campaign_id")
     return campaigns.join(clusters, "campaign_id", "left").select(
         "campaign_id",
         F.coalesce("component", "campaign_id").alias("cluster_id"),

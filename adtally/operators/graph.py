@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import lookup, union_all
-from adtally.sources.scratch import materialize
+from adtally.sources.scratch import materialize, scratch_scope
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
@@ -41,44 +41,34 @@ def follow_to_end(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` on an edge ``(a, b)``, the lowest node of its ``component``, and its size.
+    """For each ``node`` on an edge ``(a, b)``, the lowest node of its ``component``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the lowest hash, which shrinks even a long chain by a constant share per pass.
+    Edges point from the higher node to the lower, and each node's lowest edge leads to its parent.
+    A pass moves that edge on to the grandparent and all other edges to the parents of their ends,
+    until only stars are left (algorithm A of Liu and Tarjan, 2019). An edge from a node to itself
+    is ignored.
     """
-    edges = materialize(edges.select("a", "b"))
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contracted(edges, merges[-1]))
-
-    # Working back from the smallest graph keeps the early joins small.
-    groups = merges.pop()
-    for earlier in reversed(merges):
-        groups = lookup(earlier, groups.toDF("group", "later"), "group", spread_by="node")
-        groups = materialize(groups.select("node", F.coalesce("later", "group").alias("group")))
-    names = groups.groupBy("group").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return lookup(groups, names, "group", spread_by="node").drop("group")
+    edges = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    with scratch_scope() as keep:
+        edges = materialize(edges.filter("high != low").distinct().withColumn("moved", F.lit(True)))
+        while not edges.filter("moved").isEmpty():
+            edges = materialize(_moved_up(edges))
+        stars = edges.select(F.explode(F.array("high", "low")), "low")
+        return keep(stars.toDF("node", "component").distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """The ``group`` that each node joins: itself or a neighbour, whichever hashes lowest."""
-    ranked_ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in "ab"]
+def _moved_up(edges: DataFrame) -> DataFrame:
+    """The distinct edges after one pass, and whether each has ``moved``."""
+    parents = edges.groupBy("high").agg(F.min("low"))
+    placed = edges
+    for end, other_end in (("high", "low"), ("low", "high")):
+        of_end = parents.toDF(end, f"{end}_parent")
+        placed = lookup(placed, of_end, end, spread_by=other_end, keys_like=edges)
+    leads_to_parent = F.col("low") == F.col("high_parent")
+    start = F.when(leads_to_parent, F.col("high")).otherwise(F.col("high_parent"))
+    end = F.coalesce("low_parent", "low")
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("end"))
-        .groupBy("node")
-        .agg(F.min("end")["id"].alias("group"))
+        placed.filter(start != end)
+        .groupBy(F.greatest(start, end).alias("high"), F.least(start, end).alias("low"))
+        .agg(F.bool_or(~leads_to_parent | F.col("low_parent").isNotNull()).alias("moved"))
     )
-
-
-def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    """The distinct edges between different groups."""
-    moved = edges
-    for end, other_end in ("ab", "ba"):
-        groups = merges.select(F.col("node").alias(end), F.col("group").alias(f"group_{end}"))
-        moved = lookup(moved, groups, end, "inner", spread_by=other_end, keys_like=edges)
-    ends = ("group_a", "group_b")
-    moved = moved.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return moved.filter(F.col("a") != F.col("b")).distinct()

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,20 +49,30 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     size of the result. Unlike a checkpoint, the copy is columnar, so later steps can prune it.
     The result belongs to ``spark``, by default the session of ``rows``.
     """
-    spark = spark or rows.sparkSession
-    folder = files.TemporaryFolder(spark, shared_folder(spark))
-    if scope := _scope.get():
-        scope.callback(folder.release)
-    rows.write.mode("append").parquet(folder.location)
-    return spark.read.schema(rows.schema).parquet(folder.location)
+    return _write_scratch(rows, spark, scope=_scope.get())
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free what the block materializes as soon as it ends; a stream would otherwise pile it up."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free what the block materializes as soon as it ends.
+
+    Yields a function that materializes a result which must outlast the block.
+    """
+    keep = partial(_write_scratch, scope=_scope.get())
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        yield keep
+
+
+def _write_scratch(
+    rows: DataFrame, spark: SparkSession | None = None, *, scope: ExitStack | None
+) -> DataFrame:
+    spark = spark or rows.sparkSession
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if scope:
+        scope.callback(folder.release)
+    rows.write.mode("append").parquet(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.location)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -157,10 +157,8 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark, passes):
         *pairwise(chain), *[(0, node) for node in components[1]], *combinations(components[2], 2)
     ]
     found = graph.connected_components(small_table(spark, edges, "a BIGINT, b BIGINT"))
-    assert bag(found) == bag(
-        (node, min(nodes), len(nodes)) for nodes in components for node in nodes
-    )
-    assert len(passes) < 50
+    assert bag(found) == bag((node, min(nodes)) for nodes in components for node in nodes)
+    assert len(passes) < 20
 
 
 @pytest.fixture
