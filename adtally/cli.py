@@ -1,6 +1,6 @@
 """The command line: ``python -m adtally JOB --data FOLDER [--output FOLDER] [job options]``.
 
-Every function ``run_<job>`` in the library is a job, and its keyword-only arguments are the job's
+Every function ``run_<job>`` in a job package is a job, and its keyword-only arguments are the job's
 options.
 """
 
@@ -13,23 +13,26 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 import adtally
+from adtally import audience, ingest, maintenance, models, plans, quality, reports, streaming
 from adtally.session import create_session
 from adtally.sources.tables import Store, Table
 
 Job = Callable[..., DataFrame]
 JOB_PREFIX = "run_"
+JOB_PACKAGES = (audience, ingest, maintenance, models, plans, quality, reports, streaming)
 
 
-def find_jobs() -> dict[str, Job]:
-    """All jobs by name, in alphabetical order."""
-    modules = pkgutil.walk_packages(adtally.__path__, f"{adtally.__name__}.")
+def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Job]:
+    """The jobs of the packages by name, in alphabetical order."""
     jobs = {
         name.removeprefix(JOB_PREFIX): member
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, member in vars(importlib.import_module(module.name)).items()
         if name.startswith(JOB_PREFIX)
     }
@@ -41,7 +44,7 @@ def timestamp(text: str) -> datetime:
     return datetime.now().replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
 
 
-_OPTION_TYPES = {datetime: timestamp, date: date.fromisoformat, int: int}
+_OPTION_TYPES = {datetime: timestamp, date: date.fromisoformat, int: int, float: float}
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -72,9 +75,9 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> None:
     """Run one job. A job that writes nothing itself has its result stored under its own name."""
-    jobs = find_jobs()
+    jobs = find_jobs(packages)
     options = vars(build_parser(jobs).parse_args(argv))
     name = options.pop("job")
     spark = create_session(f"adtally {name}")
