@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.session import shuffle_partitions
@@ -24,10 +25,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether the estimated size is within the broadcast limit."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,17 +48,13 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Probe the key columns of ``rows``. Null is a key like any other."""
+        """Probe the key columns of ``rows``, unless that was done lately. Null is a key too."""
         key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         all_pieces = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
-        counts = dict(
-            rows.select(key_hash.alias("key_hash"))
-            .sample(PROBED_SHARE, seed=0)
-            .rollup("key_hash")
-            .count()
-            .orderBy(F.desc("count"))
-            .take(all_pieces + 1)
-        )
+        sample = rows.select(key_hash.alias("key_hash")).sample(PROBED_SHARE, seed=0)
+        plan = sample._jdf.queryExecution().optimizedPlan()
+        probe = _Probe(plan.semanticHash(), estimated_bytes(sample), sample)
+        counts = dict(_most_frequent(probe, all_pieces + 1))
         piece = max(counts.pop(None, 0) / all_pieces, MIN_PIECE_ROWS * PROBED_SHARE)
         return cls(key_hash, {key: math.ceil(n / piece) for key, n in counts.items() if n > piece})
 
@@ -64,3 +65,18 @@ class HotKeys:
         """The rows with an ordinary key, and those with a hot one."""
         is_hot = self.key_hash.isin(list(self.pieces))
         return rows.filter(~is_hot), rows.filter(is_hot)
+
+
+@dataclass(frozen=True)
+class _Probe:
+    """A sample of key hashes, equal to any other that reads the same files in the same way."""
+
+    plan_hash: int
+    size: int
+    sample: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _most_frequent(probe: _Probe, count: int) -> list[Row]:
+    """The most frequent hashes with their counts, and the total under a null hash."""
+    return probe.sample.rollup("key_hash").count().orderBy(F.desc("count")).take(count)

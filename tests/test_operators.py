@@ -11,7 +11,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from adtally.operators import graph, overlap
+from adtally.operators import graph, overlap, skew
 from adtally.operators.joins import lookup, not_yet_in
 from adtally.operators.skew import HotKeys
 from adtally.operators.timeline import Following, Previous, RowNumber, Timeline, as_of_join
@@ -40,6 +40,14 @@ def test_only_frequent_keys_are_hot(skewed):
     assert not HotKeys.of(skewed, ["event_id"])
 
 
+def test_a_table_is_probed_once_per_key(skewed):
+    table = materialize(skewed)
+    probes = skew._most_frequent.cache_info().misses
+    for rows in (table, table.select("key"), table.withColumn("more", F.lit(1))):
+        assert HotKeys.of(rows, ["key"])
+    assert skew._most_frequent.cache_info().misses == probes + 1
+
+
 def test_a_lookup_spreads_hot_keys_over_the_tasks(spark, skewed):
     dimension = spark.range(5000).selectExpr("id AS key", "id * 2 AS value")
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, dimension, "key"))
