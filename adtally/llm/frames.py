@@ -8,10 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.operators.skew import is_small
+from adtally.operators.skew import broadcast_limit, is_small
 from adtally.session import settings
 from adtally.sources.scratch import scratch_scope
 
+# So many keys of fixed width take about 100 MB as a broadcast, far less than moving the texts.
+MAX_BROADCAST_KEYS = 2_000_000
+
 _DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -48,6 +51,17 @@ def with_findings(
     return with_fields(joined, results(F.col(name))).drop(key_name, name)
 
 
+def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join with a written table of one column of fixed width.
+
+    Up to ``MAX_BROADCAST_KEYS`` keys are broadcast; beyond that the rows are shuffled once.
+    """
+    is_few = broadcast_limit(rows.sparkSession) >= 0 and keys.count() <= MAX_BROADCAST_KEYS
+    name = unused_name(rows, "_key")
+    listed = keys.toDF(name).hint("broadcast" if is_few else "shuffle_hash")
+    return rows.join(listed, key == F.col(name), how)
+
+
 def one_row_per_id(rows: DataFrame, text_hash: Column | None = None) -> DataFrame:
     """Of the rows that share a ``doc_id``, the one whose text hashes lowest."""
     order = F.xxhash64("text") if text_hash is None else text_hash

@@ -29,12 +29,11 @@ from adtally.llm import ragged
 from adtally.llm.batches import batch_function, map_rows
 from adtally.llm.columns import document_text
 from adtally.llm.corpus import Corpus
-from adtally.llm.frames import one_row_per_id, staged, with_fields
+from adtally.llm.frames import filter_by_keys, one_row_per_id, staged, with_fields
 from adtally.llm.token_groups import GROUP_SCHEMA, LINK_SCHEMA, form_groups, link_groups
 from adtally.llm.words import mix, split_at_whitespace
 from adtally.operators.graph import connected_components
 from adtally.operators.joins import lookup
-from adtally.operators.skew import is_small
 from adtally.session import in_parallel
 from adtally.sources.scratch import materialize, scratch_scope
 
@@ -162,12 +161,10 @@ def _token_groups(
     near copies have in common, so sorting by the extreme hashes of the core brings them together.
     """
     tokenize = batch_function(partial(_tokenize, shingle_words), "tokens ARRAY<BIGINT>")
-    ids = sets.select(F.col("set_id").alias("doc_id"))
-    ids = ids.hint("broadcast" if is_small(sets) else "shuffle_hash")
-    texts = one_row_per_id(docs.join(ids, "doc_id", "left_semi"))
+    texts = filter_by_keys(docs, F.col("doc_id"), sets.select("set_id"), "left_semi")
     with scratch_scope() as keep:
         token = F.explode(tokenize(document_text())["tokens"]).alias("token")
-        entries = materialize(texts.select(F.col("doc_id").alias("set_id"), token))
+        entries = materialize(one_row_per_id(texts).select(F.col("doc_id").alias("set_id"), token))
         holders = entries.groupBy("token").agg(F.count("*").alias("holders")).filter("holders > 1")
         rare_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
         n_probes = F.size("tokens") - _least_overlap(F.col("n_shingles"), ratio) + 1
