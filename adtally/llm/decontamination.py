@@ -19,7 +19,7 @@ from adtally.llm import ragged
 from adtally.llm.batches import batch_function, map_rows
 from adtally.llm.columns import covered_words, document_text, row_key
 from adtally.llm.corpus import Corpus
-from adtally.llm.frames import staged, with_fields, with_findings
+from adtally.llm.frames import filter_by_keys, staged, with_fields, with_findings
 from adtally.llm.tiling import Unmarked, greedy_tiles
 from adtally.llm.words import RollingHash, Words, split_at_punctuation
 from adtally.operators.joins import lookup
@@ -93,7 +93,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which :func:`find_leaks` finds no item, unchanged."""
     leaked = _leaks(docs, benchmark, min_match, min_coverage).select("key")
-    return docs.join(leaked, row_key() == leaked["key"], "left_anti")
+    return filter_by_keys(docs, row_key(), leaked, "left_anti")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
