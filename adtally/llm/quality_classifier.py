@@ -62,7 +62,8 @@ def classify_quality(
     site = F.struct(*[F.coalesce(name, F.lit("")).alias(name) for name in _SITE])
     sites = sites.groupBy("doc_id").agg(F.min(site).alias("site"))
     with staged(docs.sparkSession) as keep:
-        measured = materialize(measure(docs))
+        # The costliest measurement is left out; the size of the vocabulary shows repetition too.
+        measured = materialize(measure(docs).drop("n_repeat_words"))
         score = _fit_classifier(measured, sample_labels(labels, "quality", sample_size))
         scored = measured.select("doc_id", score.alias("document_score"))
         scored = scored.join(sites, "doc_id", "left").select(
@@ -169,7 +170,8 @@ def _probability(log_odds: Column) -> Column:
 
 def _fit_classifier(measured: DataFrame, sample: DataFrame) -> Column:
     """The probability of the label 1, by a ridge logistic regression on the bounded sample."""
-    features = [F.log1p("n_words"), *[F.log1p(or_zero(ratio)) for ratio in ratios().values()]]
+    measures = [ratio for name, ratio in ratios().items() if name != "repeated_word_share"]
+    features = [F.log1p(or_zero(value)) for value in ["n_words", *measures]]
     examples = (
         measured.join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "label")
