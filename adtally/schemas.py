@@ -74,10 +74,17 @@ ID_CHANGES = schema_of(
     new_user_id=TEXT,
     changed_at=TIME,
 )
+CAMPAIGN_SPEND = schema_of(
+    report_id=ID, campaign_id=ID, spend_date=DATE, amount=MONEY, reported_at=TIME
+)
+CONVERSION_VALUES = schema_of(entry_id=ID, event_id=ID, amount=MONEY, recorded_at=TIME)
 
 CORE_SCHEMAS = {"users": USERS, "campaigns": CAMPAIGNS, "ads": ADS, "ad_events": AD_EVENTS}
 PRIMARY_KEYS = {table: schema.names[0] for table, schema in CORE_SCHEMAS.items()}
 
+# A warehouse keeps its events in one partition per date.
+BY_EVENT_DATE = "CAST(timestamp AS DATE)"
+
 # Everything about an ad that an edit replaces.
 AD_ATTRIBUTES = ADS.names[1:]
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from adtally import schemas
+from adtally.functions.times import happened
 from adtally.sources import files
 from adtally.sources.csv_lines import read_lines
 from adtally.sources.tables import Table
@@ -57,10 +59,33 @@ class Dataset:
     def id_changes(self) -> DataFrame:
         return self._read("id_changes", schemas.ID_CHANGES)
 
+    @cached_property
+    def campaign_spend(self) -> DataFrame:
+        return self._read("campaign_spend", schemas.CAMPAIGN_SPEND)
+
+    @cached_property
+    def conversion_values(self) -> DataFrame:
+        return self._read("conversion_values", schemas.CONVERSION_VALUES)
+
     @property
     def core(self) -> schemas.CoreTables:
         return schemas.CoreTables(self.users, self.campaigns, self.ads, self.ad_events)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a table of this name."""
+        location = f"{self.location}/{name}"
+        return files.exists(self.spark, f"{location}.parquet") or self._written(name).exists()
+
+    def events_between(self, since: datetime | None, before: datetime) -> DataFrame:
+        """The events from ``since`` until just before ``before``; other dates are not opened."""
+        events = self._written("ad_events")
+        if (layout := events.layout()) and layout.partition == schemas.BY_EVENT_DATE:
+            first, last = str((since or datetime.min).date()), str(before.date())
+            rows = events.read(lambda day: first <= day <= last).select(*schemas.AD_EVENTS.names)
+        else:
+            rows = self.ad_events
+        return rows.filter(happened(since=since, before=before))
+
     def csv_lines(self, table: str) -> DataFrame:
         """The delivered CSV lines of a core table, as ``file_name, line_no, line_text``.
 
@@ -72,8 +97,16 @@ class Dataset:
             return read_lines(self.spark, raw_files)
         return self._read(f"{table}_csv", schemas.CSV_LINES)
 
+    def _written(self, name: str) -> Table:
+        return Table(self.spark, f"{self.location}/{name}")
+
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        written = Table(self.spark, f"{self.location}/{name}")
+        written = self._written(name)
         if written.exists():
             return written.read().select(*schema.names)
         return self.spark.read.schema(schema).parquet(f"{self.location}/{name}.parquet")
+
+
+def core_table(store: Store, name: str) -> Table:
+    """Where a warehouse keeps one of the four core tables."""
+    return store.table(name, partition=schemas.BY_EVENT_DATE if name == "ad_events" else None)

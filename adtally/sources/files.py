@@ -19,11 +19,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The sorted names of the folders directly under ``parent`` that hold a file of this name."""
-    file_system, pattern = _resolve(spark, f"{parent}/*/{file_name}")
-    matches = file_system.globStatus(pattern) or []
-    return sorted(match.getPath().getParent().getName() for match in matches)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly under ``folder``, from a single listing; none if it is missing."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    # Joined in the JVM, because each call across to it costs more than listing a name.
+    wrapped = getattr(spark._jvm, "scala.Predef").genericWrapArray
+    listing = wrapped(paths(file_system.listStatus(path))).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -42,14 +42,16 @@ def unused_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/adtally-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once and return them as a table that lasts until the application ends.
 
     This cuts the lineage, pins down anything non-deterministic, and gives the planner the true
     size of the result. Unlike a checkpoint, the copy is columnar, so later steps can prune it.
     The result belongs to ``spark``, by default the session of ``rows``.
     """
-    return _write_scratch(rows, spark, scope=_scope.get())
+    return _write_scratch(_scope.get(), rows, spark, partition_by)
 
 
 @contextmanager
@@ -58,20 +60,23 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
     Yields a function that materializes a result which must outlast the block.
     """
-    keep = partial(_write_scratch, scope=_scope.get())
+    keep = partial(_write_scratch, _scope.get())
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield keep
 
 
 def _write_scratch(
-    rows: DataFrame, spark: SparkSession | None = None, *, scope: ExitStack | None
+    scope: ExitStack | None,
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     spark = spark or rows.sparkSession
     folder = files.TemporaryFolder(spark, shared_folder(spark))
     if scope:
         scope.callback(folder.release)
-    rows.write.mode("append").parquet(folder.location)
+    rows.write.save(folder.location, "parquet", "append", partition_by)
     return spark.read.schema(rows.schema).parquet(folder.location)
 
 

@@ -8,6 +8,7 @@ new subfolder, which counts once Spark has put its ``_SUCCESS`` marker in it::
         00000002-full-b27d5e10/          the latest complete copy ...
         00000003-delta-77c0d4e2-batch/   ... and the rows added or changed since
 
+Each write notes which folders it builds on, so only the latest has to be opened to find the table.
 Nothing is deleted, so readers are never disturbed and a job may replace the table that it reads.
 A table has one writer at a time.
 """
@@ -17,7 +18,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import NamedTuple
@@ -30,80 +31,90 @@ from adtally.session import in_parallel
 from adtally.sources import files
 from adtally.sources.scratch import small_table, unused_folder
 
-FULL, DELTA = "full", "delta"
+FULL, DELTA, FOLD = "full", "delta", "fold"
 LAYOUT_FILE = "_layout.json"
-_WRITE_NAME = re.compile(rf"[0-9]+-({FULL}|{DELTA})-")
 
-# A keyed table is folded into one full copy after this many upserts, to keep reads cheap.
-MAX_UPSERTS = 32
+# An upserted row in which this column is true removes its key from the table.
+REMOVED = "_removed"
 
+# A partition that has gathered this many upserts is folded into one, to keep its reads cheap.
+FOLD_AFTER = 16
 
-class Write(NamedTuple):
-    """One write to a table; the parts, joined by hyphens, name its folder."""
+_PART = "part"
+_WRITE_NAME = re.compile(rf"[0-9]+-({FULL}|{DELTA}|{FOLD})-")
 
-    number: str
-    kind: str
-    attempt: str
-    tag: str = ""
+
+class Layout(NamedTuple):
+    """A table as of one write: the folders of each partition, and of each writer's last tag."""
+
+    schema: dict
+    key: list[str]
+    partition: str | None
+    parts: dict[str, list[str]]
+    tagged: dict[str, str]
 
 
 @dataclass(frozen=True)
 class Table:
     """A folder of writes.
 
-    With a ``key``, a later row replaces an earlier one with the same key. A write with a ``tag``
-    happens once: repeating it, as a restarted stream does with its last batch, changes nothing.
-    Every write returns the rows that it stored, read back from their files. With a ``schema``, the
-    table always has those columns, and reads as empty before its first write.
+    With a ``key``, a later row replaces an earlier one with the same key. ``partition`` is an SQL
+    expression for a date or number that never changes for a key; upserts and lookups then only open
+    the partitions of their own rows. ``partition_by`` instead lays a table that is only ever
+    replaced out by its own columns. With a ``schema``, the table always has those columns, and
+    reads as empty before its first write.
+
+    Every write returns the rows that it stored, read back from their files. A ``tag`` of the form
+    ``writer.number`` makes a write happen once: repeating a writer's last one, as a restarted
+    stream does, changes nothing.
     """
 
     spark: SparkSession
     location: str
     key: Sequence[str] = ()
     schema: str | None = None
+    partition: str | None = None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._writes())
+        return self._latest() is not None
+
+    def layout(self) -> Layout | None:
+        """How the table is stored now; None before its first write."""
+        latest = self._latest()
+        return self._layout_after(latest) if latest else None
 
     def current_folders(self) -> list[str]:
-        """The folders that make up the table: the latest full copy and all writes after it."""
-        writes = self._writes()
-        start = max((i for i, write in enumerate(writes) if write.kind == FULL), default=0)
-        return [self._folder(write) for write in writes[start:]]
+        """The latest write and the earlier ones that still hold rows of the table."""
+        if not (latest := self._latest()):
+            return []
+        names = {latest}.union(*self._layout_after(latest).parts.values())
+        return [f"{self.location}/{name}" for name in sorted(names)]
 
     def superseded_folders(self) -> list[str]:
-        """Earlier versions and failed writes, which may be expired once their readers are done."""
-        latest = max((write.number for write in self._writes()), default="")
-        current = set(self.current_folders())
-        begun = [write for write in self._writes(marker=LAYOUT_FILE) if write.number <= latest]
-        return [folder for folder in map(self._folder, begun) if folder not in current]
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; of a keyed table, optionally only those with a key in ``matching``."""
-        folders = self.current_folders()
-        if not folders and self.schema:
-            return small_table(self.spark, [], self.schema)
-        if not folders:
-            raise FileNotFoundError(f"No complete table at {self.location}")
-        key = self._layout(folders[-1])["key"]
-        if not key or (len(folders) == 1 and matching is None):
-            return self._scan(*folders)
-        parts = [self._scan(folder) for folder in folders]
-        columns = parts[0].columns
-        rows = reduce(
-            DataFrame.unionByName,
-            [part.withColumn("_write", F.lit(number)) for number, part in enumerate(parts)],
-        )
-        if matching is not None:
-            rows = rows.join(matching.select(*key).distinct(), key, "left_semi")
-        if len(parts) > 1:
-            latest = [F.max_by(name, "_write").alias(name) for name in columns if name not in key]
-            rows = rows.groupBy(*key).agg(*latest)
-        return rows.select(*columns)
+        """Earlier versions and failed writes, which may be expired once their readers are done.
+
+        A stream's last upsert is not among them, because a restart may have to read it again.
+        """
+        if not (latest := self._latest()):
+            return []
+        layout = self._layout_after(latest)
+        needed = set(layout.tagged.values() if layout.key else ()).union(*layout.parts.values())
+        begun = {name for name in self._write_names() if _number(name) <= _number(latest)}
+        return [f"{self.location}/{name}" for name in sorted(begun - needed - {latest})]
+
+    def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
+        """The current rows, optionally only of the partitions whose value as text passes a test."""
+        return self._read(self.layout(), partitions)
+
+    def read_matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that agree with one of ``rows`` in the key, or in the columns ``on``."""
+        layout = self.layout()
+        wanted = self._partitions_of(layout, rows).__contains__ if layout else None
+        return self._read(layout, wanted, rows.select(*(on or self.key)).distinct())
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -112,61 +123,143 @@ class Table:
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add ``rows`` to the table."""
         if self.partition_by:
-            raise ValueError("A partitioned table can only be replaced")
+            raise ValueError("A table that is laid out by its columns can only be replaced")
         return self._write(rows, DELTA, tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Insert or replace rows by key; ``rows`` must hold each key once."""
+        """Insert, replace or remove rows by key; ``rows`` must hold each key once."""
         if not self.key:
             raise ValueError("An upsert needs a table with a key")
         stored = self.append(rows, tag)
-        if len(self.current_folders()) > MAX_UPSERTS:
-            self.compact()
+        parts = self.layout().parts
+        if crowded := {part for part, folders in parts.items() if len(folders) > FOLD_AFTER}:
+            self._write(self.read(crowded.__contains__), FOLD, "", crowded)
         return stored
 
     def compact(self) -> str:
         """Fold the table into one folder that any Parquet reader can use, and return its path."""
         if len(self.current_folders()) != 1:
-            self.replace(self.read())
+            self._write(self.read(), FOLD, "", self.layout().parts)
         return self.current_folders()[0]
 
     def combined_with(self, changes: DataFrame, *aggregates: Column) -> DataFrame:
         """Per key in ``changes``, the aggregates over its changes and its stored row, if any."""
         if self.exists():
-            changes = self.read(matching=changes).unionByName(changes, allowMissingColumns=True)
+            changes = self.read_matching(changes).unionByName(changes, allowMissingColumns=True)
         return changes.groupBy(*self.key).agg(*aggregates)
 
-    def _writes(self, marker: str = "_SUCCESS") -> list[Write]:
-        names = files.folders_holding(self.spark, self.location, marker)
-        return [Write(*name.split("-", 3)) for name in names if _WRITE_NAME.match(name)]
+    def _write_names(self) -> list[str]:
+        return list(filter(_WRITE_NAME.match, files.names_in(self.spark, self.location)))
+
+    def _latest(self) -> str | None:
+        for name in reversed(self._write_names()):
+            if files.exists(self.spark, f"{self.location}/{name}/_SUCCESS"):
+                return name
+        return None
+
+    def _layout_after(self, name: str) -> Layout:
+        """What a write built on, with its own partitions added."""
+        noted = files.read_text(self.spark, f"{self.location}/{name}/{LAYOUT_FILE}")
+        layout = Layout(**json.loads(noted))
+        for part in self._parts_in(layout, name):
+            layout.parts.setdefault(part, []).append(name)
+        return layout
+
+    def _parts_in(self, layout: Layout, name: str) -> list[str]:
+        if not layout.partition:
+            return [""]
+        entries = files.names_in(self.spark, f"{self.location}/{name}")
+        return [entry.partition("=")[2] for entry in entries if entry.startswith(f"{_PART}=")]
+
+    def _partitions_of(self, layout: Layout, rows: DataFrame) -> set[str]:
+        if not layout.partition:
+            return {""}
+        return {part for (part,) in rows.select(_part_name(layout)).distinct().collect()}
+
+    def _read(
+        self,
+        layout: Layout | None,
+        partitions: Callable[[str], bool] | None,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        if not layout and self.schema:
+            return small_table(self.spark, [], self.schema)
+        if not layout:
+            raise FileNotFoundError(f"No complete table at {self.location}")
+        parts = {p: names for p, names in layout.parts.items() if not partitions or partitions(p)}
+        settled = {p: names for p, names in parts.items() if len(names) == 1 or not layout.key}
+        pieces = [_matching(self._scan(layout, settled), keys)]
+        if upserted := {part: names for part, names in parts.items() if part not in settled}:
+            rows = self._scan(layout, upserted)
+            # Folders are numbered, so the latest version of a key is in the last file by name.
+            latest = F.max_by(F.struct(*rows.columns), "_file").alias("row")
+            versions = _matching(rows.withColumn("_file", F.col("_metadata.file_path")), keys)
+            pieces.append(versions.groupBy(*layout.key).agg(latest).select("row.*"))
+        rows = reduce(DataFrame.unionByName, pieces)
+        return rows.filter(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if layout.key else rows
+
+    def _scan(self, layout: Layout, parts: Mapping[str, Sequence[str]]) -> DataFrame:
+        declared = self.schema and T.StructType.fromDDL(self.schema)
+        schema = declared or T.StructType.fromJson(layout.schema)
+        if layout.key:
+            schema = schema.add(REMOVED, T.BooleanType())
+        folders = [
+            f"{self.location}/{name}" + (f"/{_PART}={part}" if layout.partition else "")
+            for part, names in parts.items()
+            for name in names
+        ]
+        if not folders:
+            return small_table(self.spark, [], schema.toDDL())
+        rows = self.spark.read.load(folders, self.file_format, schema, **self.options)
+        return rows.select(*schema.names)
+
+    def _write(
+        self, rows: DataFrame, kind: str, tag: str, folded: Collection[str] = ()
+    ) -> DataFrame:
+        latest = self._latest()
+        fresh = Layout(rows.drop(REMOVED).schema.jsonValue(), [*self.key], self.partition, {}, {})
+        before = self._layout_after(latest) if latest else fresh
+        writer = tag.partition(".")[0]
+        if tag and (name := before.tagged.get(writer, "")).endswith(f"-{tag}"):
+            is_kept = files.exists(self.spark, f"{self.location}/{name}")
+            return self._rows_of_write(before, name) if is_kept else rows
+
+        number = _number(latest) + 1 if latest else 1
+        name = "-".join(filter(None, [f"{number:08d}", kind, uuid.uuid4().hex[:8], tag]))
+        layout = fresh if kind == FULL else before
+        layout = layout._replace(
+            schema=fresh.schema,
+            parts={part: names for part, names in layout.parts.items() if part not in folded},
+            tagged=before.tagged | ({writer: name} if tag else {}),
+        )
+        folder, partition_by = f"{self.location}/{name}", list(self.partition_by)
+        files.create_text(self.spark, f"{folder}/{LAYOUT_FILE}", json.dumps(layout._asdict()))
+        if layout.partition:
+            rows = rows.withColumn(_PART, _part_name(layout)).hint("rebalance", _PART)
+            partition_by = [_PART]
+        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        rows.write.save(folder, self.file_format, "append", partition_by, **options)
+        return self._rows_of_write(layout, name)
+
+    def _rows_of_write(self, layout: Layout, name: str) -> DataFrame:
+        parts = {part: [name] for part in self._parts_in(layout, name)}
+        return self._scan(layout, parts).drop(REMOVED)
 
-    def _folder(self, write: Write) -> str:
-        return f"{self.location}/{'-'.join(filter(None, write))}"
 
-    def _layout(self, folder: str) -> dict:
-        """The schema and key that a write recorded, so that readers need not know them."""
-        return json.loads(files.read_text(self.spark, f"{folder}/{LAYOUT_FILE}"))
+def _number(write_name: str) -> int:
+    return int(write_name.partition("-")[0])
 
-    def _scan(self, *folders: str) -> DataFrame:
-        if self.schema:
-            schema = T.StructType.fromDDL(self.schema)
-        else:
-            schema = T.StructType.fromJson(self._layout(folders[-1])["schema"])
-        rows = self.spark.read.load(list(folders), self.file_format, schema, **self.options)
-        return rows.select(*schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
-        writes = self._writes()
-        for earlier in writes:
-            if tag and earlier.tag == tag:
-                return self._scan(self._folder(earlier))
-        number = int(writes[-1].number) + 1 if writes else 1
-        folder = self._folder(Write(f"{number:08d}", kind, uuid.uuid4().hex[:8], tag))
-        layout = {"schema": rows.schema.jsonValue(), "key": list(self.key)}
-        files.create_text(self.spark, f"{folder}/{LAYOUT_FILE}", json.dumps(layout))
-        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.save(folder, self.file_format, "append", list(self.partition_by), **options)
-        return self._scan(folder)
+def _part_name(layout: Layout) -> Column:
+    return F.coalesce(F.expr(layout.partition).cast("string"), F.lit("none"))
+
+
+def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    if keys is None:
+        return rows
+    wanted = keys.toDF(*[f"_wanted_{name}" for name in keys.columns])
+    agree = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    return rows.join(wanted, agree, "left_semi")
 
 
 class Store:

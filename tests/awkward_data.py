@@ -53,6 +53,7 @@ STORED_DAYS = [
 FEED_DAYS = ["2026-05-01 23:00", "2026-05-02 01:00", "2026-05-02 09:00", "2026-05-04 12:00"]
 OFFSETS = [0, 0, 0.5, 30, 60, 60.000001, 1800, 1800.000001, 1830, 3600, 3600.5, 5400.500001]
 DELAYS = [0, 1, 1, 60, 1800, 5400, 7200, 7200, 7200.000001, -1, 40 * 86400]
+AMOUNTS = [*map(Decimal, ["0", "0.05", "0.05", "-700", "1000", "1000", "999999999999.99"]), None]
 
 # Deliberately corrupted field values.
 BROKEN_FIELDS = [" 1", "1 ", "1.0", "1e3", "+5", "-", "٣", "9" * 20, "31-02-2026", "2026-03-05"]
@@ -126,6 +127,23 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 change[f"new_{key}"] = rng.choice([*ids[:8], *fresh, None])
         return change
 
+    def spend_report(report_id: int) -> dict:
+        return {
+            "report_id": report_id,
+            "campaign_id": skewed(CAMPAIGN_IDS, 999),
+            "spend_date": time(STORED_DAYS).date() if rng.random() < 0.95 else None,
+            "amount": rng.choice(AMOUNTS),
+            "reported_at": at(rng.choice(FEED_DAYS)),
+        }
+
+    def payment(entry_id: int) -> dict:
+        return {
+            "entry_id": entry_id,
+            "event_id": rng.choice([*range(-10, 900), None]),
+            "amount": rng.choice(AMOUNTS),
+            "recorded_at": time(STORED_DAYS),
+        }
+
     def with_copies(rows: list[dict]) -> list[dict]:
         return rng.sample(rows + rng.choices(rows, k=len(rows) // 5), k=len(rows) * 6 // 5)
 
@@ -170,6 +188,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             ]
         ),
         "id_changes": with_copies([id_change(change_id) for change_id in range(70)]),
+        "campaign_spend": with_copies([spend_report(report_id) for report_id in range(200)]),
+        "conversion_values": with_copies([payment(entry_id) for entry_id in range(900)]),
     }
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 
 from adtally.session import create_session, settings
 from adtally.sources.tables import Store, Table
-from adtally.streaming.job import SEED
 from tests.awkward_data import awkward_tables
 from tests.support import LARGE_SCALE_SETTINGS, SimulatedStop, frequent_keys_as_hot, write_tables
 
@@ -67,12 +66,12 @@ def stop_at(monkeypatch) -> Callable[..., None]:
     def arrange(table_name: str, *, after: bool = False) -> None:
         write, stopped = Table._write, []
 
-        def stopping_write(table, rows, kind, tag):
-            if stopped or tag == SEED or not table.location.endswith(f"output/{table_name}"):
-                return write(table, rows, kind, tag)
+        def stopping_write(table, *arguments):
+            if stopped or not table.location.endswith(f"output/{table_name}"):
+                return write(table, *arguments)
             stopped.append(table_name)
             if after:
-                write(table, rows, kind, tag)
+                write(table, *arguments)
             raise SimulatedStop(table_name)
 
         monkeypatch.setattr(Table, "_write", stopping_write)

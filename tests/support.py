@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from adtally import schemas
 from adtally.operators import skew
+from adtally.sources.tables import LAYOUT_FILE, Store, Table
 
 INPUT_SCHEMAS = {
     **schemas.CORE_SCHEMAS,
@@ -25,6 +27,8 @@ INPUT_SCHEMAS = {
     "ad_updates": schemas.AD_UPDATES,
     "delete_requests": schemas.DELETE_REQUESTS,
     "id_changes": schemas.ID_CHANGES,
+    "campaign_spend": schemas.CAMPAIGN_SPEND,
+    "conversion_values": schemas.CONVERSION_VALUES,
 }
 
 # With these, no table is small enough to broadcast and no partitions are merged.
@@ -107,3 +111,21 @@ def physical_plan(rows: DataFrame) -> str:
 def frequent_keys_as_hot() -> AbstractContextManager:
     """Treat frequent keys as hot even in a table of a few rows."""
     return mock.patch.multiple(skew, PROBED_SHARE=1.0, MIN_PIECE_ROWS=1)
+
+
+def expire_superseded(store: Store, *, compact: bool = False) -> None:
+    """Do to every table of the store what a retention policy would."""
+    for location in {file.parent.parent for file in Path(store.location).rglob(LAYOUT_FILE)}:
+        table = Table(store.spark, str(location))
+        if compact:
+            table.compact()
+        for folder in table.superseded_folders():
+            shutil.rmtree(folder)
+
+
+def make_unreadable(folder: str, pattern: str) -> None:
+    """Damage the matching files, so that any job which opens them fails."""
+    damaged = list(Path(folder).rglob(pattern))
+    assert damaged
+    for file in damaged:
+        file.write_text("Made unreadable on purpose.")

@@ -50,7 +50,7 @@ def test_a_tagged_write_happens_once(store, pairs):
 
 
 def test_upserts_replace_by_key_and_are_folded_together(store, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(tables, "FOLD_AFTER", 2)
     table = store.table("t", key=["key"])
     table.upsert(pairs(("a", 1), ("b", 1), (None, 1)), "one")
     table.upsert(pairs(("a", None), (None, 2)), "two")
@@ -62,6 +62,27 @@ def test_upserts_replace_by_key_and_are_folded_together(store, pairs, monkeypatc
     assert bag(table.read()) == bag([("a", None), ("b", 1), ("c", 3), (None, 2)])
 
 
+def test_forty_upserts_leave_an_untouched_partition_alone(store, pairs):
+    table = store.table("t", key=["key"], partition="length(key)")
+    table.replace(pairs(("a", 0), ("untouched", 0)))
+    untouched_files = table.read("9".__eq__).inputFiles()
+    for number in range(40):
+        table.upsert(pairs(("a", number)), f"stream.{number}")
+    assert bag(table.read()) == bag([("a", 39), ("untouched", 0)])
+    assert table.read("9".__eq__).inputFiles() == untouched_files
+    assert len(table.layout().parts["1"]) <= tables.FOLD_AFTER
+
+
+def test_an_upsert_can_remove_a_key(store, pairs):
+    table = store.table("t", key=["key"], partition="length(key)")
+    table.replace(pairs(("a", 1), ("b", 1)))
+    changes = pairs(("a", 0), ("b", 2), ("new", 0))
+    table.upsert(changes.withColumn(tables.REMOVED, F.expr("value = 0")))
+    assert bag(table.read()) == bag([("b", 2)])
+    table.compact()
+    assert bag(table.read()) == bag([("b", 2)])
+
+
 def test_changes_are_combined_with_only_their_own_keys(store, pairs):
     table = store.table("t", key=["key"])
     table.replace(pairs(("a", 1), ("b", 10)))
