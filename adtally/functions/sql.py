@@ -66,3 +66,15 @@ EVENTS_WITH_FEED = """(
     UNION ALL
     SELECT DISTINCT * EXCLUDE (received_at) FROM event_feed ANTI JOIN ad_events USING (event_id)
 )"""
+LATEST_SPEND = """(
+    FROM campaign_spend
+    WHERE campaign_id IS NOT NULL AND spend_date IS NOT NULL AND amount IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY campaign_id, spend_date ORDER BY reported_at DESC, report_id DESC
+    ) = 1
+)"""
+CONVERSION_ENTRIES = f"""(
+    FROM ad_events LEFT JOIN (SELECT DISTINCT * FROM conversion_values) USING (event_id)
+    WHERE {KIND} = 'conversion'
+)"""
+TOTAL_AMOUNT = "coalesce(sum(amount), 0)::DECIMAL(24, 2)"

@@ -114,8 +114,9 @@ def run_churn_prediction(
     by the cutoff.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    model = train_churn_model(churn_examples(data.users, data.ad_events, cutoff - PERIOD))
-    current = churn_examples(data.users, data.ad_events, cutoff)
+    events = data.events_between(cutoff - PERIOD - timedelta(max(LOOK_BACKS)), cutoff + PERIOD)
+    model = train_churn_model(churn_examples(data.users, events, cutoff - PERIOD))
+    current = churn_examples(data.users, events, cutoff)
     scores, _ = in_parallel(
         spark,
         lambda: store.table("churn_scores").replace(score_churn(model, current)),

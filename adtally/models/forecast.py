@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from adtally.defaults import AS_OF
 from adtally.functions.metrics import is_type, or_zero
-from adtally.functions.times import happened
 from adtally.reports.summaries import daily_campaign_performance
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize
 
 HORIZON = timedelta(days=7)
 FIRST_DAY = (AS_OF - HORIZON).date()
-HISTORY = timedelta(weeks=8)
 HALF_LIFE_DAYS = 10
 
+# Levels are learned from this many days. With that half-life, an earlier one weighs 2% at most.
+HISTORY_DAYS = 56
 
-def forecast_impressions(campaigns: DataFrame, daily: DataFrame, first_day: date) -> DataFrame:
+
+def forecast_impressions(
+    campaigns: DataFrame, daily: DataFrame, first_day: date, history_days: int = HISTORY_DAYS
+) -> DataFrame:
     """``campaign_id, day, forecast`` for the horizon, for campaigns with earlier impressions.
 
     A forecast is the campaign's recent level on the days it ran, times the weekday's factor over
@@ -29,7 +32,8 @@ def forecast_impressions(campaigns: DataFrame, daily: DataFrame, first_day: date
     day, start, end = F.col("day"), F.col("start_date"), F.col("end_date")
     past = daily.withColumnRenamed("event_date", "day").filter(day < first_day)
     past = past.filter(F.col("impressions") > 0)
-    recent = day >= first_day - HISTORY
+    history_start = first_day - timedelta(days=history_days)
+    recent = day >= history_start
     weekday_factor = _weekday_factors(past.filter(recent))[F.weekday(day)]
     weight = F.pow(0.5, F.datediff(F.lit(first_day), day) / HALF_LIFE_DAYS)
 
@@ -42,7 +46,7 @@ def forecast_impressions(campaigns: DataFrame, daily: DataFrame, first_day: date
         F.min(day).alias("first_seen"),
         F.sum(F.when(recent, weight * F.col("impressions"))).alias("delivered"),
     )
-    first_counted = F.greatest("first_seen", F.lit(first_day - HISTORY))
+    first_counted = F.greatest("first_seen", F.lit(history_start))
     levels = (
         delivered.join(campaigns, "campaign_id")
         .withColumn("day", _days(first_counted, first_day))
@@ -70,17 +74,21 @@ def _weekday_factors(days: DataFrame) -> Column:
 
 
 def run_impression_forecast(
-    spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: date = FIRST_DAY,
+    history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Forecast each campaign's impressions for a week, beside those logged for it so far."""
     data = Dataset(spark, data_dir)
     end = datetime.combine(first_day + HORIZON, time.min)
-    impressions = data.ad_events.filter(is_type("impression") & happened(before=end))
+    impressions = data.events_between(None, end).filter(is_type("impression"))
     daily = daily_campaign_performance(data.campaigns, data.ads, impressions)
     daily = materialize(daily.select("campaign_id", "event_date", "impressions"))
     actual = or_zero("impressions").alias("actual_impressions")
     return (
-        forecast_impressions(data.campaigns, daily, first_day)
+        forecast_impressions(data.campaigns, daily, first_day, history_days)
         .join(daily.withColumnRenamed("event_date", "day"), ["campaign_id", "day"], "left")
         .select("campaign_id", "day", actual, "forecast")
     )

@@ -3,7 +3,14 @@
 from __future__ import annotations
 
 from adtally.audience.sql import LABELLED_IMPRESSIONS
-from adtally.functions.sql import CAMPAIGN_EVENTS, CTR_COUNTERS, KIND, counters
+from adtally.functions.sql import (
+    CAMPAIGN_EVENTS,
+    CONVERSION_ENTRIES,
+    CTR_COUNTERS,
+    KIND,
+    TOTAL_AMOUNT,
+    counters,
+)
 
 _IN_APRIL = "timestamp >= '2026-04-01' AND timestamp < '2026-05-01'"
 
@@ -50,3 +57,8 @@ ENGAGEMENTS_AROUND_CUTOFF = f"""
 RUNNING_CAMPAIGNS = """
     SELECT campaign_id FROM campaigns
     WHERE start_date <= '2026-04-30' AND end_date >= '2026-04-01'"""
+
+USER_VALUES = f"""
+    SELECT user_id, {TOTAL_AMOUNT} AS actual_value
+    FROM users LEFT JOIN (FROM {CONVERSION_ENTRIES} WHERE {_IN_APRIL}) USING (user_id)
+    GROUP BY user_id"""

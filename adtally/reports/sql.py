@@ -6,13 +6,16 @@ These join first and group afterwards, the opposite of the Spark plans that they
 from __future__ import annotations
 
 from adtally.functions.sql import (
+    CONVERSION_ENTRIES,
     CTR,
     CTR_COUNTERS,
     EVERY_CAMPAIGN,
     EVERY_USER,
     KIND,
+    LATEST_SPEND,
     RISK_LEVEL,
     RISK_REASON,
+    TOTAL_AMOUNT,
     counters,
     items,
     labelled,
@@ -166,11 +169,11 @@ CHURN_BY_SEGMENT = f"""
     GROUP BY 1, 2"""
 
 
-def daily_summary(events: str = "ad_events", campaigns: str = "campaigns") -> str:
-    """The daily summary of the given events and campaigns."""
+def daily_summary(events: str = "ad_events", campaigns: str = "campaigns", ads: str = "ads") -> str:
+    """The daily summary of the given events, campaigns and ads."""
     return f"""
     SELECT campaign_id, timestamp::DATE AS event_date, {counters()}
-    FROM {events} JOIN ads USING (ad_id) JOIN {campaigns} USING (campaign_id)
+    FROM {events} JOIN {ads} USING (ad_id) JOIN {campaigns} USING (campaign_id)
     WHERE timestamp IS NOT NULL
     GROUP BY ALL"""
 
@@ -238,14 +241,64 @@ CAMPAIGN_RISK_HISTORY = f"""
     GROUP BY campaign_id, risk_level, run"""
 
 CAMPAIGN_CLICK_ANOMALIES = f"""
-    WITH daily AS ({DAILY_CAMPAIGN_PERFORMANCE}), compared AS (
-        SELECT campaign_id, today.event_date, today.impressions, today.clicks,
-               sum(earlier.clicks) / nullif(sum(earlier.impressions), 0) * today.impressions
-                   AS expected_clicks
-        FROM daily AS today JOIN daily AS earlier USING (campaign_id)
-        WHERE today.event_date - earlier.event_date BETWEEN 1 AND 28
-        GROUP BY 1, 2, 3, 4
+    WITH daily AS ({DAILY_CAMPAIGN_PERFORMANCE}), calendar AS (
+        SELECT DISTINCT campaign_id, event_date + unnest(range(29))::INTEGER AS day FROM daily
+    ), compared AS (
+        SELECT campaign_id, day,
+               coalesce(sum(impressions) FILTER (event_date = day), 0)::BIGINT AS shown,
+               coalesce(sum(clicks) FILTER (event_date = day), 0)::BIGINT AS clicked,
+               sum(impressions) FILTER (event_date BETWEEN day - 28 AND day - 1) AS shown_before,
+               sum(clicks) FILTER (event_date BETWEEN day - 28 AND day - 1) AS clicked_before,
+               least(day - min(event_date), 28) AS days_before
+        FROM calendar JOIN daily USING (campaign_id)
+        GROUP BY 1, 2
+        HAVING count(*) FILTER (event_date BETWEEN day - 28 AND day - 1) >= 7
+           AND clicked_before >= 5
+    ), tests AS (
+        SELECT *, 'volume' AS measure, clicked_before / days_before AS expected_clicks FROM compared
+        UNION ALL
+        SELECT *, 'rate', clicked_before / nullif(shown_before, 0) * shown FROM compared
+    )
+    SELECT campaign_id, day AS event_date, shown AS impressions, clicked AS clicks, measure,
+           expected_clicks, 2 * (sqrt(clicked) - sqrt(expected_clicks)) AS deviation
+    FROM tests JOIN campaigns USING (campaign_id)
+    WHERE abs(deviation) >= 3 AND (clicked >= 5 OR expected_clicks >= 5) AND day < '2026-05-01'
+      AND (deviation > 0 OR end_date IS NULL OR day <= greatest(start_date, end_date))"""
+
+CAMPAIGN_RETURN_ON_SPEND = f"""
+    WITH spent AS (
+        SELECT campaign_id, trim(name, ' ') AS campaign_name, {TOTAL_AMOUNT} AS spend
+        FROM campaigns LEFT JOIN {LATEST_SPEND} USING (campaign_id)
+        GROUP BY ALL
+    ), earned AS (
+        SELECT campaign_id, count(DISTINCT event_id) AS conversions,
+               count(DISTINCT event_id) FILTER (amount IS NOT NULL) AS valued_conversions,
+               {TOTAL_AMOUNT} AS revenue
+        FROM campaigns LEFT JOIN ads USING (campaign_id)
+        LEFT JOIN {CONVERSION_ENTRIES} USING (ad_id)
+        GROUP BY ALL
+    )
+    SELECT *, (revenue - spend)::DECIMAL(24, 2) AS net_return,
+           if(spend > 0, revenue::DOUBLE / spend::DOUBLE, NULL) AS return_on_spend,
+           spend::DOUBLE / nullif(conversions, 0) AS cost_per_conversion
+    FROM spent JOIN earned USING (campaign_id)"""
+
+SPEND_DELIVERY_CHECK = f"""
+    WITH delivered AS (
+        SELECT campaign_id, timestamp::DATE AS day, count(*) AS shown
+        FROM ad_events JOIN ads USING (ad_id)
+        WHERE {KIND} = 'impression' AND timestamp IS NOT NULL AND campaign_id IS NOT NULL
+        GROUP BY ALL
+    ), days AS (
+        FROM (SELECT campaign_id, spend_date AS day, amount AS spend FROM {LATEST_SPEND})
+        FULL JOIN delivered USING (campaign_id, day)
     )
-    SELECT *, 2 * (sqrt(clicks) - sqrt(expected_clicks)) AS deviation
-    FROM compared
-    WHERE abs(deviation) >= 3 AND (clicks >= 5 OR expected_clicks >= 5)"""
+    SELECT days.campaign_id, day, spend, coalesce(shown, 0) AS impressions, CASE
+        WHEN campaigns.campaign_id IS NULL THEN 'no_campaign'
+        WHEN spend IS NULL THEN 'unreported'
+        WHEN spend > 0 AND start_date IS NOT NULL AND end_date IS NOT NULL
+         AND (day < start_date OR day > end_date) THEN 'outside_campaign'
+        WHEN spend > 0 AND impressions = 0 THEN 'no_delivery'
+        ELSE 'ok'
+    END AS status
+    FROM days LEFT JOIN campaigns ON campaigns.campaign_id = days.campaign_id"""
