@@ -6,28 +6,36 @@ Nothing is cleaned or deduplicated here, so the quality checks see the delivery
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adtally.schemas import CORE_SCHEMAS
+from adtally.schemas import CORE_SCHEMAS, CSV_LINES
 from adtally.sources.csv_lines import malformed_lines, parse_lines, typed_rows
 from adtally.sources.dataset import Dataset
+from adtally.sources.scratch import scratch_scope
 from adtally.sources.tables import Store
 
 
 def parse_delivery(data: Dataset, table: str) -> DataFrame:
-    """The data lines delivered for a core table, parsed against its schema."""
-    return parse_lines(data.csv_lines(table), CORE_SCHEMAS[table])
+    """The data lines delivered for a core table, parsed once and written for several readers.
+
+    Only malformed lines keep their text and origin, and the raw lines are freed at once.
+    """
+    origin = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in CSV_LINES.names}
+    with scratch_scope() as keep:
+        return keep(parse_lines(data.csv_lines(table), CORE_SCHEMAS[table]).withColumns(origin))
 
 
 def delivered_rows(data: Dataset, table: str) -> DataFrame:
     """The typed rows delivered for a core table, repeats and null ids included."""
-    return typed_rows(parse_delivery(data, table))
+    return typed_rows(parse_lines(data.csv_lines(table), CORE_SCHEMAS[table]))
 
 
 def load_table(data: Dataset, table: str, store: Store) -> DataFrame:
     """Write the typed rows to ``<table>`` and the bad lines to ``malformed/<table>``."""
-    parsed = parse_delivery(data, table)
-    outputs = {table: typed_rows(parsed), f"malformed/{table}": malformed_lines(parsed)}
-    return store.replace_all(outputs)[table]
+    with scratch_scope():
+        parsed = parse_delivery(data, table)
+        outputs = {table: typed_rows(parsed), f"malformed/{table}": malformed_lines(parsed)}
+        return store.replace_all(outputs)[table]
 
 
 def run_load_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

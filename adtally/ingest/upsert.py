@@ -9,7 +9,6 @@ from adtally.ingest.loaders import parse_delivery
 from adtally.quality.constraints import accepted, check_primary_key, rejected
 from adtally.sources.csv_lines import malformed_lines, typed_rows
 from adtally.sources.dataset import Dataset
-from adtally.sources.scratch import materialize
 from adtally.sources.tables import Store
 
 
@@ -43,7 +42,7 @@ def run_upsert_imported_users(
     """
     data = Dataset(spark, data_dir)
     parsed = parse_delivery(data, "users")
-    checked = check_primary_key(materialize(typed_rows(parsed).distinct()), "user_id")
+    checked = check_primary_key(typed_rows(parsed), "user_id")
     outputs = {
         "users": merge_delivery(data.users, accepted(checked), "user_id"),
         "malformed/users": malformed_lines(parsed),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adtally.operators.joins import lookup, union_all
 from adtally.schemas import PRIMARY_KEYS
 from adtally.sources.dataset import Dataset
-from adtally.sources.scratch import materialize
+from adtally.sources.scratch import materialize, small_table
 from adtally.sources.tables import Store
 
 
@@ -53,7 +53,7 @@ def run_cascade_delete(
     """Delete requested campaigns and ads with their ads and events, and list what survives."""
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     remaining = cascade_delete(data.campaigns, data.ads, data.ad_events, data.delete_requests)
-    written = {table: store.table(table).replace(rows) for table, rows in remaining.items()}
+    written = {table: _rewrite(store, table, rows) for table, rows in remaining.items()}
     parent_ids = {"ad_events": F.col("ad_id"), "ads": F.col("campaign_id")}
     return union_all(
         rows.select(
@@ -68,8 +68,19 @@ def run_cascade_delete(
 def run_delete_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Delete requested users but keep their events as anonymous ones; return the events."""
+    """Delete requested users but keep their events as anonymous ones; return the events.
+
+    Earlier versions of both tables still hold those users; ``folders_to_expire`` lists them.
+    """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     remaining = delete_users(data.users, data.ad_events, data.delete_requests)
-    written = {table: store.table(table).replace(rows) for table, rows in remaining.items()}
+    written = {table: _rewrite(store, table, rows) for table, rows in remaining.items()}
+    stale = [[folder] for table in written for folder in store.table(table).superseded_folders()]
+    store.table("folders_to_expire").replace(small_table(spark, stale, "folder STRING"))
     return written["ad_events"]
+
+
+def _rewrite(store: Store, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a table, keeping the partitions that it has."""
+    layout = store.table(table).layout()
+    return store.table(table, partition=layout and layout.partition).replace(rows)

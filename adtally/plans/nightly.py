@@ -22,12 +22,16 @@ def run_refresh_daily_campaign_performance(
     """Rebuild the daily summary from today's sources, so late events appear and stale rows vanish.
 
     The sources are the stored events with everything the feed has added, and the campaigns whose
-    deletion has not been requested. Readers keep the earlier summary until the new one is whole.
+    deletion has not been requested; the data folder need not have a feed or such requests. Readers
+    keep the earlier summary until the new one is whole.
     """
     data = Dataset(spark, data_dir)
-    requested = data.delete_requests.select("campaign_id").distinct()
-    campaigns = data.campaigns.join(requested, "campaign_id", "left_anti")
-    stored = data.ad_events.select("event_id", "ad_id", "timestamp", "event_type")
-    events = events_with_feed(stored, data.event_feed)
+    campaigns = data.campaigns
+    if data.has("delete_requests"):
+        requested = data.delete_requests.select("campaign_id").distinct()
+        campaigns = campaigns.join(requested, "campaign_id", "left_anti")
+    events = data.ad_events.select("event_id", "ad_id", "timestamp", "event_type")
+    if data.has("event_feed"):
+        events = events_with_feed(events, data.event_feed)
     daily = daily_campaign_performance(campaigns, data.ads, events)
     return write_daily_summary(daily, Store(spark, output_dir))

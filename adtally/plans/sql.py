@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from adtally.functions.sql import CTR_COUNTERS, EVENTS_WITH_FEED, RISK_LEVEL
+from adtally.functions.sql import CTR_COUNTERS, EVENTS_WITH_FEED, KIND, RISK_LEVEL, RISK_REASON
 from adtally.ingest import sql as ingest
 from adtally.quality import sql as quality
 from adtally.reports import sql as reports
@@ -68,3 +68,60 @@ BUILD_WAREHOUSE = f"""
         LEFT JOIN (FROM checked_ad_events WHERE reason IS NULL) USING (ad_id)
         GROUP BY ALL
     )"""
+
+# Per table: its id, the id of its parent, and how it is loaded and cleaned.
+_TABLES = {
+    "users": ("user_id", None, ingest.LOAD_USERS, quality.CLEAN_USERS),
+    "campaigns": ("campaign_id", None, ingest.LOAD_CAMPAIGNS, quality.CLEAN_CAMPAIGNS),
+    "ads": ("ad_id", "campaign_id", ingest.LOAD_ADS, quality.CLEAN_ADS),
+    "ad_events": ("event_id", "ad_id", ingest.LOAD_AD_EVENTS, quality.CLEAN_AD_EVENTS),
+}
+
+
+def _stored_and_sent(table: str) -> str:
+    key, _, loaded, cleaned = _TABLES[table]
+    return f"""
+    stored_{table} AS ({cleaned}),
+    sent_{table} AS MATERIALIZED (WITH {table} AS ({loaded}) {cleaned}),
+    keyed_{table} AS ({_with_sole_key(f"FROM sent_{table}", key)})"""
+
+
+def _delivery_outcomes(table: str) -> str:
+    key, parent, *_ = _TABLES[table]
+    parent_id = f"if(outcome IN ('inserted', 'updated'), sent.{parent}, stored.{parent})"
+    return f"""
+    SELECT '{table}' AS table_name, id::VARCHAR AS row_id, CASE
+        WHEN sent.{key} IS NULL THEN 'conflict'
+        WHEN reason IS NOT NULL THEN reason
+        WHEN stored.{key} IS NULL THEN 'inserted'
+        WHEN table_name = 'ad_events' OR sent IS NOT DISTINCT FROM stored THEN 'unchanged'
+        ELSE 'updated'
+    END AS outcome, {parent_id if parent else "NULL::BIGINT"} AS parent_id
+    FROM (SELECT DISTINCT {key} AS id FROM sent_{table} WHERE {key} IS NOT NULL)
+    LEFT JOIN keyed_{table} AS sent ON sent.{key} = id
+    LEFT JOIN checked_{table} AS checked ON checked.{key} = id
+    LEFT JOIN stored_{table} AS stored ON stored.{key} = id"""
+
+
+LOAD_FURTHER_DELIVERY = f"""
+    WITH {",".join(map(_stored_and_sent, _TABLES))},
+    {quality.constraint_reasons("keyed_", "stored_")}
+    {" UNION ALL ".join(map(_delivery_outcomes, _TABLES))}"""
+
+
+def published_figures(events: str = "ad_events") -> str:
+    """What the published names show for each campaign, given these events."""
+    return f"""
+    SELECT campaign_id, impressions AS total_impressions, clicks AS total_clicks, summary_days,
+           summary_impressions, summary_clicks, {RISK_LEVEL}, {RISK_REASON},
+           TIMESTAMP '2026-05-15' AS updated_at
+    FROM (
+        SELECT campaign_id, {CTR_COUNTERS}, count(DISTINCT timestamp::DATE) AS summary_days,
+               count(timestamp) FILTER ({KIND} = 'impression') AS summary_impressions,
+               count(timestamp) FILTER ({KIND} = 'click') AS summary_clicks
+        FROM campaigns LEFT JOIN ads USING (campaign_id) LEFT JOIN {events} USING (ad_id)
+        GROUP BY ALL
+    )"""
+
+
+REFRESH_PUBLISHED_WAREHOUSE = published_figures()

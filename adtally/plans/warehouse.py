@@ -1,4 +1,4 @@
-"""The whole job: from four CSV deliveries to a warehouse that every other job can read."""
+"""Building a warehouse from four CSV deliveries, and refreshing it."""
 
 from __future__ import annotations
 
@@ -9,28 +9,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.defaults import AS_OF
-from adtally.functions.metrics import or_zero
+from adtally.defaults import AS_OF, FEED_AS_OF
+from adtally.functions.metrics import or_zero, zero_filled
 from adtally.ingest.loaders import parse_delivery
 from adtally.operators.joins import union_all
 from adtally.plans.quality_report import check_quality
-from adtally.quality.cleaning import clean_tables
+from adtally.quality.cleaning import CLEANERS, clean_tables
 from adtally.quality.constraints import check_primary_key, enforce_constraints
 from adtally.reports import summaries
 from adtally.reports.star_schema import publish_views, register_views
 from adtally.schemas import PRIMARY_KEYS, CoreTables
 from adtally.session import in_parallel
-from adtally.sources.catalog import publish_table
+from adtally.sources.catalog import published_database
 from adtally.sources.csv_lines import malformed_lines, typed_rows
-from adtally.sources.dataset import Dataset
-from adtally.sources.scratch import materialize
+from adtally.sources.dataset import Dataset, core_table
+from adtally.sources.scratch import scratch_scope
 from adtally.sources.tables import Store
 
 
 def load_core_tables(data: Dataset, store: Store) -> CoreTables:
     """Import, check, clean and constrain the deliveries, and return the four stored tables."""
     spark = store.spark
-    parse_once = [partial(materialize, parse_delivery(data, table)) for table in PRIMARY_KEYS]
+    parse_once = [partial(parse_delivery, data, table) for table in PRIMARY_KEYS]
     parsed = CoreTables(*in_parallel(spark, *parse_once))
     delivered = CoreTables(*map(typed_rows, parsed))
     malformed = CoreTables(*map(malformed_lines, parsed))
@@ -48,19 +48,30 @@ def load_core_tables(data: Dataset, store: Store) -> CoreTables:
     return in_parallel(spark, store_rows, report_faults)[0]
 
 
-def publish_summaries(tables: CoreTables, as_of: datetime, store: Store) -> DataFrame:
-    """Publish the views, daily summary, export and risk flags; return an overview per campaign."""
+def publish_summaries(
+    tables: CoreTables, as_of: datetime, store: Store, database: str | None = None
+) -> DataFrame:
+    """Publish the views, daily summary, export and risk flags; return an overview per campaign.
+
+    All get their names in this session, and also in ``database`` or in the one that the store was
+    published in before.
+    """
+    if database := published_database(store, database):
+        publish_views(store, database)
     performance = register_views(tables)["vw_campaign_performance"]
 
     def write_daily() -> DataFrame:
         daily = summaries.daily_campaign_performance(tables.campaigns, tables.ads, tables.ad_events)
         daily = summaries.write_daily_summary(daily, store)
+        daily.createOrReplaceTempView(summaries.DAILY_SUMMARY)
         summaries.export_daily_csv(daily, store)
         return daily.groupBy("campaign_id").agg(F.count("*").alias("summary_days"))
 
     def write_flags() -> DataFrame:
         totals = store.table("campaign_performance").replace(performance)
-        return totals.join(summaries.refresh_campaign_risk(totals, as_of, store), "campaign_id")
+        flags = summaries.refresh_campaign_risk(totals, as_of, store)
+        flags.createOrReplaceTempView(summaries.RISK_FLAGS)
+        return totals.join(flags, "campaign_id")
 
     days, flagged = in_parallel(store.spark, write_daily, write_flags)
     return flagged.join(days, "campaign_id", "left").select(
@@ -89,19 +100,58 @@ def run_build_warehouse(
     ``database``, the tables, views and summaries are also put in the catalog.
     """
     store = Store(spark, output_dir)
-    overview = publish_summaries(load_core_tables(Dataset(spark, data_dir), store), as_of, store)
-    if database:
-        publish_views(store, database)
-        for name in (summaries.DAILY_SUMMARY, summaries.RISK_FLAGS):
-            publish_table(store, name, database)
-    return overview
+    with scratch_scope():
+        tables = load_core_tables(Dataset(spark, data_dir), store)
+    return publish_summaries(tables, as_of, store, database)
+
+
+def open_warehouse(data: Dataset, store: Store) -> CoreTables:
+    """The four tables of ``store``; one that it lacks starts as the cleaned table of ``data``."""
+
+    def start(table: str) -> None:
+        core_table(store, table).replace(CLEANERS[table](getattr(data, table)))
+
+    warehouse = Dataset(store.spark, store.location)
+    missing = [table for table in PRIMARY_KEYS if not store.table(table).exists()]
+    in_parallel(store.spark, *[partial(start, table) for table in missing])
+    return warehouse.core
+
+
+def run_refresh_published_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = FEED_AS_OF,
+    database: str | None = None,
+) -> DataFrame:
+    """Rebuild a warehouse's summaries from its own tables, and bring all its names up to date.
+
+    The output folder is the warehouse; the data folder, which may be the same, only supplies tables
+    that it does not have yet. Each name changes in one step, so it stays readable if the job fails.
+    Returns each campaign's figures as a dashboard finds them under those names.
+    """
+    store = Store(spark, output_dir)
+    publish_summaries(open_warehouse(Dataset(spark, data_dir), store), as_of, store, database)
+    sums = {
+        "summary_days": F.count("*"),
+        "summary_impressions": F.sum("impressions"),
+        "summary_clicks": F.sum("clicks"),
+    }
+    days = spark.table(summaries.DAILY_SUMMARY).groupBy("campaign_id")
+    return (
+        spark.table("vw_campaign_performance")
+        .join(days.agg(*[total.alias(name) for name, total in sums.items()]), "campaign_id", "left")
+        .select("campaign_id", "total_impressions", "total_clicks", *zero_filled(list(sums)))
+        .join(spark.table(summaries.RISK_FLAGS), "campaign_id")
+    )
 
 
 def _with_checked_keys(cleaned: CoreTables) -> CoreTables:
     """Drop rows that cleaning has made identical, then mark the ids that are null or repeated."""
 
     def check(table: str, rows: DataFrame) -> DataFrame:
-        return check_primary_key(materialize(rows.distinct()), PRIMARY_KEYS[table])
+        return check_primary_key(rows, PRIMARY_KEYS[table])
 
     checks = [partial(check, table, rows) for table, rows in cleaned.by_name().items()]
     return CoreTables(*in_parallel(cleaned.users.sparkSession, *checks))

@@ -14,6 +14,7 @@ from adtally.functions.logic import any_of
 from adtally.functions.times import event_date
 from adtally.ingest.loaders import delivered_rows
 from adtally.operators.joins import lookup, union_all, unmatched
+from adtally.operators.skew import is_small
 from adtally.schemas import CoreTables
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize, small_table
@@ -71,11 +72,14 @@ def events_outside_campaign(campaigns: DataFrame, ads: DataFrame, events: DataFr
     campaign_days = dated.groupBy("campaign_id").agg(*common_days)
     ad_days = lookup(ads, campaign_days, "campaign_id", "inner", spread_by="ad_id")
     ad_days = materialize(ad_days.groupBy("ad_id").agg(*common_days))
-    return (
-        lookup(events, ad_days, "ad_id", "inner")
-        .filter(~event_date().between(F.col("start_date"), F.col("end_date")))
-        .select(*events.columns)
-    )
+    is_outside = ~F.col("event_date").between(F.col("start_date"), F.col("end_date"))
+    days, key = events.withColumn("event_date", event_date()), ["ad_id", "event_date"]
+    if is_small(ad_days):
+        return lookup(days, ad_days, "ad_id", "inner").filter(is_outside).select(*events.columns)
+    # Few days of an ad offend, so they are found first, from two columns of the events.
+    offending = days.select(*key).distinct().join(ad_days, "ad_id").filter(is_outside)
+    offending = materialize(offending.select(*key))
+    return lookup(days, offending, key, "left_semi").select(*events.columns)
 
 
 def orphan_ads(campaigns: DataFrame, ads: DataFrame) -> DataFrame:

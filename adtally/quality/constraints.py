@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from adtally.functions.logic import any_of, first_match
 from adtally.functions.text import standard_gender
 from adtally.operators.joins import flag_known, lookup, union_all
-from adtally.operators.skew import is_small
 from adtally.quality.checks import duplicate_keys
 from adtally.schemas import PRIMARY_KEYS, CoreTables
 from adtally.session import in_parallel
-from adtally.sources.dataset import Dataset
+from adtally.sources.dataset import Dataset, core_table
 from adtally.sources.scratch import materialize
 from adtally.sources.tables import Store
 
@@ -52,11 +51,17 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
-    """Mark distinct rows whose key is null or repeated; no row of a repeated key is preferred."""
-    repeats = materialize(duplicate_keys(rows, key))
+    """The distinct rows, marked if their key is null or still repeated; none is preferred.
+
+    Only the keys are shuffled to find those that repeat, and only their rows are compared whole.
+    """
+    whole_row = F.struct(*rows.columns)
+    marked = lookup(rows, materialize(duplicate_keys(rows, key)), key, spread_by=whole_row)
+    is_doubtful = F.col(key).isNull() | F.col("cnt").isNotNull()
+    doubtful = materialize(marked.filter(is_doubtful).drop("cnt").distinct())
+    conflicts = lookup(doubtful, duplicate_keys(doubtful, key), key, spread_by=whole_row)
     rules = {"null_id": F.col(key).isNull(), "repeated_id": F.col("cnt").isNotNull()}
-    marked = lookup(rows, repeats, key, spread_by=F.struct(*rows.columns))
-    return _with_reason(marked, rules).drop("cnt")
+    return _with_reason(marked.filter(~is_doubtful).unionByName(conflicts), rules).drop("cnt")
 
 
 def check_rules(table: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -86,11 +91,11 @@ def enforce_constraints(tables: CoreTables, store: Store) -> tuple[CoreTables, C
 
     def settle(table: str) -> None:
         checked = check_rules(table, getattr(tables, table), kept)
-        if not all(is_small(kept[parent]) for parent in PARENTS.get(table, [])):
-            # Both outputs would otherwise repeat the shuffles of the joins.
-            checked = materialize(checked)
-        outputs = {table: accepted(checked), f"rejected/{table}": rejected(checked)}
-        kept[table], refused[table] = store.replace_all(outputs).values()
+        kept[table], refused[table] = in_parallel(
+            store.spark,
+            partial(core_table(store, table).replace, accepted(checked)),
+            partial(store.table(f"rejected/{table}").replace, rejected(checked)),
+        )
 
     in_parallel(store.spark, partial(settle, "users"), partial(settle, "campaigns"))
     settle("ads")

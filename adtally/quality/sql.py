@@ -24,15 +24,16 @@ DUPLICATE_USERS = _repeated("user_id", LOAD_USERS)
 DUPLICATE_CAMPAIGNS = _repeated("campaign_id", LOAD_CAMPAIGNS)
 DUPLICATE_ADS = _repeated("ad_id", LOAD_ADS)
 DUPLICATE_EVENTS = _repeated("event_id", LOAD_AD_EVENTS)
-USERS_MISSING_PROFILE = "FROM users WHERE user_gender || user_age IS NULL"
+USERS_MISSING_PROFILE = "FROM users WHERE user_gender IS NULL OR user_age IS NULL"
 ADS_MISSING_CAMPAIGN = "FROM ads WHERE campaign_id IS NULL"
-EVENTS_MISSING_FIELDS = "FROM ad_events WHERE ad_id::VARCHAR || timestamp || event_type IS NULL"
+EVENTS_MISSING_FIELDS = """
+    FROM ad_events WHERE ad_id IS NULL OR timestamp IS NULL OR event_type IS NULL"""
 CAMPAIGNS_INVERTED_DATES = "FROM campaigns WHERE end_date < start_date"
 EVENTS_OUTSIDE_CAMPAIGN = """
     FROM ad_events AS event
     WHERE EXISTS (
         FROM ads JOIN campaigns USING (campaign_id)
-        WHERE ad_id = event.ad_id AND end_date - start_date IS NOT NULL
+        WHERE ad_id = event.ad_id AND start_date IS NOT NULL AND end_date IS NOT NULL
           AND event.timestamp::DATE NOT BETWEEN start_date AND end_date
     )"""
 ORPHAN_ADS = "FROM ads ANTI JOIN campaigns USING (campaign_id)"
@@ -64,8 +65,18 @@ def _too_long(**limits: int) -> str:
     return " OR ".join(f"length(trim({name}, ' ')) > {limit}" for name, limit in limits.items())
 
 
-def constraint_reasons(prefix: str = "") -> str:
-    """Definitions of ``checked_<table>``: the rows of ``<prefix><table>`` with their reason."""
+def constraint_reasons(prefix: str = "", stored_prefix: str | None = None) -> str:
+    """Definitions of ``checked_<table>``: the rows of ``<prefix><table>`` with their reason.
+
+    With ``stored_prefix``, the rows of ``<stored_prefix><table>`` can be parents too.
+    """
+
+    def is_orphan(entity: str) -> str:
+        parents = f"SELECT {entity}_id FROM checked_{entity}s WHERE reason IS NULL"
+        if stored_prefix:
+            parents += f" UNION SELECT {entity}_id FROM {stored_prefix}{entity}s"
+        return f"{entity}_id NOT IN ({parents})"
+
     return f"""
     checked_users AS (
         SELECT *, CASE
@@ -84,8 +95,7 @@ def constraint_reasons(prefix: str = "") -> str:
             WHEN campaign_id IS NULL THEN 'null_required'
             WHEN {_too_long(ad_platform=50, ad_type=50, target_gender=50)}
               OR {_too_long(target_age_group=50, target_interests=255)} THEN 'too_long'
-            WHEN campaign_id NOT IN (SELECT campaign_id FROM checked_campaigns WHERE reason IS NULL)
-            THEN 'no_parent'
+            WHEN {is_orphan("campaign")} THEN 'no_parent'
         END AS reason
         FROM {prefix}ads
     ), checked_ad_events AS (
@@ -93,10 +103,8 @@ def constraint_reasons(prefix: str = "") -> str:
             WHEN ad_id IS NULL THEN 'null_required'
             WHEN length(user_id) > 50
               OR {_too_long(day_of_week=20, time_of_day=20, event_type=30)} THEN 'too_long'
-            WHEN ad_id NOT IN (SELECT ad_id FROM checked_ads WHERE reason IS NULL) THEN 'no_parent'
-            WHEN user_id IS NOT NULL
-             AND user_id NOT IN (SELECT user_id FROM checked_users WHERE reason IS NULL)
-            THEN 'no_parent'
+            WHEN {is_orphan("ad")} THEN 'no_parent'
+            WHEN user_id IS NOT NULL AND {is_orphan("user")} THEN 'no_parent'
         END AS reason
         FROM {prefix}ad_events
     )"""
@@ -133,7 +141,8 @@ DERIVED_FIELD_MISMATCHES = f"""
 DOUBLE_FIRED_EVENTS = f"""
     SELECT event_id, min(event_id) OVER alike AS original_event_id, count(*) OVER alike AS copies
     FROM ad_events
-    WHERE user_id || ad_id || timestamp || event_type IS NOT NULL
+    WHERE user_id IS NOT NULL AND ad_id IS NOT NULL
+      AND timestamp IS NOT NULL AND event_type IS NOT NULL
     WINDOW alike AS (PARTITION BY ad_id, user_id, timestamp, {KIND})
     QUALIFY event_id <> original_event_id"""
 

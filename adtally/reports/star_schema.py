@@ -10,7 +10,7 @@ from adtally.quality.checks import row_counts
 from adtally.quality.cleaning import CLEANERS, clean_tables
 from adtally.reports.performance import ad_performance, campaign_performance, user_engagement
 from adtally.schemas import AD_EVENTS, ADS, CAMPAIGNS, USERS, CoreTables
-from adtally.sources.catalog import create_view, publish_table
+from adtally.sources.catalog import create_view, publish_table, published_database
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize, small_table
 from adtally.sources.tables import Store
@@ -150,7 +150,7 @@ def run_publish_bi_views(
     if database:
         store = Store(spark, output_dir)
         store.replace_all(tables.by_name())
-        publish_views(store, database)
+        publish_views(store, published_database(store, database))
     columns = [(name, ",".join(sorted(view.columns))) for name, view in published.items()]
     listing = small_table(spark, columns, "view_name STRING, column_names STRING")
     return row_counts(published, "view_name").join(listing, "view_name")

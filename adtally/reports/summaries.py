@@ -11,6 +11,7 @@ from adtally.defaults import AS_OF
 from adtally.functions.metrics import risk_flag
 from adtally.functions.times import event_date, moment
 from adtally.reports.performance import campaign_of_ad, counters_by, run_campaign_performance
+from adtally.sources.catalog import republish
 from adtally.sources.dataset import Dataset
 from adtally.sources.tables import Store, Table
 
@@ -32,15 +33,20 @@ def daily_campaign_performance(
     return counters_by(campaign_of_ad(campaigns, ads), dated, ["campaign_id", "event_date"])
 
 
-def daily_summary_table(store: Store) -> Table:
-    """Where the daily summary is kept."""
-    return store.table(DAILY_SUMMARY, key=["campaign_id", "event_date"])
+def daily_summary_table(store: Store, partition: str | None = None) -> Table:
+    """Where the daily summary is kept; streams that upsert into it give it a ``partition``."""
+    return store.table(DAILY_SUMMARY, key=["campaign_id", "event_date"], partition=partition)
 
 
-def write_daily_summary(daily: DataFrame, store: Store, tag: str = "") -> DataFrame:
-    """Replace the daily summary, clustered by date so that a read of a few dates skips the rest."""
+def write_daily_summary(daily: DataFrame, store: Store) -> DataFrame:
+    """Replace the daily summary, also under its published name.
+
+    It is clustered by date, so that a read of a few dates skips the rest.
+    """
     clustered = daily.hint("rebalance", "event_date").sortWithinPartitions("event_date")
-    return daily_summary_table(store).replace(clustered, tag)
+    stored = daily_summary_table(store).replace(clustered)
+    republish(store, DAILY_SUMMARY)
+    return stored
 
 
 def export_daily_csv(daily: DataFrame, store: Store) -> str:
@@ -59,8 +65,10 @@ def campaign_risk(performance: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def refresh_campaign_risk(performance: DataFrame, as_of: datetime, store: Store) -> DataFrame:
-    """Replace the risk flags of all campaigns."""
-    return store.table(RISK_FLAGS).replace(campaign_risk(performance, as_of))
+    """Replace the risk flags of all campaigns, also under their published name."""
+    stored = store.table(RISK_FLAGS).replace(campaign_risk(performance, as_of))
+    republish(store, RISK_FLAGS)
+    return stored
 
 
 def run_daily_campaign_performance(

@@ -6,14 +6,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from adtally.sources.scratch import small_table
 from adtally.sources.tables import Store
 
+_PUBLISHED_AS = "published_as"
+
+
+def published_database(store: Store, database: str | None = None) -> str | None:
+    """The database in which the store is published: the one given, or else the last one given."""
+    note = store.table(_PUBLISHED_AS)
+    if database:
+        note.replace(small_table(store.spark, [[database]], "database STRING"))
+    return database or (note.read().first().database if note.exists() else None)
+
 
 def publish_table(store: Store, name: str, database: str) -> None:
     """Point the view ``database.name`` at the table's current version, in a single step."""
     store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    folder = store.table(name).compact()
-    _replace_view(store.spark, _quoted(database, name), ["*"], _quoted("parquet", folder))
+    table = store.table(name)
+    if table.layout().key:
+        table.compact()
+    columns = table.read().dtypes
+    folders = sorted(set().union(*table.layout().parts.values()))
+    names = ", ".join(_quoted(column) for column, _ in columns)
+    scans = [f"SELECT {names} FROM {_quoted('parquet', f'{table.location}/{f}')}" for f in folders]
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {_quoted(column)}" for column, kind in columns)
+    rows = " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
+    _replace_view(store.spark, _quoted(database, name), ["*"], f"({rows})")
+
+
+def republish(store: Store, name: str) -> None:
+    """Make the table's name show its current version, if the store has been published."""
+    if database := published_database(store):
+        publish_table(store, name, database)
 
 
 def create_view(

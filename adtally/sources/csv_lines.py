@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtally.functions.logic import first_match
+from adtally.operators.skew import is_small
 from adtally.schemas import CSV_LINES
 from adtally.sources.scratch import materialize
 
+# Two numbers for each of this many splits, or 256 TB of files, are broadcast to number the lines.
+MAX_BROADCAST_SPLITS = 2_000_000
+
 # Field values that stand for null, quoted or not.
 NULL_MARKERS = ("", r"\N")
 
@@ -46,14 +50,17 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     )
     through_split = Window.partitionBy("file_name").orderBy("split")
     first_line_no = F.sum("lines").over(through_split) - F.col("lines") + 1
+    split_id = F.xxhash64("file_name", "split").alias("split_id")
     shifts = materialize(
         lines.groupBy("file_name", "split")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
-        .select("file_name", "split", (first_line_no - F.col("first_position")).alias("shift"))
-    )
-    return lines.join(shifts, ["file_name", "split"]).select(
-        "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
+        .select(split_id, (first_line_no - F.col("first_position")).alias("shift"))
     )
+    if is_small(shifts) or shifts.count() <= MAX_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    numbered = lines.withColumn("split_id", split_id).join(shifts, "split_id")
+    line_no = (F.col("position") + F.col("shift")).alias("line_no")
+    return numbered.select("file_name", line_no, "line_text")
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:

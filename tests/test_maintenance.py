@@ -40,7 +40,10 @@ def test_a_stopped_deletion_is_finished_by_a_rerun(
 
 
 def test_exactly_the_requested_users_are_deleted(spark, awkward_dir, store):
+    store.table("users").replace(Dataset(spark, awkward_dir).users)
+    earlier = store.table("users").current_folders()
     deletion.run_delete_users(spark, awkward_dir, store.location)
+    assert bag(store.table("folders_to_expire").read()) == bag(zip(earlier))
     remaining = "FROM users ANTI JOIN delete_requests USING (user_id)"
     assert_matches_sql(store.table("users").read(), awkward_dir, remaining)
 
@@ -86,6 +89,15 @@ def test_colliding_id_changes_are_refused_with_their_reason(spark, tmp_path, sto
     ]
 
 
+def test_a_stopped_id_change_is_finished_by_a_rerun(spark, awkward_dir, store, stop_at):
+    stop_at("ads")
+    with pytest.raises(SimulatedStop):
+        id_changes.run_cascade_rekey(spark, awkward_dir, store.location)
+    assert store.table("ad_events").exists() and not store.table("ads").exists()
+    rekeyed = id_changes.run_cascade_rekey(spark, awkward_dir, store.location)
+    assert_matches_sql(rekeyed, awkward_dir, sql.CASCADE_REKEY)
+
+
 def test_ids_cannot_be_changed_in_place(spark, own_folder):
     with pytest.raises(ValueError, match="another folder"):
         id_changes.run_cascade_rekey(spark, own_folder, f"{own_folder}/")

@@ -5,18 +5,30 @@ from __future__ import annotations
 import pytest
 
 from adtally.plans import sql
+from adtally.plans.delivery import run_load_further_delivery
 from adtally.plans.nightly import run_refresh_daily_campaign_performance
 from adtally.plans.quality_report import run_data_quality_report
-from adtally.plans.warehouse import run_build_warehouse
+from adtally.plans.warehouse import run_build_warehouse, run_refresh_published_warehouse
 from adtally.quality import sql as quality_sql
 from adtally.reports.performance import run_campaign_performance
 from adtally.reports.sql import DAILY_CAMPAIGN_PERFORMANCE
 from adtally.reports.summaries import (
     DAILY_SUMMARY,
+    RISK_FLAGS,
     daily_summary_table,
     run_daily_campaign_performance,
+    run_refresh_campaign_risk,
+)
+from adtally.sources.dataset import Dataset
+from tests.support import (
+    SimulatedStop,
+    assert_matches_sql,
+    at,
+    bag,
+    expire_superseded,
+    make_unreadable,
+    rows_of,
 )
-from tests.support import SimulatedStop, assert_matches_sql, rows_of
 
 # A made-up delivery with a copy, a conflict, a broken line and orphans.
 DELIVERY = {
@@ -30,11 +42,61 @@ DELIVERY = {
         "4,20,007,,,,Impression",
     ],
 }
+FURTHER_DELIVERY = {
+    "users": ["007,male,30,,,,", "9,x,,,,,"],
+    "campaigns": ["3,New,,,,"],
+    "ads": ['10,3,Pine,Clip,All,All,"art, food"', "30,4,Oak,Clip,All,All,"],
+    "ad_events": ["1,10,,,,,Like", "5,10,007,2026-03-09 10:00:00,,,Impression", "6,30,,,,,Like"],
+}
+
+
+def write_delivery(folder, delivery) -> str:
+    folder.mkdir(exist_ok=True)
+    for table, lines in delivery.items():
+        (folder / f"{table}.csv").write_bytes("\r\n".join(["header", *lines, ""]).encode())
+    return str(folder)
+
+
+def test_a_warehouse_takes_a_further_delivery_and_shows_it_by_name(spark, tmp_path, store, stop_at):
+    warehouse, further = store.location, write_delivery(tmp_path / "further", FURTHER_DELIVERY)
+    run_build_warehouse(spark, write_delivery(tmp_path, DELIVERY), warehouse, database="live")
+    stop_at("campaigns", after=True)
+    with pytest.raises(SimulatedStop):
+        run_load_further_delivery(spark, further, warehouse)
+    assert sorted(rows_of(run_load_further_delivery(spark, further, warehouse))) == [
+        ("ad_events", "1", "unchanged", 10),
+        ("ad_events", "5", "inserted", 10),
+        ("ad_events", "6", "no_parent", None),
+        ("ads", "10", "updated", 3),
+        ("ads", "30", "no_parent", None),
+        ("campaigns", "3", "unchanged", None),
+        ("users", "007", "unchanged", None),
+        ("users", "9", "bad_enum", None),
+    ]
+    loaded = list(map(bag, Dataset(spark, warehouse).core))
+    run_load_further_delivery(spark, further, warehouse)
+    assert list(map(bag, Dataset(spark, warehouse).core)) == loaded
+    assert rows_of(store.table("rejected/ads").read().select("ad_id")) == [(30,)]
+
+    def by_name(query: str) -> list[tuple]:
+        expire_superseded(store)
+        return sorted(rows_of(spark.newSession().sql(f"SELECT {query}")))
+
+    run_refresh_daily_campaign_performance(spark, warehouse, warehouse)
+    run_refresh_campaign_risk(spark, warehouse, warehouse)
+    assert by_name(f"campaign_id FROM live.{DAILY_SUMMARY}") == [(3,)] * 3
+    assert by_name(f"campaign_id, risk_level FROM live.{RISK_FLAGS}") == [(1, "High"), (3, "Low")]
+    run_refresh_published_warehouse(spark, warehouse, warehouse)
+    assert by_name("event_id FROM live.vw_fact_ad_event") == [(1,), (2,), (5,)]
+    assert by_name("total_impressions FROM live.vw_campaign_performance") == [(0,), (2,)]
+
+    make_unreadable(warehouse, "part=2026-03-02/*.parquet")
+    later = Dataset(spark, warehouse).events_between(at("2026-03-03"), at("2026-03-09 10:00"))
+    assert rows_of(later.select("event_id")) == [(2,)]
 
 
 def test_a_warehouse_is_built_from_plain_files_even_after_a_stop(spark, tmp_path, store, stop_at):
-    for table, lines in DELIVERY.items():
-        (tmp_path / f"{table}.csv").write_bytes("\r\n".join(["header", *lines, ""]).encode())
+    write_delivery(tmp_path, DELIVERY)
     stop_at("ads", after=True)
     with pytest.raises(SimulatedStop):
         run_build_warehouse(spark, str(tmp_path), store.location)
