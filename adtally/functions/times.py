@@ -66,13 +66,3 @@ def time_slot(time: Column, width: timedelta) -> Column:
     """The number of the slot that holds ``time``, when time is cut into slots of whole minutes."""
     minute = F.unix_date(time.cast("date")).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
     return F.floor(minute / (width // MINUTE))
-
-
-def to_instant(time: Column) -> Column:
-    """Read a zone-less timestamp as UTC, because watermarks only accept instants."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
-def from_instant(instant: Column) -> Column:
-    """The inverse of :func:`to_instant`."""
-    return moment(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)

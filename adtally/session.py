@@ -42,17 +42,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """The number of partitions for a stream's state.
-
-    Each costs a file per batch and Spark cannot merge them later, so there is at most one per core,
-    unless the cluster grows on demand and its cores are not known yet.
-    """
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return shuffle_partitions(spark)
-    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.logic import first_match
-from adtally.operators.joins import keys_in, lookup, not_yet_in
+from adtally.operators.joins import keys_in, lookup
 from adtally.quality.cleaning import trim_events
 from adtally.schemas import AD_EVENTS, CSV_LINES, EVENT_FEED
 from adtally.session import in_parallel
 from adtally.sources.csv_lines import malformed_lines, parse_lines
 from adtally.sources.dataset import Dataset
 from adtally.sources.tables import Store, Table
-from adtally.streaming.job import Sink, StreamJob
+from adtally.streaming.job import StreamJob
 
 ORIGIN = ("file_name", "line_no")
 
@@ -34,11 +34,14 @@ class CsvIngest(StreamJob):
     @property
     def events(self) -> Table:
         schema = f"{AD_EVENTS.toDDL()}, file_name STRING, line_no BIGINT"
-        return self.store.table("ingested_events", key=["event_id"], schema=schema)
+        return self.store.table(
+            "ingested_events", key=["event_id"], schema=schema, partition=self.by_id_block()
+        )
 
     @property
     def quarantine(self) -> Table:
-        return self.store.table("malformed/ingested_events", key=ORIGIN)
+        partition = self.by_hash("file_name")
+        return self.store.table("malformed/ingested_events", key=ORIGIN, partition=partition)
 
     def archive(self) -> DataFrame:
         return self.data.csv_lines("ad_events")
@@ -46,20 +49,19 @@ class CsvIngest(StreamJob):
     def arrival_order(self) -> Column:
         return F.hash("file_name")
 
-    def sinks(self, arrivals: DataFrame) -> list[Sink]:
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
         missing = {f"null_{name}": F.col(name).isNull() for name in ("event_id", "ad_id")}
         parsed = trim_events(parse_lines(arrivals, AD_EVENTS))
-        parsed = parsed.withColumn("reason", F.coalesce("reason", first_match(missing)))
-        return [Sink("events", parsed, self._merge)]
+        return parsed.withColumn("reason", F.coalesce("reason", first_match(missing)))
 
-    def _merge(self, parsed: DataFrame, tag: str) -> None:
-        rows = parsed.filter(F.col("reason").isNull()).select(*AD_EVENTS.names, *ORIGIN)
+    def store_batch(self, batch: DataFrame, tag: str) -> None:
+        rows = batch.filter(F.col("reason").isNull()).select(*AD_EVENTS.names, *ORIGIN)
         first_line = F.min_by(F.struct(*rows.columns), F.struct(*ORIGIN)).alias("row")
         winners = self.events.combined_with(rows, first_line).select("row.*")
         in_parallel(
             self.spark,
             partial(self.events.upsert, winners, tag),
-            partial(self.quarantine.upsert, malformed_lines(parsed).distinct(), tag),
+            partial(self.quarantine.upsert, malformed_lines(batch).distinct(), tag),
         )
 
     def result(self) -> DataFrame:
@@ -81,7 +83,10 @@ class AppendEvents(StreamJob):
 
     @property
     def outcomes(self) -> Table:
-        return self.store.table("feed_outcomes", schema=f"{EVENT_FEED.toDDL()}, outcome STRING")
+        schema = f"{EVENT_FEED.toDDL()}, outcome STRING"
+        return self.store.table(
+            "feed_outcomes", key=["event_id"], schema=schema, partition=self.by_id_block()
+        )
 
     @property
     def quarantine(self) -> Table:
@@ -91,11 +96,13 @@ class AppendEvents(StreamJob):
         if not self.events.exists():
             self.events.replace(self.data.ad_events)
 
-    def sinks(self, arrivals: DataFrame) -> list[Sink]:
-        return [Sink("events", arrivals, self._append)]
+    @cached_property
+    def _events_at_start(self) -> DataFrame:
+        """Listed once per run; what the run itself appends is also in the outcomes."""
+        return self.events.read()
 
-    def _append(self, batch: DataFrame, tag: str) -> None:
-        decided = self.outcomes.append(self._decide(batch), tag)
+    def store_batch(self, batch: DataFrame, tag: str) -> None:
+        decided = self.outcomes.upsert(self._decide(batch), tag)
         outcome = F.col("outcome")
         appended = decided.filter(outcome == "appended").select(*AD_EVENTS.names)
         refused = decided.filter(outcome.isin("no_ad", "no_user"))
@@ -107,9 +114,9 @@ class AppendEvents(StreamJob):
 
     def _decide(self, batch: DataFrame) -> DataFrame:
         """The batch's new events with their ``outcome``."""
-        rows = not_yet_in(batch, self.outcomes.read(), "event_id")
+        rows = batch.distinct().join(self.outcomes.read_matching(batch), "event_id", "left_anti")
         parents = {"ad_id": self.data.ads, "user_id": self.data.users}
-        for key, table in {"event_id": self.events.read(), **parents}.items():
+        for key, table in {"event_id": self._events_at_start, **parents}.items():
             known = keys_in(batch, table, key).withColumn(f"known_{key}", F.lit(True))
             rows = lookup(rows, known, key, keys_like=batch)
         outcomes = {

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,33 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.operators.skew import estimated_bytes
 from adtally.schemas import EVENT_FEED
-from adtally.session import settings, state_partitions
+from adtally.session import shuffle_partitions
+from adtally.sources import files
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize, scratch_scope
 from adtally.sources.tables import Store
 
-# Tags the write that gives a table its starting rows, so that it happens only on the first run.
-SEED = "seed"
-
 # How an archive is cut up for a replay.
 MIN_DELIVERIES = 2
 DELIVERY_BYTES_PER_PARTITION = 32 * 2**20
 
-# Jobs start one at a time, because each briefly changes settings of the session.
-_STARTING = threading.Lock()
-
-
-class Sink(NamedTuple):
-    """A stream and the function that stores its batches.
-
-    The function gets a batch and a tag that stays the same if Spark repeats the batch after a
-    stop. Passing that tag to every table write makes the repeat harmless.
-    """
-
-    name: str
-    rows: DataFrame
-    store_batch: Callable[[DataFrame, str], None]
-    output_mode: str = "append"
+# Event ids rise with time, so a batch falls into few blocks of this many consecutive ids.
+ID_BLOCK = 2**20
 
 
 class StreamJob(ABC):
@@ -60,9 +43,17 @@ class StreamJob(ABC):
         self.store = store
         self.state = store.section(f"streams/{self.name}")
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """The rows and columns of the input stream that the job needs."""
+        return arrivals
+
     @abstractmethod
-    def sinks(self, arrivals: DataFrame) -> list[Sink]:
-        """The streams that the job derives from its input."""
+    def store_batch(self, batch: DataFrame, tag: str) -> None:
+        """Fold a batch into the tables.
+
+        The tag stays the same if Spark repeats the batch after a stop. Passing it to every table
+        write makes the repeat harmless.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -79,62 +70,77 @@ class StreamJob(ABC):
         """The value by which archived rows are cut into successive deliveries."""
         return F.col("received_at")
 
+    def by_hash(self, column: str) -> str:
+        """Partitions a table evenly by a column of its key."""
+        return f"pmod(hash({column}), {shuffle_partitions(self.spark)})"
+
+    def by_id_block(self, column: str = "event_id") -> str:
+        """Partitions a table by event id, keeping neighbouring ids together."""
+        return f"pmod({column} DIV {ID_BLOCK}, {shuffle_partitions(self.spark)})"
+
+    def first_arrivals(self, events: DataFrame, tag: str) -> DataFrame:
+        """The distinct events that no earlier batch has held, remembered for later ones."""
+        seen = self.state.table(
+            "admitted_events",
+            key=["event_id"],
+            schema=events.schema.toDDL(),
+            partition=self.by_id_block(),
+        )
+        new = events.distinct().join(seen.read_matching(events), "event_id", "left_anti")
+        return seen.upsert(new, tag)
+
     def start(
         self, inbox: str, *, every: str | None = None, files_per_batch: int | None = None
-    ) -> list[StreamingQuery]:
+    ) -> StreamingQuery:
         """Start on the files of ``inbox`` that earlier runs have not taken.
 
-        The queries stop when these are done, or with ``every``, such as ``"15 minutes"``, keep
+        The query stops when these are done, or with ``every``, such as ``"15 minutes"``, keeps
         looking for more.
         """
-        self.seed()
+        # The mark lies beside the checkpoint, where no upkeep of the tables can expire it.
+        seeded = f"{self.state.location}/seeded"
+        if not files.exists(self.spark, seeded):
+            with scratch_scope():
+                self.seed()
+            files.create_text(self.spark, seeded, "")
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        # A query keeps the settings that it starts with. No sink waits for the watermark, so a
-        # batch without input would have nothing to write.
-        stream_settings = {
-            "spark.sql.shuffle.partitions": str(state_partitions(self.spark)),
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        sinks = self.sinks(reader.parquet(inbox))
-        with _STARTING, settings(self.spark, stream_settings):
-            return [
-                sink.rows.writeStream.outputMode(sink.output_mode)
-                .foreachBatch(self._once_per_batch(sink))
-                .option("checkpointLocation", f"{self.state.location}/checkpoints/{sink.name}")
-                .trigger(**trigger)
-                .start()
-                for sink in sinks
-            ]
+        return (
+            self.prepare(reader.parquet(inbox))
+            .writeStream.foreachBatch(self._handle_batch)
+            .option("checkpointLocation", f"{self.state.location}/checkpoint")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
+        )
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the new files of ``inbox`` and return."""
-        queries = self.start(inbox, files_per_batch=files_per_batch)
+        query = self.start(inbox, files_per_batch=files_per_batch)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def replay(self, deliveries: int | None = None) -> None:
         """Backfill from the archive: hand over its new rows in order, with one run per delivery.
 
-        More deliveries mean smaller batches and less state at a time, but the same result. By
-        default their number grows with the archive.
+        More deliveries mean smaller batches, but the same result. By default their number grows
+        with the archive.
         """
         inbox = self.state.table("replayed")
         pending = self.archive()
-        if inbox.exists():
-            replayed = inbox.read().select(*self.row_identity).distinct()
-            pending = materialize(pending.join(replayed, replayed.columns, "left_anti"))
-        delivery_bytes = DELIVERY_BYTES_PER_PARTITION * state_partitions(self.spark)
-        needed = max(MIN_DELIVERIES, math.ceil(estimated_bytes(pending) / delivery_bytes))
-        for delivery in _slices(pending, self.arrival_order(), deliveries or needed):
-            inbox.append(delivery)
-            self.catch_up(inbox.location)
+        with scratch_scope():
+            if inbox.exists():
+                identity = F.struct(*self.row_identity)
+                replayed = inbox.read().select(identity.alias("replayed")).distinct()
+                is_replayed = identity == F.col("replayed")
+                pending = materialize(pending.join(replayed, is_replayed, "left_anti"))
+            delivery_bytes = DELIVERY_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
+            needed = max(MIN_DELIVERIES, math.ceil(estimated_bytes(pending) / delivery_bytes))
+            for delivery in _slices(pending, self.arrival_order(), deliveries or needed):
+                inbox.append(delivery)
+                self.catch_up(inbox.location)
 
     def run(self, inbox: str | None = None) -> DataFrame:
         """Catch up on ``inbox``, or without one on the archive, and return the result."""
@@ -144,28 +150,22 @@ class StreamJob(ABC):
             self.replay()
         return self.result()
 
-    def _once_per_batch(self, sink: Sink) -> Callable[[DataFrame, int], None]:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # The query id lives as long as the checkpoint, and batch ids are unique within it.
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope():
-                # Stateful operators must see each batch exactly once, even if it is then skipped.
-                rows = materialize(batch, self.spark)
-                if not rows.isEmpty():
-                    sink.store_batch(rows, f"{query_id}.{batch_id}")
-
-        return handle
-
-
-def _slices(rows: DataFrame, position: Column, count: int) -> Iterator[DataFrame]:
-    """All rows, in up to ``count`` slices of about equal size and of rising ``position``."""
-    remaining = rows
-    if count > 1:
-        shares = [number / count for number in range(1, count)]
-        cuts = rows.agg(F.percentile_approx(position, shares).alias("cuts"))
-        position_type = cuts.schema["cuts"].dataType.elementType
-        for cut in cuts.first().cuts or []:
-            is_due = position <= F.lit(str(cut)).cast(position_type)
-            yield remaining.filter(is_due)
-            remaining = rows.filter(~is_due)
-    yield remaining
+    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The query id lives as long as the checkpoint, and batch ids are unique within it.
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope():
+            rows = materialize(batch, self.spark)
+            if not rows.isEmpty():
+                self.store_batch(rows, f"{query_id}.{batch_id}")
+
+
+def _slices(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
+    """All rows, in ``count`` slices of about equal size and rising ``position``, cut in one go."""
+    if count == 1:
+        return [rows]
+    shares = [number / count for number in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(position, shares)).scalar()
+    passed = F.array_size(F.filter("cuts", lambda cut: position > cut))
+    numbered = rows.withColumn("cuts", cuts).withColumn("slice", F.coalesce(passed, F.lit(0)))
+    sliced = materialize(numbered.drop("cuts"), partition_by="slice")
+    return [sliced.filter(F.col("slice") == number).drop("slice") for number in range(count)]

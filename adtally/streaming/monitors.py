@@ -1,13 +1,14 @@
-"""Live monitors over the events that arrive on time.
+"""Live monitors over the events that the collector received on time.
 
-They expect the feed in order of receipt, which lets a watermark bound all their state. Results are
-written as soon as they exist and corrected by later batches, so nothing waits for the watermark
-and the last minutes of the feed are never missing.
+A watermark would drop the events of a file that lands late, so the monitors use none. They keep
+what they need in tables by date and open only the dates of a batch. Results are written as soon as
+they exist and corrected by later batches, in whatever order these come.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,18 +18,19 @@ from adtally.audience.response import CLICK_WINDOW
 from adtally.functions.logic import first_match
 from adtally.functions.metrics import CTR_COUNTERS, count_events, ctr_percent, is_type, sum_counters
 from adtally.functions.text import labels
-from adtally.functions.times import event_date, from_instant, moment, seconds_between, to_instant
+from adtally.functions.times import event_date, seconds_between, time_slot
 from adtally.operators.timeline import as_of_join
+from adtally.schemas import BY_EVENT_DATE
+from adtally.session import in_parallel
 from adtally.sources.dataset import Dataset
+from adtally.sources.scratch import materialize
 from adtally.sources.tables import Store, Table
-from adtally.streaming.job import Sink, StreamJob
+from adtally.streaming.job import StreamJob
+from adtally.streaming.summaries import COUNTED_COLUMNS
 
 # An event is on time if it is received at most this long after it happened.
 MAX_DELAY = timedelta(hours=2)
 
-# The watermark also allows for files that land up to an hour out of order.
-WATERMARK_DELAY = MAX_DELAY + timedelta(hours=1)
-
 WINDOW_LENGTH, WINDOW_STEP = timedelta(hours=1), timedelta(minutes=15)
 DAILY_FREQUENCY_LIMIT = 5
 
@@ -41,50 +43,10 @@ def timing_fault() -> Column:
     )
 
 
-def on_time_events(feed: DataFrame) -> DataFrame:
-    """The stream of on-time events, each once, with a watermark on ``event_time``.
-
-    Other events go first, so that a wrong clock cannot drag the watermark into the future.
-    """
-    return (
-        feed.filter(timing_fault().isNull())
-        .withColumn("event_time", to_instant(F.col("timestamp")))
-        .withWatermark("event_time", _interval(WATERMARK_DELAY))
-        .dropDuplicates(["event_id", "event_time"])
-    )
-
-
-def _interval(duration: timedelta) -> str:
-    return f"{duration.total_seconds():.0f} seconds"
-
-
-def _earliest(batch: DataFrame) -> datetime:
-    return batch.agg(F.min("timestamp")).first()[0]
-
-
-class Monitor(StreamJob):
-    """A job that remembers just the recent past from one batch to the next."""
-
-    @property
-    def memory(self) -> Table:
-        return self.state.table("recent")
-
-    def with_recent(self, rows: DataFrame, since: datetime) -> DataFrame:
-        """The rows together with the remembered ones that this or a later batch can need.
-
-        This batch needs those from ``since`` on, and no later one lags it by more than the
-        watermark's delay.
-        """
-        if not self.memory.exists():
-            return rows
-        needed = F.col("timestamp") >= moment(since - WATERMARK_DELAY)
-        return rows.unionByName(self.memory.read().filter(needed))
-
-
-class PlatformWindows(Monitor):
+class PlatformWindows(StreamJob):
     """Counts each platform's impressions and clicks in hour-long windows, every quarter hour.
 
-    The stream itself counts per ad and quarter hour. Only those counts meet the ads table and are
+    Events are first counted per ad and quarter hour. Only those counts meet the ads table and are
     spread over four windows, so a busy ad does not skew the join.
     """
 
@@ -97,76 +59,72 @@ class PlatformWindows(Monitor):
             key=["window_start", "ad_platform"],
             schema="window_start TIMESTAMP_NTZ, ad_platform STRING, impressions BIGINT, "
             "clicks BIGINT, ctr_percent DOUBLE",
+            partition="CAST(window_start AS DATE)",
         )
 
     @property
     def off_time_events(self) -> Table:
-        return self.store.table("rejected/off_time_events", key=["event_id"])
+        partition = self.by_id_block()
+        return self.store.table("rejected/off_time_events", key=["event_id"], partition=partition)
+
+    def store_batch(self, batch: DataFrame, tag: str) -> None:
+        on_time = batch.filter(timing_fault().isNull()).select(*COUNTED_COLUMNS)
+        off_time = batch.withColumn("reason", timing_fault()).dropna(subset="reason")
+        in_parallel(
+            self.spark,
+            partial(self._count, on_time, tag),
+            partial(self.off_time_events.upsert, off_time.distinct(), tag),
+        )
 
-    def sinks(self, arrivals: DataFrame) -> list[Sink]:
-        quarters = (
-            on_time_events(arrivals)
-            .groupBy(F.window("event_time", _interval(WINDOW_STEP)), "ad_id")
+    def _count(self, events: DataFrame, tag: str) -> None:
+        length, step = (f"{part.seconds} seconds" for part in (WINDOW_LENGTH, WINDOW_STEP))
+        added = materialize(
+            self.first_arrivals(events, tag)
+            .groupBy(F.window("timestamp", step), "ad_id")
             .agg(*count_events(CTR_COUNTERS))
-            .select(from_instant(F.col("window.start")).alias("timestamp"), "ad_id", *CTR_COUNTERS)
-        )
-        off_time = arrivals.withColumn("reason", timing_fault()).dropna(subset="reason")
-        return [
-            Sink("windows", quarters, self._roll_up, "update"),
-            Sink("off_time", off_time, self._set_aside),
-        ]
-
-    def _set_aside(self, events: DataFrame, tag: str) -> None:
-        self.off_time_events.upsert(events.distinct(), tag)
-
-    def _roll_up(self, changed: DataFrame, tag: str) -> None:
-        earliest = _earliest(changed)
-        # Counts only grow, so the larger of a remembered and a new one is the current one.
-        quarters = self.memory.replace(
-            self.with_recent(changed, earliest - WINDOW_LENGTH)
-            .groupBy("timestamp", "ad_id")
-            .agg(*[F.max(name).alias(name) for name in CTR_COUNTERS]),
-            tag,
-        )
-        hours = F.window("timestamp", _interval(WINDOW_LENGTH), _interval(WINDOW_STEP))
-        affected = (
-            quarters.join(self.data.ads, "ad_id")
-            .groupBy(hours, *labels("ad_platform"))
+            .select(F.col("window.start").alias("timestamp"), "ad_id", *CTR_COUNTERS)
+            .join(self.data.ads, "ad_id")
+            .groupBy(F.window("timestamp", length, step), *labels("ad_platform"))
             .agg(*sum_counters(CTR_COUNTERS))
-            .filter(F.col("window.end") > moment(earliest))
             .select(F.col("window.start").alias("window_start"), "ad_platform", *CTR_COUNTERS)
         )
-        self.windows.upsert(affected.select("*", ctr_percent()), tag)
+        totals = self.windows.combined_with(added, *sum_counters(CTR_COUNTERS))
+        self.windows.upsert(totals.select("*", ctr_percent()), tag)
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
 
-class ClickMatching(Monitor):
+class ClickMatching(StreamJob):
     """Matches each click to the same user's latest impression of the ad in the half hour before.
 
     Joining the two streams would pair a click with every impression in range, which explodes for
-    a scripted user. An as-of join over the recent events finds only the latest.
+    a scripted user. An as-of join over the half hours around a batch finds only the latest.
     """
 
     name = "click_matching"
 
     @property
     def matches(self) -> Table:
-        schema = "click_id BIGINT, impression_id BIGINT, lag_seconds BIGINT"
-        return self.store.table("click_matches", key=["click_id"], schema=schema)
-
-    def sinks(self, arrivals: DataFrame) -> list[Sink]:
-        touches = on_time_events(arrivals.filter(is_type("impression", "click"))).select(
-            "event_id", "user_id", "ad_id", "timestamp", is_type("click").alias("is_click")
+        return self.store.table(
+            "click_matches",
+            key=["click_id"],
+            schema="click_id BIGINT, impression_id BIGINT, lag_seconds BIGINT",
+            partition=self.by_id_block("click_id"),
         )
-        return [Sink("matches", touches, self._match)]
 
-    def _match(self, batch: DataFrame, tag: str) -> None:
-        earliest = _earliest(batch)
-        touches = self.memory.replace(self.with_recent(batch, earliest - CLICK_WINDOW), tag)
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        touches = arrivals.filter(timing_fault().isNull() & is_type("impression", "click"))
+        is_click = is_type("click").alias("is_click")
+        return touches.select("event_id", "user_id", "ad_id", "timestamp", is_click, _slot())
+
+    def store_batch(self, batch: DataFrame, tag: str) -> None:
+        history = self.state.table("touches", key=["event_id"], partition=BY_EVENT_DATE)
+        history.upsert(batch.distinct(), tag)
+        slots = materialize(batch.groupBy("slot").agg(F.min("timestamp").alias("timestamp")))
+        touches = materialize(history.read_matching(_neighbours(slots, -1, 0, 1), on=["slot"]))
         # A new impression can also be the best match of a click that arrived before it.
-        clicks = touches.filter(F.col("is_click") & (F.col("timestamp") >= moment(earliest)))
+        clicks = touches.filter("is_click").join(_neighbours(slots, 0, 1), "slot", "left_semi")
         impressions = touches.filter(~F.col("is_click"))
         matched = as_of_join(clicks, impressions, ["user_id", "ad_id"], tolerance=CLICK_WINDOW)
         matches = matched.select(
@@ -180,8 +138,22 @@ class ClickMatching(Monitor):
         return self.matches.read()
 
 
-class FrequencyAlerts(Monitor):
-    """Raises one alert per user, campaign and day with more impressions than the daily limit."""
+def _slot() -> Column:
+    return time_slot(F.col("timestamp"), CLICK_WINDOW).alias("slot")
+
+
+def _neighbours(slots: DataFrame, *steps: int) -> DataFrame:
+    """The half hours that lie these steps away from the given ones, each with a time inside it."""
+    shifted = F.array(*[F.col("timestamp") + step * CLICK_WINDOW for step in steps])
+    return slots.select(F.explode(shifted).alias("timestamp")).select("timestamp", _slot())
+
+
+class FrequencyAlerts(StreamJob):
+    """Raises one alert per user, campaign and day with more impressions than the daily limit.
+
+    Later arrivals can only move that moment earlier, so a count and the first few times remember
+    enough of a day.
+    """
 
     name = "frequency_alerts"
     key = ("user_id", "campaign_id", "event_date")
@@ -193,42 +165,32 @@ class FrequencyAlerts(Monitor):
             key=self.key,
             schema="user_id STRING, campaign_id BIGINT, event_date DATE, impressions BIGINT, "
             "exceeded_at TIMESTAMP_NTZ",
+            partition="event_date",
         )
 
-    def sinks(self, arrivals: DataFrame) -> list[Sink]:
-        impressions = arrivals.filter(is_type("impression") & F.col("user_id").isNotNull())
-        shown = on_time_events(impressions).select("event_id", "user_id", "ad_id", "timestamp")
-        return [Sink("alerts", shown, self._alert)]
-
-    def _alert(self, batch: DataFrame, tag: str) -> None:
-        shown = user_campaign_events(self.data.campaigns, self.data.ads, batch).select(
-            "user_id", "campaign_id", event_date(), "timestamp", F.lit(1).alias("impressions")
-        )
-        open_days = self.with_recent(shown, _earliest(batch) - timedelta(days=1))
-        tallies = self.memory.replace(self._tally(open_days), tag)
-        alerts = (
-            tallies.groupBy(*self.key)
-            .agg(*sum_counters(["impressions"]), F.max("timestamp").alias("exceeded_at"))
-            .filter(F.col("impressions") > DAILY_FREQUENCY_LIMIT)
-            .join(shown.select(*self.key).distinct(), list(self.key), "left_semi")
-        )
-        self.alerts.upsert(alerts, tag)
-
-    def _tally(self, shown: DataFrame) -> DataFrame:
-        """Count impressions per moment, booking all beyond the limit on the first such moment.
-
-        Later arrivals can only move that moment earlier, so a few rows per key remember enough.
-        """
-        day = Window.partitionBy(*self.key)
-        is_over = F.sum("impressions").over(day.orderBy("timestamp")) > DAILY_FREQUENCY_LIMIT
-        return (
-            shown.groupBy(*self.key, "timestamp")
-            .agg(*sum_counters(["impressions"]))
-            .withColumn("over_at", F.when(is_over, F.col("timestamp")))
-            .withColumn("timestamp", F.least("timestamp", F.min("over_at").over(day)))
-            .groupBy(*self.key, "timestamp")
-            .agg(*sum_counters(["impressions"]))
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        shown = arrivals.filter(timing_fault().isNull() & is_type("impression"))
+        return shown.select("event_id", "user_id", "ad_id", "timestamp").dropna()
+
+    def store_batch(self, batch: DataFrame, tag: str) -> None:
+        new = self.first_arrivals(batch, tag)
+        shown = user_campaign_events(self.data.campaigns, self.data.ads, new)
+        shown = shown.select("user_id", "campaign_id", event_date(), "timestamp")
+        turn = F.row_number().over(Window.partitionBy(*self.key).orderBy("timestamp"))
+        added = materialize(
+            shown.withColumn("turn", turn)
+            .filter(F.col("turn") <= DAILY_FREQUENCY_LIMIT + 1)
+            .groupBy(*self.key)
+            .agg(F.collect_list("timestamp").alias("first_times"))
+            .join(shown.groupBy(*self.key).agg(F.count("*").alias("impressions")), list(self.key))
         )
+        times = F.sort_array(F.flatten(F.collect_list("first_times")))
+        first_times = F.slice(times, 1, DAILY_FREQUENCY_LIMIT + 1).alias("first_times")
+        tallies = self.state.table("tallies", key=self.key, partition="event_date")
+        totals = tallies.combined_with(added, *sum_counters(["impressions"]), first_times)
+        exceeded_at = F.get("first_times", DAILY_FREQUENCY_LIMIT).alias("exceeded_at")
+        alerts = tallies.upsert(totals, tag).select(*self.key, "impressions", exceeded_at)
+        self.alerts.upsert(alerts.dropna(subset="exceeded_at"), tag)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -7,12 +7,15 @@ from adtally.functions.sql import (
     CTR_COUNTERS,
     EVENTS_WITH_FEED,
     KIND,
+    LATEST_SPEND,
     RISK_LEVEL,
     RISK_REASON,
+    TOTAL_AMOUNT,
     labelled,
     trimmed,
 )
 from adtally.ingest.sql import PARSED_EVENT_LINES
+from adtally.maintenance.sql import APPLY_AD_UPDATES
 from adtally.reports.sql import daily_summary
 
 _ON_TIME = """(
@@ -81,3 +84,16 @@ STREAM_FREQUENCY_ALERTS = f"""
     WHERE user_id IS NOT NULL AND {KIND} = 'impression'
     GROUP BY 1, 2, 3
     HAVING impressions > 5"""
+
+STREAM_AD_UPDATES = daily_summary(EVENTS_WITH_FEED, ads=f"({APPLY_AD_UPDATES})")
+
+STREAM_BUDGET_OVERRUNS = f"""
+    SELECT campaign_id, budget AS total_budget, {TOTAL_AMOUNT} AS spend,
+           (budget - spend)::DECIMAL(24, 2) AS remaining_budget, spend > budget AS over_budget,
+           min(spend_date) FILTER (so_far > budget) AS first_over_date
+    FROM (
+        SELECT campaign_id, greatest(total_budget, 0) AS budget, spend_date, amount,
+               sum(amount) OVER (PARTITION BY campaign_id ORDER BY spend_date) AS so_far
+        FROM campaigns LEFT JOIN {LATEST_SPEND} USING (campaign_id)
+    )
+    GROUP BY campaign_id, budget"""

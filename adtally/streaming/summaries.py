@@ -18,47 +18,48 @@ from adtally.functions.metrics import CTR_COUNTERS, risk_flag, sum_counters, zer
 from adtally.operators.joins import keys_in, not_yet_in
 from adtally.reports.churn import has_lapsed, last_event_times, with_last_event_time
 from adtally.reports.performance import campaign_of_ad, counters_by
-from adtally.reports.summaries import (
-    daily_campaign_performance,
-    daily_summary_table,
-    write_daily_summary,
-)
+from adtally.reports.summaries import daily_campaign_performance, daily_summary_table
 from adtally.sources.dataset import Dataset
+from adtally.sources.scratch import materialize
 from adtally.sources.tables import Store, Table
-from adtally.streaming.job import SEED, Sink, StreamJob
+from adtally.streaming.job import StreamJob
+
+COUNTED_COLUMNS = ("event_id", "ad_id", "timestamp", "event_type")
 
 
 class CountingJob(StreamJob):
-    """A job that adds events up, and so keeps a table of those it has counted."""
+    """A job that adds events up, and so must count each only once."""
 
     @abstractmethod
     def count(self, events: DataFrame, tag: str) -> None:
         """Add events that neither the stored table nor an earlier batch held."""
 
-    def sinks(self, arrivals: DataFrame) -> list[Sink]:
-        counted_columns = ("event_id", "ad_id", "timestamp", "event_type")
-        return [Sink("counts", arrivals.select(*counted_columns), self._admit)]
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select(*COUNTED_COLUMNS)
 
-    def _admit(self, batch: DataFrame, tag: str) -> None:
-        admitted = self.state.table("admitted_events", schema=batch.schema.toDDL())
-        seen = self.data.ad_events.select("event_id").union(admitted.read().select("event_id"))
-        self.count(admitted.append(not_yet_in(batch, seen, "event_id"), tag), tag)
+    def store_batch(self, batch: DataFrame, tag: str) -> None:
+        new = self.first_arrivals(batch, tag)
+        self.count(not_yet_in(new, self.data.ad_events, "event_id"), tag)
 
 
 class DailyRefresh(CountingJob):
-    """Keeps the daily campaign summary current."""
+    """Keeps the daily campaign summary current, and only opens the dates that a batch touches."""
 
     name = "daily_refresh"
 
+    @property
+    def summary(self) -> Table:
+        return daily_summary_table(self.store, partition="event_date")
+
     def seed(self) -> None:
-        write_daily_summary(self._summarize(self.data.ad_events), self.store, SEED)
+        self.summary.replace(self._summarize(self.data.ad_events))
 
     def count(self, events: DataFrame, tag: str) -> None:
-        summary = daily_summary_table(self.store)
-        summary.upsert(summary.combined_with(self._summarize(events), *sum_counters()), tag)
+        added = materialize(self._summarize(events))
+        self.summary.upsert(self.summary.combined_with(added, *sum_counters()), tag)
 
     def result(self) -> DataFrame:
-        return daily_summary_table(self.store).read()
+        return self.summary.read()
 
     def _summarize(self, events: DataFrame) -> DataFrame:
         return daily_campaign_performance(self.data.campaigns, self.data.ads, events)
@@ -71,14 +72,16 @@ class CampaignRisk(CountingJob):
 
     @property
     def flags(self) -> Table:
-        return self.store.table("live_campaign_risk", key=["campaign_id"])
+        partition = self.by_hash("campaign_id")
+        return self.store.table("live_campaign_risk", key=["campaign_id"], partition=partition)
 
     def seed(self) -> None:
         totals = self.data.campaigns.join(self._totals(self.data.ad_events), "campaign_id", "left")
-        self.flags.replace(_flagged(totals.select("campaign_id", *zero_filled(CTR_COUNTERS))), SEED)
+        self.flags.replace(_flagged(totals.select("campaign_id", *zero_filled(CTR_COUNTERS))))
 
     def count(self, events: DataFrame, tag: str) -> None:
-        totals = self.flags.combined_with(self._totals(events), *sum_counters(CTR_COUNTERS))
+        added = materialize(self._totals(events))
+        totals = self.flags.combined_with(added, *sum_counters(CTR_COUNTERS))
         self.flags.upsert(_flagged(totals), tag)
 
     def result(self) -> DataFrame:
@@ -104,19 +107,18 @@ class UserActivity(StreamJob):
 
     @property
     def activity(self) -> Table:
-        return self.store.table("user_activity", key=["user_id"])
+        return self.store.table("user_activity", key=["user_id"], partition=self.by_hash("user_id"))
 
     def seed(self) -> None:
         start = with_last_event_time(self.data.users.select("user_id"), self.data.ad_events)
-        self.activity.replace(start.withColumn("last_stored_time", F.col("last_event_time")), SEED)
+        self.activity.replace(start.withColumn("last_stored_time", F.col("last_event_time")))
 
-    def sinks(self, arrivals: DataFrame) -> list[Sink]:
-        dated = arrivals.select("event_id", "user_id", "timestamp").dropna()
-        return [Sink("activity", dated, self._advance)]
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("event_id", "user_id", "timestamp").dropna()
 
-    def _advance(self, batch: DataFrame, tag: str) -> None:
+    def store_batch(self, batch: DataFrame, tag: str) -> None:
         latest = last_event_times(not_yet_in(batch, self.data.ad_events, "event_id"))
-        latest = latest.join(keys_in(batch, self.data.users, "user_id"), "user_id")
+        latest = materialize(latest.join(keys_in(batch, self.data.users, "user_id"), "user_id"))
         times = [F.max(name).alias(name) for name in ("last_event_time", "last_stored_time")]
         self.activity.upsert(self.activity.combined_with(latest, *times), tag)
 

@@ -51,14 +51,12 @@ def test_time_arithmetic_ignores_the_session_zone(spark, zone):
     time, half_hour = F.col("time"), timedelta(minutes=30)
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         results = small_table(spark, zip(map(at, moments)), "time TIMESTAMP_NTZ").select(
-            times.from_instant(times.to_instant(time)),
             times.epoch_micros(time),
             times.time_slot(time, half_hour),
             times.weekday_name(time),
         )
         assert rows_of(results) == [
             (
-                moment,
                 (moment - times.EPOCH) // times.MICROSECOND,
                 (moment - times.EPOCH) // half_hour,
                 times.WEEKDAYS[moment.weekday()],

@@ -17,7 +17,19 @@ from adtally.reports.summaries import DAILY_SUMMARY, daily_summary_table
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import small_table
 from adtally.streaming import ingest, monitors, sql, summaries
-from tests.support import ask_duckdb, assert_matches_sql, at, events_of, rows_of, write_tables
+from adtally.streaming.ad_moves import AdMoves
+from adtally.streaming.budgets import BudgetOverruns
+from adtally.streaming.job import ID_BLOCK
+from tests.support import (
+    ask_duckdb,
+    assert_matches_sql,
+    at,
+    events_of,
+    expire_superseded,
+    make_unreadable,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -52,16 +64,17 @@ def one_ad(spark, tmp_path) -> Dataset:
 
 @pytest.fixture
 def run_with_a_stop(spark, awkward_dir, store, inbox, stop_at):
-    """Feed a job three files, stopping it in the second just after it has written ``table``."""
+    """Feed a job three files, stopping it in the second just after it has written ``table``.
+
+    The rows come in random order. Before the restart, all tables are compacted and expired.
+    """
 
-    def run(job_class, table, in_order=False):
+    def run(job_class, table):
         def job():
             return job_class(Dataset(spark, awkward_dir), store)
 
         rows = job().archive().toArrow().to_pylist()
         random.Random(0).shuffle(rows)
-        if in_order:
-            rows.sort(key=lambda row: row["received_at"])
         third = len(rows) // 3
         for number, part in enumerate([rows[:third], rows[third:-third], rows[-third:]]):
             deliver(job(), inbox, part)
@@ -69,6 +82,7 @@ def run_with_a_stop(spark, awkward_dir, store, inbox, stop_at):
                 stop_at(table, after=True)
                 with pytest.raises(StreamingQueryException, match="SimulatedStop"):
                     job().catch_up(str(inbox))
+                expire_superseded(store, compact=True)
             else:
                 job().catch_up(str(inbox))
         return job()
@@ -130,20 +144,22 @@ def test_each_accepted_event_is_appended_once(run_with_a_stop, awkward_dir, tabl
 
 
 @pytest.mark.parametrize(
-    "job_class, statement",
+    "job_class, table, statement",
     [
-        (monitors.ClickMatching, sql.STREAM_CLICK_MATCHING),
-        (monitors.FrequencyAlerts, sql.STREAM_FREQUENCY_ALERTS),
+        (monitors.ClickMatching, "touches", sql.STREAM_CLICK_MATCHING),
+        (monitors.FrequencyAlerts, "tallies", sql.STREAM_FREQUENCY_ALERTS),
+        (AdMoves, "placements", sql.STREAM_AD_UPDATES),
+        (BudgetOverruns, "latest_reports", sql.STREAM_BUDGET_OVERRUNS),
     ],
-    ids=["clicks", "alerts"],
+    ids=["clicks", "alerts", "moves", "budgets"],
 )
-def test_monitors_resume_from_their_state(run_with_a_stop, awkward_dir, job_class, statement):
-    job = run_with_a_stop(job_class, f"streams/{job_class.name}/recent", in_order=True)
+def test_jobs_resume_from_their_state(run_with_a_stop, awkward_dir, job_class, table, statement):
+    job = run_with_a_stop(job_class, f"streams/{job_class.name}/{table}")
     assert_matches_sql(job.result(), awkward_dir, statement)
 
 
 def test_windows_are_whole_and_other_events_are_set_aside(run_with_a_stop, awkward_dir):
-    job = run_with_a_stop(monitors.PlatformWindows, "platform_windows", in_order=True)
+    job = run_with_a_stop(monitors.PlatformWindows, "platform_windows")
     assert_matches_sql(job.result(), awkward_dir, sql.STREAM_PLATFORM_WINDOWS)
     off_time = """
         SELECT DISTINCT * FROM event_feed
@@ -177,17 +193,46 @@ def test_a_late_impression_moves_the_alert_earlier(one_ad, store, inbox):
         assert rows_of(job.run(str(inbox)).select("impressions", "exceeded_at")) == expected
 
 
-def test_a_running_monitor_forgets_the_distant_past(one_ad, store, inbox):
+def test_a_running_monitor_takes_a_file_that_lands_a_day_late(one_ad, store, inbox):
     job = monitors.ClickMatching(one_ad, store)
-    (query,) = job.start(str(inbox), every="100 milliseconds")
+    query = job.start(str(inbox), every="100 milliseconds")
     try:
-        for click in feed_of(("2026-05-01 10:00", 0, "Click"), ("2026-05-02 10:00", 0, "Click")):
-            deliver(job, inbox, [click])
+        for event in feed_of(
+            ("2026-05-02 00:10", 0, "Click"),
+            ("2026-05-03 10:00", 0, "Click"),
+            ("2026-05-01 23:50", 0, "Impression"),
+        ):
+            deliver(job, inbox, [event])
             query.processAllAvailable()
     finally:
         query.stop()
-    assert job.result().count() == 2
-    assert rows_of(job.state.table("recent").read().select("event_id")) == [(2,)]
+    assert sorted(rows_of(job.result())) == [(1, 3, 1200), (2, None, None)]
+
+
+def test_a_batch_opens_only_the_dates_and_ids_that_it_touches(one_ad, store, inbox):
+    job = summaries.DailyRefresh(one_ad, store)
+    first, second = feed_of(("2026-02-01 10:00", 0, "Click"), ("2026-02-01 11:00", 0, "Click"))
+    deliver(job, inbox, [first])
+    job.catch_up(str(inbox))
+    for untouched in ("part=2026-01-01", "part=0"):
+        make_unreadable(store.location, f"{untouched}/*.parquet")
+    deliver(job, inbox, [second | {"event_id": ID_BLOCK}])
+    job.catch_up(str(inbox))
+    assert job.summary.read("2026-02-01".__eq__).first().clicks == 2
+
+
+def test_a_moving_ad_takes_its_history_along(spark, tmp_path, store, inbox):
+    data_dir = write_tables(
+        tmp_path / "data",
+        campaigns=[{"campaign_id": 1}, {"campaign_id": 2}],
+        ads=[{"ad_id": 1, "campaign_id": 1}],
+        ad_events=events_of((1, "u", "2026-01-01", "Comment")),
+    )
+    job = AdMoves(Dataset(spark, data_dir), store)
+    for update_id, campaign_id, expected in [(5, 2, [(2,)]), (4, 1, [(2,)]), (6, None, [])]:
+        edit = {"update_id": update_id, "campaign_id": campaign_id, "changed_at": at("2026-02-01")}
+        deliver(job, inbox, [{"ad_id": 1, **edit}])
+        assert rows_of(job.run(str(inbox)).select("campaign_id")) == expected
 
 
 def test_a_run_writes_only_the_dates_that_new_events_touch(spark, one_ad, store, inbox):
