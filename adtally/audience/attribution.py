@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.audience.activity import dated_user_events
@@ -13,15 +12,13 @@ from adtally.functions.metrics import is_type
 from adtally.functions.text import labels
 from adtally.functions.times import seconds_between
 from adtally.operators.joins import lookup
+from adtally.operators.matrix import expected_visits
 from adtally.operators.timeline import Previous, Timeline, as_of_join
 from adtally.sources.dataset import Dataset
-from adtally.sources.scratch import materialize, small_table
+from adtally.sources.scratch import materialize
 
 LOOKBACK = timedelta(days=7)
 
-# The chain has a state per platform and is solved in memory, so its size is checked first.
-MAX_PLATFORMS = 1000
-
 
 def last_click_attribution(
     ads: DataFrame, events: DataFrame, lookback: timedelta = LOOKBACK
@@ -67,40 +64,40 @@ def markov_attribution(steps: DataFrame) -> DataFrame:
     """Share the won journeys among platforms by their removal effect (Anderl et al., 2016).
 
     The :func:`journey_steps` define a Markov chain. A platform's removal effect is the share of
-    the chance to win that is lost if entering that platform ends the journey.
+    the chance to win that is lost if entering that platform ends the journey: the chance to reach
+    it and then win. All of these follow from the chain's expected visits, so it is solved once.
     """
-    most_rows = 2 * MAX_PLATFORMS * (MAX_PLATFORMS + 1)
-    counts = steps.take(most_rows + 1)
-    platforms = sorted({row.ad_platform for row in counts})
-    if len(counts) > most_rows or len(platforms) > MAX_PLATFORMS:
-        raise ValueError(f"More than {MAX_PLATFORMS} platforms; ad_platform is not a label")
-
-    won = sum(row.steps for row in counts if row.won and row.came_from is None)
-    effects = credits = [None] * len(platforms)
-    if won:
-        effects = _removal_effects(counts, platforms)
-        credits = won * effects / effects.sum()
-    schema = "ad_platform STRING, removal_effect DOUBLE, attributed_conversions DOUBLE"
-    return small_table(steps.sparkSession, zip(platforms, effects, credits, strict=True), schema)
-
-
-def _removal_effects(counts: list[Row], platforms: list[str]) -> np.ndarray:
-    """Per platform, the chance to reach it and then win, as a share of the chance to win."""
-    state = {platform: index for index, platform in enumerate([None, *platforms])}
-    moves = np.zeros((2, len(state), len(state)))
-    for row in counts:
-        moves[int(row.won), state[row.came_from], state[row.ad_platform]] = row.steps
-    all_moves, winning_moves = moves.sum(axis=0), moves[1]
-
-    # Whatever enters a platform and does not move on ends there.
-    visits = all_moves.sum(axis=0)
-    wins = winning_moves.sum(axis=0) - winning_moves.sum(axis=1)
-    visits[0], wins[0] = all_moves[0].sum(), 0
-
-    expected_visits = np.linalg.inv(np.eye(len(state)) - all_moves / visits[:, None])
-    chance_to_win = expected_visits @ (wins / visits)
-    chance_to_reach = expected_visits[0] / expected_visits.diagonal()
-    return np.clip(chance_to_reach * chance_to_win / chance_to_win[0], 0, 1)[1:]
+    steps = materialize(steps)
+    winning = F.when(F.col("won"), F.col("steps")).otherwise(0)
+    entered = steps.select(F.col("ad_platform").alias("state"), "steps", winning.alias("wins"))
+    left = steps.dropna(subset="came_from").select("came_from", F.lit(0), -winning)
+    # A winning journey that enters a platform and does not move on wins there.
+    states = materialize(
+        entered.union(left)
+        .groupBy("state")
+        .agg(F.sum("steps").alias("touches"), F.sum("wins").alias("wins"))
+    )
+    chances = (
+        steps.groupBy(F.col("came_from").alias("source"), F.col("ad_platform").alias("target"))
+        .agg(F.sum("steps").alias("steps"))
+        .join(states.withColumnRenamed("state", "source"), "source")
+        .select("source", "target", (F.col("steps") / F.col("touches")).alias("chance"))
+    )
+    visits, touches = F.col("visits"), F.col("touches")
+    chance_to_win = F.sum(visits * F.col("wins") / touches)
+    journeys_reaching = F.max(F.when(F.col("source") == F.col("target"), touches / visits))
+    wins_through = materialize(
+        expected_visits(chances, states)
+        .join(states.withColumnRenamed("state", "target"), "target")
+        .groupBy(F.col("source").alias("ad_platform"))
+        .agg(F.greatest(journeys_reaching * chance_to_win, F.lit(0.0)).alias("wins"))
+    )
+    won, shares = (table.agg(F.sum("wins")).first()[0] or None for table in (states, wins_through))
+    effect = F.when(F.col("wins") > won, 1.0).otherwise(F.col("wins") / won)
+    credit = F.col("wins") * won / shares
+    return wins_through.select(
+        "ad_platform", effect.alias("removal_effect"), credit.alias("attributed_conversions")
+    )
 
 
 def run_last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

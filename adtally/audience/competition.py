@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adtally.audience.reach import user_campaign_events
 from adtally.operators.graph import connected_components
 from adtally.operators.joins import lookup
-from adtally.operators.overlap import intersection_sizes, similar_sets, with_both_sides
+from adtally.operators.overlap import intersection_sizes, similar_sets, with_sizes
 from adtally.sources.dataset import Dataset
 from adtally.sources.scratch import materialize
 
@@ -28,17 +28,36 @@ def _audiences(campaigns: DataFrame, ads: DataFrame, events: DataFrame) -> DataF
 
 
 def campaign_audience_overlap(campaigns: DataFrame, ads: DataFrame, events: DataFrame) -> DataFrame:
-    """Every pair of campaigns that share a user, with audience sizes and their Jaccard index."""
+    """Every pair of campaigns that share a user, with audience sizes and their Jaccard index.
+
+    A user on k campaigns puts k(k-1)/2 rows in this result. Where some users see most campaigns,
+    use :func:`strong_audience_overlap`.
+    """
+    audiences = _audiences(campaigns, ads, events)
+    return _described(intersection_sizes(audiences), audiences)
+
+
+def strong_audience_overlap(
+    campaigns: DataFrame,
+    ads: DataFrame,
+    events: DataFrame,
+    min_shared: int = MIN_SHARED_USERS,
+    min_jaccard: Fraction = MIN_JACCARD,
+) -> DataFrame:
+    """The pairs of campaigns that reach both thresholds, found without listing the others."""
     audiences = _audiences(campaigns, ads, events)
-    sizes = audiences.groupBy("set_id").agg(F.count("*").alias("users"))
+    return _described(similar_sets(audiences, min_shared, min_jaccard), audiences)
+
+
+def _described(pairs: DataFrame, audiences: DataFrame) -> DataFrame:
     shared = F.col("shared")
-    return with_both_sides(intersection_sizes(audiences), materialize(sizes)).select(
+    return with_sizes(materialize(pairs), audiences).select(
         F.col("set_a").alias("campaign_a"),
         F.col("set_b").alias("campaign_b"),
-        "users_a",
-        "users_b",
+        F.col("size_a").alias("users_a"),
+        F.col("size_b").alias("users_b"),
         shared.alias("shared_users"),
-        (shared / (F.col("users_a") + F.col("users_b") - shared)).alias("jaccard"),
+        (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"),
     )
 
 
@@ -48,7 +67,8 @@ def audience_clusters(campaigns: DataFrame, ads: DataFrame, events: DataFrame) -
     A cluster is named after its lowest campaign id; a campaign without rivals is its own.
     """
     rivals = similar_sets(_audiences(campaigns, ads, events), MIN_SHARED_USERS, MIN_JACCARD)
-    clusters = connected_components(rivals.toDF("a", "b")).withColumnRenamed("node", "campaign_id")
+    clusters = connected_components(rivals.select("set_a", "set_b").toDF("a", "b"))
+    clusters = clusters.withColumnRenamed("node", "campaign_id")
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     clusters = lookup(clusters, sizes, "component", spread_by="campaign_id")
     return campaigns.join(clusters, "campaign_id", "left").select(
@@ -64,6 +84,19 @@ def run_campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFra
     return campaign_audience_overlap(data.campaigns, data.ads, data.ad_events)
 
 
+def run_strong_audience_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_shared: int = MIN_SHARED_USERS,
+    min_percent: int = int(100 * MIN_JACCARD),
+) -> DataFrame:
+    """Find the pairs of campaigns that share a least number and percentage of their users."""
+    data = Dataset(spark, data_dir)
+    thresholds = (min_shared, Fraction(min_percent, 100))
+    return strong_audience_overlap(data.campaigns, data.ads, data.ad_events, *thresholds)
+
+
 def run_audience_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group campaigns that compete for the same audience."""
     data = Dataset(spark, data_dir)

@@ -140,11 +140,14 @@ CAMPAIGN_AUDIENCE_OVERLAP = f"""
     WHERE a.campaign_id < b.campaign_id
     GROUP BY 1, 2, 3, 4"""
 
+STRONG_AUDIENCE_OVERLAP = f"""
+    FROM ({CAMPAIGN_AUDIENCE_OVERLAP})
+    WHERE shared_users >= 5 AND 6 * shared_users >= users_a + users_b"""
+
 AUDIENCE_CLUSTERS = f"""
     WITH RECURSIVE links AS (
         SELECT unnest([campaign_a, campaign_b]) AS here, unnest([campaign_b, campaign_a]) AS there
-        FROM ({CAMPAIGN_AUDIENCE_OVERLAP})
-        WHERE shared_users >= 5 AND 6 * shared_users >= users_a + users_b
+        FROM ({STRONG_AUDIENCE_OVERLAP})
     ), reachable(campaign_id, here) AS (
         SELECT campaign_id, campaign_id FROM campaigns
         UNION

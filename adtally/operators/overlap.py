@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.metrics import or_zero
 from adtally.operators.joins import lookup
+from adtally.operators.timeline import RowNumber, Timeline
 from adtally.session import shuffle_partitions
 from adtally.sources.scratch import materialize
 
@@ -56,86 +56,78 @@ def intersection_sizes(memberships: DataFrame, block_size: int = BLOCK_SIZE) ->
     )
 
 
-def with_both_sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the columns of ``sets`` to ``pairs`` twice, with the suffixes ``_a`` and ``_b``."""
-    for side in "ab":
-        renamed = {name: f"{name}_{side}" for name in sets.columns} | {"set_id": f"set_{side}"}
-        pairs = pairs.join(sets.withColumnsRenamed(renamed), f"set_{side}")
-    return pairs
+def with_sizes(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add ``size_a`` and ``size_b`` to a written table of pairs, in which one set may abound."""
+    sizes, sized = materialize(memberships.groupBy("set_id").count()), pairs
+    for side, other in ("ab", "ba"):
+        of_side = sizes.toDF(f"set_{side}", f"size_{side}")
+        sized = lookup(sized, of_side, f"set_{side}", spread_by=f"set_{other}", keys_like=pairs)
+    return sized
 
 
 def similar_sets(memberships: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """Exactly the pairs ``set_a < set_b`` that reach both thresholds.
+    """Exactly the pairs ``set_a < set_b`` that reach both thresholds, with their ``shared`` count.
 
-    Uses prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each set puts its most widespread
-    members in a tail that is too short to reach the thresholds alone, so similar sets must also
-    meet outside their tails. Members that are in nearly every set thus propose no pairs; they are
-    only counted for the pairs that can still qualify.
+    Only the :func:`candidate_pairs` are compared, by looking the members of the smaller set up in
+    the larger.
     """
-
-    def qualifies(shared: Column) -> Column:
-        union = F.col("size_a") + F.col("size_b") - shared
-        return _reaches(shared, union, min_shared, min_jaccard)
-
-    spreads = memberships.groupBy("member").agg(F.count("*").alias("spread"))
-    members = materialize(lookup(memberships, spreads, "member", spread_by="set_id"))
-    sets = materialize(_tails(members, min_shared, min_jaccard))
-    cuts = sets.select("set_id", "tail_above")
-    members = lookup(members, cuts, "set_id", "inner", spread_by="member")
-    in_tail = F.col("spread") > F.col("tail_above")
-    heads = members.filter(~in_tail & (F.col("spread") > 1)).select("set_id", "member")
-
-    # Any shared member that is not counted yet lies in the tail that starts at the lower spread.
-    a_first = F.col("tail_above_a") <= F.col("tail_above_b")
-
-    def choose(if_a_first: str, otherwise: str) -> Column:
-        return F.when(a_first, F.col(if_a_first)).otherwise(F.col(otherwise))
-
-    at_most = F.least(F.col("shared") + choose("tail_size_a", "tail_size_b"), "size_a", "size_b")
-    pairs = materialize(
-        with_both_sides(intersection_sizes(heads), sets)
-        .filter(qualifies(at_most))
-        .withColumns({"owner": choose("set_a", "set_b"), "partner": choose("set_b", "set_a")})
-    )
-    tails = members.filter(in_tail).select(F.col("set_id").alias("owner"), "member")
-    partners = memberships.withColumnRenamed("set_id", "partner")
-    shared_in_tail = (
-        lookup(tails, pairs.select("owner", "partner"), "owner", "inner", spread_by="member")
-        .join(partners, ["partner", "member"], "left_semi")
-        .groupBy("owner", "partner")
-        .agg(F.count("*").alias("shared_in_tail"))
-    )
+    pairs = materialize(candidate_pairs(memberships, min_shared, min_jaccard))
+    of_smaller = memberships.withColumnRenamed("set_id", "smaller")
     return (
-        pairs.join(shared_in_tail, ["owner", "partner"], "left")
-        .filter(qualifies(F.col("shared") + or_zero("shared_in_tail")))
-        .select("set_a", "set_b")
-    )
-
-
-def _reaches(shared: Column, union: Column, min_shared: int, min_jaccard: Fraction) -> Column:
-    return (shared >= min_shared) & (
-        shared * min_jaccard.denominator >= union * min_jaccard.numerator
+        lookup(of_smaller, pairs, "smaller", "inner", spread_by="member")
+        .join(memberships.withColumnRenamed("set_id", "larger"), ["larger", "member"], "left_semi")
+        .groupBy(
+            F.least("smaller", "larger").alias("set_a"),
+            F.greatest("smaller", "larger").alias("set_b"),
+            "needed",
+        )
+        .agg(F.count("*").alias("shared"))
+        .filter(F.col("shared") >= F.col("needed"))
+        .drop("needed")
     )
 
 
-def _tails(members: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """Per set that is large enough to qualify: its size, where its tail starts, and its length.
+def candidate_pairs(memberships: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
+    """The pairs of a ``smaller`` and a ``larger`` set that can have the ``needed`` overlap.
 
-    Works on a histogram of the members' spreads, so a huge set is only a few rows here.
+    With all members in one order from rare to widespread, the first one that two similar sets share
+    must leave enough behind it in both (Xiao, Wang, Lin and Yu, 2008). So a set is only indexed
+    under the members that leave enough for a partner of its own size, and only probes with those
+    that leave enough for its smallest possible partner. Members of nearly every set come last, and
+    propose pairs only where they could make two sets similar by themselves.
     """
-    whole_set = Window.partitionBy("set_id")
-    histogram = members.groupBy("set_id", "spread").count()
-    histogram = histogram.withColumns(
-        {
-            "size": F.sum("count").over(whole_set),
-            "from_here": F.sum("count").over(whole_set.orderBy(F.desc("spread"))),
-        }
+
+    def needed(size: Column, other_size: Column) -> Column:
+        return _least_share(size + other_size, min_jaccard / (1 + min_jaccard), min_shared)
+
+    spreads = memberships.groupBy("member").count().filter(F.col("count") > 1)
+    rarities = spreads.select("member", (-F.col("count")).alias("rarity"))
+    shared = lookup(memberships, rarities, "member", "inner", spread_by="set_id")
+    # Numbering from the widespread end counts the members that remain from each one on.
+    ranked = Timeline.of(materialize(shared), ["set_id"], ["rarity", "member"])
+    ranked = ranked.measure(remaining=RowNumber()).rows
+    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
+    size, remaining = F.col("size"), F.col("remaining")
+    probes = materialize(
+        lookup(ranked, sizes, "set_id", "inner", spread_by="member", keys_like=memberships)
+        .filter(remaining >= _least_share(size, min_jaccard, min_shared))
+        .select("member", "set_id", "size", "remaining")
     )
+    index = probes.filter(remaining >= needed(size, size))
+    index = index.toDF("member", "smaller", "smaller_size", "smaller_remaining")
+    smaller_size = F.col("smaller_size")
+    has_lower_id = F.col("smaller") < F.col("set_id")
+    comes_first = (smaller_size < size) | (smaller_size == size) & has_lower_id
     return (
-        histogram.filter(_reaches(F.col("from_here"), F.col("size"), min_shared, min_jaccard))
-        .groupBy("set_id", "size")
-        .agg(
-            F.max("spread").alias("tail_above"),
-            (F.col("size") - F.sum("count")).alias("tail_size"),
-        )
+        lookup(probes, index, "member", "inner", spread_by="set_id")
+        .withColumn("needed", needed(size, smaller_size))
+        .filter(comes_first & (F.least(remaining, "smaller_remaining") >= F.col("needed")))
+        .select("smaller", F.col("set_id").alias("larger"), "needed")
+        .distinct()
     )
+
+
+def _least_share(whole: Column, share: Fraction, at_least: int) -> Column:
+    """That share of the whole, rounded up exactly."""
+    rounded_up = whole * share.numerator + share.denominator - 1
+    return F.greatest(F.call_function("div", rounded_up, F.lit(share.denominator)), F.lit(at_least))

@@ -10,6 +10,7 @@ import pytest
 
 from adtally.audience import activity, attribution, competition, estimates, reach, sql
 from adtally.functions.sql import DATED_USER_EVENTS, KIND, label
+from adtally.sources.scratch import small_table
 from tests.support import ask_duckdb, at, events_of, rows_of, write_tables
 
 
@@ -126,6 +127,24 @@ def test_removal_effects_equal_removing_each_platform_in_turn(spark, data_dir):
     ]
 
 
+def test_any_number_of_platforms_is_solved_exactly(spark):
+    """Each of 750 journeys runs a, b, a; every other one is won, and all share no platform."""
+    steps = [
+        (came_from, platform, number % 2 == 0, 1)
+        for number in range(750)
+        for came_from, platform in pairwise([None, f"a{number}", f"b{number}", f"a{number}"])
+    ]
+    schema = "came_from STRING, ad_platform STRING, won BOOLEAN, steps BIGINT"
+    found = rows_of(attribution.markov_attribution(small_table(spark, steps, schema)))
+    assert {platform: effect for platform, effect, _ in found} == pytest.approx(
+        {
+            f"{letter}{number}": share / 375 * (number % 2 == 0)
+            for number in range(750)
+            for letter, share in (("a", 1), ("b", 0.5))
+        }
+    )
+
+
 def test_without_a_win_platforms_have_no_effect(spark, tmp_path):
     events = events_of((1, "u", "2026-01-02", "Click"), (1, "other", "2026-01-01", "Conversion"))
     data_dir = write_tables(tmp_path, ads=[{"ad_id": 1, "ad_platform": "Oak"}], ad_events=events)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -195,7 +194,7 @@ def test_intersections_do_not_depend_on_the_block_size(spark, sets, block_size):
 @pytest.mark.parametrize("min_shared, min_jaccard", [(5, Fraction(1, 5)), (1, Fraction(1, 3))])
 def test_similar_sets_are_exactly_those_over_the_thresholds(spark, sets, min_shared, min_jaccard):
     expected = [
-        (a, b)
+        (a, b, len(sets[a] & sets[b]))
         for a, b in combinations(sets, 2)
         if len(sets[a] & sets[b]) >= max(min_shared, min_jaccard * len(sets[a] | sets[b]))
     ]
@@ -204,13 +203,7 @@ def test_similar_sets_are_exactly_those_over_the_thresholds(spark, sets, min_sha
     assert bag(found) == bag(expected)
 
 
-def test_a_member_of_every_set_proposes_no_pairs(spark, sets, monkeypatch):
-    proposers, intersection_sizes = Counter(), overlap.intersection_sizes
-
-    def recording(heads):
-        proposers.update(member for _, member in rows_of(heads))
-        return intersection_sizes(heads)
-
-    monkeypatch.setattr(overlap, "intersection_sizes", recording)
-    overlap.similar_sets(memberships_of(spark, sets), 5, Fraction(1, 5))
-    assert proposers and not {-1, -2} & set(proposers)
+def test_members_of_every_set_propose_no_pairs(spark):
+    sets = {n: {*range(-5, 0), *range(15 * n, 15 * n + 15)} for n in range(1000)}
+    memberships = memberships_of(spark, sets | {1000: sets[7]})
+    assert rows_of(overlap.candidate_pairs(memberships, 5, Fraction(1, 5))) == [(7, 1000, 7)]
