@@ -6,7 +6,7 @@ below are bounded by the calendar however many events the campaign has.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ from adtally.sources.dataset import Dataset
 BASELINE_DAYS = 28
 ANOMALY_DEVIATIONS = 3
 
-# Fewer clicks than this, both seen and expected, are too few to tell.
+# Fewer clicks than this are too few to tell, and so is a baseline with fewer active days.
 MIN_CLICKS = 5
+MIN_ACTIVE_DAYS = 7
 
 
 def budget_pacing(campaigns: DataFrame, daily: DataFrame, last_day: date) -> DataFrame:
@@ -100,21 +101,47 @@ def campaign_risk_history(daily: DataFrame) -> DataFrame:
     )
 
 
-def campaign_click_anomalies(daily: DataFrame) -> DataFrame:
-    """Days on which a campaign got far more or fewer clicks than its recent rate would give.
+def campaign_click_anomalies(campaigns: DataFrame, daily: DataFrame, last_day: date) -> DataFrame:
+    """Days up to ``last_day`` with far more or fewer clicks than the four weeks before would give.
 
-    ``deviation`` compares the square roots of both counts, which makes chance alone worth about 1
-    for campaigns of any size.
+    The ``measure`` tells what was expected: the usual ``volume`` of clicks per day, or the usual
+    ``rate`` on that day's impressions. Days without any event are tested too, but a drop after the
+    campaign's end is no anomaly. ``deviation`` compares the square roots of both counts, which
+    makes chance alone worth about 1 for campaigns of any size.
     """
-    before = Window.partitionBy("campaign_id").orderBy(F.unix_date("event_date"))
-    before = before.rangeBetween(-BASELINE_DAYS, -1)
-    recent_rate = F.try_divide(F.sum("clicks").over(before), F.sum("impressions").over(before))
-    expected = (recent_rate * F.col("impressions")).alias("expected_clicks")
+    campaign = Window.partitionBy("campaign_id")
+    day, clicks = F.col("event_date"), F.col("clicks")
+    until_next = F.datediff(F.lead(day).over(campaign.orderBy(day)), day)
+    silent_days = F.least(until_next - 1, F.lit(BASELINE_DAYS))
+    is_active = F.col("offset") == 0
+    calendar = (
+        daily.withColumn("silent_days", silent_days)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "silent_days")))
+        .withColumns({name: F.when(is_active, F.col(name)).otherwise(0) for name in CTR_COUNTERS})
+        .withColumn("event_date", F.date_add(day, "offset"))
+        .filter(day <= last_day)
+    )
+    before = campaign.orderBy(F.unix_date(day)).rangeBetween(-BASELINE_DAYS, -1)
+    clicks_before = F.sum(clicks).over(before)
+    days_before = F.least(F.datediff(day, F.min(day).over(campaign)), F.lit(BASELINE_DAYS))
+    rate_before = F.try_divide(clicks_before, F.sum("impressions").over(before))
+    expectations = F.create_map(
+        *(F.lit("volume"), F.try_divide(clicks_before, days_before)),
+        *(F.lit("rate"), rate_before * F.col("impressions")),
+    )
+    is_known = F.count_if(is_active).over(before) >= MIN_ACTIVE_DAYS
+    is_known &= clicks_before >= MIN_CLICKS
+    has_ended = F.col("end_date").isNotNull() & (day > F.greatest("start_date", "end_date"))
+    key = ["campaign_id", "event_date"]
     return (
-        daily.select("campaign_id", "event_date", *CTR_COUNTERS, expected)
-        .withColumn("deviation", 2 * (F.sqrt("clicks") - F.sqrt("expected_clicks")))
-        .filter(F.greatest("clicks", "expected_clicks") >= MIN_CLICKS)
+        calendar.withColumn("expectations", F.when(is_known, expectations))
+        .select(*key, *CTR_COUNTERS, F.explode("expectations").alias("measure", "expected_clicks"))
+        .withColumn("deviation", 2 * (F.sqrt(clicks) - F.sqrt("expected_clicks")))
+        .filter(F.greatest(clicks, "expected_clicks") >= MIN_CLICKS)
         .filter(F.abs("deviation") >= ANOMALY_DEVIATIONS)
+        .join(campaigns.select("campaign_id", "start_date", "end_date"), "campaign_id")
+        .filter((F.col("deviation") > 0) | ~has_ended)
+        .drop("start_date", "end_date")
     )
 
 
@@ -138,6 +165,9 @@ def run_campaign_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_risk_history(_daily(Dataset(spark, data_dir)))
 
 
-def run_campaign_click_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find days on which a campaign's clicks jumped or collapsed, as all-time risk flags cannot."""
-    return campaign_click_anomalies(_daily(Dataset(spark, data_dir)))
+def run_campaign_click_anomalies(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Find whole days before the as-of time on which a campaign's clicks jumped or collapsed."""
+    data = Dataset(spark, data_dir)
+    return campaign_click_anomalies(data.campaigns, _daily(data), as_of.date() - timedelta(days=1))

@@ -6,8 +6,10 @@ import importlib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adtally.audience.sql import HEAVY_HITTERS
 from adtally.cli import find_jobs
@@ -42,6 +44,24 @@ def test_only_estimates_and_models_lack_a_statement():
     assert others == {"adtally.audience.estimates", "adtally.audience.attribution"}
 
 
+def assert_scalable(rows) -> None:
+    plan = physical_plan(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def guarded_writes() -> Iterator[None]:
+    """Check the plan of every output and working table, not only that of the result."""
+    save = DataFrameWriter.save
+
+    def checked_save(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        save(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "save", checked_save):
+        yield
+
+
 @contextmanager
 def started(request, spark, data_dir, session_settings=None) -> Iterator[dict[str, Future]]:
     """Check the selected jobs of a test class a few at a time, each in a session of its own.
@@ -53,7 +73,7 @@ def started(request, spark, data_dir, session_settings=None) -> Iterator[dict[st
         session = spark.newSession()
         with settings(session, session_settings or {}):
             result = JOBS[name](session, data_dir)
-            assert not [step for step in UNSCALABLE_STEPS if step in physical_plan(result)]
+            assert_scalable(result)
             if name in STATEMENTS:
                 assert_matches_sql(result, data_dir, STATEMENTS[name])
             else:
