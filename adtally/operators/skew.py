@@ -51,7 +51,7 @@ class HotKeys:
         """Probe the key columns of ``rows``, unless that was done lately. Null is a key too."""
         key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         all_pieces = shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION
-        sample = rows.select(key_hash.alias("key_hash")).sample(PROBED_SHARE, seed=0)
+        sample = rows.select(key_hash.alias("key_hash")).sample(fraction=PROBED_SHARE, seed=1)
         plan = sample._jdf.queryExecution().optimizedPlan()
         probe = _Probe(plan.semanticHash(), estimated_bytes(sample), sample)
         counts = dict(_most_frequent(probe, all_pieces + 1))
