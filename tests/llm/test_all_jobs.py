@@ -55,7 +55,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
 
 def test_rows_of_nulls_are_returned(spark, tmp_path):
     folder = write_corpus(tmp_path, **dict.fromkeys(CORPUS_SCHEMAS, [{}, {}]))
-    counts = {name: rows.total() for name, rows in fetch_all(spark, start_all(spark, folder)).items()}
+    found = fetch_all(spark, start_all(spark, folder))
+    counts = {name: rows.total() for name, rows in found.items()}
     assert counts == dict.fromkeys(counts, 2) | {"jaccard_join": 0}
 
 

@@ -18,6 +18,7 @@ from adtally.llm import bpe
 from tests.llm.support import ODD_TEXTS, by_id, docs_of, prose, table_of
 from tests.support import bag
 
+ASSIGNED_CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"])
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -39,8 +40,8 @@ def expected_ids():
     return encoding_of(ranks).encode_ordinary
 
 
-@settings(deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("a's1 \n\x1c")))
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(ASSIGNED_CHARACTERS) | st.text("aé's1. \n\x1c\x7f\xa0")))
 def test_any_text_is_encoded_alike_and_decoded_exactly(vocabulary, expected_ids, texts):
     ids = vocabulary.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
@@ -48,7 +49,8 @@ def test_any_text_is_encoded_alike_and_decoded_exactly(vocabulary, expected_ids,
 
 
 def test_pieces_of_every_length(vocabulary, expected_ids):
-    runs = [character * 300 for character in "a =語"] + [prose(0, 99).replace(" ", "").replace(".", "")]
+    runs = [character * 300 for character in "a =語"]
+    runs.append(prose(0, 99).replace(" ", "").replace(".", ""))
     texts = [run[:length] for run in runs for length in range(300)] + ["<|endoftext|>"]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
 

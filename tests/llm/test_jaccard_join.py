@@ -43,7 +43,7 @@ def test_the_job_on_sample_data(spark, sample_dir):
 
 
 @pytest.mark.parametrize("size, threshold", [(5, "0.8"), (1, "0.5")])
-def test_families_chains_and_odd_texts_in_tiny_groups(spark, at_scale, monkeypatch, size, threshold):
+def test_families_and_chains_in_tiny_groups(spark, at_scale, monkeypatch, size, threshold):
     monkeypatch.setattr(token_groups, "MAX_MEMBERS", 7)
     drifting, long_text = prose(1, 400).split(), prose(2, 20_000)
     texts = [

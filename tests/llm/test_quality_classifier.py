@@ -80,6 +80,7 @@ def test_the_sample_of_labels_is_bounded_and_repeatable(spark):
 
 def test_held_out_documents_are_judged_well(spark, sample_dir):
     scored = run_quality_classifier(spark, sample_dir).filter("held_out")
-    outcomes = bag(scored.join(Corpus(spark, sample_dir).labels, "doc_id").select("quality", "kept"))
+    labelled = scored.join(Corpus(spark, sample_dir).labels, "doc_id")
+    outcomes = bag(labelled.select("quality", "kept"))
     assert outcomes[1, True] > 50 * outcomes[1, False]
     assert outcomes[0, False] > 10 * outcomes[0, True]

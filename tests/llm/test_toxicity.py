@@ -67,7 +67,8 @@ def test_insults_are_learned_but_not_the_words_of_a_copied_document(spark):
     copies = [f"{edited(prose(99, 80), 1, seed)} grommok" for seed in range(40)]
     clean = [f"{prose(100 + seed, 50)} jerk" for seed in range(300)]
     docs = docs_of(spark, [*enumerate(toxic + copies + clean + ODD_TEXTS), *[(0, toxic[0])] * 50])
-    labels = [(doc_id, int(doc_id < 70)) for doc_id in range(375)] + [(None, 1), (376, None), (0, 1)]
+    labels = [(doc_id, int(doc_id < 70)) for doc_id in range(375)]
+    labels += [(None, 1), (376, None), (0, 1)]
     lexicon = learn_lexicon(docs, table_of(spark, labels, "doc_id BIGINT, toxic INT"))
     assert set(lexicon.words) - set(BUILT_IN.words) == {"grommok"}
     assert set(lexicon.stems) == {"snarfl"}

@@ -95,7 +95,8 @@ def test_site_rules_go_before_mined_ones(spark):
 
 
 def test_a_page_takes_the_label_of_the_document_that_its_path_names(spark, tmp_path):
-    urls = ["x://a/en/1", "x://a/2.html?p=1", "x://a/3/#1", "x://a/4", "x://a/b1", "x://a/" + "9" * 30]
+    urls = ["x://a/en/1", "x://a/2.html?p=1", "x://a/3/#1", "x://a/4", "x://a/b1"]
+    urls.append("x://a/" + "9" * 30)
     labels = [(1, 1, 0), (2, 0, 0), (3, None, 1), (4, 1, None)]
     table_of(spark, enumerate(urls), PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     schema = "doc_id BIGINT, quality INT, toxic INT"

@@ -71,7 +71,7 @@ def test_files_of_other_writers_and_damaged_ones(spark, tmp_path):
 
 
 def test_derivatives_keep_ids_headers_and_digests(spark):
-    block = http(PAGE, "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b,\r\n c")
+    block = http(PAGE, "Content-Type: text/html", "Vary: a", "Vary: b,\r\n c")
     digests = [f"WARC-Block-Digest: {sha1(block)}", f"WARC-Payload-Digest: {sha1(PAGE)}"]
     source = record(1, block, "WARC-IP-Address: 192.0.2.1", *digests)
     derived = derive_records(table_of(spark, [source] * 2, RECORDS)).collect()
@@ -92,7 +92,7 @@ def test_derivatives_keep_ids_headers_and_digests(spark):
         "payload_digest": sha1(PAGE),
         "digests_match": True,
         "http_status": 200,
-        "http_headers": [["Content-Type", "text/html"], ["Set-Cookie", "a"], ["Set-Cookie", "b, c"]],
+        "http_headers": [["Content-Type", "text/html"], ["Vary", "a"], ["Vary", "b, c"]],
         "title": "Café",
         "links": ["/x?a=1&b=2"],
     }
@@ -136,7 +136,8 @@ def test_transfer_and_character_encodings_are_undone():
     chunks = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:9], packed[9:], b""))
     response = Response.parse(http(chunks, "Transfer-Encoding: chunked", "Content-Encoding: gzip"))
     assert response.payload() == packed and response.text().endswith(">é")
-    assert Response.parse(http(b"\xc3\xa9\xff", "Content-Type: x; charset=none")).text() == "é\ufffd"
+    unknown_charset = http(b"\xc3\xa9\xff", "Content-Type: text/html; charset=none")
+    assert Response.parse(unknown_charset).text() == "é\ufffd"
 
 
 @pytest.mark.parametrize(
