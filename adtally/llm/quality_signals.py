@@ -38,15 +38,14 @@ def measure(docs: DataFrame) -> DataFrame:
     ``n_lines``         lines with a word
     ==================  ====================================================================
     """
-    text = F.col("text")
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    text, words = F.col("text"), F.col("words")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE)) != "")
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": _characters_outside(text, r"[^#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": let(_windows(F.col("words")), _repeated_words),
+        "n_repeat_words": F.when(_may_repeat(words), _repeated_words(words)).otherwise(0),
         "n_distinct": F.size(F.array_distinct("words")),
         "n_stop_words": F.size(F.array_intersect("words", F.lit(STOP_WORDS))),
         "n_other_chars": _characters_outside(text, r"[\p{L}\s\p{M}\p{N}]"),
@@ -55,7 +54,8 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
     }
     texts = docs.select("doc_id", document_text().alias("text"))
-    split = with_fields(texts, F.struct(words.alias("words"), lines.alias("lines")))
+    found_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+    split = with_fields(texts, F.struct(found_words.alias("words"), lines.alias("lines")))
     return split.select("doc_id", *[n.cast("long").alias(name) for name, n in counts.items()])
 
 
@@ -80,28 +80,36 @@ def _characters_outside(text: Column, character_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"{character_class}+", ""))
 
 
-def _windows(words: Column) -> Column:
-    """Every run of ``WINDOW_WORDS`` words as one string."""
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows hash alike. Most texts have none, and are spared the exact comparison."""
 
-    def window(_: Column, start: Column) -> Column:
-        return F.concat_ws(" ", *[words[start + offset] for offset in range(WINDOW_WORDS)])
+    def doubled(hashes: Column, width: int) -> Column:
+        return let(hashes, lambda h: F.zip_with(h, F.slice(h, width + 1, F.size(h)), _hash_pair))
 
-    count = F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0))
-    return F.transform(F.slice(words, 1, count), window)
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while 2 * width <= WINDOW_WORDS:
+        hashes, width = doubled(hashes, width), 2 * width
+    return F.size(F.array_distinct(hashes)) < F.size(words)
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Sorting brings equal windows together; most texts have none and are spared that."""
+def _hash_pair(first: Column, second: Column) -> Column:
+    return F.xxhash64(first, second)
+
+
+def _repeated_words(words: Column) -> Column:
+    """The words in windows that occur more than once; sorting brings equal windows together."""
+
+    def entry(_: Column, start: Column) -> Column:
+        window = F.concat_ws(" ", *[words[start + offset] for offset in range(WINDOW_WORDS)])
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
+        def has_twin(own: Column, place: Column) -> Column:
             previous, following = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-            return (entry["window"] == previous) | (entry["window"] == following)
+            return (own["window"] == previous) | (own["window"] == following)
 
         return F.filter(ordered, has_twin)["start"]
 
-    entries = F.transform(
-        windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
-    )
-    repeated = covered_words(let(F.sort_array(entries), starts_of_repeats), WINDOW_WORDS)
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
+    ordered = F.sort_array(F.transform(first_words, entry))
+    return covered_words(let(ordered, starts_of_repeats), WINDOW_WORDS)
