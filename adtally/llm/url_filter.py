@@ -5,26 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.llm.associations import RuleLimits, class_rules
 from adtally.llm.columns import url_host, url_path, url_query
 from adtally.llm.corpus import Corpus
 from adtally.llm.frames import with_fields, with_findings
 from adtally.operators.skew import is_small
 from adtally.session import shuffle_partitions
-from adtally.sources.scratch import materialize, scratch_scope
+from adtally.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 MIN_SUPPORT = 0.002
 MIN_EXAMPLES = 10
 MIN_CONFIDENCE = 0.8
-
-# Rules are mined from this many leading tokens of a URL, since n tokens that occur together make
-# 2 ** n frequent sets. They are matched against all tokens.
-MINED_TOKENS = 10
+RULE_TOKENS = 3
 
 
 class SiteRule(NamedTuple):
@@ -60,63 +57,26 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_examples: int = MIN_EXAMPLES,
-    mined_tokens: int = MINED_TOKENS,
+    rule_tokens: int = RULE_TOKENS,
 ) -> DataFrame:
     """Rules ``tokens, verdict, confidence, support`` from all ``url, verdict`` rows.
 
-    A rule must be right for ``min_support`` of the examples and for ``min_examples`` of them, and
-    in ``min_confidence`` of the cases that it fits. It is pruned if it does no better than the same
+    A rule combines up to ``rule_tokens`` tokens from anywhere in a URL, however long that is. It
+    must be right for ``min_support`` of the examples and for ``min_examples`` of them, and in
+    ``min_confidence`` of the cases that it fits. It is pruned if it does no better than the same
     rule with one token less. It is filed under its rarest token, the ``index_token``, which is in
     ``index_share`` of the examples. Repeated examples count once, and those without tokens or a
     verdict not at all.
     """
-    with scratch_scope() as keep:
-        baskets = materialize(
-            examples.filter(F.col("verdict").isin(ALLOW, BLOCK))
-            .select("url", "verdict")
-            .distinct()
-            .select(F.array_append(F.slice(url_tokens(), 1, mined_tokens), F.col("verdict")))
-            .toDF("items")
-            .filter(F.size("items") > 1)
-        )
-        count = baskets.count()
-        least_support = max(min_support, (min_examples - 0.5) / max(count, 1))
-        model = FPGrowth(
-            minSupport=min(least_support, 1.0),
-            minConfidence=min_confidence,
-            numPartitions=shuffle_partitions(examples.sparkSession),
-        ).fit(baskets)
-        rules = materialize(
-            model.associationRules.withColumn("verdict", F.col("consequent")[0])
-            .filter(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("support") >= least_support))
-            .select(F.sort_array("antecedent").alias("tokens"), "verdict", "confidence", "support")
-        )
-        shares = (
-            baskets.select(F.explode("items").alias("token"))
-            .groupBy("token")
-            .agg((F.count("*") / count).alias("share"))
-        )
-        return keep(_pruned_and_indexed(rules, shares))
-
-
-def _pruned_and_indexed(rules: DataFrame, token_shares: DataFrame) -> DataFrame:
-    simpler = rules.select(
-        F.col("tokens").alias("others"), "verdict", F.col("confidence").alias("without_token")
-    )
-    return (
-        rules.withColumn("token", F.explode("tokens"))
-        .withColumn("others", F.array_remove("tokens", F.col("token")))
-        .join(simpler, ["others", "verdict"], "left")
-        .join(token_shares, "token")
-        .groupBy(*rules.columns)
-        .agg(
-            F.min(F.struct("share", "token"))["token"].alias("index_token"),
-            F.min("share").alias("index_share"),
-            F.count_if(F.col("without_token") >= F.col("confidence")).alias("idle_tokens"),
-        )
-        .filter(F.col("idle_tokens") == 0)
-        .drop("idle_tokens")
+    tokenized = (
+        examples.filter(F.col("verdict").isin(ALLOW, BLOCK))
+        .select("url", "verdict")
+        .distinct()
+        .withColumns({"example": F.xxhash64("url", "verdict"), "tokens": url_tokens()})
+        .filter(F.size("tokens") > 0)
     )
+    limits = RuleLimits(min_support, min_examples, min_confidence, rule_tokens)
+    return class_rules(tokenized, limits)
 
 
 def judge_urls(
@@ -194,8 +154,9 @@ def run_url_filter(
     *,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
+    rule_tokens: int = RULE_TOKENS,
 ) -> DataFrame:
     """Allow or block the URL of every page, by the site rules and rules mined from the labels."""
     corpus = Corpus(spark, data_dir)
-    rules = mine_rules(labelled_urls(corpus), min_support, min_confidence)
+    rules = mine_rules(labelled_urls(corpus), min_support, min_confidence, rule_tokens=rule_tokens)
     return judge_urls(corpus.pages.select("page_id", "url"), rules, SITE_RULES).drop("url")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 from adtally.llm.corpus import Corpus
 from adtally.llm.url_filter import SITE_RULES, judge_urls, labelled_urls, mine_rules
@@ -21,11 +21,11 @@ def tokens_of(url):
     return {f"{name}:{word}" for name, part in parts for word in re.findall("[a-z]+", part)}
 
 
-def brute_force_rules(examples, least):
+def brute_force_rules(examples, least, longest=5):
     counts = Counter(
         (subset, verdict)
         for url, verdict in examples
-        for size in range(1, 6)
+        for size in range(1, longest + 1)
         for subset in combinations(sorted(tokens_of(url)), size)
     )
     confidences = {
@@ -67,6 +67,28 @@ def test_mining_and_matching_equal_brute_force(spark, at_scale):
         assert found[page_id].mined_rule == (" ".join(tokens) or None)
 
 
+def test_rules_are_mined_from_all_tokens_of_long_urls(spark):
+    rng, words = random.Random(0), ["".join(letters) for letters in product("abcd", repeat=2)]
+    examples = []
+    for page in range(200):
+        path = [word for word in words if rng.random() < 0.9] + rng.sample(["x", "y", "z", "w"], 2)
+        verdict = "block" if {"aa", "x", "z"} <= set(path) else "allow"
+        examples.append((f"http://site.test/{'/'.join(path)}/{page}", verdict))
+    rules = mine_rules(table_of(spark, examples, EXAMPLES))
+    mined = [(r.confidence, r.support, r.verdict, tuple(r.tokens)) for r in rules.collect()]
+    assert bag(mined) == bag(brute_force_rules(examples, least=10, longest=3))
+    assert ("block", ("path:aa", "path:x", "path:z")) in [rule[2:] for rule in mined]
+
+
+def test_a_thousand_tokens_that_always_come_together_give_a_rule_each(spark):
+    words = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    examples = [(f"http://site/{'/'.join(words)}/{page}", "block") for page in range(10)]
+    examples += [(f"http://site/{page}", "allow") for page in range(10)]
+    rules = mine_rules(table_of(spark, examples, EXAMPLES)).collect()
+    found = [(*rule.tokens, rule.index_token, rule.verdict) for rule in rules]
+    assert bag(found) == bag((f"path:{word}", f"path:{word}", "block") for word in words)
+
+
 def test_site_rules_go_before_mined_ones(spark):
     casinos = [(f"http://casino/{page}", "block") for page in range(10)]
     too_few = [(f"http://rare/{page}", "block") for page in range(9)]
