@@ -10,8 +10,8 @@ The join works on a token-group matrix, whose tokens are hashed shingles:
 4. Each query's overlap with the union bounds its similarity to all members. Only groups for which
    the bound reaches the threshold are opened and compared exactly.
 
-No step can lose a link; only a collision of 64-bit hashes could. A family of ``n`` near copies that
-all differ costs about ``(n / 512)² / 2`` matrix products, spread over the cluster.
+No step can lose a link; only a collision of 64-bit hashes could. Large families of near copies are
+settled without comparing all their groups, as :mod:`adtally.llm.group_join` describes.
 """
 
 from __future__ import annotations
@@ -21,18 +21,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.metrics import or_zero
 from adtally.llm import ragged
-from adtally.llm.batches import batch_function, map_rows
+from adtally.llm.batches import batch_function
 from adtally.llm.columns import document_text
 from adtally.llm.corpus import Corpus
 from adtally.llm.frames import filter_by_keys, one_row_per_id, staged, with_fields
-from adtally.llm.token_groups import GROUP_SCHEMA, LINK_SCHEMA, form_groups, link_groups
+from adtally.llm.group_join import components_of, least_overlap, link_sets
 from adtally.llm.words import mix, split_at_whitespace
-from adtally.operators.graph import connected_components
 from adtally.operators.joins import lookup
 from adtally.session import in_parallel
 from adtally.sources.scratch import materialize, scratch_scope
@@ -45,14 +44,18 @@ _SUMMARY = "n_shingles BIGINT, sum_high BIGINT, sum_low BIGINT, low_tokens ARRAY
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set holds its distinct runs of ``shingle_words`` words, which lie between
     whitespace and ignore the case of A to Z; a shorter text is one shingle. Two documents link if
     their similarity is ``threshold`` or more. ``component_id`` is the smallest id that links lead
-    to, and ``n_links`` counts the documents that are linked directly.
+    to, and ``n_links`` counts the documents that are linked directly. Without ``count_links`` that
+    column is left out, which spares comparing near copies that are already connected.
 
     A null text or one without words has no shingles and no links. Rows that share an id are one
     document, with the text that hashes lowest. Rows without an id are left out.
@@ -63,18 +66,16 @@ def jaccard_components(
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     with staged(docs.sparkSession) as keep:
         members, sets = _distinct_sets(docs, shingle_words, ratio)
-        groups = _token_groups(docs, sets.filter("may_link"), shingle_words, ratio)
-        pairs = _group_pairs(groups, ratio)
-        links = materialize(map_rows(pairs, partial(link_groups, ratio), LINK_SCHEMA))
-        components = connected_components(links.select("set_id", "lowest_reached").toDF("a", "b"))
+        ranked = _ranked_sets(docs, sets.filter("may_link"), shingle_words, ratio)
+        links = link_sets(ranked, ratio, count_links)
         link_counts = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-        linked = components.withColumnRenamed("node", "set_id").join(link_counts, "set_id")
+        linked = components_of(links).join(link_counts, "set_id")
         per_set = sets.join(linked, "set_id", "left").select(
             *_FINGERPRINT,
             F.coalesce("component", "set_id").alias("component_id"),
             (F.col("copies") - 1 + or_zero("n_links")).alias("n_links"),
         )
-        return keep(
+        per_document = keep(
             lookup(members, per_set, _FINGERPRINT, spread_by="doc_id").select(
                 "doc_id",
                 "n_shingles",
@@ -82,24 +83,19 @@ def jaccard_components(
                 or_zero("n_links").alias("n_links"),
             )
         )
+    return per_document if count_links else per_document.drop("n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """One row of each component, that with the smallest id, and all rows without an id."""
-    components = jaccard_components(docs, shingle_words, threshold)
+    components = jaccard_components(docs, shingle_words, threshold, count_links=False)
     firsts = components.filter(F.col("doc_id") == F.col("component_id")).select("doc_id")
     kept = one_row_per_id(docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi"))
     return kept.union(docs.filter(F.col("doc_id").isNull()))
 
 
-def _least_overlap(size: Column, ratio: Fraction) -> Column:
-    """The number of tokens that a set of this size shares with any set that it links to."""
-    rounded_up = size * ratio.numerator + ratio.denominator - 1
-    return F.call_function("div", rounded_up, F.lit(ratio.denominator))
-
-
 def _summarize(shingle_words: int, ratio: Fraction, texts: pa.Array) -> dict:
     tokens, offsets = split_at_whitespace(texts).shingle_sets(shingle_words)
     is_low = tokens <= np.uint64(int(min(2 * (1 - ratio), 1) * (2**64 - 1)))
@@ -146,15 +142,15 @@ def _distinct_sets(
             .groupBy(*_FINGERPRINT, "n_shingles")
             .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
             .join(unshared, "sum_high", "left")
-            .withColumn("may_link", size - or_zero("n_unshared") >= _least_overlap(size, ratio))
+            .withColumn("may_link", size - or_zero("n_unshared") >= least_overlap(size, ratio))
         )
         return members, keep(sets.filter(F.col("may_link") | (F.col("copies") > 1)))
 
 
-def _token_groups(
+def _ranked_sets(
     docs: DataFrame, sets: DataFrame, shingle_words: int, ratio: Fraction
 ) -> DataFrame:
-    """Partition the sets into groups of similar ones, without the tokens that only one set has.
+    """The sets with those of their ``tokens`` that another set has too, and their ``family``.
 
     With all tokens ordered from rare to common, two linked sets share a token among the first
     ``size - least overlap + 1`` of each. Those are a set's probes. The others are its core, which
@@ -167,9 +163,9 @@ def _token_groups(
         entries = materialize(one_row_per_id(texts).select(F.col("doc_id").alias("set_id"), token))
         holders = entries.groupBy("token").agg(F.count("*").alias("holders")).filter("holders > 1")
         rare_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
-        n_probes = F.size("tokens") - _least_overlap(F.col("n_shingles"), ratio) + 1
+        n_probes = F.size("tokens") - least_overlap(F.col("n_shingles"), ratio) + 1
         core = F.slice("tokens", F.col("n_probes"), F.size("tokens") - F.col("n_probes") + 1)
-        ranked = materialize(
+        return keep(
             lookup(entries, holders, "token", "inner", spread_by="set_id")
             .groupBy("set_id")
             .agg(rare_first.alias("tokens"))
@@ -178,32 +174,6 @@ def _token_groups(
             .filter(F.col("n_probes") > 0)
             .withColumns({"family": F.array_min(core), "branch": F.array_max(core)})
         )
-        # The id comes last in the order, so that the ranges also split a huge family.
-        order = ["family", "branch", "set_id"]
-        in_order = ranked.repartitionByRange(*order).sortWithinPartitions(*order)
-        return keep(map_rows(in_order, form_groups, GROUP_SCHEMA))
-
-
-def _group_pairs(groups: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each ``query`` group with itself and with each later ``target`` that shares a probe."""
-    probes = groups.select(
-        "group_id", F.array_min("sizes"), F.array_max("sizes"), F.explode("probes")
-    )
-    queries = probes.toDF("query_id", "query_least", "query_most", "probe")
-    targets = probes.toDF("target_id", "target_least", "target_most", "probe")
-    pairs = (
-        lookup(queries, targets, "probe", "inner", spread_by="query_id")
-        .filter(F.col("query_id") < F.col("target_id"))
-        .filter(F.col("query_most") >= _least_overlap(F.col("target_least"), ratio))
-        .filter(F.col("target_most") >= _least_overlap(F.col("query_least"), ratio))
-        .select("query_id", "target_id")
-        .distinct()
-        .union(groups.filter(F.size("set_ids") > 1).select("group_id", "group_id"))
-    )
-    packed = groups.select("group_id", F.struct(*groups.drop("probes").columns))
-    for side in ("query", "target"):
-        pairs = pairs.join(packed.toDF(f"{side}_id", side), f"{side}_id")
-    return pairs.select("query", "target")
 
 
 def run_jaccard_join(

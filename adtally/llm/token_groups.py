@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,9 @@ MAX_MEMBERS = 512
 MAX_ENTRIES = 2**18
 
 GROUP_SCHEMA = (
-    "group_id BIGINT, probes ARRAY<BIGINT>, tokens ARRAY<BIGINT>, set_ids ARRAY<BIGINT>, "
-    "sizes ARRAY<BIGINT>, copies ARRAY<BIGINT>, lengths ARRAY<INT>, entries ARRAY<INT>"
+    "group_id BIGINT, crowd BIGINT, family BIGINT, probes ARRAY<BIGINT>, tokens ARRAY<BIGINT>, "
+    "set_ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, copies ARRAY<BIGINT>, lengths ARRAY<INT>, "
+    "entries ARRAY<INT>"
 )
 LINK_SCHEMA = "set_id BIGINT, lowest_reached BIGINT, n_links BIGINT"
 
@@ -26,15 +28,15 @@ _TOKENS_PER_PRODUCT = 4096
 
 
 def form_groups(sets: Iterable[dict]) -> Iterator[dict]:
-    """Cut sets that arrive sorted by ``family`` into groups of one family and bounded size.
+    """Cut sets that arrive sorted by ``crowd`` and ``family`` into bounded groups of one each.
 
     A group holds the sorted union of its members' ``tokens`` and that of their ``probes``. Each
     member has ``lengths`` of the ``entries``, which are places in the union.
     """
-    members, entries = [], 0
+    members, entries, kin = [], 0, itemgetter("crowd", "family")
     for member in sets:
         is_full = len(members) == MAX_MEMBERS or entries + len(member["tokens"]) > MAX_ENTRIES
-        if members and (is_full or member["family"] != members[0]["family"]):
+        if members and (is_full or kin(member) != kin(members[0])):
             yield _group_of(members)
             members, entries = [], 0
         members.append(member)
@@ -49,6 +51,8 @@ def _group_of(members: list[dict]) -> dict:
     probes = [member["tokens"][: member["n_probes"]] for member in members]
     return {
         "group_id": members[0]["set_id"],
+        "crowd": members[0]["crowd"],
+        "family": members[0]["family"],
         "probes": np.unique(np.concatenate(probes)),
         "tokens": union,
         "set_ids": [member["set_id"] for member in members],

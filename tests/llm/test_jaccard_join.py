@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
 
-from adtally.llm import jaccard_join, token_groups
+from adtally.llm import group_join, token_groups
+from adtally.llm.frames import staged
 from adtally.llm.jaccard_join import drop_near_duplicates, jaccard_components, run_jaccard_join
+from adtally.session import in_parallel
 from tests.llm.support import ODD_TEXTS, ascii_lower, docs_of, edited, prose, words_of
 from tests.support import bag
 
@@ -56,23 +59,50 @@ def test_families_and_chains_in_tiny_groups(spark, at_scale, monkeypatch, size,
         *ODD_TEXTS * 2,
     ]
     texts = dict(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts, strict=True))
-    found = jaccard_components(docs_of(spark, texts.items()), size, float(threshold))
-    assert bag(found) == bag(brute_force(texts, size, Fraction(threshold)))
+    docs, expected = docs_of(spark, texts.items()), brute_force(texts, size, Fraction(threshold))
+    join = partial(jaccard_components, docs, size, float(threshold))
+    with staged(spark):
+        counted, uncounted = in_parallel(spark, join, partial(join, count_links=False))
+        assert bag(counted) == bag(expected)
+        assert bag(uncounted) == bag(row[:3] for row in expected)
 
 
-def test_a_large_family_and_a_common_passage_open_few_groups(spark, monkeypatch):
-    opened, group_pairs = [], jaccard_join._group_pairs
+@pytest.fixture
+def opened(monkeypatch):
+    """The number of pairs of groups that each pass of the join opens."""
+    counts, open_pairs = [], group_join._open
 
-    def counting(groups, ratio):
-        opened.append(group_pairs(groups, ratio).count())
-        return group_pairs(groups, ratio)
+    def counting(pairs, groups, ratio):
+        counts.append(pairs.count())
+        return open_pairs(pairs, groups, ratio)
 
-    monkeypatch.setattr(jaccard_join, "_group_pairs", counting)
+    monkeypatch.setattr(group_join, "_open", counting)
+    return counts
+
+
+def test_links_in_a_tight_family_are_counted_without_pairing_its_groups(spark, opened, monkeypatch):
+    monkeypatch.setattr(token_groups, "MAX_MEMBERS", 10)
+    family = [f"{edited(prose(0, 200), 1, seed)} visit{seed}" for seed in range(2000)]
+    found = jaccard_components(docs_of(spark, enumerate(family + family[:100])))
+    assert bag(found.select("component_id", "n_links")) == {(0, 2099): 2100}
+    # Its 200 groups make about 20,000 pairs.
+    assert sum(opened) < 1000
+
+
+def test_a_loose_family_is_connected_without_pairing_its_groups(spark, opened, monkeypatch):
+    monkeypatch.setattr(token_groups, "MAX_MEMBERS", 10)
+    family = [f"{edited(prose(0, 300), 1 + seed % 4, seed)} visit{seed}" for seed in range(2000)]
+    kept = drop_near_duplicates(docs_of(spark, enumerate(family)))
+    assert bag(kept) == {(0, family[0]): 1}
+    assert sum(opened) < 1000
+
+
+def test_a_large_family_and_a_common_passage_open_few_groups(spark, opened):
     family = [edited(prose(0, 200), seed % 3, seed) for seed in range(1500)]
     strangers = [f"{prose(1, 60)} {prose(10 + seed, 40)}" for seed in range(1500)]
     found = jaccard_components(docs_of(spark, enumerate(family + strangers)))
     assert found.select("component_id").distinct().count() == 1501
-    assert opened[0] < 200
+    assert sum(opened) < 200
 
 
 def test_one_row_of_each_group_stays(spark):
