@@ -17,14 +17,23 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm import token_groups
 from adtally.llm.batches import map_rows
-from adtally.llm.token_groups import GROUP_SCHEMA, LINK_SCHEMA, form_groups, link_groups
+from adtally.llm.token_groups import (
+    GROUP_SCHEMA,
+    LINK_SCHEMA,
+    MAX_ENTRIES,
+    MAX_MEMBERS,
+    form_groups,
+    link_groups,
+)
 from adtally.operators.graph import connected_components
 from adtally.operators.joins import lookup
 from adtally.session import shuffle_partitions
 from adtally.sources.scratch import materialize, scratch_scope, small_table
 
+# A family that fills fewer groups is cheaper to open pair by pair. The result is the same.
+MIN_SETTLED_GROUPS = 32
+
 
 def least_overlap(size: Column, ratio: Fraction) -> Column:
     """The number of tokens that a set of this size shares with any set that it links to."""
@@ -54,8 +63,9 @@ def components_of(links: DataFrame) -> DataFrame:
 def _settled_links(sets: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
     """One row for each member of a crowd, which leads to the lowest id of that crowd."""
     with scratch_scope() as keep:
-        sizes = sets.groupBy("family").count()
-        large = materialize(sizes.filter(F.col("count") > token_groups.MAX_MEMBERS))
+        filled = F.greatest(F.count("*") / MAX_MEMBERS, F.sum("n_shingles") / MAX_ENTRIES)
+        sizes = sets.groupBy("family").agg(F.least(filled, F.count("*")).alias("groups"))
+        large = materialize(sizes.filter(F.col("groups") >= MIN_SETTLED_GROUPS))
         if large.isEmpty():
             return small_table(sets.sparkSession, [], LINK_SCHEMA)
         members = lookup(sets, large, "family", "left_semi", spread_by="set_id")

@@ -39,6 +39,13 @@ def brute_force(texts, size, threshold):
     return [(doc_id, len(sets[doc_id]), components[doc_id], len(links[doc_id])) for doc_id in texts]
 
 
+def shrink_groups(monkeypatch, members):
+    """Make groups tiny, and settle every family that fills one."""
+    for module in (token_groups, group_join):
+        monkeypatch.setattr(module, "MAX_MEMBERS", members)
+    monkeypatch.setattr(group_join, "MIN_SETTLED_GROUPS", 1)
+
+
 def test_the_job_on_sample_data(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     texts = dict(zip(table["doc_id"], table["text"], strict=True))
@@ -47,7 +54,7 @@ def test_the_job_on_sample_data(spark, sample_dir):
 
 @pytest.mark.parametrize("size, threshold", [(5, "0.8"), (1, "0.5")])
 def test_families_and_chains_in_tiny_groups(spark, at_scale, monkeypatch, size, threshold):
-    monkeypatch.setattr(token_groups, "MAX_MEMBERS", 7)
+    shrink_groups(monkeypatch, 7)
     drifting, long_text = prose(1, 400).split(), prose(2, 20_000)
     texts = [
         *[edited(prose(0, 100), seed % 5, seed) for seed in range(120)],
@@ -81,7 +88,7 @@ def opened(monkeypatch):
 
 
 def test_links_in_a_tight_family_are_counted_without_pairing_its_groups(spark, opened, monkeypatch):
-    monkeypatch.setattr(token_groups, "MAX_MEMBERS", 10)
+    shrink_groups(monkeypatch, 10)
     family = [f"{edited(prose(0, 200), 1, seed)} visit{seed}" for seed in range(2000)]
     found = jaccard_components(docs_of(spark, enumerate(family + family[:100])))
     assert bag(found.select("component_id", "n_links")) == {(0, 2099): 2100}
@@ -90,7 +97,7 @@ def test_links_in_a_tight_family_are_counted_without_pairing_its_groups(spark, o
 
 
 def test_a_loose_family_is_connected_without_pairing_its_groups(spark, opened, monkeypatch):
-    monkeypatch.setattr(token_groups, "MAX_MEMBERS", 10)
+    shrink_groups(monkeypatch, 10)
     family = [f"{edited(prose(0, 300), 1 + seed % 4, seed)} visit{seed}" for seed in range(2000)]
     kept = drop_near_duplicates(docs_of(spark, enumerate(family)))
     assert bag(kept) == {(0, family[0]): 1}
