@@ -27,10 +27,9 @@ def batch_function(
     schema = to_arrow_schema(struct)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for piece in _pieces(batch, batch_bytes):
-                results = kernel(*piece.flatten())
-                yield pa.RecordBatch.from_pydict(results, schema).to_struct_array()
+        for piece in _bounded(batches, batch_bytes):
+            results = kernel(*piece.flatten())
+            yield pa.RecordBatch.from_pydict(results, schema).to_struct_array()
 
     function = F.arrow_udf(apply, struct)
     return lambda *columns: function(
@@ -49,7 +48,7 @@ def map_rows(
     schema = to_arrow_schema(struct)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (p for batch in batches for p in _pieces(batch.to_struct_array(), BATCH_BYTES))
+        pieces = _bounded((batch.to_struct_array() for batch in batches), BATCH_BYTES)
         results, size = [], 0
         for result in transform(row for piece in pieces for row in _values(piece)):
             results.append(result)
@@ -62,14 +61,22 @@ def map_rows(
     return rows.mapInArrow(apply, struct)
 
 
-def _pieces(batch: pa.Array, limit: int) -> Iterator[pa.Array]:
+def slices(batch: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """The batch in consecutive slices, each of at most ``limit`` bytes or of a single row."""
     if len(batch) > 1 and batch.nbytes > limit:
-        yield from _pieces(batch[: len(batch) // 2], limit)
-        yield from _pieces(batch[len(batch) // 2 :], limit)
+        yield from slices(batch[: len(batch) // 2], limit)
+        yield from slices(batch[len(batch) // 2 :], limit)
     elif len(batch):
         yield batch
 
 
+def _bounded(batches: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield from slices(batch, limit)
+        # A worker outlives its task, and Arrow's pool would hold on to the most it ever needed.
+        pa.default_memory_pool().release_unused()
+
+
 def _values(array: pa.Array) -> list:
     if pa.types.is_struct(array.type):
         fields = zip(*map(_values, array.flatten()), strict=True)

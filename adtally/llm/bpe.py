@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm import ragged
-from adtally.llm.batches import batch_function
+from adtally.llm.batches import batch_function, slices
 from adtally.llm.columns import document_text
 from adtally.llm.corpus import Corpus
 from adtally.llm.frames import with_fields
@@ -27,7 +27,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Each distinct piece of a batch is merged once, so larger batches than usual save work.
-_BATCH_BYTES = 5 * 2**20
+_BATCH_BYTES = 3 * 2**20
+
+# As Python strings, pieces take over ten times the room of their text, so few exist at a time.
+_SPLIT_BYTES = 2**17
 
 
 class Vocabulary:
@@ -60,8 +63,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text of an array without nulls."""
-        matches = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        pieces = pa.array(matches, pa.list_(pa.binary()))
+        parts = [self._split(part) for part in slices(texts, _SPLIT_BYTES)]
+        pieces = pa.chunked_array(parts, pa.list_(pa.binary())).combine_chunks()
         distinct = pieces.values.dictionary_encode()
         ids = self._encode_pieces(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
@@ -74,6 +77,10 @@ class Vocabulary:
         joined = pc.binary_join(ragged.to_lists(tokens, offsets), b"")
         return pc.if_else(id_lists.is_valid(), joined, None)
 
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        matches = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        return pa.array(matches, pa.list_(pa.binary()))
+
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         data, offsets = ragged.from_texts(pieces)
         ids, starts, lengths = self._byte_ids[data], offsets[:-1], np.diff(offsets)

@@ -15,13 +15,17 @@ from adtally.sources.scratch import scratch_scope
 # So many keys of fixed width take about 100 MB as a broadcast, far less than moving the texts.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is copied several times outside the JVM's heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 
 @contextmanager
 def staged(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A scratch scope that also frees the shuffle files of each step once its table is written."""
-    with settings(spark, _DROP_USED_SHUFFLES), scratch_scope() as keep:
+    """A scratch scope whose steps use small Arrow batches and free their shuffle files at once."""
+    with settings(spark, _FRUGAL_SETTINGS), scratch_scope() as keep:
         yield keep
 
 
