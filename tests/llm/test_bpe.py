@@ -55,6 +55,12 @@ def test_pieces_of_every_length(vocabulary, expected_ids):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
 
 
+def test_a_batch_that_is_split_in_many_slices(vocabulary, expected_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "_SPLIT_BYTES", 100)
+    texts = ["", *[prose(length, length) for length in range(1, 40)], ""]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
+
+
 def test_ties_merge_leftmost_and_a_whole_piece_needs_no_merges():
     ranks = SINGLE_BYTES | {b"aa": 256, b"xyz": 300}
     texts = ["aaa", "xyz", "xyzz"]
