@@ -1,4 +1,4 @@
-"""Removing passages that repeat anywhere in a corpus, found as runs of whole sentences."""
+"""Removing passages that repeat anywhere in a corpus, found as runs of sentences or of words."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +18,12 @@ from adtally.llm.corpus import Corpus
 from adtally.llm.frames import staged, with_findings
 from adtally.llm.words import BASES, RollingHash, Words, mix, split_at_whitespace
 from adtally.operators.joins import lookup
-from adtally.sources.scratch import materialize
+from adtally.operators.skew import is_small
+from adtally.sources.scratch import materialize, scratch_scope
 
 _SPAN_HASH = ["hash_high", "hash_low"]
 _SPANS = "spans ARRAY<STRUCT<hash_high BIGINT, hash_low BIGINT>>"
+_SEEDS = "seeds ARRAY<BIGINT>"
 _RESULTS = (
     "text STRING, n_sentences BIGINT, n_removed_sentences BIGINT, n_removed_words BIGINT, "
     "removed ARRAY<STRUCT<start BIGINT, end BIGINT>>"
@@ -30,55 +33,120 @@ _IS_CLOSER = np.isin(np.arange(256), list(b"\"')]"))
 
 
 class SpanLength(NamedTuple):
-    """How long a run of sentences must be before its repetition is more than chance.
+    """How long a stretch of text must be before its repetition is more than chance.
 
-    A run needs ``sentences`` sentences and ``min_words`` words, or else ``enough_words`` words.
+    A run of whole sentences needs ``sentences`` sentences and ``min_words`` words, or else
+    ``enough_words`` words. A passage that starts and ends anywhere needs ``passage_words`` words.
     """
 
     sentences: int = 3
     min_words: int = 25
     enough_words: int = 40
+    passage_words: int = 51
 
 
 def dedup_spans(docs: DataFrame, length: SpanLength = SpanLength()) -> DataFrame:
-    """The rows without the sentences that lie in a repeat of an earlier span.
+    """The rows without the words that lie in a repeat of an earlier span.
 
     A sentence ends with its line, or with a word that ends in ``.``, ``!`` or ``?``. The spans of a
-    text are the shortest runs of that ``length`` which start or end at any of its sentences. They
-    compare by their words, ignoring whitespace and the case of A to Z. A span comes first in the
-    smallest ``doc_id`` and there at the earliest place. So a passage of whole sentences that is at
-    least one span long is removed entirely wherever it occurs again.
-
-    Replaces ``text``, and adds ``n_sentences``, ``n_removed_sentences``, ``n_removed_words`` and
-    ``removed``, the ranges of bytes that were cut out of the original. A null text becomes empty.
-    Rows that share an id do not count as repeats of each other, and all are returned. A row without
-    an id only loses what it repeats itself.
+    text are the shortest runs of that ``length`` which start or end at any of its sentences, and
+    all its windows of ``passage_words`` words. They compare by their words, ignoring whitespace and
+    the case of A to Z. A span comes first in the smallest ``doc_id`` and there at the earliest
+    place. So a passage is removed entirely wherever it occurs again, if it is at least one window
+    long, or consists of whole sentences and is at least one run long.
+
+    Replaces ``text``, and adds ``n_sentences``, ``n_removed_sentences`` (those of which no word is
+    left), ``n_removed_words`` and ``removed``, the ranges of bytes that were cut out of the
+    original. A null text becomes empty. Rows that share an id do not count as repeats of each
+    other, and all are returned. A row without an id only loses what it repeats itself.
     """
     find_spans = batch_function(partial(_distinct_spans, length), _SPANS)
     cut = batch_function(partial(_cut_repeats, length), _RESULTS)
+    texts = docs.select("doc_id", document_text().alias("text"))
     with staged(docs.sparkSession) as keep:
-        spans = materialize(docs.select("doc_id", F.inline(find_spans(document_text())["spans"])))
+        runs = _shared(texts.select("doc_id", F.inline(find_spans(F.col("text"))["spans"])))
+        windows = _shared(_candidate_windows(texts, length.passage_words))
+        repeats = keep(
+            runs.unionByName(windows)
+            .groupBy(F.col("doc_id").alias("key"))
+            .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+        )
+
+    def results(found: Column) -> Column:
+        return cut(document_text(), F.coalesce(found["hashes"], F.array()))
+
+    return with_findings(docs, F.col("doc_id"), repeats, results)
+
+
+def _shared(hashed: DataFrame, with_first: bool = False) -> DataFrame:
+    """Per ``doc_id``, as ``hashes``, each ``hash_high`` whose hash an earlier document has too.
+
+    ``hashed`` has ``doc_id`` and the columns of a hash. ``with_first`` also lists a shared hash for
+    the first document that has it.
+    """
+    columns = hashed.drop("doc_id").columns
+    with scratch_scope() as keep:
+        hashed = materialize(hashed)
         repeated = materialize(
-            spans.groupBy(*_SPAN_HASH)
+            hashed.groupBy(*columns)
             .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
             .filter(F.col("first_id") < F.col("last_id"))
             .drop("last_id")
         )
-        repeats = keep(
-            lookup(spans, repeated, _SPAN_HASH, "inner", spread_by="doc_id")
-            .filter(F.col("doc_id") > F.col("first_id"))
-            .groupBy(F.col("doc_id").alias("key"))
+        return keep(
+            lookup(hashed, repeated, columns, "inner", spread_by="doc_id")
+            .filter("doc_id >= first_id" if with_first else "doc_id > first_id")
+            .groupBy("doc_id")
             .agg(F.collect_set("hash_high").alias("hashes"))
         )
 
-    def results(found: Column) -> Column:
-        return cut(document_text(), F.coalesce(found["hashes"], F.array()))
 
-    return with_findings(docs, F.col("doc_id"), repeats, results)
+def _candidate_windows(texts: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and hash of each window whose seed is in another document too.
+
+    Equal windows have equal seeds, so no repeat is lost, and text that is not shared costs a seed
+    for every several words instead of a hash for each.
+    """
+    find_seeds = batch_function(partial(_distinct_seeds, size), _SEEDS)
+    find_windows = batch_function(partial(_seeded_windows, size), _SPANS)
+    seeds = F.explode(find_seeds(F.col("text"))["seeds"]).alias("hash_high")
+    shared = _shared(texts.select("doc_id", seeds), with_first=True)
+    seeded = texts.join(shared.hint("broadcast" if is_small(shared) else "shuffle_hash"), "doc_id")
+    return seeded.select("doc_id", F.inline(find_windows(F.col("text"), F.col("hashes"))["spans"]))
+
+
+class _Windows:
+    """Every ``size`` consecutive words of a batch of texts.
+
+    Window ``i`` runs from word ``starts[i]`` to just before ``ends[i]``, in text ``owners[i]``.
+    """
+
+    def __init__(self, word_hashes: np.ndarray, offsets: np.ndarray, size: int) -> None:
+        self.word_hashes, self.size = word_hashes, size
+        counts = np.maximum(np.diff(offsets) - size + 1, 0)
+        self.starts = ragged.ranges(offsets[:-1], counts)
+        self.ends = self.starts + size
+        self.owners = ragged.owners(ragged.offsets_of(counts))
+
+    def hashes(self, base: int) -> np.ndarray:
+        """A 64-bit hash of the words of each window."""
+        return RollingHash(self.word_hashes, base).between(self.starts, self.ends)
+
+    def seeds(self) -> np.ndarray:
+        """The least hash of a stretch half as long in each window; neighbours mostly share it."""
+        half = (self.size + 1) // 2
+        places = np.arange(len(self.word_hashes) - half + 1)
+        least = mix(RollingHash(self.word_hashes).between(places, places + half))
+        covered = half
+        while covered < self.size:
+            step = min(covered - half + 1, self.size - covered)
+            least = np.minimum(least[:-step], least[step:])
+            covered += step
+        return least[self.starts]
 
 
 class _Spans:
-    """The sentences and spans of a batch of texts.
+    """The sentences and runs of sentences of a batch of texts.
 
     ``bounds`` divides the words among the sentences, and ``offsets`` the sentences among the texts.
     Span ``i`` runs from sentence ``firsts[i]`` to just before ``ends[i]``, in text ``owners[i]``.
@@ -128,24 +196,63 @@ def _is_first(keys: np.ndarray) -> np.ndarray:
     return is_first
 
 
+def _is_listed(keys: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Whether each key from :func:`_per_text` stands for a hash in the list of its text."""
+    owners = ragged.owners(ragged.offsets_of(lists.value_lengths().to_numpy()))
+    listed = pa.array(_per_text(lists.flatten().to_numpy(), owners))
+    return pc.is_in(keys, listed).to_numpy(zero_copy_only=False)
+
+
+def _span_lists(halves: list[np.ndarray], owners: np.ndarray, text_count: int) -> pa.ListArray:
+    is_first = _is_first(_per_text(halves[0], owners))
+    distinct = [half[is_first].view(np.int64) for half in halves]
+    offsets = np.searchsorted(owners[is_first], np.arange(text_count + 1))
+    return ragged.to_lists(pa.StructArray.from_arrays(distinct, _SPAN_HASH), offsets)
+
+
 def _distinct_spans(length: SpanLength, texts: pa.Array) -> dict:
     spans = _Spans(split_at_whitespace(texts), length)
-    halves = [spans.hashes(base).view(np.int64) for base in BASES]
-    is_first = _is_first(_per_text(halves[0], spans.owners))
-    hashes = pa.StructArray.from_arrays([half[is_first] for half in halves], _SPAN_HASH)
-    offsets = np.searchsorted(spans.owners[is_first], np.arange(len(texts) + 1))
-    return {"spans": ragged.to_lists(hashes, offsets)}
+    return {"spans": _span_lists([spans.hashes(base) for base in BASES], spans.owners, len(texts))}
+
+
+def _distinct_seeds(size: int, texts: pa.Array) -> dict:
+    words = split_at_whitespace(texts)
+    windows = _Windows(words.hashes(), words.offsets, size)
+    seeds = windows.seeds()
+    is_first = _is_first(_per_text(seeds, windows.owners))
+    offsets = np.searchsorted(windows.owners[is_first], np.arange(len(texts) + 1))
+    return {"seeds": ragged.to_lists(seeds[is_first], offsets)}
+
+
+def _seeded_windows(size: int, texts: pa.Array, seeds: pa.ListArray) -> dict:
+    words = split_at_whitespace(texts)
+    windows = _Windows(words.hashes(), words.offsets, size)
+    is_seeded = _is_listed(_per_text(windows.seeds(), windows.owners), seeds)
+    halves = [windows.hashes(base)[is_seeded] for base in BASES]
+    return {"spans": _span_lists(halves, windows.owners[is_seeded], len(texts))}
+
+
+def _repeated_words(spans: _Spans, windows: _Windows, seen_before: pa.ListArray) -> np.ndarray:
+    """For each word, whether it is in a span that its own text or an earlier one already held."""
+
+    def repeats(found: _Spans | _Windows) -> np.ndarray:
+        keys = _per_text(found.hashes(BASES[0]), found.owners)
+        return ~_is_first(keys) | _is_listed(keys, seen_before)
+
+    in_runs, in_windows = repeats(spans), repeats(windows)
+    starts = np.append(spans.bounds[spans.firsts[in_runs]], windows.starts[in_windows])
+    ends = np.append(spans.bounds[spans.ends[in_runs]], windows.ends[in_windows])
+    per_word = partial(np.bincount, minlength=len(spans.word_hashes) + 1)
+    return np.cumsum(per_word(starts) - per_word(ends))[:-1] > 0
 
 
 def _cut_repeats(length: SpanLength, texts: pa.Array, seen_before: pa.ListArray) -> dict:
     words = split_at_whitespace(texts)
     spans = _Spans(words, length)
-    keys = _per_text(spans.hashes(BASES[0]), spans.owners)
-    seen_by = ragged.owners(ragged.offsets_of(seen_before.value_lengths().to_numpy()))
-    seen = _per_text(seen_before.flatten().to_numpy(), seen_by)
-    repeats = ~_is_first(keys) | np.isin(keys, seen)
-    is_removed = np.zeros(len(spans.bounds) - 1, bool)
-    is_removed[ragged.ranges(spans.firsts[repeats], (spans.ends - spans.firsts)[repeats])] = True
+    windows = _Windows(spans.word_hashes, words.offsets, length.passage_words)
+    is_removed = _repeated_words(spans, windows, seen_before)
+    lost_words = ragged.sums(is_removed.astype(np.int64), spans.bounds)
+    is_gone = lost_words == np.diff(spans.bounds)
 
     starts, ends = _removed_bytes(words, spans, is_removed)
     owners = np.searchsorted(words.text_offsets, starts, "right") - 1
@@ -157,8 +264,8 @@ def _cut_repeats(length: SpanLength, texts: pa.Array, seen_before: pa.ListArray)
     return {
         "text": ragged.to_texts(kept, text_offsets - ragged.offsets_of(ends - starts)[offsets]),
         "n_sentences": np.diff(spans.offsets),
-        "n_removed_sentences": ragged.sums(is_removed.astype(np.int64), spans.offsets),
-        "n_removed_words": ragged.sums(is_removed * np.diff(spans.bounds), spans.offsets),
+        "n_removed_sentences": ragged.sums(is_gone.astype(np.int64), spans.offsets),
+        "n_removed_words": ragged.sums(lost_words, spans.offsets),
         "removed": ragged.to_lists(removed, offsets),
     }
 
@@ -166,15 +273,15 @@ def _cut_repeats(length: SpanLength, texts: pa.Array, seen_before: pa.ListArray)
 def _removed_bytes(
     words: Words, spans: _Spans, is_removed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Where each stretch of removed sentences starts and ends in the data of ``words``.
+    """Where each stretch of removed words starts and ends in the data of ``words``.
 
     A stretch takes the whitespace after it along. It takes that before it instead if it ends the
     text, or if it ends a line whose beginning stays.
     """
     continues = np.append(False, is_removed) & np.append(is_removed, False)
-    continues[spans.offsets] = False
-    first_words = spans.bounds[:-1][is_removed & ~continues[:-1]]
-    next_words = spans.bounds[1:][is_removed & ~continues[1:]]
+    continues[words.offsets] = False
+    first_words = np.flatnonzero(is_removed & ~continues[:-1])
+    next_words = np.flatnonzero(is_removed & ~continues[1:]) + 1
     takes_before = np.isin(next_words, words.offsets)
     takes_before |= spans.starts_line[next_words] & ~spans.starts_line[first_words]
     starts, ends = words.starts[first_words], words.ends[next_words - 1]

@@ -1,4 +1,4 @@
-"""Removing repeated runs of sentences."""
+"""Removing repeated passages. All texts are made up for the tests."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 import re
 
 from adtally.llm.span_dedup import SpanLength, dedup_spans
-from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, docs_of, prose, words_of
+from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, docs_of, edited, prose, words_of
 from tests.support import bag
 
 
@@ -76,3 +76,27 @@ def test_a_passage_goes_wherever_it_comes_again(spark):
     ]
     found = dedup_spans(docs_of(spark, [case[:2] for case in cases]))
     assert bag(found.select("doc_id", "text")) == bag(case[::2] for case in cases)
+
+
+def test_a_passage_inside_a_sentence_goes_from_51_words_on(spark):
+    short, long = (prose(length, length).replace(".", "") for length in (50, 51))
+    texts = [f"a {short} b {long} c.", f"d {short} e.", f"f {long} g.", f"h {long}\ni.", long]
+    found = by_id(dedup_spans(docs_of(spark, enumerate(texts))))
+    assert [found[i].text for i in range(5)] == [*texts[:2], "f g.", "h\ni.", ""]
+    assert [found[i].n_removed_words for i in range(5)] == [0, 0, 51, 51, 51]
+    assert [found[i].n_removed_sentences for i in range(5)] == [0, 0, 0, 0, 1]
+
+
+def test_near_copies_without_sentences_against_brute_force(spark, at_scale):
+    texts = [edited(prose(seed % 5, 300), 6, seed).replace(".", "") for seed in range(60)]
+    texts.append(f"{prose(9, 70)} between {prose(9, 70)} after".replace(".", ""))
+    texts.append("on and " * 60 + "on")
+    found, seen = by_id(dedup_spans(docs_of(spark, enumerate(texts)))), set()
+    for doc_id, words in enumerate(map(words_of, texts)):
+        removed = set()
+        for start in range(len(words) - 50):
+            if (window := tuple(words[start : start + 51])) in seen:
+                removed.update(range(start, start + 51))
+            seen.add(window)
+        assert found[doc_id].text == " ".join(w for i, w in enumerate(words) if i not in removed)
+    assert sum(bool(row.removed) for row in found.values()) > 50
