@@ -44,7 +44,13 @@ def timestamp(text: str) -> datetime:
     return datetime.now().replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
 
 
-_OPTION_TYPES = {datetime: timestamp, date: date.fromisoformat, int: int, float: float}
+_OPTION_TYPES = {
+    datetime: timestamp,
+    date: date.fromisoformat,
+    int: int,
+    int | None: int,
+    float: float,
+}
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

@@ -4,8 +4,10 @@ FP-growth lists all ``2 ** n`` subsets of ``n`` tokens that often occur together
 examples would make endless. Two steps prevent that without losing a rule:
 
 - Tokens that occur in exactly the same examples, *twins*, are mined as one.
-- A long example is spread over several short baskets, so that any tokens that could form a rule
-  meet in one of them. That can only raise counts, so the proposed rules are counted again.
+- A long example is spread over several short baskets, so that any tokens that could form a short
+  rule meet in one of them. That can only raise counts, so the proposed rules are counted again.
+
+Longer rules grow from the short ones a token at a time, until none is left that could improve.
 """
 
 from __future__ import annotations
@@ -17,20 +19,21 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import lookup
+from adtally.operators.joins import lookup, union_all
 from adtally.session import shuffle_partitions
 from adtally.sources.scratch import materialize, scratch_scope
 
 _CHUNK_TOKENS = 3
+_SHORT_RULE_TOKENS = 3
 
 
 class RuleLimits(NamedTuple):
-    """How often and how reliably a rule must be right, and how many tokens it may combine."""
+    """How often and how reliably a rule must be right, and its most tokens, if limited."""
 
     min_support: float
     min_examples: int
     min_confidence: float
-    rule_tokens: int
+    rule_tokens: int | None
 
 
 def class_rules(examples: DataFrame, limits: RuleLimits) -> DataFrame:
@@ -40,7 +43,8 @@ def class_rules(examples: DataFrame, limits: RuleLimits) -> DataFrame:
     equals no token. Returns ``tokens, verdict, confidence, support``, the rarest token as
     ``index_token``, and the ``index_share`` of the examples that have it.
     """
-    if limits.rule_tokens < 1:
+    longest = math.inf if limits.rule_tokens is None else limits.rule_tokens
+    if longest < 1:
         raise ValueError("A rule needs at least one token")
     with scratch_scope() as keep:
         examples = materialize(examples.select("example", "tokens", "verdict"))
@@ -53,15 +57,28 @@ def class_rules(examples: DataFrame, limits: RuleLimits) -> DataFrame:
             .groupBy("example", "verdict")
             .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         )
-        proposed = _proposed_rules(reduced, least, limits.rule_tokens)
+
+        def frequent(proposed: DataFrame) -> DataFrame:
+            counted = _counted(materialize(_with_items(proposed, items)), reduced)
+            return materialize(counted.filter(F.col("hits") >= least))
+
+        size = min(_SHORT_RULE_TOKENS, longest)
+        found = [frequent(_proposed_rules(reduced, least, size))]
+        while size < longest:
+            growing = materialize(_improvable(union_all(found[-2:]), size))
+            # A longer rule needs one of these for each token that can be left out of it.
+            if growing.count() <= size:
+                break
+            found.append(frequent(_extended(growing, size)))
+            size += 1
         rules = materialize(
-            _counted(materialize(_with_items(proposed, items)), reduced)
+            union_all(found)
             .withColumn("confidence", F.col("hits") / F.col("fits"))
-            .filter((F.col("hits") >= least) & (F.col("confidence") >= limits.min_confidence))
+            .filter(F.col("confidence") >= limits.min_confidence)
             .withColumn("support", F.col("hits") / count)
             .withColumn("index_share", F.col("items")[0]["uses"] / count)
         )
-        return keep(_for_all_twins(_pruned(rules), limits.rule_tokens))
+        return keep(_for_all_twins(_pruned(rules), size))
 
 
 def _frequent_items(postings: DataFrame, least: int) -> DataFrame:
@@ -128,13 +145,53 @@ def _counted(rules: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
+def _without_each_token(rules: DataFrame) -> DataFrame:
+    """Each rule once per ``token``, with the ``others``."""
+    parts = rules.withColumn("token", F.explode("tokens"))
+    return parts.withColumn("others", F.array_remove("tokens", F.col("token")))
+
+
+def _improvable(rules: DataFrame, size: int) -> DataFrame:
+    """``tokens, verdict`` of the rules of this size that can be part of a longer, unpruned rule.
+
+    Such a rule is still wrong for some example, and each of its tokens spares it an error. A token
+    that spares none does not do so in a longer rule either, which is then as good without it.
+    """
+    rules = rules.select("tokens", "verdict", (F.col("fits") - F.col("hits")).alias("errors"))
+    fallible = rules.filter((F.size("tokens") == size) & (F.col("errors") > 0))
+    simpler = rules.withColumnRenamed("tokens", "others")
+    padded = _without_each_token(fallible).join(simpler, ["others", "verdict", "errors"])
+    return fallible.join(padded, ["tokens", "verdict"], "left_anti").drop("errors")
+
+
+def _extended(rules: DataFrame, size: int) -> DataFrame:
+    """``tokens, verdict`` that give one of these rules of ``size`` whichever token is left out."""
+    stems = rules.select(
+        F.slice("tokens", 1, size - 1).alias("stem"),
+        "verdict",
+        F.element_at("tokens", size).alias("last"),
+    )
+    longer = (
+        stems.join(stems.withColumnRenamed("last", "added"), ["stem", "verdict"])
+        .filter(F.col("last") < F.col("added"))
+        .select(F.concat("stem", F.array("last", "added")).alias("tokens"), "verdict")
+    )
+    return (
+        _without_each_token(longer)
+        .join(rules.withColumnRenamed("tokens", "others"), ["others", "verdict"])
+        .groupBy("tokens", "verdict")
+        .count()
+        .filter(F.col("count") > size)
+        .drop("count")
+    )
+
+
 def _pruned(rules: DataFrame) -> DataFrame:
     simpler = rules.select(
         F.col("tokens").alias("others"), "verdict", F.col("confidence").alias("without_token")
     )
     no_better = (
-        rules.select("tokens", "verdict", "confidence", F.explode("tokens").alias("token"))
-        .withColumn("others", F.array_remove("tokens", F.col("token")))
+        _without_each_token(rules.select("tokens", "verdict", "confidence"))
         .join(simpler, ["others", "verdict"])
         .filter(F.col("without_token") >= F.col("confidence"))
     )

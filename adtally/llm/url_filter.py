@@ -21,7 +21,6 @@ ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.002
 MIN_EXAMPLES = 10
 MIN_CONFIDENCE = 0.8
-RULE_TOKENS = 3
 
 
 class SiteRule(NamedTuple):
@@ -57,15 +56,15 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_examples: int = MIN_EXAMPLES,
-    rule_tokens: int = RULE_TOKENS,
+    rule_tokens: int | None = None,
 ) -> DataFrame:
     """Rules ``tokens, verdict, confidence, support`` from all ``url, verdict`` rows.
 
-    A rule combines up to ``rule_tokens`` tokens from anywhere in a URL, however long that is. It
-    must be right for ``min_support`` of the examples and for ``min_examples`` of them, and in
-    ``min_confidence`` of the cases that it fits. It is pruned if it does no better than the same
-    rule with one token less. It is filed under its rarest token, the ``index_token``, which is in
-    ``index_share`` of the examples. Repeated examples count once, and those without tokens or a
+    A rule combines any number of tokens from anywhere in a URL, or at most ``rule_tokens`` if that
+    is given. It must be right for ``min_support`` of the examples and for ``min_examples`` of them,
+    and in ``min_confidence`` of the cases that it fits. It is pruned if it does no better than the
+    same rule with one token less. It is filed under its rarest token, the ``index_token``, which is
+    in ``index_share`` of the examples. Repeated examples count once, and those without tokens or a
     verdict not at all.
     """
     tokenized = (
@@ -154,7 +153,7 @@ def run_url_filter(
     *,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
-    rule_tokens: int = RULE_TOKENS,
+    rule_tokens: int | None = None,
 ) -> DataFrame:
     """Allow or block the URL of every page, by the site rules and rules mined from the labels."""
     corpus = Corpus(spark, data_dir)

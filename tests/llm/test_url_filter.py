@@ -21,13 +21,25 @@ def tokens_of(url):
     return {f"{name}:{word}" for name, part in parts for word in re.findall("[a-z]+", part)}
 
 
-def brute_force_rules(examples, least, longest=5):
-    counts = Counter(
-        (subset, verdict)
-        for url, verdict in examples
-        for size in range(1, longest + 1)
-        for subset in combinations(sorted(tokens_of(url)), size)
-    )
+def frequent_subsets(examples, least):
+    """Each set of tokens in at least so many examples, with those examples as a bit mask."""
+    holders = Counter()
+    for number, (url, _) in enumerate(examples):
+        holders.update(dict.fromkeys(tokens_of(url), 1 << number))
+    found = [((), -1)]
+    for token, mask in sorted(holders.items()):
+        longer = (((*subset, token), fits & mask) for subset, fits in found)
+        found += [(subset, fits) for subset, fits in longer if fits.bit_count() >= least]
+    return found[1:]
+
+
+def brute_force_rules(examples, least):
+    blocked = sum(1 << number for number, example in enumerate(examples) if example[1] == "block")
+    counts = {
+        (subset, verdict): (fits & mask).bit_count()
+        for subset, fits in frequent_subsets(examples, least)
+        for verdict, mask in (("block", blocked), ("allow", ~blocked))
+    }
     confidences = {
         (subset, verdict): count / (counts[subset, "allow"] + counts[subset, "block"])
         for (subset, verdict), count in counts.items()
@@ -76,10 +88,19 @@ def test_rules_are_mined_from_all_tokens_of_long_urls(spark):
         examples.append((f"http://site.test/{'/'.join(path)}/{page}", verdict))
     rules = mine_rules(table_of(spark, examples, EXAMPLES))
     mined = [(r.confidence, r.support, r.verdict, tuple(r.tokens)) for r in rules.collect()]
-    assert bag(mined) == bag(brute_force_rules(examples, least=10, longest=3))
+    assert bag(mined) == bag(brute_force_rules(examples, least=10))
     assert ("block", ("path:aa", "path:x", "path:z")) in [rule[2:] for rule in mined]
 
 
+def test_a_pattern_that_needs_five_tokens_is_blocked(spark):
+    paths = ["/".join(words) for size in (4, 5) for words in combinations("abcde", size)]
+    verdicts = {f"http://site/{path}": "block" if path == paths[-1] else "allow" for path in paths}
+    examples = [(f"{url}/{page}", verdicts[url]) for url in verdicts for page in range(10)]
+    rules = mine_rules(table_of(spark, examples, EXAMPLES))
+    judged = judge_urls(table_of(spark, enumerate(verdicts), PAGES), rules)
+    assert bag(judged.select("url", "verdict")) == bag(verdicts.items())
+
+
 def test_a_thousand_tokens_that_always_come_together_give_a_rule_each(spark):
     words = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
     examples = [(f"http://site/{'/'.join(words)}/{page}", "block") for page in range(10)]
