@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # Working arrays are several times the size of a batch, and should stay in the processor's cache.
 BATCH_BYTES = 2**20
+# A batch is copied several times outside the JVM's heap on its way to Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 
 def batch_function(

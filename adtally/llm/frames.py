@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adtally.llm.batches import SMALL_BATCHES
 from adtally.operators.skew import broadcast_limit, is_small
 from adtally.session import settings
 from adtally.sources.scratch import scratch_scope
@@ -17,8 +18,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch is copied several times outside the JVM's heap on its way to Python.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    **SMALL_BATCHES,
 }
 
 

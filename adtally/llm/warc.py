@@ -12,10 +12,11 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby, takewhile
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.batches import BATCH_BYTES, map_rows
+from adtally.session import session_with
 
 # Follows the header, and again the block.
 SEPARATOR = "\r\n\r\n"
@@ -23,6 +24,9 @@ SEPARATOR = "\r\n\r\n"
 _RECORD = "archive STRING, offset BIGINT, header STRING, block BINARY, error STRING"
 _VERSION_LINE = re.compile(rb"WARC/[0-9]+\.[0-9]+\r?\n")
 _LENGTH_LINE = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,18})\s*$")
+# Stands between two records, but may also occur inside a block.
+_BOUNDARY = "\nWARC/"
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def header_field(name: str) -> Column:
@@ -34,19 +38,20 @@ def header_field(name: str) -> Column:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the files at ``path``: ``archive, offset, header, block, error``.
 
-    Each file is read by one task. Files named ``*.gz`` are streamed, whether they are compressed
-    whole or record by record; others must fit in memory. ``offset`` counts uncompressed bytes.
+    All files are streamed, so only a record must fit in memory. A file named ``*.gz`` is read by
+    one task, whether it is compressed whole or record by record; others are split over tasks.
+    ``offset`` counts uncompressed bytes.
     ``error`` is ``no_length`` or ``truncated`` for a damaged record, and reading goes on at the
     next version line. Bytes outside any record are skipped.
     """
     # Cutting at the separator is only a way to stream the bytes; records are found by their length.
     streamed = spark.read.text(path, lineSep=SEPARATOR, pathGlobFilter="*.gz").select(
         F.col("_metadata.file_path").alias("archive"),
+        F.lit(None).cast("long").alias("file_size"),
+        F.lit(0).alias("start"),
         F.concat(F.col("value").cast("binary"), F.lit(SEPARATOR.encode())).alias("chunk"),
     )
-    plain = spark.read.format("binaryFile").load(path)
-    plain = plain.filter(~F.col("_metadata.file_name").endswith(".gz")).select("path", "content")
-    return map_rows(streamed.union(plain), _split_archives, _RECORD)
+    return map_rows(streamed.union(_plain_chunks(spark, path)), _split_archives, _RECORD)
 
 
 def write_archives(records: DataFrame, folder: str, compression: str = "gzip") -> None:
@@ -60,6 +65,64 @@ def write_archives(records: DataFrame, folder: str, compression: str = "gzip") -
     writer.text(folder, compression=compression, lineSep=SEPARATOR)
 
 
+def _plain_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """``archive, file_size, start, chunk`` of the files not named ``*.gz``.
+
+    The chunks with one ``start`` follow each other in one task. They are the file's bytes from that
+    offset on, and no record reaches into them or out of them.
+    """
+    # Every scan must split the files alike, even if executors or settings change in between.
+    min_splits = spark.conf.get(_MIN_SPLITS, str(spark.sparkContext.defaultParallelism))
+    text = session_with(spark, {_MIN_SPLITS: min_splits}).read.text(path, lineSep=_BOUNDARY)
+    chunks = text.filter(~F.col("_metadata.file_name").endswith(".gz")).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.concat(F.lit(_BOUNDARY.encode()), F.col("value").cast("binary")).alias("chunk"),
+        _is_one_record(F.col("value")).alias("is_record"),
+    )
+    # A row per split, like the list of files that Spark holds to plan the scan.
+    placed = chunks.join(F.broadcast(_place_splits(chunks)), ["uri", "split"])
+    tails = (
+        placed.filter("in_tail")
+        .withColumn("number", F.monotonically_increasing_id())
+        .repartition("archive")
+        .sortWithinPartitions("archive", "split", "number")
+    )
+    columns = ["archive", "file_size", "start", "chunk"]
+    return placed.filter(~F.col("in_tail")).select(columns).union(tails.select(columns))
+
+
+def _is_one_record(text: Column) -> Column:
+    """Whether the text between two boundaries is a header and just the block that it announces."""
+    header = F.substring_index(text, SEPARATOR, 1)
+    length = F.regexp_extract(header, f"(?d){_LENGTH_LINE.pattern.decode()}", 1).try_cast("long")
+    rest = F.octet_length(text) - F.octet_length(header) - len(SEPARATOR) - length
+    has_blank_line = header.rlike(r"(?dm)\n\s*$")
+    return F.coalesce(rest.between(0, len(SEPARATOR)) & ~has_blank_line, F.lit(False))
+
+
+def _place_splits(chunks: DataFrame) -> DataFrame:
+    """``uri, split, archive, in_tail, start`` for each split of each file.
+
+    After a chunk that is not one record, only reading on tells which boundaries lie inside a block.
+    Its split and all later ones are therefore the file's tail, and share one ``start``.
+    """
+    splits = chunks.groupBy("uri", "split").agg(
+        F.sum(F.length("chunk")).alias("size"), F.every("is_record").alias("is_regular")
+    )
+    in_order = Window.partitionBy("uri").orderBy("split")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    bytes_before = F.sum(F.when(~F.col("in_tail"), F.col("size"))).over(earlier)
+    return splits.withColumn("in_tail", ~F.every("is_regular").over(in_order)).select(
+        "uri",
+        "split",
+        F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("archive"),
+        "in_tail",
+        (F.coalesce(bytes_before, F.lit(0)) - len(_BOUNDARY)).alias("start"),
+    )
+
+
 class _ChunkStream(io.RawIOBase):
     """A file whose content arrives in chunks."""
 
@@ -82,14 +145,25 @@ class _ChunkStream(io.RawIOBase):
 
 
 def _split_archives(chunks: Iterable[dict]) -> Iterator[dict]:
-    for archive, own_chunks in groupby(chunks, itemgetter("archive")):
-        stream = io.BufferedReader(_ChunkStream(map(itemgetter("chunk"), own_chunks)))
+    for (archive, start), own_chunks in groupby(chunks, itemgetter("archive", "start")):
+        stream = io.BufferedReader(_ChunkStream(_bytes_of(own_chunks, start)))
+        # The boundary that leads a file's first chunk is not part of the file.
+        stream.read(max(-start, 0))
         for line in stream:
             if _VERSION_LINE.fullmatch(line):
-                place = {"archive": archive, "offset": stream.tell() - len(line)}
+                place = {"archive": archive, "offset": start + stream.tell() - len(line)}
                 yield place | _read_record(line, stream)
 
 
+def _bytes_of(chunks: Iterable[dict], position: int) -> Iterator[bytes]:
+    for row in chunks:
+        position += len(row["chunk"])
+        yield row["chunk"]
+    # A boundary at the very end of a file leads no chunk.
+    if position + len(_BOUNDARY) == row["file_size"]:
+        yield _BOUNDARY.encode()
+
+
 def _read_record(version_line: bytes, stream: io.BufferedReader) -> dict:
     header = b"".join([version_line, *takewhile(bytes.strip, stream)])
     length = _LENGTH_LINE.search(header)

@@ -11,9 +11,10 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import map_rows
+from adtally.llm.batches import SMALL_BATCHES, map_rows
 from adtally.llm.warc import header_field, read_archives, write_archives
 from adtally.llm.web_pages import Head, Page, Response
+from adtally.session import settings
 from adtally.sources.tables import Store
 
 METADATA, CONVERSION = "metadata", "conversion"
@@ -143,7 +144,8 @@ def run_warc_derivatives(
     The files are in the folders ``_wat`` and ``_wet`` of the table's current version.
     """
     table = Store(spark, output_dir).table("warc_derivatives")
-    derived = table.replace(derive_records(read_archives(spark, data_dir)))
+    with settings(spark, SMALL_BATCHES):
+        derived = table.replace(derive_records(read_archives(spark, data_dir)))
     for warc_type, name in ((METADATA, "_wat"), (CONVERSION, "_wet")):
         folder = f"{table.current_folders()[0]}/{name}"
         write_archives(derived.filter(F.col("warc_type") == warc_type), folder)

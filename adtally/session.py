@@ -55,6 +55,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and these, for a result that is computed later."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **values}.items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions at once, so that small ones fill the slots a large one leaves idle.
 

@@ -6,16 +6,20 @@ import base64
 import gzip
 import hashlib
 import json
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtally.llm.warc import header_field, read_archives, write_archives
 from adtally.llm.warc_derivatives import derive_records, run_warc_derivatives
 from adtally.llm.web_pages import Head, Page, Response
+from adtally.session import settings
 from tests.llm.support import table_of
 from tests.support import bag
 
 RECORDS = "header STRING, block BINARY"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 PAGE = b"<title>Caf&eacute;</title><p>One <a href='/x?a=1&amp;b=2'>link</a><p>Two"
 
 
@@ -70,6 +74,50 @@ def test_files_of_other_writers_and_damaged_ones(spark, tmp_path):
     assert bag(damaged) == bag([(5, "no_length"), (22, None), (22 + len(whole), "truncated")])
 
 
+def write_plain(path, rows):
+    """Write the records as one file, and return the rows that reading it must give."""
+    parts = [as_bytes(*row) for row in rows]
+    path.write_bytes(b"".join(parts))
+    offsets = accumulate(map(len, parts[:-1]), initial=0)
+    return [(f"file:{path}", at, *row, None) for at, row in zip(offsets, rows, strict=True)]
+
+
+def test_no_task_holds_a_whole_plain_file(spark, tmp_path):
+    rows = [record(number, http(PAGE * (number % 7) + b"\xff")) for number in range(2000)]
+    expected = write_plain(tmp_path / "a b+c%20.warc", rows)
+    with settings(spark, {SPLIT_BYTES: "64k"}):
+        found = read_archives(spark, str(tmp_path))
+        tasks = bag(found.select(F.spark_partition_id()))
+        assert bag(found) == bag(expected)
+    assert max(tasks.values()) < len(rows) / 10
+    assert found.sparkSession is spark
+
+
+@pytest.mark.parametrize("split_bytes", ["331", "2000", "1m"])
+def test_an_archive_inside_a_block_may_span_splits(spark, tmp_path, split_bytes):
+    pages = [record(number, http(PAGE)) for number in range(12)]
+    nested = record(12, b"\n" + b"".join(as_bytes(*row) for row in pages))
+    expected = write_plain(tmp_path / "nested.warc", [*pages, nested, *pages])
+    expected += write_plain(tmp_path / "pages.warc", pages)
+    with settings(spark, {SPLIT_BYTES: split_bytes}):
+        assert bag(read_archives(spark, str(tmp_path))) == bag(expected)
+
+
+def test_a_plain_file_keeps_its_bytes_wherever_it_is_cut_off(spark, tmp_path):
+    header, block = record(1, b"a\r\n\r\nWARC/1.0\r\nb")
+    for size in range(len(block)):
+        (tmp_path / f"{size}.warc").write_bytes(as_bytes(header, block[:size])[:-4])
+    found = read_archives(spark, str(tmp_path)).select("block", "error")
+    assert bag(found) == bag((block[:size], "truncated") for size in range(len(block)))
+
+
+def test_plain_files_keep_their_splits_when_settings_change(spark, tmp_path):
+    write_plain(tmp_path / "a.warc", [record(number, http(PAGE)) for number in range(12)])
+    with settings(spark, {SPLIT_BYTES: "200"}):
+        found = read_archives(spark, str(tmp_path))
+    assert len(bag(found.select(F.spark_partition_id()))) == 12
+
+
 def test_derivatives_keep_ids_headers_and_digests(spark):
     block = http(PAGE, "Content-Type: text/html", "Vary: a", "Vary: b,\r\n c")
     digests = [f"WARC-Block-Digest: {sha1(block)}", f"WARC-Payload-Digest: {sha1(PAGE)}"]
