@@ -17,13 +17,14 @@ from adtally.plans.quality_report import check_quality
 from adtally.quality.cleaning import CLEANERS, clean_tables
 from adtally.quality.constraints import check_primary_key, enforce_constraints
 from adtally.reports import summaries
+from adtally.reports.performance import campaign_performance
 from adtally.reports.star_schema import publish_views, register_views
 from adtally.schemas import PRIMARY_KEYS, CoreTables
 from adtally.session import in_parallel
 from adtally.sources.catalog import published_database
 from adtally.sources.csv_lines import malformed_lines, typed_rows
 from adtally.sources.dataset import Dataset, core_table
-from adtally.sources.scratch import scratch_scope
+from adtally.sources.scratch import materialize, scratch_scope
 from adtally.sources.tables import Store
 
 
@@ -58,22 +59,30 @@ def publish_summaries(
     """
     if database := published_database(store, database):
         publish_views(store, database)
-    performance = register_views(tables)["vw_campaign_performance"]
+    register_views(tables)
+    _, campaigns, ads, events = tables
 
-    def write_daily() -> DataFrame:
-        daily = summaries.daily_campaign_performance(tables.campaigns, tables.ads, tables.ad_events)
-        daily = summaries.write_daily_summary(daily, store)
+    def write_daily(counts: DataFrame) -> DataFrame:
+        daily = summaries.write_daily_summary(counts.filter("event_date IS NOT NULL"), store)
         daily.createOrReplaceTempView(summaries.DAILY_SUMMARY)
         summaries.export_daily_csv(daily, store)
         return daily.groupBy("campaign_id").agg(F.count("*").alias("summary_days"))
 
-    def write_flags() -> DataFrame:
+    def write_flags(counts: DataFrame) -> DataFrame:
+        performance = campaign_performance(campaigns, ads, counts, counted=True)
         totals = store.table("campaign_performance").replace(performance)
+        # From here on, a query of the view reads the stored totals instead of every event.
+        totals.createOrReplaceTempView("vw_campaign_performance")
         flags = summaries.refresh_campaign_risk(totals, as_of, store)
         flags.createOrReplaceTempView(summaries.RISK_FLAGS)
         return totals.join(flags, "campaign_id")
 
-    days, flagged = in_parallel(store.spark, write_daily, write_flags)
+    with scratch_scope():
+        # One pass over the events serves both summaries; only the totals take the undated ones.
+        counts = summaries.daily_campaign_performance(campaigns, ads, events, with_undated=True)
+        counts = materialize(counts)
+        writes = partial(write_daily, counts), partial(write_flags, counts)
+        days, flagged = in_parallel(store.spark, *writes)
     return flagged.join(days, "campaign_id", "left").select(
         "campaign_id",
         "campaign_name",

@@ -35,9 +35,14 @@ def campaign_of_ad(campaigns: DataFrame, ads: DataFrame) -> DataFrame:
     return lookup(links, campaigns, "campaign_id", "left_semi", spread_by="ad_id")
 
 
-def roll_up_to_campaigns(campaigns: DataFrame, ad_counters: DataFrame) -> DataFrame:
-    """Campaign performance from ads that already carry their counters."""
-    totals = ad_counters.groupBy("campaign_id").agg(F.count("*").alias("ads"), *sum_counters())
+def roll_up_to_campaigns(
+    campaigns: DataFrame, ad_counters: DataFrame, ad_mark: str = "*"
+) -> DataFrame:
+    """Campaign performance from ads that already carry their counters.
+
+    If some rows only bring counters, ``ad_mark`` names a column that is null in just those.
+    """
+    totals = ad_counters.groupBy("campaign_id").agg(F.count(ad_mark).alias("ads"), *sum_counters())
     return campaigns.join(totals, "campaign_id", "left").select(
         "campaign_id",
         F.col("name").alias("campaign_name"),
@@ -48,8 +53,17 @@ def roll_up_to_campaigns(campaigns: DataFrame, ad_counters: DataFrame) -> DataFr
     )
 
 
-def campaign_performance(campaigns: DataFrame, ads: DataFrame, events: DataFrame) -> DataFrame:
-    """Each campaign with its number of ads and the counters of all their events."""
+def campaign_performance(
+    campaigns: DataFrame, ads: DataFrame, events: DataFrame, *, counted: bool = False
+) -> DataFrame:
+    """Each campaign with its number of ads and the counters of all their events.
+
+    With ``counted``, the events come as counters by ``campaign_id``, which only need adding up.
+    """
+    if counted:
+        marked = ads.select("campaign_id", F.lit(True).alias("is_ad"))
+        rows = marked.unionByName(events, allowMissingColumns=True)
+        return roll_up_to_campaigns(campaigns, rows, ad_mark="is_ad")
     return roll_up_to_campaigns(campaigns, with_counters(ads, events, "ad_id"))
 
 

@@ -23,13 +23,16 @@ EXPORT_OPTIONS = {"quoteAll": "true", "lineSep": "\n", "header": "false"}
 
 
 def daily_campaign_performance(
-    campaigns: DataFrame, ads: DataFrame, events: DataFrame
+    campaigns: DataFrame, ads: DataFrame, events: DataFrame, *, with_undated: bool = False
 ) -> DataFrame:
     """The counters per campaign and date on which it has an event of any type.
 
-    Undated events and those without a known campaign have no place in it.
+    Events without a known campaign have no place in it. Nor have undated ones, unless
+    ``with_undated`` asks for them under a null date.
     """
-    dated = events.filter(F.col("timestamp").isNotNull()).withColumn("event_date", event_date())
+    if not with_undated:
+        events = events.filter(F.col("timestamp").isNotNull())
+    dated = events.withColumn("event_date", event_date())
     return counters_by(campaign_of_ad(campaigns, ads), dated, ["campaign_id", "event_date"])
 
 

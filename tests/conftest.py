@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from adtally.session import create_session, settings
 from adtally.sources.tables import Store, Table
@@ -59,6 +59,19 @@ def at_scale(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """The query behind each output and working table that the test has written so far."""
+    save, queries = DataFrameWriter.save, []
+
+    def noting_save(writer, *arguments, **options):
+        queries.append(writer._df)
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting_save)
+    return queries
+
+
 @pytest.fixture
 def stop_at(monkeypatch) -> Callable[..., None]:
     """Arrange for the job to stop once, just before or after its next write to a table."""

@@ -108,6 +108,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def readers_of(location: str, queries: Iterable[DataFrame]) -> list[DataFrame]:
+    """The queries that scan this file or folder."""
+    return [rows for rows in queries if any(location in file for file in rows.inputFiles())]
+
+
 def frequent_keys_as_hot() -> AbstractContextManager:
     """Treat frequent keys as hot even in a table of a few rows."""
     return mock.patch.multiple(skew, PROBED_SHARE=1.0, MIN_PIECE_ROWS=1)

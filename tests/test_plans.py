@@ -10,7 +10,7 @@ from adtally.plans.nightly import run_refresh_daily_campaign_performance
 from adtally.plans.quality_report import run_data_quality_report
 from adtally.plans.warehouse import run_build_warehouse, run_refresh_published_warehouse
 from adtally.quality import sql as quality_sql
-from adtally.reports.performance import run_campaign_performance
+from adtally.reports.performance import campaign_performance, run_campaign_performance
 from adtally.reports.sql import DAILY_CAMPAIGN_PERFORMANCE
 from adtally.reports.summaries import (
     DAILY_SUMMARY,
@@ -25,9 +25,12 @@ from tests.support import (
     assert_matches_sql,
     at,
     bag,
+    events_of,
     expire_superseded,
     make_unreadable,
+    readers_of,
     rows_of,
+    write_tables,
 )
 
 # A made-up delivery with a copy, a conflict, a broken line and orphans.
@@ -117,6 +120,38 @@ def test_a_warehouse_is_built_from_plain_files_even_after_a_stop(spark, tmp_path
     assert rows_of(spark.table("vw_campaign_performance")) == rows_of(from_folder)
 
 
+def test_a_refresh_reads_the_events_once(spark, awkward_dir, store, written):
+    figures = run_refresh_published_warehouse(spark, awkward_dir, store.location)
+    assert len(readers_of(f"{store.location}/ad_events/", [*written, figures])) == 1
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_refreshed_totals_hold_undated_events_and_repeated_ids(
+    request, spark, tmp_path, store, is_large
+):
+    if is_large:
+        request.getfixturevalue("at_scale")
+    ads = [(10, 1), (10, 1), (10, 2), (20, 2), (30, 3), (40, None), (50, 9), (None, 1)]
+    data_dir = write_tables(
+        tmp_path,
+        campaigns=[{"campaign_id": campaign_id} for campaign_id in (1, 2, 2, 3, 4, None)],
+        ads=[{"ad_id": ad_id, "campaign_id": campaign_id} for ad_id, campaign_id in ads],
+        ad_events=events_of(
+            *[(ad_id, None, "2026-03-02", "Impression") for ad_id in (10, 20, 40, 50, 60, None)],
+            *[(ad_id, None, None, "Click") for ad_id in (10, 30, 40, 50, 60, None)],
+            (10, None, "2026-03-03", "Click"),
+            (20, None, "2026-03-04", None),
+        ),
+    )
+    run_refresh_published_warehouse(spark, data_dir, store.location)
+    totals = spark.table("vw_campaign_performance")
+    recounted = campaign_performance(*Dataset(spark, store.location).core[1:])
+    assert (totals.dtypes, bag(totals)) == (recounted.dtypes, bag(recounted))
+    assert bag(totals.select("campaign_id", "total_impressions", "total_clicks")) == bag(
+        [(1, 2, 4), (2, 2, 2), (2, 2, 2), (3, 0, 1), (4, 0, 0), (None, 0, 0)]
+    )
+
+
 def test_a_failed_nightly_refresh_keeps_the_earlier_summary(spark, awkward_dir, store, stop_at):
     run_daily_campaign_performance(spark, awkward_dir, store.location)
     stop_at(DAILY_SUMMARY)
