span_dedup: shuffle each hash once, and copied text by the stretch

Symptom: Removing repeated passages shuffled 7.5 times the size of the corpus.
Evidence: On 0.51 GB, 2.4 of the 3.8 GB shuffled went to comparing hashes: each table was shuffled to group it and again to join it back, and shared text cost a hash per word, 25.1 million in all.
Fix: One shuffle finds the first document of each hash, while hot hashes look theirs up. Neighbouring windows with one seed are compared as a single stretch, and only stretches that differ are opened into windows.
Effect: at 0.6 GB of input CPU 725 -> 598 s, shuffle 3.90 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.36 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 218 -> 101 MB; at 6 GB of input CPU 4611 -> 3391 s, shuffle 41.93 -> 21.26 GB, spill 0.00 -> 0.00 GB, read 49.62 -> 33.81 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 738 -> 268 MB; with hot keys, at 0.6 GB of input CPU 408 -> 386 s, shuffle 0.87 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.48 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 138 -> 50 MB.

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.llm import ragged
@@ -17,13 +17,14 @@ from adtally.llm.columns import document_text
 from adtally.llm.corpus import Corpus
 from adtally.llm.frames import staged, with_findings
 from adtally.llm.words import BASES, RollingHash, Words, mix, split_at_whitespace
-from adtally.operators.joins import lookup
-from adtally.operators.skew import is_small
+from adtally.operators.joins import lookup, union_all
+from adtally.operators.skew import HotKeys, is_small
 from adtally.sources.scratch import materialize, scratch_scope
 
 _SPAN_HASH = ["hash_high", "hash_low"]
 _SPANS = "spans ARRAY<STRUCT<hash_high BIGINT, hash_low BIGINT>>"
-_SEEDS = "seeds ARRAY<BIGINT>"
+_STRETCH_HASH = ["seed", "hash_high"]
+_SEEDS = "seeds ARRAY<STRUCT<seed BIGINT, hash_high BIGINT>>"
 _RESULTS = (
     "text STRING, n_sentences BIGINT, n_removed_sentences BIGINT, n_removed_words BIGINT, "
     "removed ARRAY<STRUCT<start BIGINT, end BIGINT>>"
@@ -65,11 +66,14 @@ def dedup_spans(docs: DataFrame, length: SpanLength = SpanLength()) -> DataFrame
     texts = docs.select("doc_id", document_text().alias("text"))
     with staged(docs.sparkSession) as keep:
         runs = _shared(texts.select("doc_id", F.inline(find_spans(F.col("text"))["spans"])))
-        windows = _shared(_candidate_windows(texts, length.passage_words))
+        stretches = _shared_stretches(texts, length.passage_words)
+        copies = stretches.filter("is_copy").drop("is_copy")
+        originals = stretches.filter("NOT is_copy")
+        windows = _shared(_candidate_windows(texts, originals, length.passage_words))
         repeats = keep(
-            runs.unionByName(windows)
+            union_all([runs, copies, windows])
             .groupBy(F.col("doc_id").alias("key"))
-            .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+            .agg(F.collect_set("hash_high").alias("hashes"))
         )
 
     def results(found: Column) -> Column:
@@ -78,39 +82,58 @@ def dedup_spans(docs: DataFrame, length: SpanLength = SpanLength()) -> DataFrame
     return with_findings(docs, F.col("doc_id"), repeats, results)
 
 
-def _shared(hashed: DataFrame, with_first: bool = False) -> DataFrame:
-    """Per ``doc_id``, as ``hashes``, each ``hash_high`` whose hash an earlier document has too.
+def _shared(hashed: DataFrame) -> DataFrame:
+    """``doc_id`` and ``hash_high`` of the hashed spans that an earlier document has too."""
+    with scratch_scope() as keep:
+        compared = _with_first_id(materialize(hashed), _SPAN_HASH)
+        return keep(compared.filter("doc_id > first_id").select("doc_id", "hash_high"))
+
+
+def _with_first_id(hashed: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a written table with ``first_id``, the least ``doc_id`` that has their keys.
 
-    ``hashed`` has ``doc_id`` and the columns of a hash. ``with_first`` also lists a shared hash for
-    the first document that has it.
+    Ordinary rows are shuffled once. Hot keys, which would overload a task, are few at any size, so
+    their rows look the id up instead.
     """
-    columns = hashed.drop("doc_id").columns
-    with scratch_scope() as keep:
-        hashed = materialize(hashed)
-        repeated = materialize(
-            hashed.groupBy(*columns)
-            .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-            .filter(F.col("first_id") < F.col("last_id"))
-            .drop("last_id")
-        )
-        return keep(
-            lookup(hashed, repeated, columns, "inner", spread_by="doc_id")
-            .filter("doc_id >= first_id" if with_first else "doc_id > first_id")
-            .groupBy("doc_id")
-            .agg(F.collect_set("hash_high").alias("hashes"))
-        )
+    first_id = F.min("doc_id")
+    ordinary, hot = HotKeys.of(hashed, keys).split(hashed)
+    firsts = materialize(hot.groupBy(*keys).agg(first_id.alias("first_id")))
+    hot = lookup(hot, firsts, keys, "inner", spread_by="doc_id", keys_like=hashed)
+    return ordinary.withColumn("first_id", first_id.over(Window.partitionBy(keys))).unionByName(hot)
 
 
-def _candidate_windows(texts: DataFrame, size: int) -> DataFrame:
-    """``doc_id`` and hash of each window whose seed is in another document too.
+def _shared_stretches(texts: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``hash_high`` and ``is_copy`` of the stretches that may hold a shared window.
 
-    Equal windows have equal seeds, so no repeat is lost, and text that is not shared costs a seed
-    for every several words instead of a hash for each.
+    A copy of an earlier document's stretch repeats in all its windows, and the original stands for
+    it from then on. Equal windows have equal seeds, so an original only needs a closer look if
+    another document has an original with the same seed. A hot seed is assumed to have one.
     """
     find_seeds = batch_function(partial(_distinct_seeds, size), _SEEDS)
+    seeds = texts.select("doc_id", F.inline(find_seeds(F.col("text"))["seeds"]))
+    same_stretch, same_seed = Window.partitionBy(_STRETCH_HASH), Window.partitionBy("seed")
+    is_copy = F.col("doc_id") > F.col("first_id")
+    has_rival = F.min("first_id").over(same_seed) < F.max("first_id").over(same_seed)
+    with scratch_scope() as keep:
+        seeds = materialize(seeds.filter(F.col("doc_id").isNotNull()))
+        ordinary, hot = HotKeys.of(seeds, ["seed"]).split(seeds)
+        # One shuffle by seed serves both comparisons.
+        shared = (
+            ordinary.repartition("seed")
+            .withColumn("first_id", F.min("doc_id").over(same_stretch))
+            .withColumn("has_rival", has_rival)
+            .filter(is_copy | F.col("has_rival"))
+            .drop("has_rival")
+            .unionByName(_with_first_id(hot, _STRETCH_HASH))
+        )
+        return keep(shared.select("doc_id", "hash_high", is_copy.alias("is_copy")))
+
+
+def _candidate_windows(texts: DataFrame, stretches: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and hash of each window in one of these stretches."""
     find_windows = batch_function(partial(_seeded_windows, size), _SPANS)
-    seeds = F.explode(find_seeds(F.col("text"))["seeds"]).alias("hash_high")
-    shared = _shared(texts.select("doc_id", seeds), with_first=True)
+    hashes = F.collect_set("hash_high").alias("hashes")
+    shared = materialize(stretches.groupBy("doc_id").agg(hashes))
     seeded = texts.join(shared.hint("broadcast" if is_small(shared) else "shuffle_hash"), "doc_id")
     return seeded.select("doc_id", F.inline(find_windows(F.col("text"), F.col("hashes"))["spans"]))
 
@@ -133,7 +156,7 @@ class _Windows:
         return RollingHash(self.word_hashes, base).between(self.starts, self.ends)
 
     def seeds(self) -> np.ndarray:
-        """The least hash of a stretch half as long in each window; neighbours mostly share it."""
+        """The least hash of a passage half as long in each window; neighbours mostly share it."""
         half = (self.size + 1) // 2
         places = np.arange(len(self.word_hashes) - half + 1)
         least = mix(RollingHash(self.word_hashes).between(places, places + half))
@@ -145,6 +168,28 @@ class _Windows:
         return least[self.starts]
 
 
+class _Stretches:
+    """Neighbouring windows with the same seed, taken together.
+
+    Stretch ``i`` joins ``counts[i]`` windows with the seed ``seeds[i]``. It runs from word
+    ``starts[i]`` to just before ``ends[i]``, in text ``owners[i]``.
+    """
+
+    def __init__(self, windows: _Windows) -> None:
+        self.word_hashes = windows.word_hashes
+        seeds, owners = windows.seeds(), windows.owners
+        is_new = np.ones(len(seeds), bool)
+        is_new[1:] = (seeds[1:] != seeds[:-1]) | (owners[1:] != owners[:-1])
+        firsts = np.flatnonzero(is_new)
+        self.counts = np.diff(firsts, append=len(seeds))
+        self.seeds, self.owners = seeds[firsts], owners[firsts]
+        self.starts, self.ends = windows.starts[firsts], windows.ends[firsts + self.counts - 1]
+
+    def hashes(self, base: int) -> np.ndarray:
+        """A 64-bit hash of the words of each stretch."""
+        return RollingHash(self.word_hashes, base).between(self.starts, self.ends)
+
+
 class _Spans:
     """The sentences and runs of sentences of a batch of texts.
 
@@ -217,17 +262,20 @@ def _distinct_spans(length: SpanLength, texts: pa.Array) -> dict:
 
 def _distinct_seeds(size: int, texts: pa.Array) -> dict:
     words = split_at_whitespace(texts)
-    windows = _Windows(words.hashes(), words.offsets, size)
-    seeds = windows.seeds()
-    is_first = _is_first(_per_text(seeds, windows.owners))
-    offsets = np.searchsorted(windows.owners[is_first], np.arange(len(texts) + 1))
-    return {"seeds": ragged.to_lists(seeds[is_first], offsets)}
+    stretches = _Stretches(_Windows(words.hashes(), words.offsets, size))
+    hashes = stretches.hashes(BASES[0])
+    is_first = _is_first(_per_text(hashes, stretches.owners))
+    distinct = [half[is_first].view(np.int64) for half in (stretches.seeds, hashes)]
+    offsets = np.searchsorted(stretches.owners[is_first], np.arange(len(texts) + 1))
+    return {"seeds": ragged.to_lists(pa.StructArray.from_arrays(distinct, _STRETCH_HASH), offsets)}
 
 
-def _seeded_windows(size: int, texts: pa.Array, seeds: pa.ListArray) -> dict:
+def _seeded_windows(size: int, texts: pa.Array, wanted: pa.ListArray) -> dict:
     words = split_at_whitespace(texts)
     windows = _Windows(words.hashes(), words.offsets, size)
-    is_seeded = _is_listed(_per_text(windows.seeds(), windows.owners), seeds)
+    stretches = _Stretches(windows)
+    is_wanted = _is_listed(_per_text(stretches.hashes(BASES[0]), stretches.owners), wanted)
+    is_seeded = np.repeat(is_wanted, stretches.counts)
     halves = [windows.hashes(base)[is_seeded] for base in BASES]
     return {"spans": _span_lists(halves, windows.owners[is_seeded], len(texts))}
 
@@ -235,11 +283,13 @@ def _seeded_windows(size: int, texts: pa.Array, seeds: pa.ListArray) -> dict:
 def _repeated_words(spans: _Spans, windows: _Windows, seen_before: pa.ListArray) -> np.ndarray:
     """For each word, whether it is in a span that its own text or an earlier one already held."""
 
-    def repeats(found: _Spans | _Windows) -> np.ndarray:
+    def repeats(found: _Spans | _Windows | _Stretches) -> np.ndarray:
         keys = _per_text(found.hashes(BASES[0]), found.owners)
         return ~_is_first(keys) | _is_listed(keys, seen_before)
 
-    in_runs, in_windows = repeats(spans), repeats(windows)
+    stretches = _Stretches(windows)
+    in_runs = repeats(spans)
+    in_windows = repeats(windows) | np.repeat(repeats(stretches), stretches.counts)
     starts = np.append(spans.bounds[spans.firsts[in_runs]], windows.starts[in_windows])
     ends = np.append(spans.bounds[spans.ends[in_runs]], windows.ends[in_windows])
     per_word = partial(np.bincount, minlength=len(spans.word_hashes) + 1)

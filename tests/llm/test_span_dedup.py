@@ -5,7 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from adtally.llm import span_dedup
 from adtally.llm.span_dedup import SpanLength, dedup_spans
+from adtally.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, docs_of, edited, prose, words_of
 from tests.support import bag
 
@@ -100,3 +104,48 @@ def test_near_copies_without_sentences_against_brute_force(spark, at_scale):
             seen.add(window)
         assert found[doc_id].text == " ".join(w for i, w in enumerate(words) if i not in removed)
     assert sum(bool(row.removed) for row in found.values()) > 50
+
+
+def test_copies_do_not_cost_a_row_per_word(spark, monkeypatch):
+    sizes = []
+
+    def counting_materialize(rows):
+        table = materialize(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(span_dedup, "materialize", counting_materialize)
+    texts = [f"head{i} {prose(1, 1000)} tail{i}".replace(".", "") for i in range(20)]
+    found = by_id(dedup_spans(docs_of(spark, enumerate(texts))))
+    assert [found[i].n_removed_words for i in range(20)] == [0] + [1000] * 19
+    assert sum(sizes) < 20 * 1000 / 4
+
+
+@pytest.mark.parametrize("has_hot_keys", [False, True])
+def test_windows_with_null_and_repeated_ids_against_brute_force(request, spark, has_hot_keys):
+    if has_hot_keys:
+        request.getfixturevalue("at_scale")
+    rng, length = random.Random(0), SpanLength(enough_words=1000, passage_words=9)
+    texts = [edited(prose(seed % 4, 40), seed % 3, seed) for seed in range(60)]
+    texts += [f"{prose(seed, seed % 3 + 1)} {prose(99, 14)}" for seed in range(200)]
+    texts += [" ".join(rng.choices("ab", k=rng.randrange(25))) for _ in range(40)]
+    texts = [text.replace(".", "") for text in texts] + ODD_TEXTS
+    docs = [(rng.choice([None, *range(30)]), text) for text in texts]
+    docs += docs[::9]
+
+    def windows_of(text):
+        words = words_of(text)
+        return [tuple(words[start : start + 9]) for start in range(len(words) - 8)]
+
+    def surviving(doc_id, text):
+        earlier = [other for i, other in docs if None not in (i, doc_id) and i < doc_id]
+        seen, removed = {window for other in earlier for window in windows_of(other)}, set()
+        for start, window in enumerate(windows_of(text)):
+            if window in seen:
+                removed.update(range(start, start + 9))
+            seen.add(window)
+        return tuple(word for i, word in enumerate(words_of(text)) if i not in removed)
+
+    found = dedup_spans(docs_of(spark, docs), length).collect()
+    expected = bag((doc_id, surviving(doc_id, text)) for doc_id, text in docs)
+    assert bag((row.doc_id, tuple(words_of(row.text))) for row in found) == expected
